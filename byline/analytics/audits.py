@@ -12,6 +12,7 @@ from byline.functions.text import category_codes, has_doi, plain_dois, tidy_titl
 from byline.graph import Graph
 from byline.operators.cleaning import clean_fields
 from byline.operators.joins import skew_join
+from byline.operators.taxonomy import with_known_codes
 from byline.schemas import PERSON_KEY
 from byline.sources.workspace import materialize, save_table
 
@@ -35,15 +36,13 @@ _GAPS = {
     "n_no_figures": "n_figures IS NULL",
     "n_no_submitter": "submitter IS NULL",
     "n_no_authors": "size(authors) = 0",
-    "n_no_known_code": "has_known_code IS NULL",
+    "n_no_known_code": "size(codes) = 0",
 }
 
 
 def chunk_quality(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Per chunk, how many records the cleaning drops and which values it finds missing in the others."""
-    listed = raw.withColumnRenamed("categories", "listing").withColumn("categories", F.col("listing"))
-    cleaned = clean_fields(listed, keep=["chunk_no", "listing"]).withColumn("has_doi", has_doi())
-    judged = skew_join(cleaned, _listings_with_known_code(listed, categories), "listing", "left")
+    judged = with_known_codes(clean_fields(raw, keep=["chunk_no"]), categories).withColumn("has_doi", has_doi())
     return judged.groupBy("chunk_no").agg(
         F.expr("count(*) AS n_records"),
         F.expr("count_if(NOT has_doi) AS n_no_doi"),
@@ -54,21 +53,16 @@ def chunk_quality(raw: DataFrame, categories: DataFrame) -> DataFrame:
 
 def unknown_codes(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """The codes in staged records that the taxonomy lacks, and how many records have no other to get in by."""
-    listings = (
-        raw.where(has_doi())
-        .groupBy(F.col("categories").alias("listing"))
-        .agg(F.expr("count(*) AS n_records"), F.expr("min(chunk_no) AS first_chunk_no"))
-    )
+    records = raw.where(has_doi()).select("chunk_no", category_codes("categories").alias("categories"))
     return (
-        listings.join(_listings_with_known_code(listings, categories), "listing", "left")
-        .withColumn("code", F.explode(F.array_distinct(category_codes("listing"))))
+        with_known_codes(records, categories)
+        .selectExpr("explode(array_except(categories, codes)) AS code", "codes", "chunk_no")
         .where("code != ''")
-        .join(categories, "code", "left_anti")
         .groupBy("code")
         .agg(
-            F.expr("sum(n_records) AS n_records"),
-            F.expr("sum(if(has_known_code, 0, n_records)) AS n_blocked"),
-            F.expr("min(first_chunk_no) AS first_chunk_no"),
+            F.expr("count(*) AS n_records"),
+            F.expr("count_if(size(codes) = 0) AS n_blocked"),
+            F.expr("min(chunk_no) AS first_chunk_no"),
         )
     )
 
@@ -136,13 +130,3 @@ def name_variants(graph: Graph) -> DataFrame:
     return skew_join(persons, groups, group).selectExpr(
         *PERSON_KEY, *group, "n_variants", "main.name AS main_name", "main.last_name AS main_last_name"
     )
-
-
-def _listings_with_known_code(records: DataFrame, categories: DataFrame) -> DataFrame:
-    """The distinct ``listing`` texts that name a stored category. There are far fewer of them than records."""
-    return (
-        records.select("listing", F.explode(category_codes("listing")).alias("code"))
-        .join(categories, "code", "left_semi")
-        .groupBy("listing")
-        .agg(F.lit(True).alias("has_known_code"))
-    )

@@ -30,7 +30,14 @@ def is_json_object(line: Column) -> Column:
 
 def parse_json_object(line: Column, schema: str) -> Column:
     """The line as a struct with the fields of ``schema``, or null if it is not one JSON object."""
-    return F.when(is_json_object(line), F.from_json(line, schema, STRICT))
+
+    def record(values: Column) -> Column:
+        # One parse settles nearly every line. The second tells broken lines from those with a mistyped field.
+        retried = F.when(is_json_object(line), F.from_json(line, schema, STRICT))
+        return F.when(_reaches_end_mark(values, line), values[0].dropFields("_end")).otherwise(retried)
+
+    marked = F.from_json(_with_end_mark(line), f"array<struct<{schema}, _end string>>", STRICT)
+    return F.transform(F.array(marked), record)[0]
 
 
 def json_field_types(line: Column) -> Column:

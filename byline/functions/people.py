@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from byline.functions.text import strip_marks
 from byline.graph import Person
 
-# What separates the words of a free-text name: Unicode white space and ASCII 28-31.
-NAME_SEPARATORS = r"[\p{IsWhite_Space}\x1C-\x1F]+"
+# A word of a free-text name. Words are separated by Unicode white space and ASCII 28-31.
+NAME_WORD = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
 
 
 def is_person(person: Person) -> Column:
@@ -35,7 +35,7 @@ def parse_authors(authors_parsed: Column | str) -> Column:
 
 def submitter_candidates(submitter: Column | str, authors: Column | str) -> Column:
     """The authors whose surname is exactly one of the words of the free-text submitter."""
-    name_words = F.array_remove(F.split(submitter, NAME_SEPARATORS), "")
+    name_words = F.regexp_extract_all(submitter, F.lit(NAME_WORD), 0)
     # Passing the words through a one-element array splits the text once, not once per author.
     return F.transform(
         F.array(name_words),

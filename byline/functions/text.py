@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters deleted from titles, report numbers and names: backslash and ASCII apostrophe.
-TEX_MARKS = "\\'"
 # ASCII white space only, so that no-break spaces survive in titles.
 BLANK = r"[\x09-\x0D ]"
+# Every run of blanks that is not already a single space.
+_UNTIDY_BLANKS = rf"{BLANK}(?:{BLANK}++|(?<! ))"
 # yyyy-MM-dd and nothing else; the calendar has no year 0.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -17,12 +17,13 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def strip_marks(text: Column | str) -> Column:
     """Delete the backslashes and apostrophes that TeX accents leave behind."""
-    return F.translate(text, TEX_MARKS, "")
+    # Two byte searches are several times faster than ``translate``, which looks up every character.
+    return F.replace(F.replace(text, F.lit("\\")), F.lit("'"))
 
 
 def tidy_title(title: Column | str) -> Column:
     """Undo line wrapping, then strip marks. A mark that stood alone leaves two spaces."""
-    return strip_marks(F.trim(F.regexp_replace(title, f"{BLANK}+", " ")))
+    return strip_marks(F.trim(F.regexp_replace(title, _UNTIDY_BLANKS, " ")))
 
 
 def iso_date(text: Column | str) -> Column:
@@ -57,6 +58,5 @@ def plain_dois(doi: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """All runs of letters and digits, with ASCII letters in lower case."""
-    folded = F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """All runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from byline.schemas import PERSON_KEY, PUBLICATION_PROPERTIES
 
+EDGE_KINDS = ("is_in", "is_author", "submitted")
+
 
 class Person(NamedTuple):
     """A person is the exact pair of given name and surname. Teams have an empty given name."""

@@ -17,8 +17,9 @@ from byline.functions.text import category_codes, words
 from byline.graph import Graph
 from byline.learning.history import CUTOFF, past_authorships
 from byline.operators.code_pairs import count_pairs
-from byline.operators.joins import skew_join
-from byline.operators.ranking import top_per_group, with_ascending_id, with_position
+from byline.operators.joins import shuffle_partitions, skew_join
+from byline.operators.ranking import top_per_group, with_position, with_unique_id
+from byline.operators.taxonomy import with_known_codes
 from byline.schemas import PERSON_KEY
 from byline.sources.workspace import materialize, materialize_measured
 
@@ -33,13 +34,8 @@ SEED = 7
 
 def with_main_code(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``label_code``: the first code that a record lists and the taxonomy has."""
-    mains = (
-        raw.select("categories", F.posexplode(category_codes("categories")).alias("code_no", "code"))
-        .join(categories, "code", "left_semi")
-        .groupBy("categories")
-        .agg(F.min_by("code", "code_no").alias("label_code"))
-    )
-    return skew_join(raw, mains, "categories", "left")
+    judged = with_known_codes(raw.withColumn("categories", category_codes("categories")), categories)
+    return judged.withColumn("label_code", F.get("codes", 0))
 
 
 def predict_main_code(raw: DataFrame, categories: DataFrame, n_features: int = N_WORD_FEATURES) -> DataFrame:
@@ -76,31 +72,34 @@ def recommend_codes(graph: Graph, cutoff: date = CUTOFF, limit: int = N_RECOMMEN
     """The codes that each author is most likely to enter after ``cutoff``, learned from the time before.
 
     A code scores the share of the users of each of the author's own codes who use it too, averaged by
-    the author's mix. Ties go to the more popular code. Authors with the same mix are scored only once.
+    the author's mix. Ties go to the more popular code.
     """
     codes, authors = _code_mixes(past_authorships(graph, cutoff), graph.is_in)
     shared = count_pairs(authors.selectExpr("mix.axis AS codes"), "n_shared")
+    # A code votes against itself without limit, which rules out the codes that an author has used.
     affinities = materialize(
         shared.selectExpr("stack(2, code1, code2, code2, code1) AS (axis, target)", "n_shared")
         .join(codes, "axis")
         .selectExpr("axis", "target", f"n_shared / (n_users + {DOUBT_USERS}) AS affinity")
+        .union(codes.selectExpr("axis", "axis", "double('-inf')"))
+        .groupBy("axis")
+        .agg(F.expr("collect_list(struct(target, affinity)) AS votes"))
     )
-    mixes = materialize(with_ascending_id(authors.select("mix").distinct(), ["mix"], "mix_id"))
-    # The most popular codes stand in where too few others share a user. Own codes are marked to be dropped.
-    own = mixes.selectExpr("mix_id", "inline(mix)")
-    votes = (
-        skew_join(own, affinities, "axis")
-        .selectExpr("mix_id", "target", "share * affinity AS score", "false AS is_own")
-        .union(own.selectExpr("mix_id", "axis", "0D", "true"))
-        .union(mixes.selectExpr("mix_id", f"explode(sequence(0L, size(mix) + {limit - 1}))", "0D", "false"))
-    )
+    # The most popular codes, ``limit`` more than the author has, stand in where too few others share a user.
+    stand_ins = f"transform(sequence(code_no, code_no + {limit}L), target -> struct(target, 0D AS affinity))"
+    # Partitioning by author beforehand lets the many votes be summed and ranked where they arise.
+    used = authors.selectExpr("person", "posexplode(mix) AS (code_no, used)").select("person", "code_no", "used.*")
     scores = (
-        votes.groupBy("mix_id", F.col("target").alias("axis"))
-        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(is_own) AS is_own"))
-        .where("NOT is_own")
+        used.repartition(shuffle_partitions(used), "person")
+        .join(affinities, "axis")
+        .selectExpr("person", "share", f"inline(concat(votes, {stand_ins}))")
+        .groupBy("person", "target")
+        .agg(F.expr("sum(share * affinity) AS score"))
+        .where("score >= 0")
     )
-    best = skew_join(top_per_group(scores, ["mix_id"], [F.desc("score"), "axis"], limit), codes, "axis")
-    return skew_join(authors, best.join(mixes, "mix_id"), "mix").select(*PERSON_KEY, "place", "code", "score")
+    best = top_per_group(scores, ["person"], [F.desc("score"), "target"], limit).join(authors, "person")
+    named = skew_join(best, codes.selectExpr("axis AS target", "code"), "target")
+    return named.select(*PERSON_KEY, "place", "code", "score")
 
 
 def cluster_authors(graph: Graph, n_clusters: int = N_CLUSTERS) -> DataFrame:
@@ -118,19 +117,25 @@ def cluster_authors(graph: Graph, n_clusters: int = N_CLUSTERS) -> DataFrame:
         return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("by_axis", "dense")
 
     mixes = materialize(with_features(authors.groupBy("mix").count()).select("features", "count"))
-    model = KMeans(k=n_clusters, weightCol="count", maxIter=100, seed=SEED, predictionCol="cluster_no").fit(mixes)
-    return model.transform(with_features(authors)).selectExpr(*PERSON_KEY, "size(mix) AS n_codes", "cluster_no")
+    # The block solver fails if there are fewer distinct mixes than clusters.
+    means = KMeans(k=n_clusters, weightCol="count", maxIter=100, seed=SEED, solver="row", predictionCol="cluster_no")
+    clustered = means.fit(mixes).transform(with_features(authors))
+    return clustered.selectExpr(*PERSON_KEY, "size(mix) AS n_codes", "cluster_no")
 
 
 def _code_mixes(is_author: DataFrame, is_in: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The used codes, each with an ``axis`` counted from the most popular, and each author's ``mix`` of them."""
+    """The used codes, each with an ``axis`` counted from the most popular, and each ``person``'s ``mix`` of them."""
     usage = materialize(publications_by_code(is_author, is_in))
     users = usage.groupBy("code").agg(F.count("*").alias("n_users"))
     codes = with_position(users, [F.desc("n_users"), "code"], "axis")
+    mix = "transform(used, code -> struct(code.axis AS axis, code.n_publications / total AS share)) AS mix"
     authors = (
         skew_join(usage, codes, "code")
         .groupBy(PERSON_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(axis, n_publications))) AS used"), F.expr("sum(n_publications) AS n"))
-        .selectExpr(*PERSON_KEY, "transform(used, code -> struct(code.axis AS axis, code.n_publications / n AS share)) AS mix")
+        .agg(
+            F.expr("sort_array(collect_list(struct(axis, n_publications))) AS used"),
+            F.expr("sum(n_publications) AS total"),
+        )
+        .selectExpr(*PERSON_KEY, mix)
     )
-    return codes, materialize(authors)
+    return codes, materialize(with_unique_id(authors, PERSON_KEY, "person"))

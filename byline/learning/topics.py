@@ -1,75 +1,115 @@
-"""Discovering research topics in publication titles."""
+"""Discovering research topics in publication titles.
+
+A title is too short to mix topics, so the model is a mixture of unigrams (Nigam et al., Machine Learning
+2000): each title has one topic, and each topic its own word frequencies. It is fitted by expectation
+maximisation. A pass scans the titles without shuffling them and sums a table of words by topics.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from byline.functions.text import words
 from byline.graph import Graph
+from byline.operators.code_pairs import code_sets
 from byline.sources.workspace import materialize, materialize_counted
 
 N_TOPICS = 20
+N_PASSES = 8
 N_TERMS = 8
+# The model holds one number per word and topic, so this bounds its size whatever the number of titles.
 VOCABULARY_SIZE = 50_000
 # A word in more than this share of the titles, and in more than a handful, says nothing about a topic.
 COMMON_SHARE = 0.02
 HANDFUL = 20
-SEED = 7
+SMOOTHING = 0.1
 
-_HEAVIEST = "int(array_position(weights, array_max(weights))) - 1 AS topic_no"
 _RESULT = "topic_no int, terms array<string>, code string, year int, n_publications bigint, share double"
 
 
-def title_topics(graph: Graph, n_topics: int = N_TOPICS) -> DataFrame:
+def title_topics(graph: Graph, n_topics: int = N_TOPICS, n_passes: int = N_PASSES) -> DataFrame:
     """Each topic with its leading ``terms``, and its publications and their ``share`` per code and year.
 
-    A title is too short for a topic model to learn from, so latent Dirichlet allocation is fitted to
-    the pooled titles of each code (Mehrotra et al., SIGIR 2013). That also makes the cost of fitting
-    independent of the number of titles. Every title then counts under its own most likely topic.
+    Titles start out grouped by category, after which only their words count. A publication counts under
+    its most likely topic in each of its codes; a missing code or year is null.
     """
     spark = graph.publication.sparkSession
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    terms = F.array_except(words("title"), stop_words)
-    titles, n_titles = materialize_counted(
-        graph.publication.where("title IS NOT NULL").select("doi", F.year("update_date").alias("year"), terms.alias("words"))
+    worded, n_titles = materialize_counted(
+        graph.publication.where("title IS NOT NULL")
+        .join(code_sets(graph.is_in, ["doi"]), "doi", "left")
+        .select("codes", F.year("update_date").alias("year"), F.array_except(words("title"), stop_words).alias("words"))
     )
     if not n_titles:
         return spark.createDataFrame([], _RESULT)
     vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, maxDF=max(COMMON_SHARE * n_titles, HANDFUL)
-    ).fit(titles)
+        inputCol="words", outputCol="vector", vocabSize=VOCABULARY_SIZE, maxDF=max(COMMON_SHARE * n_titles, HANDFUL)
+    ).fit(worded)
     vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return spark.createDataFrame([], _RESULT)
-    vectors = vectorizer.transform(titles)
-    pools, n_pools = materialize_counted(
-        vectors.join(graph.is_in, "doi").groupBy("code").agg(Summarizer.sum(F.col("features")).alias("features"))
-    )
-    if not n_pools:
-        return spark.createDataFrame([], _RESULT)
-    model = LDA(k=n_topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=SEED).fit(pools)
-
-    # A title without any known word has weight 0 in every topic and is left out.
-    weights = model.transform(vectors).select("doi", "year", vector_to_array("topicDistribution").alias("weights"))
-    assigned = (
-        materialize(weights.selectExpr("doi", "year", "array_max(weights) AS weight", _HEAVIEST))
-        .where("weight > 0")
-        .join(graph.is_in, "doi")
-    )
-    described = model.describeTopics(N_TERMS).collect()
-    topics = spark.createDataFrame(
-        [(topic.topic, [vocabulary[index] for index in topic.termIndices]) for topic in described],
-        "topic_no int, terms array<string>",
+    # Every title gets one term beyond the vocabulary, whose counts are therefore the sizes of the topics.
+    titles = materialize(
+        vectorizer.transform(worded).select(
+            "codes",
+            "year",
+            F.array_append(F.unwrap_udt("vector")["indices"], len(vocabulary)).alias("term_nos"),
+            F.expr(f"pmod(xxhash64(coalesce(slice(codes, 1, 1), words)), {n_topics}) AS first_topic"),
+        )
     )
+
+    memberships = F.expr(f"transform(sequence(0, {n_topics - 1}), topic -> double(topic = first_topic))")
+    for _ in range(n_passes):
+        counts = _count_terms(titles.withColumn("memberships", memberships), len(vocabulary) + 1, n_topics)
+        memberships = _memberships(spark, counts)
+
     share = F.col("n_publications") / F.sum("n_publications").over(Window.partitionBy("code", "year"))
+    terms = F.array(*(F.lit(leading).cast("array<string>") for leading in _leading_terms(counts, vocabulary)))
     return (
-        assigned.groupBy("topic_no", "code", "year")
+        titles.withColumn("memberships", memberships)
+        .withColumn("topic_no", F.expr("int(array_position(memberships, array_max(memberships))) - 1"))
+        .withColumn("code", F.explode_outer("codes"))
+        .groupBy("topic_no", "code", "year")
         .agg(F.count("*").alias("n_publications"))
-        .join(topics, "topic_no")
-        .select("topic_no", "terms", "code", "year", "n_publications", share.alias("share"))
+        .withColumns({"terms": terms[F.col("topic_no")], "share": share})
+        .select("topic_no", "terms", "code", "year", "n_publications", "share")
+    )
+
+
+def _count_terms(titles: DataFrame, n_terms: int, n_topics: int) -> np.ndarray:
+    """How often each term occurs in each topic, with every title divided by its ``memberships``."""
+    by_topic = [f"memberships[{topic}] AS topic_{topic}" for topic in range(n_topics)]
+    sums = (
+        titles.selectExpr("explode(term_nos) AS term_no", *by_topic)
+        .groupBy("term_no")
+        .sum(*(f"topic_{topic}" for topic in range(n_topics)))
+        .toArrow()
     )
+    counts = np.zeros((n_terms, n_topics))
+    counts[sums["term_no"].to_numpy()] = np.column_stack([column.to_numpy() for column in sums.columns[1:]])
+    return counts
+
+
+def _memberships(spark: SparkSession, counts: np.ndarray) -> Column:
+    """The probability of each topic, given a title's ``term_nos``."""
+    smoothed = counts + SMOOTHING
+    smoothed[:-1] /= smoothed[:-1].sum(axis=0)
+    log_weights = spark.sparkContext.broadcast(np.log(smoothed))
+
+    @F.arrow_udf("array<double>")
+    def weigh(term_nos: pa.Array) -> pa.Array:
+        starts = term_nos.offsets.to_numpy()
+        scores = np.add.reduceat(log_weights.value[term_nos.flatten().to_numpy()], starts[:-1] - starts[0])
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        probabilities = odds / odds.sum(axis=1, keepdims=True)
+        return pa.FixedSizeListArray.from_arrays(probabilities.ravel(), odds.shape[1]).cast(pa.list_(pa.float64()))
+
+    return weigh("term_nos")
+
+
+def _leading_terms(counts: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """For each topic, the words that are both frequent in it and rare elsewhere."""
+    relevance = counts[:-1] ** 2 / counts[:-1].sum(axis=1, keepdims=True)
+    return [[vocabulary[term_no] for term_no in np.argsort(-topic, kind="stable")[:N_TERMS]] for topic in relevance.T]

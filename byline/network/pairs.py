@@ -53,9 +53,9 @@ def top_coauthors(network: Network, limit: int = LIMIT) -> DataFrame:
         away_from_home = (
             tiled_join(members.where("paper != home"), others, "paper")
             .where("other_home = paper OR person < other")
-            .groupBy("person", "other")
+            .groupBy(F.expr("least(person, other) AS lower"), F.expr("greatest(person, other) AS upper"))
             .agg(F.expr("count(*) + max(int(home = other_home)) AS n_publications"))
-            .selectExpr("stack(2, person, other, other, person) AS (person, other)", "n_publications")
+            .selectExpr("stack(2, lower, upper, upper, lower) AS (person, other)", "n_publications")
         )
         first_names = top_per_group(homes, ["home"], ["person"], limit + 1).selectExpr("home", "person AS other")
         at_home = skew_join(homes, first_names, "home", where="person != other").selectExpr("person", "other", "1L")
@@ -114,7 +114,8 @@ def inseparable_authors(
     smallest = materialize(ranked.where(f"(n_papers - paper_no) * {whole} >= n_papers * {part}").drop("paper_no"))
     candidates = (
         tiled_join(smallest, smallest.selectExpr("paper", "person AS other", "n_papers AS other_papers"), "paper")
-        .where(f"person < other AND least(n_papers, other_papers) * {whole} >= greatest(n_papers, other_papers) * {part}")
+        .where("person < other")
+        .where(f"least(n_papers, other_papers) * {whole} >= greatest(n_papers, other_papers) * {part}")
         .selectExpr("person", "other", "n_papers + other_papers AS n_links")
         .distinct()
     )
@@ -125,5 +126,6 @@ def inseparable_authors(
         .count()
         .where(f"count * {whole} >= (n_links - count) * {part}")
     )
-    named = network.with_names(network.with_names(similar, "person", "name1", "last_name1"), "other", "name2", "last_name2")
+    half_named = network.with_names(similar, "person", "name1", "last_name1")
+    named = network.with_names(half_named, "other", "name2", "last_name2")
     return named.selectExpr("name1", "last_name1", "name2", "last_name2", "count / (n_links - count) AS jaccard")

@@ -14,6 +14,8 @@ from byline.sources.workspace import materialize, materialize_counted
 DAMPING = 0.85
 PAGERANK_STEPS = 20
 READING_LIST_STEPS = 10
+# Steps between two written tables. Within one plan, Spark shuffles the network once and reuses it in every step.
+STEPS_PER_PLAN = 5
 
 
 def pagerank(network: Network, n_steps: int = PAGERANK_STEPS, damping: float = DAMPING) -> DataFrame:
@@ -23,21 +25,27 @@ def pagerank(network: Network, n_steps: int = PAGERANK_STEPS, damping: float = D
     gifts on their papers less their own, so no pair is ever formed.
     """
     n = max(network.n_persons, 1)
-    links = network.links.where("team_size > 1")
-    connected = links.groupBy("person").agg(F.expr("count(*) AS n_papers"), F.expr("sum(team_size - 1) AS weight"))
+    weight = F.expr("sum(team_size - 1) AS weight")
+    connected = network.links.groupBy("person").agg(weight).where("weight > 0")
     scores, n_connected = materialize_counted(connected.withColumn("score", F.lit(1 / n)))
+    # Their own gifts come back to an author as a debt, through a private paper with a negative id.
+    teams = network.teams.union(scores.selectExpr("~person", "1L", "array(person)"))
 
     # Authors without co-authors all have the same score, which is also what everyone gets for free.
     base = 1 / n
-    pool = F.expr("sum(score / weight) AS gift")
-    totals = [F.expr(total) for total in ("sum(gift) AS gift", "max(n_papers) AS n_papers", "max(weight) AS weight")]
-    for _ in range(n_steps):
+    for step in range(1, n_steps + 1):
         base = (1 - damping + damping * base * (n - n_connected)) / n
-        pools = skew_join(links, scores, "person").groupBy("paper").agg(pool)
-        own = scores.selectExpr("person", "-n_papers * (score / weight) AS gift", "n_papers", "weight")
-        gifts = own.union(skew_join(links, pools, "paper").selectExpr("person", "gift", "NULL", "NULL"))
-        updated = f"{base!r}D + {damping!r}D * gift AS score"
-        scores = materialize(gifts.groupBy("person").agg(*totals).selectExpr("person", "n_papers", "weight", updated))
+        pools = (
+            skew_join(network.works, scores, "person")
+            .selectExpr("score / weight AS gift", "size(papers) AS n_gifts", "array_append(papers, ~person) AS papers")
+            .withColumn("paper", F.explode("papers"))
+            .groupBy("paper")
+            .agg(F.expr("sum(if(paper < 0, -n_gifts * gift, gift)) AS pool"))
+        )
+        received = skew_join(teams, pools, "paper").withColumn("person", F.explode("persons"))
+        scores = received.groupBy("person").agg(weight, (base + damping * F.sum("pool")).alias("score"))
+        if step % STEPS_PER_PLAN == 0:
+            scores = materialize(scores)
     return network.persons.join(scores, "person", "left").select(*PERSON_KEY, "score").fillna({"score": base})
 
 
@@ -45,19 +53,21 @@ def related_publications(
     network: Network, subject: Person, n_steps: int = READING_LIST_STEPS, damping: float = DAMPING
 ) -> DataFrame:
     """Publications scored by a walk between persons and papers that keeps returning to ``subject``."""
-    origin = network.find(subject).withColumn("restart", F.lit(1 - damping))
-    own = network.links.join(origin, "person", "left_semi")
-    # A person's ``outlay`` is their mass divided by their number of papers.
-    outlays = own.groupBy("person").agg(F.expr("1 / count(*) AS outlay"))
-    per_author = F.expr("sum(outlay / team_size) AS gift")
-    for _ in range(n_steps - 1):
-        gifts = skew_join(network.links, network.to_papers(outlays, per_author), "paper")
-        received = gifts.selectExpr("person", f"{damping!r}D * gift AS mass", "1 AS n_papers")
-        masses = received.union(origin.selectExpr("person", "restart", "0")).groupBy("person")
-        outlays = materialize(masses.agg(F.expr("sum(mass) / sum(n_papers) AS outlay")))
+    origin = materialize(network.find(subject))
+
+    def spread(masses: DataFrame) -> DataFrame:
+        return network.to_papers(masses).groupBy("paper").agg(F.expr("sum(mass / n_papers) AS score"))
+
+    scores = spread(origin.withColumn("mass", F.lit(1.0)))
+    restart = origin.withColumn("mass", F.lit(1 - damping))
+    for step in range(2, n_steps + 1):
+        received = network.to_persons(scores).selectExpr("person", f"{damping!r}D * score / team_size AS mass")
+        scores = spread(received.union(restart).groupBy("person").agg(F.sum("mass").alias("mass")))
+        if step % STEPS_PER_PLAN == 0:
+            scores = materialize(scores)
+    own = network.links.join(origin, "person", "left_semi").select("paper", "person")
     return (
-        network.to_papers(outlays, F.expr("sum(outlay) AS score"))
-        .join(network.papers, "paper")
-        .join(own.select("paper", "person"), "paper", "left")
+        scores.join(network.papers, "paper")
+        .join(own, "paper", "left")
         .selectExpr("doi", "score", "person IS NOT NULL AS is_own")
     )

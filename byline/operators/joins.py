@@ -1,6 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side only after checking its size, and shuffles otherwise.
+A side is broadcast only after its size has been checked, by Spark or by a count, and is shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 256
+# Rows of a few numbers each that make a broadcast of some megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it in ``repartition`` keeps them from being merged."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def skew_join(
@@ -26,7 +33,8 @@ def skew_join(
     ``how`` is an inner or left join of any kind, and ``where`` a further SQL condition for a match.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"the columns {keys} must have the same types on both sides to hash alike")
     twins = {key: f"_right_{key}" for key in keys}
     conditions = [f"{key} = {twin}" for key, twin in twins.items()]
@@ -34,6 +42,19 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how).drop(*twins.values())
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Ask for a broadcast of narrow ``rows`` that are known to number ``at_most``, if that is few enough.
+
+    Left to itself, Spark would learn their size only after it has shuffled the other side as well.
+    """
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``wanted``. Keys may be hot on either side."""
+    return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
+
+
 def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``offered`` rows that ``stored`` lacks. Neither side may hold nulls.
 
@@ -62,7 +83,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     )
     tile = [key, "_left", "_right"]
     # A fixed partition count, since partitions sized by the small input would each yield a huge output.
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(left)
 
     def strips(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (

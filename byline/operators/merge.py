@@ -9,7 +9,8 @@ The result is that of taking the records one at a time, but it is computed with
 * Edges and persons only accumulate.
 
 Everything that depends on order reduces to a first or last turn per key. Those are aggregated before
-the shuffle, so a placeholder DOI on a third of the records costs no more than any other.
+the shuffle, so a placeholder DOI on a third of the records costs no more than any other. Admitted
+records attach by themselves, so only the few others are ever shuffled with their authors.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 
 from byline.graph import Graph
 from byline.operators import taxonomy
-from byline.operators.joins import new_rows, skew_join
+from byline.operators.joins import narrowed, new_rows, skew_join
 from byline.operators.ranking import with_position_in_group
 from byline.schemas import PERSON_KEY, PUBLICATION_PROPERTIES
 from byline.sources.workspace import materialize
 
 _PROPERTIES = f"struct({', '.join(PUBLICATION_PROPERTIES)})"
+_HAS_FULL_NAME = "name IS NOT NULL AND last_name IS NOT NULL"
 _EXISTS_BY_THEN = "is_stored OR first_turn <= turn"
 
 
@@ -40,65 +42,60 @@ class Merge:
 
     def __init__(self, graph: Graph, records: DataFrame, entries: DataFrame | None = None) -> None:
         self.graph = graph
-        self.records = records
+        # Spark folds lambdas over in-memory rows while planning, which is not safe from several threads at once.
+        self.records = records if records.inputFiles() else materialize(records, "records")
         self.entries = entries
 
     def changes(self) -> dict[str, DataFrame]:
         """The rows to insert or replace, by table."""
-        changes = {
-            "publication": self.changed_publications().drop("action"),
-            "person": self.new_persons(),
-            "is_in": self.new_category_edges(),
-            "is_author": self.new_author_edges(),
-            "submitted": self.new_submitter_edges(),
+        stored = self.graph.tables()
+        offers = {
+            "person": self.authorships(),
+            "is_in": self.listings(),
+            "is_author": self.authorships(),
+            "submitted": self.submissions(),
         }
+        changes = {kind: new_rows(offered, stored[kind]) for kind, offered in offers.items()}
+        changes["publication"] = self.changed_publications().drop("action")
         if self.entries is not None:
             changes["category"] = changed_categories(self.graph.category, self.entries).drop("action")
         return changes
 
     def changed_publications(self) -> DataFrame:
         """The last admitted record of each DOI where it differs from what is stored, with its ``action``."""
-        latest = self._listings.groupBy("doi").agg(F.expr(f"max_by({_PROPERTIES}, turn) AS offered"))
+        latest = self._admitted.groupBy("doi").agg(F.expr(f"max_by({_PROPERTIES}, turn) AS offered"))
         return _differences(latest, self._stored_publications, "doi")
 
     def new_dois(self) -> DataFrame:
-        return self._openings.where("NOT is_stored").select("doi")
+        """The DOIs that get their first publication."""
+        return new_rows(self._admitted, self.graph.publication.select("doi"))
 
-    def new_category_edges(self) -> DataFrame:
-        return new_rows(self._listings, self.graph.is_in)
+    def listings(self) -> DataFrame:
+        """The ``doi`` and each known ``code`` of every record."""
+        return self._judged.selectExpr("doi", "explode(codes) AS code")
 
-    def new_persons(self) -> DataFrame:
-        return new_rows(self._authorships, self.graph.person)
+    def authorships(self) -> DataFrame:
+        """The ``doi``, ``turn`` and each author of every attached record."""
+        return self._attached.selectExpr("inline(authors)", "doi", "turn").where(_HAS_FULL_NAME)
 
-    def new_author_edges(self) -> DataFrame:
-        return new_rows(self._authorships, self.graph.is_author)
-
-    def new_submitter_edges(self) -> DataFrame:
-        """Edges for submitters who wrote the record, are stored persons, or wrote an earlier attached record."""
+    def submissions(self) -> DataFrame:
+        """The submitters of attached records who wrote the record, are stored, or wrote an earlier attached one."""
         claims = self._attached.selectExpr(
             "submitter.*", "doi", "turn", "array_contains(authors, submitter) IS TRUE AS is_own_author"
-        ).dropna(subset=PERSON_KEY)
-        outsiders = claims.where("NOT is_own_author")
-        names = outsiders.select(PERSON_KEY).distinct()
-        debuts = _first_turns(
-            skew_join(self._authorships, names, PERSON_KEY, "left_semi"),
-            self.graph.person.join(names, PERSON_KEY, "left_semi"),
-            PERSON_KEY,
-        )
-        known_outsiders = skew_join(outsiders, debuts, PERSON_KEY, "left_semi", where=_EXISTS_BY_THEN)
-        return new_rows(claims.where("is_own_author").unionByName(known_outsiders), self.graph.submitted)
+        ).where(_HAS_FULL_NAME)
+        upheld, outsiders = claims.where("is_own_author"), claims.where("NOT is_own_author")
+        # The cleaning picks submitters among the authors, so most loads need not look anyone up.
+        if not outsiders.isEmpty():
+            upheld = upheld.union(_finding_their_node(outsiders, self.authorships(), self.graph.person, PERSON_KEY))
+        return upheld
 
     def outcomes(self) -> DataFrame:
         """Per record, whether it is admitted, only attached, too early for its DOI, or rejected."""
-        counts = self._listings.groupBy("turn").agg(F.expr("int(count(*)) AS n_known_codes"))
-        outcome = """
-            CASE WHEN n_known_codes > 0 THEN 'admitted'
-                 WHEN is_stored OR first_turn < turn THEN 'attached'
-                 WHEN first_turn > turn THEN 'too_early'
-                 ELSE 'rejected' END"""
-        counted = self.records.join(counts, "turn", "left")
-        return skew_join(counted, self._openings, "doi", "left").selectExpr(
-            "turn", "doi", "coalesce(n_known_codes, 0) AS n_known_codes", f"{outcome} AS outcome"
+        openings = _first_turns(self._unadmitted, self._admitted, self.graph.publication, ["doi"])
+        outcome = f"CASE WHEN {_EXISTS_BY_THEN} THEN 'attached' WHEN first_turn > turn THEN 'too_early' END"
+        others = skew_join(self._unadmitted, openings, "doi", "left")
+        return self._admitted.selectExpr("turn", "doi", "size(codes) AS n_known_codes", "'admitted' AS outcome").union(
+            others.selectExpr("turn", "doi", "0", f"coalesce({outcome}, 'rejected')")
         )
 
     def history(self) -> DataFrame:
@@ -107,10 +104,8 @@ class Merge:
         Neighbouring versions meet by their number instead of in a window, which would put all versions
         of a placeholder DOI into one task.
         """
-        admitted = self.records.join(self._listings.select("turn"), "turn", "left_semi")
-        versions = with_position_in_group(
-            admitted.selectExpr("doi", "turn", f"{_PROPERTIES} AS current"), ["doi"], ["turn"], "version_no", start=1
-        )
+        written = self._admitted.selectExpr("doi", "turn", f"{_PROPERTIES} AS current")
+        versions = with_position_in_group(written, ["doi"], ["turn"], "version_no", start=1)
         previous = versions.selectExpr("doi", "version_no + 1 AS version_no", "current AS previous").unionByName(
             self._stored_publications.selectExpr("doi", "1L AS version_no", "stored AS previous")
         )
@@ -131,31 +126,28 @@ class Merge:
         )
 
     @cached_property
-    def _listings(self) -> DataFrame:
-        """One row per record and distinct code that is known when the record arrives."""
-        known = taxonomy.known_codes(self.graph.category, self.entries)
-        in_force = "since <= chunk_no" if "chunk_no" in self.records.columns else "true"
-        listed = self.records.selectExpr("*", "explode(array_distinct(categories)) AS code")
-        return skew_join(listed, known, "code", "left_semi", where=in_force)
+    def _judged(self) -> DataFrame:
+        return taxonomy.with_known_codes(self.records, self.graph.category, self.entries)
 
     @cached_property
-    def _stored_publications(self) -> DataFrame:
-        """The stored properties of just the DOIs in the batch."""
-        touched = self.graph.publication.join(self.records.select("doi").distinct(), "doi", "left_semi")
-        return touched.selectExpr("doi", f"{_PROPERTIES} AS stored")
+    def _admitted(self) -> DataFrame:
+        return self._judged.where("size(codes) > 0")
 
     @cached_property
-    def _openings(self) -> DataFrame:
-        """From when each DOI of the batch has a publication."""
-        return materialize(_first_turns(self._listings, self._stored_publications, ["doi"]), "openings")
+    def _unadmitted(self) -> DataFrame:
+        return self._judged.where("size(codes) = 0")
 
     @cached_property
     def _attached(self) -> DataFrame:
-        return skew_join(self.records, self._openings, "doi", "left_semi", where=_EXISTS_BY_THEN)
+        columns = ["doi", "turn", "authors", "submitter"]
+        others = _finding_their_node(self._unadmitted.select(columns), self._admitted, self.graph.publication, ["doi"])
+        return self._admitted.select(columns).union(materialize(others, "attached"))
 
     @cached_property
-    def _authorships(self) -> DataFrame:
-        return self._attached.selectExpr("inline(authors)", "doi", "turn").dropna(subset=PERSON_KEY)
+    def _stored_publications(self) -> DataFrame:
+        """The stored properties of just the DOIs in the batch."""
+        touched = narrowed(self.graph.publication, self.records, ["doi"])
+        return touched.selectExpr("doi", f"{_PROPERTIES} AS stored")
 
 
 def changed_categories(categories: DataFrame, entries: DataFrame) -> DataFrame:
@@ -170,9 +162,10 @@ def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return changes.unionByName(stored.join(changes, key, "left_anti").withColumn("action", F.lit("unchanged")))
 
 
-def with_additions(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """An accumulating table after a merge, telling of each row whether it ``is_new``."""
-    return stored.withColumn("is_new", F.lit(False)).unionByName(additions.withColumn("is_new", F.lit(True)))
+def with_additions(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """A whole accumulating table after a merge, with each row once and telling whether it ``is_new``."""
+    rows = stored.withColumn("is_new", F.lit(False)).union(offered.select(*stored.columns, F.lit(True)))
+    return rows.groupBy(stored.columns).agg(F.bool_and("is_new").alias("is_new"))
 
 
 def _differences(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -183,11 +176,16 @@ def _differences(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _first_turns(mentions: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Per node, whether it ``is_stored`` and the ``first_turn`` at which the batch would create it."""
+def _finding_their_node(claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The ``claims`` whose node is stored, or is made by one of the ``creators`` no later than their turn."""
+    return skew_join(claims, _first_turns(claims, creators, stored, key), key, "left_semi", where=_EXISTS_BY_THEN)
+
+
+def _first_turns(claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Per claimed node, whether it ``is_stored`` and the ``first_turn`` at which the batch would create it."""
+    mentions = creators.select(*key, "turn").unionByName(stored.select(key), allowMissingColumns=True)
     return (
-        mentions.select(*key, "turn")
-        .unionByName(stored.select(key), allowMissingColumns=True)
+        narrowed(mentions, claims, key)
         .groupBy(key)
         .agg(F.expr("bool_or(turn IS NULL) AS is_stored"), F.expr("min(turn) AS first_turn"))
     )

@@ -20,6 +20,11 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
+def with_unique_id(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """Add an id to each row of a unique ``key``. Materialize the result before using it twice."""
+    return rows.repartition(*key).sortWithinPartitions(*key).withColumn(column, F.monotonically_increasing_id())
+
+
 def with_ascending_id(rows: DataFrame, order: Order, column: str) -> DataFrame:
     """Add a unique id that rises with ``order``, with gaps. Materialize the result before using it twice."""
     return rows.orderBy(*order).withColumn(column, F.monotonically_increasing_id())

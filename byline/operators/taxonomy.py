@@ -6,15 +6,22 @@ have its ``chunk_no`` and are in force from that chunk on; others are in force f
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from byline.functions.markup import bare_markup, elements, text_of, trim_white_space
+from byline.operators.joins import skew_join
 from byline.operators.ranking import with_position
 from byline.sources.workspace import materialize
 
 # The chunk from which a code is known if it needs no page: lower than every real chunk number.
 ALWAYS = -(2**63)
+# A taxonomy with up to this many codes travels with the query plan; a larger one is joined.
+MAX_INLINED_CODES = 2000
 
 _AROUND_FIRST_SPAN = r"(?is)\A(.*?)<span>(.*?)</span>(.*)\z"
 
@@ -45,10 +52,10 @@ def latest_names(entries: DataFrame) -> DataFrame:
     return entries.groupBy("code").agg(F.max_by("name", order).alias("name"))
 
 
-def overlay(categories: DataFrame, entries: DataFrame) -> DataFrame:
-    """The categories after merging ``entries``: codes are added and renamed, but never removed."""
-    stored = categories.withColumn("entry_no", F.lit(ALWAYS))
-    return latest_names(entries.unionByName(stored, allowMissingColumns=True))
+def overlay(*layers: DataFrame) -> DataFrame:
+    """Tables of categories laid over one another: later ones add and rename codes, but never remove any."""
+    numbered = (layer.withColumn("entry_no", F.lit(layer_no)) for layer_no, layer in enumerate(layers))
+    return latest_names(reduce(DataFrame.unionByName, numbered))
 
 
 def known_codes(categories: DataFrame, entries: DataFrame | None = None) -> DataFrame:
@@ -60,6 +67,30 @@ def known_codes(categories: DataFrame, entries: DataFrame | None = None) -> Data
     return stored.unionByName(listed).groupBy("code").agg(F.min("since").alias("since"))
 
 
+def with_known_codes(
+    records: DataFrame, categories: DataFrame, entries: DataFrame | None = None, max_inlined: int = MAX_INLINED_CODES
+) -> DataFrame:
+    """Add ``codes``: the distinct known codes in each record's ``categories`` list, in their order; never null.
+
+    Records with a ``chunk_no`` only see the entries of pages up to that chunk. A taxonomy of the usual
+    size becomes a lookup within each row, so the records are neither exploded nor shuffled.
+    """
+    known = known_codes(categories, entries)
+    fetched = known.limit(max_inlined + 1).collect()
+    if len(fetched) > max_inlined:
+        return _join_known_codes(records, known)
+
+    codes_since = defaultdict(list)
+    for code, since in fetched:
+        codes_since[since].append(code)
+
+    def is_known(code: Column) -> Column:
+        ways = (code.isin(codes) & _is_in_force(records, F.lit(since)) for since, codes in codes_since.items())
+        return reduce(or_, ways, F.lit(False))
+
+    return records.withColumn("codes", F.coalesce(F.array_distinct(F.filter("categories", is_known)), F.array()))
+
+
 def page_changes(entries: DataFrame) -> DataFrame:
     """The codes that each page adds, drops or renames, compared with the last page before it that had entries."""
     names = materialize(entries.groupBy("chunk_no", "code").agg(F.max_by("name", "entry_no").alias("name")))
@@ -76,5 +107,22 @@ def page_changes(entries: DataFrame) -> DataFrame:
     )
 
 
+def _join_known_codes(records: DataFrame, known: DataFrame) -> DataFrame:
+    """Resolve each distinct list of categories once, and look up the records' lists in the result."""
+    listing = [column for column in ("categories", "chunk_no") if column in records.columns]
+    listed = records.select(listing).distinct().selectExpr("*", "explode(categories) AS code")
+    resolved = (
+        skew_join(listed, known, "code")
+        .where(_is_in_force(records, F.col("since")))
+        .groupBy(listing)
+        .agg(F.array_intersect("categories", F.collect_set("code")).alias("codes"))
+    )
+    return skew_join(records, resolved, listing, "left").withColumn("codes", F.coalesce("codes", F.array()))
+
+
+def _is_in_force(records: DataFrame, since: Column) -> Column:
+    return since <= F.col("chunk_no") if "chunk_no" in records.columns else F.lit(True)
+
+
 def _in_force_from(entries: DataFrame) -> Column:
     return F.coalesce("chunk_no", F.lit(ALWAYS)) if "chunk_no" in entries.columns else F.lit(ALWAYS)

@@ -11,45 +11,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from byline.graph import Graph
-from byline.operators.joins import skew_join
+from byline.operators.joins import shuffle_partitions, skew_join
 from byline.schemas import PUBLICATION_PROPERTIES
 from byline.sources.files import FileSystem
 
 DOCUMENTS_PER_SHARD = 1_000_000
 
 
-def publication_documents(graph: Graph) -> DataFrame:
+def publication_documents(graph: Graph, n_shards: int) -> DataFrame:
     """Each publication with the complete, sorted lists of its categories, authors and submitters.
 
-    All edges are gathered in one shuffle. A group is as large as the document that it becomes.
+    Nodes and edges meet in a single shuffle, whose partitions are the shards. A group is as large as
+    the document that it becomes.
     """
-    edges = [
-        skew_join(graph.is_in, graph.category, "code", "left").selectExpr("doi", "struct(code, name) AS category"),
-        graph.is_author.selectExpr("doi", "struct(last_name, name) AS author"),
-        graph.submitted.selectExpr("doi", "struct(last_name, name) AS submitter"),
+    parts = [
+        graph.publication.selectExpr("doi", f"struct({', '.join(PUBLICATION_PROPERTIES)}) AS properties"),
+        skew_join(graph.is_in, graph.category, "code", "left").selectExpr("doi", "struct(code, name) AS categories"),
+        graph.is_author.selectExpr("doi", "struct(last_name, name) AS authors"),
+        graph.submitted.selectExpr("doi", "struct(last_name, name) AS submitters"),
     ]
-    lists = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), edges)
-        .groupBy("doi")
-        .agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("category", "author", "submitter")))
-    )
+    lists = (F.sort_array(F.collect_list(edges)).alias(edges) for edges in ("categories", "authors", "submitters"))
     name_first = "person -> named_struct('name', person.name, 'last_name', person.last_name)"
-    return graph.publication.join(lists, "doi", "left").selectExpr(
-        "doi",
-        *PUBLICATION_PROPERTIES,
-        "coalesce(category, array()) AS categories",
-        f"coalesce(transform(author, {name_first}), array()) AS authors",
-        f"coalesce(transform(submitter, {name_first}), array()) AS submitters",
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .repartition(n_shards, "doi")
+        .groupBy("doi")
+        .agg(F.first("properties", ignorenulls=True).alias("properties"), *lists)
+        .where("properties IS NOT NULL")
+        .selectExpr(
+            "doi",
+            "properties.*",
+            "categories",
+            f"transform(authors, {name_first}) AS authors",
+            f"transform(submitters, {name_first}) AS submitters",
+        )
+        .withColumn("shard", _shard_of(F.col("doi"), n_shards))
     )
 
 
 def write_documents(graph: Graph, path: str, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> None:
     """Write the documents in shards by hash of the DOI, sorted within each, in place of earlier ones."""
-    n_shards = graph.publication.count() // documents_per_shard + 1
-    documents = publication_documents(graph).withColumn("shard", _shard_of(F.col("doi"), n_shards))
+    n_shards = max(graph.publication.count() // documents_per_shard + 1, shuffle_partitions(graph.publication))
+    documents = publication_documents(graph, n_shards)
     (
-        documents.repartition("shard")
-        .sortWithinPartitions("shard", "doi")
+        documents.sortWithinPartitions("shard", "doi")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("shard")

@@ -68,7 +68,7 @@ def split_dump(
 ) -> DataFrame:
     """Write the dump's first records, unchanged and in order, as consecutive chunk files.
 
-    With ``chunk_size=None`` the whole dump is divided evenly. The folder's earlier content is replaced.
+    With ``chunk_size=None`` the whole dump is divided evenly. The chunks of an earlier run are replaced.
     Unreadable lines go to the table ``_set_aside/lines`` in it, or stop the job beforehand if ``strict``.
     Returns the ``chunk_no`` and ``line_no`` given to each ``origin``.
     """

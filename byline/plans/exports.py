@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from byline.graph import Graph
 from byline.operators.joins import skew_join
+from byline.operators.ranking import with_unique_id
 from byline.schemas import PERSON_KEY
 from byline.sources.store import GRAPH_TABLES, GraphStore
 from byline.sources.workspace import in_parallel, materialize, temporary_workspace
@@ -19,6 +20,8 @@ NODE_KEYS = {"category": ["code"], "publication": ["doi"], "person": PERSON_KEY}
 
 
 class EdgeType(NamedTuple):
+    """The kinds of the nodes at the two ends of an edge."""
+
     start: str
     end: str
 
@@ -75,10 +78,9 @@ def export_bulk_files(graph: Graph, folder: str) -> None:
         rows.write.mode("overwrite").options(**_CSV).csv(f"{folder}/{name}")
 
     def number(kind_no: int, kind: str) -> DataFrame:
-        # Partitioning and sorting by the unique key lets a repeated task hand out the same ids.
-        ordered = tables[kind].repartition(*NODE_KEYS[kind]).sortWithinPartitions(NODE_KEYS[kind])
-        node_id = F.monotonically_increasing_id() * len(NODE_KEYS) + kind_no
-        return materialize(ordered.select(node_id.alias("node_id"), "*"))
+        numbered = with_unique_id(tables[kind], NODE_KEYS[kind], "row_id")
+        node_id = f"row_id * {len(NODE_KEYS)} + {kind_no} AS node_id"
+        return materialize(numbered.selectExpr(node_id, *tables[kind].columns))
 
     def write_edges(kind: str) -> None:
         edges = tables[kind]

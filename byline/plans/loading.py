@@ -16,7 +16,7 @@ from byline.operators.taxonomy import extract_entries
 from byline.sources.files import FileSystem, file_name
 from byline.sources.records import read_handoff, read_lines, records_of
 from byline.sources.staging import read_staged
-from byline.sources.store import GraphStore
+from byline.sources.store import Changes, GraphStore
 from byline.sources.taxonomy_files import read_pages, read_taxonomy
 from byline.sources.workspace import in_parallel, materialize, temporary_workspace
 
@@ -60,4 +60,4 @@ def _merge_once(store: GraphStore, source: str, records: DataFrame, entries: Dat
         return
     with temporary_workspace(spark):
         inputs = in_parallel(spark, [lambda: materialize(records, "records"), lambda: materialize(entries, "entries")])
-        store.append(head, Merge(store.graph(head), *inputs).changes(), {"delivery": delivery})
+        store.append(head, Changes(Merge(store.graph(head), *inputs).changes(), {"delivery": delivery}))

@@ -7,8 +7,29 @@ what the job wrote as read back. The given tables are never changed.
 Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL, for the tests to compare with.
 """
 
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
 from byline.graph import Person
 
 # Whom and what the reports are about unless the caller says otherwise.
 AUTHOR = Person("P. C.", "Quorvane")
 CODE = "stat.CO"
+
+MODULES = ("preparation", "loading", "streams", "analytics", "network", "learning")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{module}") for module in MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -42,26 +42,25 @@ def upsert_publications(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_persons(spark: SparkSession, folder: str) -> DataFrame:
     """The stored persons after merging the hand-off."""
     merge = _merge(spark, folder)
-    return save_table(with_additions(merge.graph.person, merge.new_persons()), new_folder(spark, "person"))
+    return save_table(with_additions(merge.graph.person, merge.authorships()), new_folder(spark, "person"))
 
 
 def merge_category_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The category edges after merging the hand-off."""
     merge = _merge(spark, folder)
-    return save_table(with_additions(merge.graph.is_in, merge.new_category_edges()), new_folder(spark, "is_in"))
+    return save_table(with_additions(merge.graph.is_in, merge.listings()), new_folder(spark, "is_in"))
 
 
 def merge_author_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The author edges after merging the hand-off."""
     merge = _merge(spark, folder)
-    return save_table(with_additions(merge.graph.is_author, merge.new_author_edges()), new_folder(spark, "is_author"))
+    return save_table(with_additions(merge.graph.is_author, merge.authorships()), new_folder(spark, "is_author"))
 
 
 def merge_submitter_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The submitter edges after merging the hand-off."""
     merge = _merge(spark, folder)
-    merged = with_additions(merge.graph.submitted, merge.new_submitter_edges())
-    return save_table(merged, new_folder(spark, "submitted"))
+    return save_table(with_additions(merge.graph.submitted, merge.submissions()), new_folder(spark, "submitted"))
 
 
 def publication_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,13 +81,12 @@ def graph_load(spark: SparkSession, folder: str) -> DataFrame:
 def graph_load_retry(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes of the graph before a load that stops midway, and after its retry."""
     store = working_graph(spark, folder)
-    before = store.graph()
     files = (*_deliver_handoff(spark, folder), new_folder(spark, "archive"))
     try:
         loading.load_handoff(FailingGraphStore(spark, store.path), *files)
     except PlannedOutage:
         loading.load_handoff(store, *files)
-    return _sizes(before, store.graph())
+    return _sizes(read_graph(spark, folder), store.graph())
 
 
 def graph_load_redelivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,9 @@ def _with_novelty(table: str, key: str) -> str:
     FROM new_{table} LEFT JOIN (SELECT *, true AS was_stored FROM graph_{table}) USING ({key})"""
 
 
-_ALL_TABLES = " UNION ALL BY NAME ".join(f"SELECT '{kind}' AS kind, * FROM new_{table}" for kind, table in KINDS.items())
+_ALL_TABLES = " UNION ALL BY NAME ".join(
+    f"SELECT '{kind}' AS kind, * FROM new_{table}" for kind, table in KINDS.items()
+)
 ELEMENTS = f"SELECT kind, doi, code, name, last_name, {', '.join(_PROPERTIES)} FROM ({_ALL_TABLES})"
 
 _HANDOFF = f"SELECT *, 0 AS chunk_no FROM ({HANDOFF_FILE_ROUNDTRIP})"
@@ -166,9 +168,11 @@ CATEGORY_SUBGRAPH_EXPORT = f"""
     WITH new_publications AS (FROM graph_publications WHERE doi IN (SELECT doi FROM graph_is_in WHERE code = '{CODE}')),
          new_is_in AS (FROM graph_is_in SEMI JOIN new_publications USING (doi) SEMI JOIN graph_categories USING (code)),
          new_is_author AS (
-             FROM graph_is_author SEMI JOIN new_publications USING (doi) SEMI JOIN graph_persons USING (name, last_name)),
+             FROM graph_is_author SEMI JOIN new_publications USING (doi)
+             SEMI JOIN graph_persons USING (name, last_name)),
          new_submitted AS (
-             FROM graph_submitted SEMI JOIN new_publications USING (doi) SEMI JOIN graph_persons USING (name, last_name)),
+             FROM graph_submitted SEMI JOIN new_publications USING (doi)
+             SEMI JOIN graph_persons USING (name, last_name)),
          new_categories AS (FROM graph_categories SEMI JOIN new_is_in USING (code)),
          new_persons AS (SELECT name, last_name FROM new_is_author UNION SELECT name, last_name FROM new_submitted)
     {ELEMENTS}"""

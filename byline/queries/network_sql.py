@@ -37,7 +37,7 @@ COLLABORATOR_SUGGESTIONS = f"""
     FROM pairs JOIN circle USING (q) JOIN persons USING (p)
     WHERE p NOT IN (FROM circle UNION FROM subject) GROUP BY p, name, last_name QUALIFY place <= 20"""
 
-INSEPARABLE_AUTHORS = f"""
+APPROX_INSEPARABLE_AUTHORS = f"""
     WITH {_PAIRS}
     SELECT {_BOTH_NAMES}, weight / (a.n_papers + b.n_papers - weight) AS jaccard
     FROM {_NAMED_PAIRS} WHERE a.p < q AND least(a.n_papers, b.n_papers) >= 3 AND jaccard >= 0.8"""

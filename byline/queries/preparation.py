@@ -35,15 +35,17 @@ def dump_split(
     chunks = new_folder(spark, "chunks")
     dump.split_dump(_dump(spark, folder), chunks, n_chunks, chunk_size)
     records = read_staged(spark, chunks).select("chunk_no", "turn.origin", "id", "doi")
-    return with_position_in_group(records, ["chunk_no"], ["origin"], "line_no").select("chunk_no", "line_no", "id", "doi")
+    numbered = with_position_in_group(records, ["chunk_no"], ["origin"], "line_no")
+    return numbered.select("chunk_no", "line_no", "id", "doi")
 
 
 def dump_split_even(spark: SparkSession, folder: str, n_chunks: int = N_EVEN_CHUNKS) -> DataFrame:
     """Cut the whole dump into chunks of equal size, and show which stretch of it each one holds."""
     chunks = new_folder(spark, "chunks")
     placed = dump.split_dump(_dump(spark, folder), chunks, n_chunks, chunk_size=None)
-    stretches = placed.groupBy("chunk_no").agg(F.min("origin").alias("first_offset"), F.max("origin").alias("last_offset"))
-    return read_staged(spark, chunks).groupBy("chunk_no").agg(F.count("*").alias("n_records")).join(stretches, "chunk_no")
+    offsets = F.min("origin").alias("first_offset"), F.max("origin").alias("last_offset")
+    sizes = read_staged(spark, chunks).groupBy("chunk_no").agg(F.count("*").alias("n_records"))
+    return sizes.join(placed.groupBy("chunk_no").agg(*offsets), "chunk_no")
 
 
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,7 +115,7 @@ def stream_category_month_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_top_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The most prolific authors as they stood after each chunk."""
-    job = summaries.TopAuthors(new_folder(spark, "top-authors"), read_graph(spark, folder))
+    job = summaries.TopAuthors(new_folder(spark, "top-authors"), working_graph(spark, folder).graph())
     Replay(spark, folder).run(job.start)
     return job.result()
 

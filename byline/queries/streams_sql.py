@@ -31,7 +31,8 @@ STREAM_CLEAN = CLEAN_RECORDS
 STREAM_TAXONOMY_REFRESH = f"""
     WITH entries AS (FROM ({TAXONOMY_EXTRACT}) UNION ALL BY NAME FROM graph_categories)
     SELECT seq, code, l.chunk_no, doi, last(name ORDER BY e.chunk_no NULLS FIRST, entry_no) AS category_name
-    FROM ({_LISTINGS}) l JOIN entries e USING (code) WHERE e.chunk_no IS NULL OR e.chunk_no <= l.chunk_no GROUP BY ALL"""
+    FROM ({_LISTINGS}) l JOIN entries e USING (code)
+    WHERE e.chunk_no IS NULL OR e.chunk_no <= l.chunk_no GROUP BY ALL"""
 
 STREAM_DROP_REDELIVERIES = """
     SELECT seq, chunk_no, doi FROM raw_records WHERE doi <> ''

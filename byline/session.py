@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth it even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterative jobs repeat more stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # One application needs no class loader per session, each of which would compile that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression slows down building plans in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

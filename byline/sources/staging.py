@@ -23,9 +23,13 @@ from byline.sources.records import line_block, line_origin, records_of
 LINES_PER_FILE = 250_000
 
 _CHUNK_NUMBER = r"^chunk_(-?[0-9]+)"
+# What a finished or interrupted run leaves in its folder.
+_CHUNK_OUTPUT = r"(chunk_-?[0-9_]+\.json|file=chunk_-?[0-9_]+|_SUCCESS|_temporary|_set_aside)\Z"
 
 
 class ChunkFile(NamedTuple):
+    """A file that holds a chunk or a piece of one. These sort in load order."""
+
     chunk_no: int
     path: str
 
@@ -33,8 +37,13 @@ class ChunkFile(NamedTuple):
 def write_chunk_files(lines: DataFrame, folder: str) -> list[ChunkFile]:
     """Write one file per ``chunk_no`` and ``piece``, with its ``line_text`` in ``line_no`` order.
 
-    The folder's earlier content is replaced. The files are returned in load order.
+    Earlier chunks are replaced; a folder that holds anything else is refused. The files are returned in
+    load order.
     """
+    files = FileSystem(lines.sparkSession, folder)
+    strangers = [entry.name for entry in files.glob(f"{folder}/*") if not re.match(_CHUNK_OUTPUT, entry.name)]
+    if strangers:
+        raise FileExistsError(f"{folder} holds {strangers[0]}, which is no chunk file; choose another folder")
     name = "concat('chunk_', chunk_no, if(piece = 0, '', format_string('_%05d', piece))) AS file"
     (
         lines.selectExpr(name, "line_no", "line_text")
@@ -46,7 +55,6 @@ def write_chunk_files(lines: DataFrame, folder: str) -> list[ChunkFile]:
         .partitionBy("file")
         .text(folder)
     )
-    files = FileSystem(lines.sparkSession, folder)
     chunks = []
     for part in files.glob(f"{folder}/file=*/part-*"):
         partition = part.path.rsplit("/", 1)[0]

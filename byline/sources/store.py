@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
+from types import MappingProxyType
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,13 @@ class Commit:
     progress: Mapping[str, Any] = field(default_factory=dict)
 
 
+class Changes(NamedTuple):
+    """The ``rows`` to add or replace by table, and how far they consume which inputs."""
+
+    rows: Mapping[str, DataFrame]
+    progress: Mapping[str, Any] = MappingProxyType({})
+
+
 class TableStore:
     """The tables under ``path``. Changes name the commit they build on; a writer that lost a race fails."""
 
@@ -77,12 +85,10 @@ class TableStore:
         folders = {name: [Folder(FileSystem(self.spark, path).qualified(path), 0)] for name, path in paths.items()}
         self._publish(Commit(1, folders))
 
-    def append(
-        self, base: Commit, changes: Mapping[str, DataFrame], progress: Mapping[str, Any] | None = None
-    ) -> None:
-        """Add rows to some tables, or replace them by key, and note ``progress`` in the same step."""
-        written = self._for_each_table(changes, lambda name, rows: self._extend(base, name, rows))
-        self._publish(Commit(base.version + 1, {**base.folders, **written}, {**base.progress, **(progress or {})}))
+    def append(self, base: Commit, changes: Changes) -> None:
+        """Add rows to some tables, or replace them by key, and note the progress in the same step."""
+        written = self._for_each_table(changes.rows, partial(self._extend, base))
+        self._publish(Commit(base.version + 1, {**base.folders, **written}, {**base.progress, **changes.progress}))
 
     def replace(
         self, base: Commit, contents: Mapping[str, DataFrame], progress: Mapping[str, Any] | None = None
@@ -96,6 +102,12 @@ class TableStore:
         head = self.head()
         self.replace(head, {name: self.read(name, head) for name in head.folders}, head.progress)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest commit does not list. They may go once no job or older reader is running."""
+        in_use = {folder.path for folders in self.head().folders.values() for folder in folders}
+        written = (entry.path for name in self.tables for entry in self._files.glob(f"{self.path}/{name}/*"))
+        return [path for path in written if path not in in_use]
+
     def write_folder(self, name: str, rows: DataFrame) -> str:
         """Write rows of a table to a new folder, which stays invisible until a commit lists it."""
         path = f"{self.path}/{name}/{uuid.uuid4().hex}"

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from byline import schemas
-from byline.graph import Graph
+from byline.graph import EDGE_KINDS, Graph
+from byline.operators.repeats import may_repeat
 from byline.sources.store import GRAPH_TABLES, GraphStore
-from byline.sources.workspace import new_folder
+from byline.sources.workspace import in_parallel, new_folder
 
 GRAPH_TABLE_NAMES = {
     "category": "graph_categories",
@@ -29,19 +32,39 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies in the folder."""
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_graph(spark: SparkSession, folder: str) -> Graph:
+    """The folder's six graph tables as they stand."""
     return Graph(**{kind: read_table(spark, folder, name) for kind, name in GRAPH_TABLE_NAMES.items()})
 
 
 def working_graph(spark: SparkSession, folder: str) -> GraphStore:
     """A new graph store that starts out as the folder's graph tables and leaves them untouched."""
-    store = GraphStore(spark, new_folder(spark, "graph"))
-    store.adopt({kind: table_path(folder, name) for kind, name in GRAPH_TABLE_NAMES.items()})
+    return adopt_graph(GraphStore(spark, new_folder(spark, "graph")), folder)
+
+
+def adopt_graph(store: GraphStore, folder: str) -> GraphStore:
+    """Make the folder's graph tables the first version of an empty store.
+
+    Loads only add what is missing, so they would never clear an edge that was copied out twice. An edge
+    table with such repeats is copied without them; all other tables stay where they are.
+    """
+
+    def source_of(kind: str) -> str:
+        name = GRAPH_TABLE_NAMES[kind]
+        rows = read_table(store.spark, folder, name)
+        if kind in EDGE_KINDS and may_repeat(rows):
+            return store.write_folder(kind, rows.distinct())
+        return table_path(folder, name)
+
+    paths = in_parallel(store.spark, [partial(source_of, kind) for kind in GRAPH_TABLE_NAMES])
+    store.adopt(dict(zip(GRAPH_TABLE_NAMES, paths)))
     return store

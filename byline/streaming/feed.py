@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from byline.sources.files import FileSystem
 from byline.sources.staging import scan_staged, with_turn
-from byline.sources.store import Commit, Table, TableStore
+from byline.sources.store import Changes, Commit, Table, TableStore
 from byline.sources.workspace import materialize_measured, temporary_workspace
 
 logger = logging.getLogger(__name__)
@@ -61,6 +61,7 @@ class Feed:
         return scan_staged(reader, self.staging)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream with this feed's checkpoint and schedule."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
@@ -80,9 +81,7 @@ class Feed:
 
         return self.start(writer.foreachBatch(attempt))
 
-    def commit_once(
-        self, store: TableStore, step: Sequence[int], changes: Callable[[Commit], Mapping[str, DataFrame]]
-    ) -> None:
+    def commit_once(self, store: TableStore, step: Sequence[int], changes: Callable[[Commit], Changes]) -> None:
         """Commit the changes of a step of this stream, unless the store shows that it got that far already.
 
         Spark repeats the last micro-batch after a stop. Keeping the step in the same commit as its
@@ -92,7 +91,8 @@ class Feed:
         stream = f"stream {json.loads(metadata)['id']}"
         head = store.head()
         if head.progress.get(stream, []) < list(step):
-            store.append(head, changes(head), {stream: list(step)})
+            rows, progress = changes(head)
+            store.append(head, Changes(rows, {**progress, stream: list(step)}))
 
 
 class Arrival(NamedTuple):
@@ -106,7 +106,7 @@ class Sink(NamedTuple):
     """A store, and what an arrival changes in it given its newest commit."""
 
     store: TableStore
-    changes: Callable[[Arrival, Commit], Mapping[str, DataFrame]]
+    changes: Callable[[Arrival, Commit], Changes]
 
 
 def follow(
@@ -146,11 +146,13 @@ class LiveTable(ABC):
         """Reduce arriving raw records to what :meth:`changes` needs, keeping ``chunk_no``."""
 
     @abstractmethod
-    def changes(self, arrival: Arrival, head: Commit) -> Mapping[str, DataFrame]:
-        """The rows to add or replace, by table."""
+    def changes(self, arrival: Arrival, head: Commit) -> Changes:
+        """What an arrival changes in the tables as they stand at ``head``."""
 
     def start(self, feed: Feed) -> StreamingQuery:
+        """Follow the feed, from where its checkpoint says that it stopped."""
         return follow(feed, self.prepare, [Sink(self.store, self.changes)], self.BY_CHUNK)
 
     def result(self) -> DataFrame:
+        """The table as of the last finished run."""
         return self.store.read("result")

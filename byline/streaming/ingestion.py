@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from byline.functions.text import has_doi
 from byline.operators.cleaning import clean_fields
 from byline.operators.merge import Merge
-from byline.operators.taxonomy import extract_entries
-from byline.sources.store import Commit, GraphStore, Table, TableStore
+from byline.operators.taxonomy import ALWAYS, extract_entries
+from byline.sources.store import Changes, Commit, GraphStore, Table, TableStore
 from byline.sources.taxonomy_files import read_pages
-from byline.sources.workspace import materialize
+from byline.sources.workspace import materialize_measured
 from byline.streaming.feed import Arrival, Feed, Sink, follow
 
 # Ledger column: the graph table whose rows it counts.
@@ -25,10 +25,17 @@ _LEDGER_COUNTS = {
 }
 
 
-def entries_up_to(spark: SparkSession, pages_path: str, chunk_no: int) -> DataFrame:
-    """The taxonomy entries in force for a chunk, from the pages as they are saved right now."""
-    pages = read_pages(spark, pages_path)
-    return extract_entries(pages.where(F.col("chunk_no").isNull() | (F.col("chunk_no") <= chunk_no)))
+def due_entries(pages_path: str, arrival: Arrival, head: Commit) -> tuple[DataFrame, dict[str, int]]:
+    """The entries of the pages up to an arrival's chunk that ``head`` has not seen, and the progress they make.
+
+    A page without a number may be saved anew at any time, so it is due before every chunk.
+    """
+    source = f"pages {pages_path}"
+    last_merged = head.progress.get(source, ALWAYS)
+    pages = read_pages(arrival.records.sparkSession, pages_path)
+    due = pages.where(F.col("chunk_no").isNull() | F.col("chunk_no").between(last_merged + 1, arrival.chunk_no))
+    entries, seen = materialize_measured(extract_entries(due), last=F.max("chunk_no"))
+    return entries, {source: last_merged if seen["last"] is None else seen["last"]}
 
 
 class Ledger(TableStore):
@@ -53,11 +60,11 @@ def start_ingestion(
     say, so there is no watermark and the graph is the only state.
     """
 
-    def merge(arrival: Arrival, head: Commit) -> dict[str, DataFrame]:
-        entries = materialize(entries_up_to(store.spark, pages_path, arrival.chunk_no)) if pages_path else None
-        return Merge(store.graph(head), arrival.records.where(has_doi()), entries).changes()
+    def merge(arrival: Arrival, head: Commit) -> Changes:
+        entries, progress = due_entries(pages_path, arrival, head) if pages_path else (None, {})
+        return Changes(Merge(store.graph(head), arrival.records.where(has_doi()), entries).changes(), progress)
 
-    def note(arrival: Arrival, _: Commit) -> dict[str, DataFrame]:
+    def note(arrival: Arrival, _: Commit) -> Changes:
         loaded = store.head()
         sizes = store.graph(loaded).sizes().union(arrival.records.selectExpr("'record'", "count(*)"))
         counted = {"n_records": "record", **_LEDGER_COUNTS}
@@ -66,7 +73,7 @@ def start_ingestion(
             f"{arrival.chunk_no}L AS chunk_no",
             *(f"sum(n_rows) FILTER (WHERE kind = '{kind}') AS {column}" for column, kind in counted.items()),
         )
-        return {"loads": row}
+        return Changes({"loads": row})
 
     sinks = [Sink(store, merge), *([Sink(ledger, note)] if ledger else [])]
     # One merge can take any number of chunks; only the ledger needs to see the graph between them.

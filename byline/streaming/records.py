@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from byline import schemas
 from byline.functions.text import has_doi, iso_date
 from byline.operators import taxonomy
 from byline.operators.cleaning import clean, listed_codes
 from byline.operators.joins import skew_join
-from byline.sources.store import Commit, Table
+from byline.sources.store import Changes, Commit, Table
 from byline.streaming.feed import Arrival, Feed, LiveTable
-from byline.streaming.ingestion import entries_up_to
+from byline.streaming.ingestion import due_entries
 
 LATE_AFTER_DAYS = 30
 
@@ -29,7 +30,10 @@ def start_cleaning(spark: SparkSession, feed: Feed, handoff_path: str) -> Stream
 class LabelledRecords(LiveTable):
     """Each record's categories, named by the taxonomy that was in force when its chunk arrived."""
 
-    TABLES = {"result": Table("seq bigint, code string, chunk_no bigint, doi string, category_name string")}
+    TABLES = {
+        "result": Table("seq bigint, code string, chunk_no bigint, doi string, category_name string"),
+        "listed": Table(schemas.CATEGORY, key=["code"]),
+    }
 
     def __init__(self, path: str, categories: DataFrame, pages_path: str) -> None:
         super().__init__(categories.sparkSession, path)
@@ -39,10 +43,12 @@ class LabelledRecords(LiveTable):
     def prepare(self, raw: DataFrame) -> DataFrame:
         return listed_codes(raw, ["seq", "chunk_no", "doi"])
 
-    def changes(self, arrival: Arrival, head: Commit) -> dict[str, DataFrame]:
-        entries = entries_up_to(self.store.spark, self.pages_path, arrival.chunk_no)
-        in_force = taxonomy.overlay(self.categories, entries).withColumnRenamed("name", "category_name")
-        return {"result": skew_join(arrival.records, in_force, "code")}
+    def changes(self, arrival: Arrival, head: Commit) -> Changes:
+        entries, progress = due_entries(self.pages_path, arrival, head)
+        listed = taxonomy.latest_names(entries)
+        in_force = taxonomy.overlay(self.categories, self.store.read("listed", head), listed)
+        labelled = skew_join(arrival.records, in_force.withColumnRenamed("name", "category_name"), "code")
+        return Changes({"result": labelled, "listed": listed}, progress)
 
 
 class FirstDeliveries(LiveTable):
@@ -64,11 +70,11 @@ class FirstDeliveries(LiveTable):
         digest = F.unhex(F.sha2(F.to_json(F.struct(*LOADED_FIELDS)), 256))
         return raw.where(has_doi()).select(digest.alias("digest"), "turn", "chunk_no", "seq", *LOADED_FIELDS)
 
-    def changes(self, arrival: Arrival, head: Commit) -> dict[str, DataFrame]:
+    def changes(self, arrival: Arrival, head: Commit) -> Changes:
         first = F.min_by(F.struct("chunk_no", "seq", *LOADED_FIELDS), "turn")
         firsts = arrival.records.groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
         seen = self.store.read("result", head).select("digest").join(firsts, "digest", "left_semi")
-        return {"result": firsts.join(seen, "digest", "left_anti")}
+        return Changes({"result": firsts.join(seen, "digest", "left_anti")})
 
 
 class LateRecords(LiveTable):
@@ -86,7 +92,7 @@ class LateRecords(LiveTable):
     def prepare(self, raw: DataFrame) -> DataFrame:
         return raw.where(has_doi()).select("seq", "chunk_no", "doi", iso_date("update_date").alias("update_date"))
 
-    def changes(self, arrival: Arrival, head: Commit) -> dict[str, DataFrame]:
+    def changes(self, arrival: Arrival, head: Commit) -> Changes:
         earlier = self.store.read("latest_dates", head).where(F.col("chunk_no") < arrival.chunk_no)
         high_date = earlier.agg(F.max("latest_date")).first()[0]
         late = (
@@ -95,4 +101,4 @@ class LateRecords(LiveTable):
             .where(F.col("days_behind") > self.late_after_days)
         )
         latest = arrival.records.groupBy("chunk_no").agg(F.max("update_date").alias("latest_date"))
-        return {"result": late, "latest_dates": latest}
+        return Changes({"result": late, "latest_dates": latest})

@@ -10,14 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from byline import schemas
 from byline.analytics import reports
-from byline.functions.text import has_doi, iso_date
+from byline.functions.text import category_codes, has_doi, iso_date
 from byline.graph import Graph
 from byline.operators.cleaning import clean_fields, listed_codes
 from byline.operators.code_pairs import code_sets, count_pairs, expand_pairs, in_both_orders
-from byline.operators.joins import skew_join
+from byline.operators.joins import narrowed, new_rows
 from byline.operators.merge import Merge
+from byline.operators.taxonomy import with_known_codes
 from byline.schemas import PERSON_KEY
-from byline.sources.store import Commit, Table, TableStore
+from byline.sources.store import Changes, Commit, Table, TableStore
 from byline.sources.workspace import materialize
 from byline.streaming.feed import Arrival, Feed, LiveTable
 
@@ -39,6 +40,7 @@ class MonthlyCounts:
         self.categories = categories
 
     def start(self, feed: Feed) -> StreamingQuery:
+        """Follow the feed, from where its checkpoint says that it stopped."""
         dated = feed.records(self.store.spark).withColumn("month_start", F.trunc(iso_date("update_date"), "month"))
         counts = (
             listed_codes(dated.where("month_start IS NOT NULL"), ["month_start"])
@@ -50,11 +52,12 @@ class MonthlyCounts:
         def upsert(updated: DataFrame, batch_id: int) -> None:
             # Computed even if it was committed before, because the state store only advances that way.
             named = materialize(updated).join(self.categories.withColumnRenamed("name", "category_name"), "code")
-            feed.commit_once(self.store, [batch_id], lambda _: {"result": named})
+            feed.commit_once(self.store, [batch_id], lambda _: Changes({"result": named}))
 
         return feed.start_runs(counts.writeStream.outputMode("update"), upsert)
 
     def result(self) -> DataFrame:
+        """The counts as of the last finished run."""
         return self.store.read("result")
 
 
@@ -75,16 +78,15 @@ class LatestPublications(LiveTable):
         self.categories = categories
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        date = iso_date("update_date").alias("update_date")
-        return raw.where(has_doi()).select("chunk_no", "seq", "turn", "doi", "id", "categories", date)
+        typed = {"update_date": iso_date("update_date"), "categories": category_codes("categories")}
+        return raw.where(has_doi()).withColumns(typed).select("chunk_no", "seq", "turn", "doi", "id", *typed)
 
-    def changes(self, arrival: Arrival, head: Commit) -> dict[str, DataFrame]:
-        records = arrival.records
-        listings = listed_codes(records, ["turn"]).join(self.categories, "code", "left_semi")
-        fresh = records.join(listings, "turn", "left_semi").selectExpr(
+    def changes(self, arrival: Arrival, head: Commit) -> Changes:
+        admitted = with_known_codes(arrival.records, self.categories).where("size(codes) > 0")
+        fresh = admitted.selectExpr(
             "doi", "1L AS n_records", "seq AS last_seq", "id", "update_date", "update_date AS newest_date", "turn"
         )
-        before = self.store.read("result", head).join(fresh.select("doi").distinct(), "doi", "left_semi")
+        before = narrowed(self.store.read("result", head), fresh, ["doi"])
         merged = (
             fresh.unionByName(before)
             .groupBy("doi")
@@ -94,7 +96,7 @@ class LatestPublications(LiveTable):
                 F.expr("max(newest_date) AS newest_date"),
             )
         )
-        return {"result": merged.select("doi", "n_records", "newest_date", "last.*")}
+        return Changes({"result": merged.select("doi", "n_records", "newest_date", "last.*")})
 
     def result(self) -> DataFrame:
         return super().result().drop("turn")
@@ -118,23 +120,23 @@ class TopAuthors(LiveTable):
         self.limit = limit
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return clean_fields(raw, keep=["chunk_no", "turn"]).select("chunk_no", "turn", "doi", "categories", "authors")
+        return clean_fields(raw, keep=["chunk_no", "turn"]).drop(*schemas.PUBLICATION_PROPERTIES)
 
-    def changes(self, arrival: Arrival, head: Commit) -> dict[str, DataFrame]:
+    def changes(self, arrival: Arrival, head: Commit) -> Changes:
         graph = replace(
             self.graph,
             publication=self.graph.publication.unionByName(self.store.read("new_dois", head), allowMissingColumns=True),
             is_author=self.graph.is_author.unionByName(self.store.read("new_authorships", head)),
         )
         merge = Merge(graph, arrival.records.where(has_doi()))
-        added = materialize(merge.new_author_edges())
+        added = materialize(new_rows(merge.authorships(), graph.is_author))
         contenders = graph.is_author.unionByName(added)
         if head.version:
             # Counts only grow, so a leader either led before or has just gained a publication.
             persons = added.select(PERSON_KEY).union(self.store.read("result", head).select(PERSON_KEY))
-            contenders = skew_join(contenders, persons.distinct(), PERSON_KEY, "left_semi")
+            contenders = narrowed(contenders, persons, PERSON_KEY)
         leaders = reports.top_authors(contenders, self.limit).selectExpr(f"{arrival.chunk_no}L AS chunk_no", "*")
-        return {"result": leaders, "new_dois": merge.new_dois(), "new_authorships": added}
+        return Changes({"result": leaders, "new_dois": merge.new_dois(), "new_authorships": added})
 
 
 class CategoryPairs(LiveTable):
@@ -153,16 +155,17 @@ class CategoryPairs(LiveTable):
     def start(self, feed: Feed) -> StreamingQuery:
         head = self.store.head()
         if not head.version:
-            self.store.append(head, {"result": count_pairs(code_sets(self.graph.is_in, ["doi"]), "n_publications")})
+            stored_pairs = count_pairs(code_sets(self.graph.is_in, ["doi"]), "n_publications")
+            self.store.append(head, Changes({"result": stored_pairs}))
         return super().start(feed)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return listed_codes(raw, ["chunk_no", "doi"])
 
-    def changes(self, arrival: Arrival, head: Commit) -> dict[str, DataFrame]:
+    def changes(self, arrival: Arrival, head: Commit) -> Changes:
         offered = arrival.records.join(self.graph.category, "code", "left_semi").select("doi", "code")
         stored = self.graph.is_in.unionByName(self.store.read("new_listings", head))
-        before = stored.join(offered.select("doi").distinct(), "doi", "left_semi")
+        before = narrowed(stored, offered, ["doi"])
         grown = materialize(
             offered.unionByName(before.selectExpr("*", "code AS old_code"), allowMissingColumns=True)
             .groupBy("doi")
@@ -175,7 +178,8 @@ class CategoryPairs(LiveTable):
         counts = gains.join(self.store.read("result", head), ["code1", "code2"], "left").selectExpr(
             "code1", "code2", "coalesce(n_publications, 0) + gain AS n_publications"
         )
-        return {"result": counts, "new_listings": grown.selectExpr("doi", "explode(array_except(new, old)) AS code")}
+        added = grown.selectExpr("doi", "explode(array_except(new, old)) AS code")
+        return Changes({"result": counts, "new_listings": added})
 
     def result(self) -> DataFrame:
         return in_both_orders(super().result(), self.graph.category).select("code1", "code2", "n_publications")

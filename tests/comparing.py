@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of a DuckDB statement over the same tables."""
+"""Comparing DataFrames with expected rows, or with the result of a DuckDB statement over the same tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
+from byline.graph import Graph
 from byline.sources.tables import SCHEMAS, table_path
 
 _DUCKDB_TYPES = {
@@ -56,6 +57,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_same_graph(graph: Graph, expected: dict) -> None:
+    for kind, table in graph.tables().items():
+        assert rows_of(table) == in_order(expected.get(kind, [])), f"{kind} holds {rows_of(table)}"
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """The same column names, scalar types and rows."""
     connection = connect(folder)
@@ -66,6 +72,12 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(frame, expected.fetchall())
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-300)
