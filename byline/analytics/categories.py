@@ -5,8 +5,10 @@ There are few codes and each holds many rows, so everything is aggregated before
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.analytics.authors import team_sizes
@@ -77,17 +79,27 @@ def monthly_output(graph: Graph) -> DataFrame:
 
 def archive_rollup(graph: Graph) -> DataFrame:
     """Distinct publications and authors per code, per archive and overall."""
-    # Publications and persons are members of the same kind of groups, so one pipeline counts both.
-    authors = graph.is_author.join(graph.is_in, "doi").select("code", *PERSON_KEY)
-    members = graph.is_in.unionByName(authors, allowMissingColumns=True).withColumn("archive", archive_of("code"))
-    tiers = "stack(3, 'code', archive, code, 'archive', archive, NULL, 'all', NULL, NULL) AS (tier, archive, code)"
-    overall = graph.is_in.sparkSession.sql("SELECT 'all' AS tier")
+    # Each member is reduced to its set of codes first, and only the distinct sets are spread over the tiers.
+    publications = code_sets(graph.is_in, ["doi"]).selectExpr("codes", "true AS is_publication")
+    authors = code_sets(graph.is_author.join(graph.is_in, "doi"), PERSON_KEY).selectExpr("codes", "false")
+    # A member that counts as neither keeps the overall row when there are no others.
+    nobody = graph.is_in.sparkSession.sql("SELECT array(), NULL")
+
+    def group(tier: str, archive: Column | None = None, code: Column | None = None) -> Column:
+        return F.struct(F.lit(tier).alias("tier"), F.lit(archive).alias("archive"), F.lit(code).alias("code"))
+
+    groups = F.concat(
+        F.transform("codes", lambda code: group("code", archive_of(code), code)),
+        F.transform(F.array_distinct(F.transform("codes", archive_of)), lambda archive: group("archive", archive)),
+        F.array(group("all")),
+    )
     return (
-        members.selectExpr(tiers, "doi", *PERSON_KEY)
-        .distinct()
-        .unionByName(overall, allowMissingColumns=True)
+        reduce(DataFrame.union, [publications, authors, nobody])
+        .groupBy("codes")
+        .agg(F.expr("count_if(is_publication) AS n_publications"), F.expr("count_if(NOT is_publication) AS n_authors"))
+        .select(F.inline(groups), "n_publications", "n_authors")
         .groupBy("tier", "archive", "code")
-        .agg(F.expr("count(doi) AS n_publications"), F.expr("count(last_name) AS n_authors"))
+        .agg(F.expr("sum(n_publications) AS n_publications"), F.expr("sum(n_authors) AS n_authors"))
     )
 
 
@@ -119,17 +131,36 @@ def overlap(graph: Graph) -> DataFrame:
 
 
 def shared_authors(graph: Graph) -> DataFrame:
-    """For every two codes, the people who publish in both, and how many never do so in one publication."""
-    used_sets = materialize(
+    """For every two codes, the people who publish in both, and how many never do so in one publication.
+
+    The pairs on each person's widest publication are counted per set of codes. Only their further pairs are
+    listed per person, so a placeholder DOI with all codes and countless authors is expanded just once.
+    """
+    used = materialize(
         skew_join(graph.is_author, code_sets(graph.is_in, ["doi"]), "doi").select(*PERSON_KEY, "codes").distinct()
     )
-    repertoires = code_sets(used_sets.selectExpr(*PERSON_KEY, "explode(codes) AS code"), PERSON_KEY)
-    joint = expand_pairs(used_sets).distinct().groupBy("code1", "code2").agg(F.count("*").alias("n_joint"))
-    return (
-        count_pairs(repertoires, "n_authors")
-        .join(joint, ["code1", "code2"], "left")
-        .selectExpr("code1", "code2", "n_authors", "n_authors - coalesce(n_joint, 0) AS n_separate")
+    listed = used.selectExpr("*", "explode(codes) AS code").withColumn(
+        "codes", F.expr("if(code = codes[0], struct(size(codes), codes), NULL)")
+    )
+    persons = materialize(
+        listed.groupBy(PERSON_KEY).agg(
+            F.expr("sort_array(collect_set(code)) AS repertoire"), F.expr("max(codes).codes AS widest")
+        )
+    )
+    repertoires, widest = persons.selectExpr("repertoire AS codes"), persons.drop("repertoire")
+    further = (
+        expand_pairs(skew_join(used.where("size(codes) > 1"), widest, PERSON_KEY, where="codes != widest"))
+        .where("NOT (array_contains(widest, code1) AND array_contains(widest, code2))")
+        .drop("widest")
+        .distinct()
     )
+    parts = [
+        count_pairs(repertoires, "n").selectExpr("code1", "code2", "n AS n_authors", "n AS n_separate"),
+        count_pairs(widest.selectExpr("widest AS codes"), "n").selectExpr("code1", "code2", "0L", "-n"),
+        further.selectExpr("code1", "code2", "0L", "-1L"),
+    ]
+    totals = F.expr("sum(n_authors) AS n_authors"), F.expr("sum(n_separate) AS n_separate")
+    return reduce(DataFrame.union, parts).groupBy("code1", "code2").agg(*totals)
 
 
 def frequent_sets(is_in: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame:

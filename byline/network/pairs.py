@@ -76,7 +76,7 @@ def suggest_collaborators(is_author: DataFrame, subject: Person, limit: int = N_
     """The people who share the most co-authors with ``subject`` without being one.
 
     The mutual co-authors on a candidate's richest paper are simply counted. Only those on their other
-    papers are listed, to see whether they add anyone.
+    papers are listed, to see whether they add anyone, and only for candidates who could make the list.
     """
     links = is_author.selectExpr("struct(last_name, name) AS person", "doi")
     own_papers = is_author.where(is_person(subject)).select("doi")
@@ -85,7 +85,11 @@ def suggest_collaborators(is_author: DataFrame, subject: Person, limit: int = N_
     outsiders = skew_join(links, circle, "person", "left_anti")
     reached = materialize(skew_join(outsiders, bridges.groupBy("doi").agg(F.count("*").alias("n_mutual")), "doi"))
 
-    richest = reached.groupBy("person").agg(F.expr("max(struct(n_mutual, doi)) AS best"))
+    bounds = materialize(
+        reached.groupBy("person").agg(F.expr("max(struct(n_mutual, doi)) AS best"), F.expr("sum(n_mutual) AS at_most"))
+    )
+    assured = bounds.select("best.n_mutual").orderBy(F.desc("n_mutual")).take(limit)
+    richest = materialize(bounds.where(F.col("at_most") >= min((row.n_mutual for row in assured), default=0)))
     other_papers = skew_join(reached, richest, "person", where="doi != best.doi")
     further = (
         tiled_join(materialize(other_papers.selectExpr("person", "doi", "best.doi AS best_doi")), bridges, "doi")

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from byline.sources.workspace import materialize
+
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 256
 # Rows of a few numbers each that make a broadcast of some megabytes.
@@ -29,6 +31,7 @@ def skew_join(
     Adaptive execution splits an oversized partition only if the join has both of its shuffles to
     itself. That is not so when a neighbouring aggregate or join uses the same key, which is the usual
     case. Joining on a hash of the key as well gives the join a partitioning that nothing else shares.
+    It also sorts faster than DOIs do, which all begin alike.
 
     ``how`` is an inner or left join of any kind, and ``where`` a further SQL condition for a match.
     """
@@ -37,8 +40,8 @@ def skew_join(
     if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"the columns {keys} must have the same types on both sides to hash alike")
     twins = {key: f"_right_{key}" for key in keys}
-    conditions = [f"{key} = {twin}" for key, twin in twins.items()]
-    conditions += [f"hash({', '.join(keys)}) = hash({', '.join(twins.values())})", f"({where})"]
+    same_hash = f"hash({', '.join(keys)}) = hash({', '.join(twins.values())})"
+    conditions = [same_hash, *(f"{key} = {twin}" for key, twin in twins.items()), f"({where})"]
     return left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how).drop(*twins.values())
 
 
@@ -73,13 +76,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     a join key of its own. Apart from ``key``, the sides must not share column names.
     """
     sides = left.selectExpr(key, "1 AS on_left").unionByName(right.selectExpr(key, "0 AS on_left"))
-    grids = (
+    # Few keys need more than one tile, so this table is usually small enough for Spark to broadcast.
+    grids = materialize(
         sides.groupBy(key)
         .agg(
-            F.expr(f"ceil(sum(on_left) / {tile_rows}) AS _n_left"),
-            F.expr(f"ceil(sum(1 - on_left) / {tile_rows}) AS _n_right"),
+            F.expr(f"greatest(ceil(sum(on_left) / {tile_rows}), 1) AS _n_left"),
+            F.expr(f"greatest(ceil(sum(1 - on_left) / {tile_rows}), 1) AS _n_right"),
         )
-        .where("_n_left > 0 AND _n_right > 0")
+        .where("_n_left > 1 OR _n_right > 1")
     )
     tile = [key, "_left", "_right"]
     # A fixed partition count, since partitions sized by the small input would each yield a huge output.
@@ -87,7 +91,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
 
     def strips(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            skew_join(rows, grids, key)
+            skew_join(rows, grids, key, "left")
+            .fillna({"_n_left": 1, "_n_right": 1})
             .selectExpr(
                 *rows.columns,
                 f"pmod(xxhash64({', '.join(rows.columns)}), _n_{own}) AS _{own}",

@@ -11,6 +11,7 @@ from byline.sources.workspace import temporary_workspace
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.ui.explainMode": "simple",
 }

@@ -112,11 +112,16 @@ GRAPH = {
 }
 
 
-def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
-    """A DataFrame of tuples. Going through Arrow spares every later job a Python worker."""
+def arrow_table(rows, schema: str) -> pa.Table:
+    """A table of tuples, or of dictionaries that may leave columns out."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    named = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A DataFrame of the rows. Going through Arrow spares every later job a Python worker."""
+    return spark.createDataFrame(arrow_table(rows, schema))
 
 
 def graph_of(spark: SparkSession, **rows) -> Graph:

@@ -121,10 +121,11 @@ def test_recommended_categories_beat_the_most_popular_ones(spark, tables):
     assert lead > 0
 
 
-def test_popular_categories_stand_in_where_no_others_are_related(spark):
+@pytest.mark.parametrize("max_model_codes", [categories.MAX_MODEL_CODES, 2])
+def test_popular_categories_stand_in_where_no_others_are_related(spark, max_model_codes):
     used = {"All": "abcd", "Two": "ab", "Also": "a", "Hermit": "z"}
     papers = [{"year": 2015, "authors": [author], "codes": codes} for author, codes in used.items()]
-    lists = ranked_lists(categories.recommend_codes(graph_of_papers(spark, papers)))
+    lists = ranked_lists(categories.recommend_codes(graph_of_papers(spark, papers), max_model_codes=max_model_codes))
     recommended = {last_name: "".join(row.code for row in rows) for (_, last_name), rows in lists.items()}
     assert recommended == {"All": "z", "Two": "cdz", "Also": "bcd", "Hermit": "abc"}
 
