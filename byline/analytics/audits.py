@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from byline.functions.people import fold_name
-from byline.functions.text import category_codes, has_doi, plain_dois, tidy_title
+from byline.functions.text import BLANK, category_codes, count_of, has_doi, plain_dois, tidy_title
 from byline.graph import Graph
 from byline.operators.cleaning import clean_fields
 from byline.operators.joins import skew_join
@@ -39,6 +39,9 @@ _GAPS = {
     "n_no_known_code": "size(codes) = 0",
 }
 
+# The unit that the cleaning looks for: the spellings that submitters use for it.
+UNIT_SPELLINGS = {"pages": "pages?|pgs?|pp", "figures": "figures?|figs?"}
+
 
 def chunk_quality(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Per chunk, how many records the cleaning drops and which values it finds missing in the others."""
@@ -51,6 +54,27 @@ def chunk_quality(raw: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def count_wordings(raw: DataFrame) -> DataFrame:
+    """How comments word their first page and figure count, and for how many of each the cleaning gets a number.
+
+    A wording is the phrase with every number shown as ``N``, such as ``N+N pages`` or ``N eps Figs``.
+    """
+
+    def mention(unit: str) -> Column:
+        phrase = rf"(?i)(?<![0-9])[0-9]++(?:[,.+][0-9]++)*+{BLANK}*(?:[a-z]+{BLANK}+)??(?:{UNIT_SPELLINGS[unit]})"
+        unwrapped = F.regexp_replace(F.regexp_extract("comments", phrase, 0), f"{BLANK}+", " ")
+        wording = F.regexp_replace(unwrapped, "[0-9]+", "N").alias("wording")
+        return F.struct(F.lit(unit).alias("unit"), wording, count_of(unit, "comments").alias("extracted"))
+
+    return (
+        raw.where(has_doi())
+        .select(F.inline(F.array(*map(mention, UNIT_SPELLINGS))))
+        .where("wording != ''")
+        .groupBy("unit", "wording")
+        .agg(F.expr("count(*) AS n_records"), F.expr("count(extracted) AS n_extracted"))
+    )
+
+
 def unknown_codes(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """The codes in staged records that the taxonomy lacks, and how many records have no other to get in by."""
     records = raw.where(has_doi()).select("chunk_no", category_codes("categories").alias("categories"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.analytics.reports import LIMIT
+from byline.functions.text import archive_of
 from byline.graph import Graph
 from byline.operators.joins import skew_join
 from byline.operators.ranking import top_per_group
@@ -86,6 +87,30 @@ def author_cohorts(graph: Graph) -> DataFrame:
     )
 
 
+def archive_moves(graph: Graph) -> DataFrame:
+    """How often, and by how many authors, one main archive gave way to another between two active years.
+
+    An author's main archive in a year is the one under which most of their publications of that year
+    are listed; ties go to the lower name.
+    """
+    years = graph.publication.where("update_date IS NOT NULL").selectExpr("doi", "year(update_date) AS year")
+    archives = graph.is_in.select("doi", archive_of("code").alias("archive")).distinct()
+    # Once counted, even the busiest author has at most one row per year and archive.
+    previous = F.lag("to_archive").over(Window.partitionBy(PERSON_KEY).orderBy("year"))
+    return (
+        skew_join(graph.is_author, archives.join(years, "doi"), "doi")
+        .groupBy(*PERSON_KEY, "year", "archive")
+        .count()
+        .repartition(*PERSON_KEY)
+        .groupBy(*PERSON_KEY, "year")
+        .agg(F.expr("min(struct(-count, archive)).archive AS to_archive"))
+        .withColumn("from_archive", previous)
+        .where("from_archive != to_archive")
+        .groupBy("from_archive", "to_archive")
+        .agg(F.count("*").alias("n_moves"), F.count_distinct(*PERSON_KEY).alias("n_authors"))
+    )
+
+
 def repeated_titles(graph: Graph) -> DataFrame:
     """Authors with several publications under one title, which their publication report shows as one."""
     titles = graph.publication.where("title IS NOT NULL").select("doi", "title")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ PERCENTILES = (25, 50, 75, 90, 99)
 # Quantiles are off by at most one part in this many of the rank.
 QUANTILE_ACCURACY = 1000
 FREQUENT_SHARE = 0.002
+# The sketches of all tasks are first merged in this many groups, so that no single task has to read them all.
+MERGE_GROUPS = 256
 
 
 def author_summaries(graph: Graph) -> DataFrame:
@@ -62,10 +65,13 @@ def frequent_surnames(is_author: DataFrame, share: float = FREQUENT_SHARE) -> Da
     The frequent-items sketch is sized so that its counts are off by less than a quarter of ``share``,
     and the cut is made midway between the two bounds.
     """
-    n_counters = round(40 / share)
-    sketch = is_author.agg(
-        F.expr(f"approx_top_k(last_name, {round(2 / share)}, {n_counters}) AS surnames"), F.expr("count(*) AS total")
+    n_counters, n_listed = math.ceil(40 / share), math.ceil(2 / share)
+    partial_sketches = is_author.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(last_name, {n_counters}) AS sketch"), F.expr("count(*) AS n")
     )
+    surnames = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_listed}) AS surnames"
+    # Without a group, Spark would try to combine no sketches at all for an empty table, and fail.
+    sketch = partial_sketches.groupBy(F.lit("all")).agg(F.expr(surnames), F.expr("sum(n) AS total"))
     return (
         sketch.selectExpr("inline(surnames) AS (last_name, n_authorships)", "total")
         .where(F.col("n_authorships") >= F.col("total") * (0.75 * share))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from byline.analytics.audits import check_integrity
 from byline.analytics.reports import LIMIT
 from byline.graph import Person
-from byline.plans import documents, dump, exports, loading, preparation, reporting
+from byline.plans import documents, dump, exports, loading, preparation, repair, reporting
 from byline.queries import AUTHOR, CODE, named_queries
 from byline.session import create_session
 from byline.sources.records import read_lines
@@ -76,8 +76,10 @@ def build_parser() -> ArgumentParser:
     watch = command("watch", _watch, "staging", "pages", "graph")
     watch.add_argument("--checkpoint", required=True, help="folder in which consumed files are remembered")
     watch.add_argument("--every", default=POLL_INTERVAL, help="time between runs (default: %(default)s)")
+    watch.add_argument("--files-per-run", type=int, default=1, help="raise this for chunks of several files")
     watch.add_argument("--drain", action="store_true", help="take what is waiting, then stop")
     watch.add_argument("--ledger", help="folder for one row per loaded chunk")
+    command("repair", _repair, "graph")
     command("reset", _reset, "graph")
     command("compact", _compact, "graph")
 
@@ -107,7 +109,7 @@ def build_parser() -> ArgumentParser:
 def _split(spark: SparkSession, options: Namespace) -> None:
     """Cut the dump into consecutive chunk files."""
     chunk_size = None if options.even else options.chunk_size
-    dump.split_dump(read_lines(spark, options.dump), options.output, options.chunks, chunk_size, options.strict)
+    dump.split_dump_file(spark, options.dump, options.output, options.chunks, chunk_size, options.strict)
 
 
 def _scan(spark: SparkSession, options: Namespace) -> None:
@@ -150,14 +152,19 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Merge each chunk as it arrives in the staging folder."""
     poll_interval = None if options.drain else options.every
-    feed = Feed(options.staging, options.checkpoint, poll_interval=poll_interval, archive=options.archive)
+    feed = Feed(options.staging, options.checkpoint, options.files_per_run, poll_interval, options.archive)
     ledger = Ledger(spark, options.ledger) if options.ledger else None
     start_ingestion(feed, GraphStore(spark, options.graph), options.pages, ledger).awaitTermination()
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Restore missing persons and authorships, and drop edges that lead nowhere."""
+    repair.repair_graph(_existing_store(spark, options.graph))
+
+
 def _reset(spark: SparkSession, options: Namespace) -> None:
     """Empty the graph."""
-    GraphStore(spark, options.graph).reset()
+    _existing_store(spark, options.graph).reset()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:

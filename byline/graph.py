@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from byline.schemas import PERSON_KEY, PUBLICATION_PROPERTIES
 
-EDGE_KINDS = ("is_in", "is_author", "submitted")
+NODE_KEYS = {"category": ["code"], "publication": ["doi"], "person": PERSON_KEY}
+EDGE_KEYS = {"is_in": ["doi", "code"], "is_author": [*PERSON_KEY, "doi"], "submitted": [*PERSON_KEY, "doi"]}
 
 
 class Person(NamedTuple):
@@ -42,6 +43,11 @@ class Graph:
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
         return rows.select("kind", "doi", "code", *PERSON_KEY, *PUBLICATION_PROPERTIES)
 
+    def without(self, other: Graph) -> Graph:
+        """The nodes and edges whose keys ``other`` lacks."""
+        keys, others = NODE_KEYS | EDGE_KEYS, other.tables()
+        return Graph(**{kind: rows.join(others[kind], keys[kind], "left_anti") for kind, rows in self.tables().items()})
+
     def sizes(self, column: str = "n_rows") -> DataFrame:
         """Six rows, each with a ``kind`` and its number of rows."""
         counts = (

@@ -5,14 +5,14 @@ All of them take the dump as ``lines``: a ``line_text`` with a unique, sortable
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline.functions.json_lines import is_json_object, json_field_types
 from byline.operators.ranking import with_position
-from byline.sources.records import parse_lines
+from byline.sources.records import parse_lines, read_lines
 from byline.sources.staging import LINES_PER_FILE, write_chunk_files
-from byline.sources.workspace import materialize, materialize_measured
+from byline.sources.workspace import materialize, materialize_measured, temporary_workspace
 
 # The default split: three chunks of 50,000 records.
 N_CHUNKS = 3
@@ -58,6 +58,19 @@ def schema_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_dump_file(
+    spark: SparkSession,
+    dump_path: str,
+    folder: str,
+    n_chunks: int = N_CHUNKS,
+    chunk_size: int | None = CHUNK_SIZE,
+    strict: bool = False,
+) -> None:
+    """:func:`split_dump` for a JSON-lines file, or a folder of them."""
+    with temporary_workspace(spark):
+        split_dump(materialize(read_lines(spark, dump_path), "lines"), folder, n_chunks, chunk_size, strict)
+
+
 def split_dump(
     lines: DataFrame,
     folder: str,
@@ -70,7 +83,7 @@ def split_dump(
 
     With ``chunk_size=None`` the whole dump is divided evenly. The chunks of an earlier run are replaced.
     Unreadable lines go to the table ``_set_aside/lines`` in it, or stop the job beforehand if ``strict``.
-    Returns the ``chunk_no`` and ``line_no`` given to each ``origin``.
+    Returns the ``chunk_no`` and ``line_no`` given to each ``origin``, which must be a stored column.
     """
     if n_chunks < 1 or (chunk_size is not None and chunk_size < 1):
         raise ValueError("the number of chunks and their size must be positive")
@@ -92,6 +105,7 @@ def split_dump(
         # Once Spark sees how few origins are left, it can pick their lines without shuffling the dump.
         placed = materialize(placed.where(f"chunk_no < {n_chunks}"), "placed")
 
-    write_chunk_files(lines.join(placed, "origin").selectExpr("*", f"line_no div {lines_per_file} AS piece"), folder)
+    pieces = lines.join(placed, "origin").selectExpr("*", f"line_no div {lines_per_file} AS piece")
+    write_chunk_files(pieces.repartition("chunk_no", "piece"), folder)
     checked.where("NOT is_record").drop("is_record").write.parquet(f"{folder}/{SET_ASIDE}")
     return placed

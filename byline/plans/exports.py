@@ -9,15 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from byline.graph import Graph
+from byline.graph import NODE_KEYS, Graph
 from byline.operators.joins import skew_join
 from byline.operators.ranking import with_unique_id
 from byline.schemas import PERSON_KEY
 from byline.sources.store import GRAPH_TABLES, GraphStore
 from byline.sources.workspace import in_parallel, materialize, temporary_workspace
 
-NODE_KEYS = {"category": ["code"], "publication": ["doi"], "person": PERSON_KEY}
-
 
 class EdgeType(NamedTuple):
     """The kinds of the nodes at the two ends of an edge."""

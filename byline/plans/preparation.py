@@ -32,7 +32,7 @@ def extract_taxonomy(spark: SparkSession, pages_path: str, taxonomy_path: str) -
 def backfill_rejected(raw: DataFrame, pages: DataFrame, categories: DataFrame, folder: str) -> DataFrame:
     """Stage again the records that had no known code on arrival but have one on a later page.
 
-    ``raw`` are staged records with their ``chunk_no`` and ``turn``. Those found are written to ``folder``
+    ``raw`` are staged records with a stored ``chunk_no`` and ``turn``. Those found are written to ``folder``
     in load order, as one chunk that follows all chunks so far and every page that it needs. Returns them
     with the first page that admits them (``ready_chunk_no``) and their lowest ``code`` on it.
     """

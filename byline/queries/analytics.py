@@ -63,6 +63,11 @@ def author_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return authors.author_cohorts(read_graph(spark, folder))
 
 
+def author_archive_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which archives authors move from one active year to the next."""
+    return authors.archive_moves(read_graph(spark, folder))
+
+
 def author_repeated_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Authors with several publications under one title."""
     return authors.repeated_titles(read_graph(spark, folder))
@@ -109,6 +114,11 @@ def chunk_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.chunk_quality(raw, read_table(spark, folder, "graph_categories"))
 
 
+def comment_count_wordings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ways in which comments state page and figure counts, and which of them the cleaning misses."""
+    return audits.count_wordings(read_table(spark, folder, "raw_records"))
+
+
 def unknown_category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in staged records that the stored taxonomy lacks."""
     raw = read_table(spark, folder, "raw_records")

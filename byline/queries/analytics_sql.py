@@ -93,6 +93,17 @@ AUTHOR_COHORTS = """
            count(DISTINCT person) / max(size) AS retention
     FROM dated JOIN cohorts USING (cohort_year) GROUP BY ALL"""
 
+AUTHOR_ARCHIVE_MOVES = """
+    WITH mains AS (
+        SELECT name, last_name, year(update_date) AS year, split_part(code, '.', 1) AS to_archive
+        FROM graph_is_author JOIN graph_is_in USING (doi) JOIN graph_publications USING (doi)
+        WHERE update_date IS NOT NULL GROUP BY 1, 2, 3, 4
+        QUALIFY row_number() OVER (
+            PARTITION BY name, last_name, year ORDER BY count(DISTINCT doi) DESC, to_archive) = 1)
+    SELECT from_archive, to_archive, count(*) AS n_moves, count(DISTINCT (name, last_name)) AS n_authors
+    FROM (SELECT *, lag(to_archive) OVER (PARTITION BY name, last_name ORDER BY year) AS from_archive FROM mains)
+    WHERE from_archive <> to_archive GROUP BY ALL"""
+
 AUTHOR_REPEATED_TITLES = """
     SELECT name, last_name, title, count(*) AS n_publications, min(doi) AS first_doi, max(doi) AS last_doi
     FROM graph_is_author JOIN graph_publications USING (doi)
@@ -166,6 +177,15 @@ CHUNK_QUALITY_REPORT = f"""
     FROM (SELECT *, coalesce(doi <> '', false) AS kept, {HAS_STORED_CODE} AS admitted FROM ({cleaned("raw_records")}))
     GROUP BY ALL"""
 
+COMMENT_COUNT_WORDINGS = rf"""
+    SELECT unit, regexp_replace(phrase, '[0-9]+', 'N', 'g') AS wording, count(*) AS n_records,
+           count(if(unit = 'pages', n_pages, n_figures)) AS n_extracted
+    FROM (SELECT *, regexp_extract(regexp_replace(comments, '[\x09-\x0D ]+', ' ', 'g'),
+                                   '(?i)[0-9]+([,.+][0-9]+)* ?([a-z]+ )??(' || spellings || ')') AS phrase
+          FROM ({STAGED_RECORDS}),
+               (VALUES ('pages', 'pages?|pgs?|pp'), ('figures', 'figures?|figs?')) units(unit, spellings))
+    WHERE phrase <> '' GROUP BY ALL"""
+
 UNKNOWN_CATEGORY_CODES = f"""
     SELECT code, count(*) AS n_records, count(*) FILTER (NOT admitted) AS n_blocked, min(chunk_no) AS first_chunk_no
     FROM (SELECT chunk_no, {HAS_STORED_CODE} AS admitted, unnest(list_distinct(categories)) AS code

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from byline.analytics.reports import LIMIT
 from byline.functions.text import iso_date
 from byline.graph import Graph, Person
 from byline.operators.merge import Merge, changed_categories, with_additions, with_changes
-from byline.plans import documents, exports, loading, reporting
+from byline.plans import documents, exports, loading, repair, reporting
 from byline.plans.drills import FailingGraphStore, PlannedOutage
 from byline.queries import AUTHOR, CODE
 from byline.schemas import PERSON_KEY
@@ -95,12 +96,7 @@ def graph_load_redelivery(spark: SparkSession, folder: str) -> DataFrame:
     loading.load_handoff(store, *_deliver_handoff(spark, folder))
     first = store.graph()
     loading.load_handoff(store, *_deliver_handoff(spark, folder))
-    second = store.graph()
-    added = {
-        kind: table.join(first.tables()[kind], list(store.tables[kind].key) or table.columns, "left_anti")
-        for kind, table in second.tables().items()
-    }
-    return Graph(**added).elements().select("kind", *PERSON_KEY, "doi")
+    return store.graph().without(first).elements().select("kind", *PERSON_KEY, "doi")
 
 
 def graph_build_from_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +123,17 @@ def graph_reset(spark: SparkSession, folder: str) -> DataFrame:
     return _sizes(before, store.graph())
 
 
+def graph_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes and edges that repairing the graph's loose ends adds and removes."""
+    store = working_graph(spark, folder)
+    before = store.graph()
+    repair.repair_graph(store)
+    after = store.graph()
+    added = after.without(before).elements().withColumn("action", F.lit("added"))
+    removed = before.without(after).elements().withColumn("action", F.lit("removed"))
+    return added.union(removed).select("action", "kind", "doi", "code", *PERSON_KEY)
+
+
 def ingest_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The graph after ingesting all staged chunks in batch."""
     return _ingest(spark, folder).elements()

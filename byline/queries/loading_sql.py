@@ -89,6 +89,21 @@ GRAPH_RESET = " UNION ALL ".join(
     for kind, table in KINDS.items()
 )
 
+_REPAIRS = " UNION ALL BY NAME ".join(
+    f"SELECT '{action}' AS action, '{kind}' AS kind, * FROM (FROM {has}_{table} EXCEPT FROM {lacks}_{table})"
+    for kind, table in KINDS.items()
+    if kind not in ("category", "publication")
+    for action, has, lacks in (("added", "new", "graph"), ("removed", "graph", "new"))
+)
+
+GRAPH_REPAIR = f"""
+    WITH new_is_in AS (
+             FROM graph_is_in SEMI JOIN graph_publications USING (doi) SEMI JOIN graph_categories USING (code)),
+         new_submitted AS (FROM graph_submitted SEMI JOIN graph_publications USING (doi)),
+         new_is_author AS (FROM graph_is_author SEMI JOIN graph_publications USING (doi) UNION FROM new_submitted),
+         new_persons AS (SELECT name, last_name FROM new_is_author)
+    SELECT action, kind, doi, code, name, last_name FROM ({_REPAIRS})"""
+
 GRAPH_LOAD_REDELIVERY = f"""
     WITH {_HANDOFF_LOAD}, {load(_HANDOFF, _TAXONOMY_FILE, old="new", new="again")}
     SELECT 'person' AS kind, *, NULL::VARCHAR AS doi FROM (FROM again_persons EXCEPT FROM new_persons)

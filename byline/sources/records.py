@@ -24,6 +24,7 @@ def line_origin(block: Column) -> Column:
     """A unique value that sorts lines in file order. Use it before any shuffle.
 
     A block is read by one task from start to end, so the value is the same when that task runs again.
+    A later scan may cut other blocks if the cluster has changed, so materialize lines before using them twice.
     """
     return block.withField("line", F.monotonically_increasing_id())
 
@@ -62,14 +63,13 @@ def write_handoff(cleaned: DataFrame, path: str) -> None:
 def read_handoff(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned records, typed, with their ``turn`` in the load. A damaged line fails the read.
 
-    Records are ordered by the ``seq`` or ``origin`` that they carry, and otherwise as the files list them.
+    Records are ordered by the ``seq`` and ``origin`` that they carry, and beyond that as the files list them.
     """
     records = spark.read.schema(f"{schemas.HANDOFF_RECORD}, origin {schemas.ORIGIN}").json(path, mode="FAILFAST")
-    origin = F.coalesce("origin", line_origin(line_block()))
     return records.withColumns(
         {
             "update_date": iso_date("update_date"),
             "submitter": F.expr("if(submitter.name IS NULL, NULL, submitter)"),
-            "turn": F.struct("seq", origin.alias("origin")),
+            "turn": F.struct("seq", "origin", line_origin(line_block()).alias("position")),
         }
     ).drop("origin")

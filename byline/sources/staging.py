@@ -1,14 +1,18 @@
 """Chunk files and the staging folder in which they wait for ingestion.
 
 Chunk ``n`` is the JSON-lines file ``chunk_<n>.json``. A chunk that is too large for one task to write
-continues in ``chunk_<n>_00001.json`` and so on.
+continues in ``chunk_<n>_000001.json`` and so on.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import time
+import uuid
 from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -16,15 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from byline import schemas
-from byline.operators.ranking import with_position_in_group
 from byline.sources.files import FileSystem, file_name
 from byline.sources.records import line_block, line_origin, records_of
 
 LINES_PER_FILE = 250_000
 
 _CHUNK_NUMBER = r"^chunk_(-?[0-9]+)"
+_PART_NUMBERS = r"_(-?[0-9]+)_([0-9]+)/[^/]+\Z"
 # What a finished or interrupted run leaves in its folder.
-_CHUNK_OUTPUT = r"(chunk_-?[0-9_]+\.json|file=chunk_-?[0-9_]+|_SUCCESS|_temporary|_set_aside)\Z"
+_CHUNK_OUTPUT = r"(chunk_-?[0-9_]+\.json|piece=[0-9a-f]{32}_.+|_SUCCESS|_temporary|_set_aside)\Z"
 
 
 class ChunkFile(NamedTuple):
@@ -37,43 +41,48 @@ class ChunkFile(NamedTuple):
 def write_chunk_files(lines: DataFrame, folder: str) -> list[ChunkFile]:
     """Write one file per ``chunk_no`` and ``piece``, with its ``line_text`` in ``line_no`` order.
 
-    Earlier chunks are replaced; a folder that holds anything else is refused. The files are returned in
-    load order.
+    The lines of a piece must lie in one partition. Earlier chunks are replaced; a folder that holds
+    anything else is refused. The files are returned in load order.
     """
     files = FileSystem(lines.sparkSession, folder)
     strangers = [entry.name for entry in files.glob(f"{folder}/*") if not re.match(_CHUNK_OUTPUT, entry.name)]
     if strangers:
         raise FileExistsError(f"{folder} holds {strangers[0]}, which is no chunk file; choose another folder")
-    name = "concat('chunk_', chunk_no, if(piece = 0, '', format_string('_%05d', piece))) AS file"
+
+    # Spark chooses the names of its files, so each piece goes to a folder of this run and is then renamed.
+    run = uuid.uuid4().hex
     (
-        lines.selectExpr(name, "line_no", "line_text")
-        .repartition("file")
-        .sortWithinPartitions("file", "line_no")
-        .drop("line_no")
+        lines.withColumn("piece", F.concat_ws("_", F.lit(run), "chunk_no", "piece"))
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", "line_text")
         .write.mode("overwrite")
         .options(partitionOverwriteMode="static", maxRecordsPerFile=0, compression="none")
-        .partitionBy("file")
+        .partitionBy("piece")
         .text(folder)
     )
+    parts = {
+        tuple(map(int, re.search(_PART_NUMBERS, part.path).groups())): part.path
+        for part in files.glob(f"{folder}/piece={run}_*/part-*")
+    }
     chunks = []
-    for part in files.glob(f"{folder}/file=*/part-*"):
-        partition = part.path.rsplit("/", 1)[0]
-        stem = file_name(partition).removeprefix("file=")
-        chunks.append(ChunkFile(int(re.match(_CHUNK_NUMBER, stem)[1]), f"{folder}/{stem}.json"))
-        files.move(part.path, chunks[-1].path)
-        files.remove_own_folder(partition)
-    return sorted(chunks)
+    for chunk_no, pieces in groupby(sorted(parts), key=itemgetter(0)):
+        for file_no, (_, piece) in enumerate(pieces):
+            suffix = f"_{file_no:06d}" if file_no else ""
+            chunks.append(ChunkFile(chunk_no, f"{folder}/chunk_{chunk_no}{suffix}.json"))
+            files.move(parts[chunk_no, piece], chunks[-1].path)
+            files.remove_own_folder(f"{folder}/piece={run}_{chunk_no}_{piece}")
+    return chunks
 
 
 def write_record_chunks(raw: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> list[ChunkFile]:
-    """Write raw records as chunk files by their ``chunk_no`` and ``seq``, with all their fields."""
-    columns = raw.drop("chunk_no").columns
-    fields = (F.col(column).alias(schemas.DUMP_SPELLINGS.get(column, column)) for column in columns)
-    lines = raw.select("chunk_no", "seq", F.to_json(F.struct(*fields)).alias("line_text"))
-    if raw.count() <= lines_per_file:
-        return write_chunk_files(lines.selectExpr("*", "seq AS line_no", "0L AS piece"), folder)
-    numbered = with_position_in_group(lines, ["chunk_no"], ["seq"], "line_no")
-    return write_chunk_files(numbered.selectExpr("*", f"line_no div {lines_per_file} AS piece"), folder)
+    """Write raw records as chunk files by their ``chunk_no`` and ``seq``, with all their fields, in one shuffle."""
+    largest, total = raw.groupBy("chunk_no").count().agg(F.max("count"), F.sum("count")).first()
+    if largest and largest > lines_per_file:
+        stretches = raw.repartitionByRange(math.ceil(total / lines_per_file), "chunk_no", "seq")
+        lines = _as_lines(stretches).withColumn("piece", F.spark_partition_id())
+    else:
+        lines = _as_lines(raw).repartition("chunk_no").withColumn("piece", F.lit(0))
+    return write_chunk_files(lines, folder)
 
 
 def deliver(spark: SparkSession, chunks: Iterable[ChunkFile], staging: str) -> None:
@@ -109,5 +118,11 @@ def with_turn(staged: DataFrame) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """All staged raw records, with their ``chunk_no`` and ``turn``."""
+    """All staged raw records, with their ``chunk_no`` and ``turn``. Materialize them before using them twice."""
     return with_turn(scan_staged(spark.read, folder))
+
+
+def _as_lines(raw: DataFrame) -> DataFrame:
+    columns = raw.drop("chunk_no").columns
+    fields = (F.col(column).alias(schemas.DUMP_SPELLINGS.get(column, column)) for column in columns)
+    return raw.select("chunk_no", F.col("seq").alias("line_no"), F.to_json(F.struct(*fields)).alias("line_text"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from byline import schemas
-from byline.graph import EDGE_KINDS, Graph
+from byline.graph import EDGE_KEYS, Graph
 from byline.operators.repeats import may_repeat
 from byline.sources.store import GRAPH_TABLES, GraphStore
 from byline.sources.workspace import in_parallel, new_folder
@@ -61,7 +61,7 @@ def adopt_graph(store: GraphStore, folder: str) -> GraphStore:
     def source_of(kind: str) -> str:
         name = GRAPH_TABLE_NAMES[kind]
         rows = read_table(store.spark, folder, name)
-        if kind in EDGE_KINDS and may_repeat(rows):
+        if kind in EDGE_KEYS and may_repeat(rows):
             return store.write_folder(kind, rows.distinct())
         return table_path(folder, name)
 

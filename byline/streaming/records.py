@@ -23,7 +23,7 @@ LOADED_FIELDS = ["doi", "title", "report_no", "update_date", "categories", "comm
 
 def start_cleaning(spark: SparkSession, feed: Feed, handoff_path: str) -> StreamingQuery:
     """Append arriving records, cleaned, to a hand-off folder. Its file log shows each row exactly once."""
-    cleaned = clean(feed.records(spark), keep=["seq"])
+    cleaned = clean(feed.records(spark).withColumnRenamed("block", "origin"), keep=["seq", "origin"])
     return feed.start(cleaned.writeStream.format("json").option("path", handoff_path))
 
 

@@ -1,12 +1,13 @@
 """Splitting and scanning the dump. Its broken lines are made up for these tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from byline.plans import dump
 from byline.sources.records import read_lines
-from byline.sources.staging import read_staged
+from byline.sources.staging import read_staged, write_record_chunks
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import write_file
 
@@ -41,13 +42,24 @@ def test_large_chunks_continue_in_further_files(spark, lines, tmp_path):
     assert [(row.chunk_no, row.id) for row in staged] == [(number // 5, str(number % 7)) for number in range(10)]
 
 
+@pytest.mark.parametrize("lines_per_file", [1000, 50])
+def test_records_are_written_in_load_order(spark, tmp_path, lines_per_file):
+    raw = spark.range(0, 600, 1, 4).selectExpr("id * 7 % 600 AS seq", "array(10L, -1L, 9L)[int(id % 3)] AS chunk_no")
+    files = write_record_chunks(raw, str(tmp_path), lines_per_file)
+    contents = [(file.chunk_no, Path(file.path).read_text().splitlines()) for file in files]
+    written = [(chunk_no, json.loads(line)["seq"]) for chunk_no, content in contents for line in content]
+    assert written == sorted(raw.select("chunk_no", "seq").collect())
+    assert max(len(content) for _, content in contents) <= 2 * lines_per_file
+    assert not [path for path in tmp_path.iterdir() if path.is_dir()]
+
+
 def test_line_order_survives_many_files_and_blocks(spark, tmp_path):
     texts = [json.dumps({"id": str(number)}) for number in range(1200)]
     for part in range(12):
         write_file(tmp_path / "dump" / f"part-{part}.json", "\n".join(texts[100 * part : 100 * part + 100]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
     try:
-        dump.split_dump(read_lines(spark, str(tmp_path / "dump")), str(tmp_path / "chunks"), 2, 550)
+        dump.split_dump_file(spark, str(tmp_path / "dump"), str(tmp_path / "chunks"), 2, 550)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert chunk_files(tmp_path / "chunks") == {"chunk_0.json": texts[:550], "chunk_1.json": texts[550:1100]}

@@ -3,7 +3,7 @@
 import csv
 
 from byline.analytics.audits import check_integrity
-from byline.plans import documents, exports
+from byline.plans import documents, exports, repair
 from byline.sources.store import GraphStore
 from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.samples import GRAPH, graph_of
@@ -40,7 +40,7 @@ def test_bulk_files_keep_keys_exactly_and_set_loose_edges_aside(spark, tmp_path)
     assert [row["last_name"] for part in parts for row in csv.DictReader(part.read_text().splitlines())] == ["node"]
 
 
-def test_a_category_export_has_no_loose_ends(spark, tmp_path):
+def test_a_category_export_and_a_repair_leave_no_loose_ends(spark, tmp_path):
     loose = {"is_in": [("10.1/b", "no node"), ("no node", "algo.LG")], "is_author": [("no", "node", "10.1/b")]}
     graph = graph_of(spark, **GRAPH | {kind: GRAPH[kind] + rows for kind, rows in loose.items()})
     target = GraphStore(spark, str(tmp_path / "part"))
@@ -53,6 +53,10 @@ def test_a_category_export_has_no_loose_ends(spark, tmp_path):
     assert failed_checks(graph) == [("is_author_person",), ("is_in_category",), ("is_in_publication",)]
     assert failed_checks(target.graph()) == []
 
+    target.replace(target.head(), graph.tables())
+    repair.repair_graph(target)
+    assert failed_checks(target.graph()) == []
+
 
 def test_a_document_is_found_by_reading_one_shard(spark, tmp_path):
     graph = graph_of(spark, **GRAPH | {"is_in": [*GRAPH["is_in"], ("10.1/d", "no node"), ("no node", "stat.CO")]})
