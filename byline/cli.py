@@ -41,8 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     options = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or create_session(options.master)
-    with temporary_workspace(spark):
-        options.run(spark, options)
+    try:
+        with temporary_workspace(spark):
+            options.run(spark, options)
+    except (FileExistsError, dump.UnreadableDump) as refusal:
+        raise SystemExit(f"byline: {refusal}") from refusal
 
 
 def build_parser() -> ArgumentParser:
@@ -168,7 +171,7 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite each table of the graph as one folder, and list the folders that are no longer needed."""
+    """Rewrite each table of the graph as one sorted folder, and list the folders that are no longer needed."""
     store = _existing_store(spark, options.graph)
     store.compact()
     print(*store.unused_folders(), sep="\n")
@@ -222,7 +225,7 @@ def _existing_store(spark: SparkSession, path: str) -> GraphStore:
     # A mistyped path would otherwise read as the empty graph and give empty answers.
     store = GraphStore(spark, path)
     if not store.head().version:
-        raise SystemExit(f"there is no graph at {path}")
+        raise SystemExit(f"byline: there is no graph at {path}")
     return store
 
 

@@ -31,13 +31,17 @@ def is_json_object(line: Column) -> Column:
 def parse_json_object(line: Column, schema: str) -> Column:
     """The line as a struct with the fields of ``schema``, or null if it is not one JSON object."""
 
-    def record(values: Column) -> Column:
+    def record(parsed: Column) -> Column:
         # One parse settles nearly every line. The second tells broken lines from those with a mistyped field.
+        is_flawless = parsed["error"].isNull() & _reaches_end_mark(parsed["_marked"], line)
         retried = F.when(is_json_object(line), F.from_json(line, schema, STRICT))
-        return F.when(_reaches_end_mark(values, line), values[0].dropFields("_end")).otherwise(retried)
+        return F.when(is_flawless, parsed["_marked"][0].dropFields("_end")).otherwise(retried)
 
-    marked = F.from_json(_with_end_mark(line), f"array<struct<{schema}, _end string>>", STRICT)
-    return F.transform(F.array(marked), record)[0]
+    # Spark recovers from some errors inside a field, and only admits to that when it parses an object.
+    wrapped = F.concat(F.lit('{"_marked":'), _with_end_mark(line), F.lit("}"))
+    layout = f"_marked array<struct<{schema}, _end string>>, error string"
+    parsed = F.from_json(wrapped, layout, {**STRICT, "columnNameOfCorruptRecord": "error"})
+    return F.transform(F.array(parsed), record)[0]
 
 
 def json_field_types(line: Column) -> Column:

@@ -28,12 +28,13 @@ def tidy_title(title: Column | str) -> Column:
 
 def iso_date(text: Column | str) -> Column:
     """The date if the text is exactly a real yyyy-MM-dd date, else null, under any parser setting."""
-    return F.regexp_extract(text, ISO_DATE, 0).try_cast("date")
+    return F.regexp_substr(text, F.lit(ISO_DATE)).try_cast("date")
 
 
 def count_of(unit: str, comments: Column | str) -> Column:
     """The first number that stands before ``unit``; null if there is none or it overflows an int."""
-    return F.regexp_extract(comments, rf"(?<![0-9])([0-9]++){BLANK}*+\Q{unit}\E", 1).try_cast("int")
+    # A miss must be null before the cast, which pays for an exception on every empty string.
+    return F.regexp_substr(comments, F.lit(rf"(?<![0-9])[0-9]++(?={BLANK}*+\Q{unit}\E)")).try_cast("int")
 
 
 def category_codes(categories: Column | str) -> Column:

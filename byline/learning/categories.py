@@ -135,7 +135,8 @@ def _best_axes(spark: SparkSession, affinities: np.ndarray, limit: int) -> Colum
         authors = np.repeat(np.arange(len(mixes)), mixes.value_lengths().to_numpy())
         axes, shares = (field.to_numpy() for field in mixes.flatten().flatten())
         dense = np.zeros((len(mixes), len(matrix.value)))
-        dense[authors, axes] = shares
+        modelled = axes < len(matrix.value)
+        dense[authors[modelled], axes[modelled]] = shares[modelled]
         scores = np.where(dense > 0, -1.0, dense @ matrix.value)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
         fields = {"axis": best.ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel()}

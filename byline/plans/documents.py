@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 from byline.graph import Graph
 from byline.operators.joins import shuffle_partitions, skew_join
 from byline.schemas import PUBLICATION_PROPERTIES
-from byline.sources.files import FileSystem
+from byline.sources.files import FileSystem, replacing
 
 DOCUMENTS_PER_SHARD = 1_000_000
 
+_LAYOUT_FILE = "_layout.json"
+
 
 def publication_documents(graph: Graph, n_shards: int) -> DataFrame:
     """Each publication with the complete, sorted lists of its categories, authors and submitters.
@@ -53,20 +55,14 @@ def write_documents(graph: Graph, path: str, documents_per_shard: int = DOCUMENT
     """Write the documents in shards by hash of the DOI, sorted within each, in place of earlier ones."""
     n_shards = max(graph.publication.count() // documents_per_shard + 1, shuffle_partitions(graph.publication))
     documents = publication_documents(graph, n_shards)
-    (
-        documents.sortWithinPartitions("shard", "doi")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("shard")
-        .parquet(path)
-    )
+    replacing(documents.sortWithinPartitions("shard", "doi"), path, _LAYOUT_FILE).partitionBy("shard").parquet(path)
     layout = {"n_shards": n_shards, "schema": documents.schema.jsonValue()}
-    FileSystem(documents.sparkSession, path).write_text(f"{path}/_layout.json", json.dumps(layout))
+    FileSystem(documents.sparkSession, path).write_text(f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
 
 
 def look_up_documents(spark: SparkSession, path: str, dois: DataFrame | Sequence[str]) -> DataFrame:
     """The stored documents of a few given DOIs, reading only their shards, or of a whole ``doi`` column."""
-    layout = json.loads(FileSystem(spark, path).read_text(f"{path}/_layout.json"))
+    layout = json.loads(FileSystem(spark, path).read_text(f"{path}/{_LAYOUT_FILE}"))
     documents = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(path)
     if isinstance(dois, DataFrame):
         return documents.join(dois, "doi", "left_semi").drop("shard")

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from byline.functions.json_lines import is_json_object, json_field_types
 from byline.operators.ranking import with_position
+from byline.sources.files import replacing
 from byline.sources.records import parse_lines, read_lines
-from byline.sources.staging import LINES_PER_FILE, write_chunk_files
+from byline.sources.staging import LINES_PER_FILE, SET_ASIDE_FOLDER, write_chunk_files
 from byline.sources.workspace import materialize, materialize_measured, temporary_workspace
 
 # The default split: three chunks of 50,000 records.
 N_CHUNKS = 3
 CHUNK_SIZE = 50_000
 
-# Readers of a folder skip names that begin with an underscore.
-SET_ASIDE = "_set_aside/lines"
+SET_ASIDE = f"{SET_ASIDE_FOLDER}/lines"
 
 
 class UnreadableDump(ValueError):
@@ -33,7 +33,7 @@ def scan_dump(lines: DataFrame, path: str) -> DataFrame:
     and text, in ``path/is_record=false``.
     """
     parsed = parse_lines(lines).withColumn("line_text", F.expr("if(is_record, NULL, line_text)"))
-    parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("is_record").parquet(path)
+    replacing(parsed, path).partitionBy("is_record").parquet(path)
     return lines.sparkSession.read.schema(parsed.schema).parquet(path).select(parsed.columns)
 
 

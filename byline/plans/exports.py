@@ -13,6 +13,7 @@ from byline.graph import NODE_KEYS, Graph
 from byline.operators.joins import skew_join
 from byline.operators.ranking import with_unique_id
 from byline.schemas import PERSON_KEY
+from byline.sources.files import replacing
 from byline.sources.store import GRAPH_TABLES, GraphStore
 from byline.sources.workspace import in_parallel, materialize, temporary_workspace
 
@@ -73,7 +74,7 @@ def export_bulk_files(graph: Graph, folder: str) -> None:
     tables = graph.tables()
 
     def write(rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").options(**_CSV).csv(f"{folder}/{name}")
+        replacing(rows, f"{folder}/{name}").options(**_CSV).csv(f"{folder}/{name}")
 
     def number(kind_no: int, kind: str) -> DataFrame:
         numbered = with_unique_id(tables[kind], NODE_KEYS[kind], "row_id")

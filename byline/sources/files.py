@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# The names that a finished or interrupted Spark write leaves in its folder.
+_SPARK_OUTPUT = r"part-[0-9]{5,}-.+|\w+=.*|_SUCCESS|_temporary"
 
 
 class FileInfo(NamedTuple):
+    """An entry of a folder."""
+
     path: str
     size: int
     modified: int
@@ -33,25 +39,26 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
-    def count_entries(self, folder: str) -> int:
-        """The number of entries in a folder, 0 if it does not exist."""
-        return len(self._fs.listStatus(self._path(folder))) if self.exists(folder) else 0
-
     def list(self, path: str) -> list[FileInfo]:
-        """The entries of a folder, or the file itself, in path order."""
-        return self._describe(self._fs.listStatus(self._path(path)))
+        """The entries of a folder, or the file itself, in path order; none if the path does not exist."""
+        location = self._path(path)
+        return self._describe(self._fs.listStatus(location)) if self._fs.exists(location) else []
 
     def glob(self, pattern: str) -> list[FileInfo]:
         """The entries that match a pattern, in path order."""
         return self._describe(self._fs.globStatus(self._path(pattern)) or [])
 
+    def last_match(self, pattern: str) -> str | None:
+        """The highest path that matches a pattern, without fetching all the others from the JVM."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(folder))
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -67,13 +74,14 @@ class FileSystem:
             stream.close()
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Set the time by which a stream orders the file."""
         self._fs.setTimes(self._path(path), epoch_millis, -1)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never replacing what is at ``target``."""
         destination = self._path(target)
         if self._fs.exists(destination):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} exists already")
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
@@ -85,3 +93,15 @@ class FileSystem:
     @staticmethod
     def _describe(statuses) -> list[FileInfo]:
         return sorted(FileInfo(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in statuses)
+
+
+def replacing(rows: DataFrame, path: str, *own_names: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at ``path``, and refuses a path that holds anything else.
+
+    Output is what Spark writes, and entries that match one of the patterns ``own_names``.
+    """
+    is_output = re.compile("|".join([_SPARK_OUTPUT, *own_names])).fullmatch
+    for entry in FileSystem(rows.sparkSession, path).list(path):
+        if not is_output(entry.name):
+            raise FileExistsError(f"{entry.path} is not the output of an earlier run; choose another folder")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from byline import schemas
 from byline.functions.json_lines import parse_json_object
 from byline.functions.text import iso_date
+from byline.sources.files import replacing
 
 
 def line_block() -> Column:
@@ -36,7 +37,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, order: str, path: str) -> None:
     """Write ``line_text`` as a folder of text files that :func:`read_lines` reads in the same order."""
-    lines.orderBy(order).select("line_text").write.mode("overwrite").text(path)
+    replacing(lines.orderBy(order).select("line_text"), path).text(path)
 
 
 def parse_lines(lines: DataFrame, schema: str = schemas.DUMP_RECORD) -> DataFrame:
@@ -57,7 +58,7 @@ def records_of(lines: DataFrame, schema: str = schemas.DUMP_RECORD) -> DataFrame
 
 def write_handoff(cleaned: DataFrame, path: str) -> None:
     """Write cleaned records for the loader, in place of an earlier hand-off."""
-    cleaned.write.mode("overwrite").json(path)
+    replacing(cleaned, path).json(path)
 
 
 def read_handoff(spark: SparkSession, path: str) -> DataFrame:

@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from byline import schemas
-from byline.sources.files import FileSystem, file_name
+from byline.sources.files import FileSystem, file_name, replacing
 from byline.sources.records import line_block, line_origin, records_of
 
 LINES_PER_FILE = 250_000
+# For what belongs to no chunk. Readers of a folder skip names that begin with an underscore.
+SET_ASIDE_FOLDER = "_set_aside"
 
-_CHUNK_NUMBER = r"^chunk_(-?[0-9]+)"
+_CHUNK_NUMBER = r"(?<=\Achunk_)-?[0-9]+"
 _PART_NUMBERS = r"_(-?[0-9]+)_([0-9]+)/[^/]+\Z"
-# What a finished or interrupted run leaves in its folder.
-_CHUNK_OUTPUT = r"(chunk_-?[0-9_]+\.json|piece=[0-9a-f]{32}_.+|_SUCCESS|_temporary|_set_aside)\Z"
+_CHUNK_FILE = r"chunk_-?[0-9_]+\.json"
 
 
 class ChunkFile(NamedTuple):
@@ -42,33 +43,27 @@ def write_chunk_files(lines: DataFrame, folder: str) -> list[ChunkFile]:
     """Write one file per ``chunk_no`` and ``piece``, with its ``line_text`` in ``line_no`` order.
 
     The lines of a piece must lie in one partition. Earlier chunks are replaced; a folder that holds
-    anything else is refused. The files are returned in load order.
+    anything else is refused. The files are returned in load order, and stamped so that a stream takes
+    them in that order too.
     """
-    files = FileSystem(lines.sparkSession, folder)
-    strangers = [entry.name for entry in files.glob(f"{folder}/*") if not re.match(_CHUNK_OUTPUT, entry.name)]
-    if strangers:
-        raise FileExistsError(f"{folder} holds {strangers[0]}, which is no chunk file; choose another folder")
-
     # Spark chooses the names of its files, so each piece goes to a folder of this run and is then renamed.
     run = uuid.uuid4().hex
-    (
-        lines.withColumn("piece", F.concat_ws("_", F.lit(run), "chunk_no", "piece"))
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "line_text")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0, compression="none")
-        .partitionBy("piece")
-        .text(folder)
-    )
+    labelled = lines.withColumn("piece", F.concat_ws("_", F.lit(run), "chunk_no", "piece"))
+    ordered = labelled.sortWithinPartitions("piece", "line_no").select("piece", "line_text")
+    writer = replacing(ordered, folder, _CHUNK_FILE, SET_ASIDE_FOLDER)
+    writer.options(maxRecordsPerFile=0, compression="none").partitionBy("piece").text(folder)
+
+    files = FileSystem(lines.sparkSession, folder)
     parts = {
         tuple(map(int, re.search(_PART_NUMBERS, part.path).groups())): part.path
         for part in files.glob(f"{folder}/piece={run}_*/part-*")
     }
-    chunks = []
+    chunks, first_stamp = [], time.time_ns() // 1_000_000
     for chunk_no, pieces in groupby(sorted(parts), key=itemgetter(0)):
         for file_no, (_, piece) in enumerate(pieces):
             suffix = f"_{file_no:06d}" if file_no else ""
             chunks.append(ChunkFile(chunk_no, f"{folder}/chunk_{chunk_no}{suffix}.json"))
+            files.set_modified(parts[chunk_no, piece], first_stamp + len(chunks))
             files.move(parts[chunk_no, piece], chunks[-1].path)
             files.remove_own_folder(f"{folder}/piece={run}_{chunk_no}_{piece}")
     return chunks
@@ -86,13 +81,10 @@ def write_record_chunks(raw: DataFrame, folder: str, lines_per_file: int = LINES
 
 
 def deliver(spark: SparkSession, chunks: Iterable[ChunkFile], staging: str) -> None:
-    """Move finished chunk files into the staging folder, stamped so that they are taken in this order."""
+    """Move finished chunk files into the staging folder, so that a stream never sees half of one."""
     files = FileSystem(spark, staging)
     files.make_folder(staging)
-    stamp = 0
     for chunk in chunks:
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        files.set_modified(chunk.path, stamp)
         files.move(chunk.path, f"{staging}/{file_name(chunk.path)}")
 
 
@@ -102,7 +94,7 @@ def scan_staged(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     A record's ``chunk_no`` comes from its file's name. For files named otherwise the modification time
     serves as one, which puts them after the numbered chunks, oldest first.
     """
-    from_name = F.regexp_extract("_metadata.file_name", _CHUNK_NUMBER, 1).try_cast("bigint")
+    from_name = F.regexp_substr("_metadata.file_name", F.lit(_CHUNK_NUMBER)).try_cast("bigint")
     lines = reader.text(folder, pathGlobFilter="*.json").select(
         line_block().alias("block"),
         F.coalesce(from_name, F.unix_millis("_metadata.file_modification_time")).alias("chunk_no"),

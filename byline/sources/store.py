@@ -28,10 +28,14 @@ FOLDERS_PER_MERGE = 8
 
 
 class Table(NamedTuple):
-    """With a ``key``, newer rows replace older ones; without, rows only accumulate."""
+    """With a ``key``, newer rows replace older ones; without, rows only accumulate.
+
+    Compaction sorts the rows by ``order``, so that a filter on those columns can skip most of the table.
+    """
 
     schema: str
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
 
 class Folder(NamedTuple):
@@ -68,12 +72,12 @@ class TableStore:
 
     def head(self) -> Commit:
         """The newest commit; version 0 if there is none yet."""
-        version = self._files.count_entries(f"{self.path}/commits")
-        if version == 0:
+        newest = self._files.last_match(f"{self.path}/commits/*.json")
+        if newest is None:
             return Commit()
-        stored = json.loads(self._files.read_text(self._commit_file(version)))
+        stored = json.loads(self._files.read_text(newest))
         folders = {name: [Folder(*folder) for folder in listed] for name, listed in stored["folders"].items()}
-        return Commit(version, folders, stored["progress"])
+        return Commit(stored["version"], folders, stored["progress"])
 
     def read(self, name: str, commit: Commit | None = None) -> DataFrame:
         """A table as of ``commit``, by default the newest."""
@@ -98,9 +102,14 @@ class TableStore:
         self._publish(Commit(base.version + 1, written, progress or {}))
 
     def compact(self) -> None:
-        """Rewrite each table as one folder, after which no older folder is read any more."""
+        """Rewrite each table as one sorted folder, after which no older folder is read any more."""
         head = self.head()
-        self.replace(head, {name: self.read(name, head) for name in head.folders}, head.progress)
+
+        def in_order(name: str) -> DataFrame:
+            rows, order = self.read(name, head), self.tables[name].order
+            return rows.orderBy(*order) if order else rows
+
+        self.replace(head, {name: in_order(name) for name in head.folders}, head.progress)
 
     def unused_folders(self) -> list[str]:
         """The folders that the newest commit does not list. They may go once no job or older reader is running."""
@@ -129,7 +138,7 @@ class TableStore:
         return [*kept, Folder(self.write_folder(name, rows), n_commits)]
 
     def _scan(self, name: str, folders: Sequence[Folder]) -> list[DataFrame]:
-        schema, key = self.tables[name]
+        schema, key, _ = self.tables[name]
         if not folders:
             return [self.spark.createDataFrame([], schema).limit(0)]
         groups = [[folder.path] for folder in folders] if key else [[folder.path for folder in folders]]
@@ -163,11 +172,11 @@ class TableStore:
 
 GRAPH_TABLES = {
     "category": Table(schemas.CATEGORY, key=["code"]),
-    "publication": Table(schemas.PUBLICATION, key=["doi"]),
-    "person": Table(schemas.PERSON),
-    "is_in": Table(schemas.CATEGORY_EDGE),
-    "is_author": Table(schemas.PERSON_EDGE),
-    "submitted": Table(schemas.PERSON_EDGE),
+    "publication": Table(schemas.PUBLICATION, key=["doi"], order=["doi"]),
+    "person": Table(schemas.PERSON, order=schemas.PERSON_ORDER),
+    "is_in": Table(schemas.CATEGORY_EDGE, order=["code", "doi"]),
+    "is_author": Table(schemas.PERSON_EDGE, order=[*schemas.PERSON_ORDER, "doi"]),
+    "submitted": Table(schemas.PERSON_EDGE, order=[*schemas.PERSON_ORDER, "doi"]),
 }
 
 

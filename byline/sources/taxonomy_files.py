@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline import schemas
-from byline.sources.files import FileSystem
+from byline.sources.files import FileSystem, replacing
 
 # A document is no larger than the single page that its entries come from.
 _DOCUMENT = """
@@ -30,14 +30,14 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def write_taxonomy(entries: DataFrame, path: str) -> None:
     """Write the entries of one page as one document, in place of an earlier one."""
-    entries.agg(F.expr(_DOCUMENT)).write.mode("overwrite").text(path)
+    replacing(entries.agg(F.expr(_DOCUMENT)), path).text(path)
 
 
 def write_page_taxonomies(pages: DataFrame, entries: DataFrame, path: str) -> None:
     """Write one document per page under ``path/chunk_no=<n>``; it is empty for a page without entries."""
     listed = entries.unionByName(pages.select("chunk_no"), allowMissingColumns=True)
     documents = listed.groupBy("chunk_no").agg(F.expr(_DOCUMENT))
-    documents.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chunk_no").text(path)
+    replacing(documents, path).partitionBy("chunk_no").text(path)
 
 
 def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:

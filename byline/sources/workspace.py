@@ -22,7 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from byline.sources.files import FileSystem
+from byline.sources.files import FileSystem, replacing
 
 T = TypeVar("T")
 
@@ -64,7 +64,7 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -89,7 +89,5 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before a failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
-        ]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

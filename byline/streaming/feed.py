@@ -67,19 +67,28 @@ class Feed:
 
     def start_runs(self, writer: DataStreamWriter, run: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each micro-batch to ``run``, with retries and a workspace that is cleared afterwards."""
+        query = None
+
+        def is_stopped_within(seconds: float) -> bool:
+            deadline = time.monotonic() + seconds
+            while query is None or query.isActive:
+                if time.monotonic() >= deadline:
+                    return False
+                time.sleep(1)
+            return True
 
         def attempt(batch: DataFrame, batch_id: int) -> None:
             for retries_left in range(self.retries, -1, -1):
                 try:
                     with temporary_workspace(batch.sparkSession):
                         return run(batch, batch_id)
-                except Exception:
-                    if not retries_left:
+                except Exception as failure:
+                    logger.warning("run %d failed with %d retries left: %s", batch_id, retries_left, failure)
+                    if not retries_left or is_stopped_within(self.retry_delay):
                         raise
-                    logger.exception("run %d failed and is repeated in %s seconds", batch_id, self.retry_delay)
-                    time.sleep(self.retry_delay)
 
-        return self.start(writer.foreachBatch(attempt))
+        query = self.start(writer.foreachBatch(attempt))
+        return query
 
     def commit_once(self, store: TableStore, step: Sequence[int], changes: Callable[[Commit], Changes]) -> None:
         """Commit the changes of a step of this stream, unless the store shows that it got that far already.

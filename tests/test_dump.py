@@ -50,6 +50,7 @@ def test_records_are_written_in_load_order(spark, tmp_path, lines_per_file):
     written = [(chunk_no, json.loads(line)["seq"]) for chunk_no, content in contents for line in content]
     assert written == sorted(raw.select("chunk_no", "seq").collect())
     assert max(len(content) for _, content in contents) <= 2 * lines_per_file
+    assert sorted(reversed(files), key=lambda file: Path(file.path).stat().st_mtime) == files
     assert not [path for path in tmp_path.iterdir() if path.is_dir()]
 
 
