@@ -7,6 +7,7 @@ can simply be run again: it either redoes the whole merge from the old graph, or
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -59,5 +60,6 @@ def _merge_once(store: GraphStore, source: str, records: DataFrame, entries: Dat
     if head.progress.get("delivery") == delivery:
         return
     with temporary_workspace(spark):
-        inputs = in_parallel(spark, [lambda: materialize(records, "records"), lambda: materialize(entries, "entries")])
-        store.append(head, Changes(Merge(store.graph(head), *inputs).changes(), {"delivery": delivery}))
+        records, entries = in_parallel(spark, [partial(materialize, records), partial(materialize, entries)])
+        merge = Merge(store.graph(head, needed_dois=records), records, entries)
+        store.append(head, Changes(merge.changes(), {"delivery": delivery}))

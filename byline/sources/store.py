@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from byline import schemas
 from byline.graph import Graph
+from byline.operators.joins import narrowed
 from byline.sources.files import FileSystem
 from byline.sources.workspace import in_parallel
 
@@ -79,10 +80,16 @@ class TableStore:
         folders = {name: [Folder(*folder) for folder in listed] for name, listed in stored["folders"].items()}
         return Commit(stored["version"], folders, stored["progress"])
 
-    def read(self, name: str, commit: Commit | None = None) -> DataFrame:
-        """A table as of ``commit``, by default the newest."""
-        folders = (commit or self.head()).folders.get(name, [])
-        return self._overlay(name, self._scan(name, folders))
+    def read(self, name: str, commit: Commit | None = None, needed: DataFrame | None = None) -> DataFrame:
+        """A table as of ``commit``, by default the newest.
+
+        Rows whose key does not occur in ``needed`` may be left out. That spares shuffling a whole table
+        against its updates only to look up a few keys.
+        """
+        parts = self._scan(name, (commit or self.head()).folders.get(name, []))
+        if needed is not None and len(parts) > 1:
+            parts = [narrowed(part, needed, self.tables[name].key) for part in parts]
+        return self._overlay(name, parts)
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Start a new store from existing Parquet tables, which are neither copied nor ever changed."""
@@ -186,10 +193,13 @@ class GraphStore(TableStore):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, GRAPH_TABLES)
 
-    def graph(self, commit: Commit | None = None) -> Graph:
-        """A consistent snapshot of the six tables, unaffected by later loads."""
-        commit = commit or self.head()
-        return Graph(**{name: self.read(name, commit) for name in self.tables})
+    def graph(self, commit: Commit | None = None, needed_dois: DataFrame | None = None) -> Graph:
+        """A consistent snapshot of the six tables, unaffected by later loads.
+
+        Publications whose ``doi`` does not occur in ``needed_dois`` may be left out.
+        """
+        commit, needed = commit or self.head(), {"publication": needed_dois}
+        return Graph(**{name: self.read(name, commit, needed.get(name)) for name in self.tables})
 
     def reset(self) -> None:
         """Empty all six tables, keeping their schemas, and forget which inputs were loaded."""

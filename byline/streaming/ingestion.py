@@ -62,7 +62,8 @@ def start_ingestion(
 
     def merge(arrival: Arrival, head: Commit) -> Changes:
         entries, progress = due_entries(pages_path, arrival, head) if pages_path else (None, {})
-        return Changes(Merge(store.graph(head), arrival.records.where(has_doi()), entries).changes(), progress)
+        records = arrival.records.where(has_doi())
+        return Changes(Merge(store.graph(head, needed_dois=records), records, entries).changes(), progress)
 
     def note(arrival: Arrival, _: Commit) -> Changes:
         loaded = store.head()

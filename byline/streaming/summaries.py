@@ -86,7 +86,7 @@ class LatestPublications(LiveTable):
         fresh = admitted.selectExpr(
             "doi", "1L AS n_records", "seq AS last_seq", "id", "update_date", "update_date AS newest_date", "turn"
         )
-        before = narrowed(self.store.read("result", head), fresh, ["doi"])
+        before = narrowed(self.store.read("result", head, needed=fresh), fresh, ["doi"])
         merged = (
             fresh.unionByName(before)
             .groupBy("doi")
