@@ -139,9 +139,9 @@ def shared_authors(graph: Graph) -> DataFrame:
     used = materialize(
         skew_join(graph.is_author, code_sets(graph.is_in, ["doi"]), "doi").select(*PERSON_KEY, "codes").distinct()
     )
-    listed = used.selectExpr("*", "explode(codes) AS code").withColumn(
-        "codes", F.expr("if(code = codes[0], struct(size(codes), codes), NULL)")
-    )
+    # Only the first code of a set carries the whole set along.
+    carried = F.expr("if(code = codes[0], struct(size(codes), codes), NULL)")
+    listed = used.withColumn("code", F.explode("codes")).withColumn("codes", carried)
     persons = materialize(
         listed.groupBy(PERSON_KEY).agg(
             F.expr("sort_array(collect_set(code)) AS repertoire"), F.expr("max(codes).codes AS widest")

@@ -18,6 +18,7 @@ from byline.sources.records import read_lines
 from byline.sources.store import GraphStore
 from byline.sources.tables import adopt_graph
 from byline.sources.workspace import save_table, temporary_workspace
+from byline.streaming import records, summaries
 from byline.streaming.feed import POLL_INTERVAL, Feed
 from byline.streaming.ingestion import Ledger, start_ingestion
 
@@ -32,8 +33,19 @@ _PATHS = {
     "taxonomy": "JSON array of categories, or a folder of them",
     "graph": "folder of the stored graph",
     "documents": "folder of the publication documents",
-    "tables": "folder of Parquet tables, such as graph_is_author.parquet",
+    "tables": "folder of Parquet tables, such as graph_is_author.parquet, or a stored graph",
     "output": "folder to write to, replacing earlier output",
+    "state": "folder in which the live table is kept",
+}
+
+_LIVE_TABLES = {
+    "labels": lambda spark, graph, options: records.LabelledRecords(options.state, graph.category, options.pages),
+    "first-deliveries": lambda spark, graph, options: records.FirstDeliveries(spark, options.state),
+    "late-records": lambda spark, graph, options: records.LateRecords(spark, options.state),
+    "latest-records": lambda spark, graph, options: summaries.LatestPublications(options.state, graph.category),
+    "monthly-counts": lambda spark, graph, options: summaries.MonthlyCounts(options.state, graph.category),
+    "top-authors": lambda spark, graph, options: summaries.TopAuthors(options.state, graph),
+    "category-pairs": lambda spark, graph, options: summaries.CategoryPairs(options.state, graph),
 }
 
 
@@ -77,11 +89,11 @@ def build_parser() -> ArgumentParser:
     ingest = command("ingest", _ingest, "staging", "pages", "graph")
     ingest.add_argument("--reports", dest="output", help="also write the six reports to this folder")
     watch = command("watch", _watch, "staging", "pages", "graph")
-    watch.add_argument("--checkpoint", required=True, help="folder in which consumed files are remembered")
-    watch.add_argument("--every", default=POLL_INTERVAL, help="time between runs (default: %(default)s)")
-    watch.add_argument("--files-per-run", type=int, default=1, help="raise this for chunks of several files")
-    watch.add_argument("--drain", action="store_true", help="take what is waiting, then stop")
     watch.add_argument("--ledger", help="folder for one row per loaded chunk")
+    watch_clean = command("watch-clean", _watch_clean, "staging", "handoff")
+    live = command("live", _live, "staging", "graph", "state")
+    live.add_argument("name", choices=list(_LIVE_TABLES))
+    live.add_argument("--pages", help=f"{_PATHS['pages']}; needed for labels")
     command("repair", _repair, "graph")
     command("reset", _reset, "graph")
     command("compact", _compact, "graph")
@@ -97,7 +109,9 @@ def build_parser() -> ArgumentParser:
     subgraph = command("export-category", _export_category, "graph", "output")
     command("export-csv", _export_csv, "graph", "output")
 
-    for subparser in (load, watch):
+    for subparser in (watch, watch_clean, live):
+        _add_feed_options(subparser)
+    for subparser in (load, watch, watch_clean, live):
         subparser.add_argument("--archive", help="folder to move the input to once it is loaded")
     for subparser in (ingest, report, subgraph):
         subparser.add_argument("--code", default=CODE, help="category code (default: %(default)s)")
@@ -109,6 +123,18 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _add_feed_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder in which this job remembers consumed files")
+    parser.add_argument("--every", default=POLL_INTERVAL, help="time between runs (default: %(default)s)")
+    parser.add_argument("--files-per-run", type=int, default=1, help="raise this for chunks of several files")
+    parser.add_argument("--drain", action="store_true", help="take what is waiting, then stop")
+
+
+def _feed(options: Namespace) -> Feed:
+    poll_interval = None if options.drain else options.every
+    return Feed(options.staging, options.checkpoint, options.files_per_run, poll_interval, options.archive)
+
+
 def _split(spark: SparkSession, options: Namespace) -> None:
     """Cut the dump into consecutive chunk files."""
     chunk_size = None if options.even else options.chunk_size
@@ -154,10 +180,26 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Merge each chunk as it arrives in the staging folder."""
-    poll_interval = None if options.drain else options.every
-    feed = Feed(options.staging, options.checkpoint, options.files_per_run, poll_interval, options.archive)
     ledger = Ledger(spark, options.ledger) if options.ledger else None
-    start_ingestion(feed, GraphStore(spark, options.graph), options.pages, ledger).awaitTermination()
+    start_ingestion(_feed(options), GraphStore(spark, options.graph), options.pages, ledger).awaitTermination()
+
+
+def _watch_clean(spark: SparkSession, options: Namespace) -> None:
+    """Append each arriving chunk, cleaned, to a hand-off folder."""
+    records.start_cleaning(spark, _feed(options), options.handoff).awaitTermination()
+
+
+def _live(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current as chunks arrive, counting on from the graph as it was at the first start."""
+    if options.name == "labels" and not options.pages:
+        raise SystemExit("byline: labels need --pages")
+    # By the time of a restart the graph may hold the streamed chunks itself, which would then count twice.
+    baseline = GraphStore(spark, f"{options.state}/baseline")
+    if not baseline.exists():
+        baseline.adopt(_existing_store(spark, options.graph).head().folders)
+    table = _LIVE_TABLES[options.name](spark, baseline.graph(), options)
+    table.start(_feed(options)).awaitTermination()
+    _present(table.result())
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
@@ -195,7 +237,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a folder of tables."""
+    """Run a named query on a folder of tables or on a stored graph."""
     _present(named_queries()[options.name](spark, options.tables), options.output)
 
 
@@ -224,7 +266,7 @@ def _export_csv(spark: SparkSession, options: Namespace) -> None:
 def _existing_store(spark: SparkSession, path: str) -> GraphStore:
     # A mistyped path would otherwise read as the empty graph and give empty answers.
     store = GraphStore(spark, path)
-    if not store.head().version:
+    if not store.exists():
         raise SystemExit(f"byline: there is no graph at {path}")
     return store
 

@@ -43,7 +43,7 @@ class Folder(NamedTuple):
     """Part of a table. ``n_commits`` is 0 for a full snapshot, which is never merged by itself."""
 
     path: str
-    n_commits: int
+    n_commits: int = 0
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,10 @@ class TableStore:
         folders = {name: [Folder(*folder) for folder in listed] for name, listed in stored["folders"].items()}
         return Commit(stored["version"], folders, stored["progress"])
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.head().version > 0
+
     def read(self, name: str, commit: Commit | None = None, needed: DataFrame | None = None) -> DataFrame:
         """A table as of ``commit``, by default the newest.
 
@@ -91,10 +95,13 @@ class TableStore:
             parts = [narrowed(part, needed, self.tables[name].key) for part in parts]
         return self._overlay(name, parts)
 
-    def adopt(self, paths: Mapping[str, str]) -> None:
-        """Start a new store from existing Parquet tables, which are neither copied nor ever changed."""
-        folders = {name: [Folder(FileSystem(self.spark, path).qualified(path), 0)] for name, path in paths.items()}
-        self._publish(Commit(1, folders))
+    def adopt(self, folders: Mapping[str, Sequence[Folder]]) -> None:
+        """Start a new store from existing Parquet folders, which are neither copied nor ever changed."""
+
+        def snapshot(folder: Folder) -> Folder:
+            return Folder(FileSystem(self.spark, folder.path).qualified(folder.path))
+
+        self._publish(Commit(1, {name: list(map(snapshot, listed)) for name, listed in folders.items()}))
 
     def append(self, base: Commit, changes: Changes) -> None:
         """Add rows to some tables, or replace them by key, and note the progress in the same step."""
@@ -105,7 +112,7 @@ class TableStore:
         self, base: Commit, contents: Mapping[str, DataFrame], progress: Mapping[str, Any] | None = None
     ) -> None:
         """Make ``contents`` and ``progress`` the whole state of the store."""
-        written = self._for_each_table(contents, lambda name, rows: [Folder(self.write_folder(name, rows), 0)])
+        written = self._for_each_table(contents, lambda name, rows: [Folder(self.write_folder(name, rows))])
         self._publish(Commit(base.version + 1, written, progress or {}))
 
     def compact(self) -> None:

@@ -1,4 +1,7 @@
-"""A folder of Parquet tables that holds the inputs of the named queries."""
+"""A folder of Parquet tables that holds the inputs of the named queries.
+
+For queries that only read the graph, the folder of a stored graph will do as well.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from byline import schemas
 from byline.graph import EDGE_KEYS, Graph
 from byline.operators.repeats import may_repeat
-from byline.sources.store import GRAPH_TABLES, GraphStore
+from byline.sources.store import GRAPH_TABLES, Folder, GraphStore
 from byline.sources.workspace import in_parallel, new_folder
 
 GRAPH_TABLE_NAMES = {
@@ -20,6 +23,7 @@ GRAPH_TABLE_NAMES = {
     "is_author": "graph_is_author",
     "submitted": "graph_submitted",
 }
+_KINDS = {name: kind for kind, name in GRAPH_TABLE_NAMES.items()}
 
 SCHEMAS = {
     "dump_lines": schemas.DUMP_LINE,
@@ -38,12 +42,16 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if name in _KINDS and (store := GraphStore(spark, folder)).exists():
+        return store.read(_KINDS[name])
+    return _read_parquet(spark, folder, name)
 
 
 def read_graph(spark: SparkSession, folder: str) -> Graph:
     """The folder's six graph tables as they stand."""
-    return Graph(**{kind: read_table(spark, folder, name) for kind, name in GRAPH_TABLE_NAMES.items()})
+    if (store := GraphStore(spark, folder)).exists():
+        return store.graph()
+    return Graph(**{kind: _read_parquet(spark, folder, name) for kind, name in GRAPH_TABLE_NAMES.items()})
 
 
 def working_graph(spark: SparkSession, folder: str) -> GraphStore:
@@ -60,11 +68,15 @@ def adopt_graph(store: GraphStore, folder: str) -> GraphStore:
 
     def source_of(kind: str) -> str:
         name = GRAPH_TABLE_NAMES[kind]
-        rows = read_table(store.spark, folder, name)
+        rows = _read_parquet(store.spark, folder, name)
         if kind in EDGE_KEYS and may_repeat(rows):
             return store.write_folder(kind, rows.distinct())
         return table_path(folder, name)
 
     paths = in_parallel(store.spark, [partial(source_of, kind) for kind in GRAPH_TABLE_NAMES])
-    store.adopt(dict(zip(GRAPH_TABLE_NAMES, paths)))
+    store.adopt({kind: [Folder(path)] for kind, path in zip(GRAPH_TABLE_NAMES, paths)})
     return store
+
+
+def _read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
