@@ -248,7 +248,8 @@ def _documents(spark: SparkSession, options: Namespace) -> None:
 
 def _lookup(spark: SparkSession, options: Namespace) -> None:
     """Print the stored documents of some DOIs as JSON lines."""
-    for document in documents.look_up_documents(spark, options.documents, options.dois).toJSON().collect():
+    found = documents.look_up_documents(spark, options.documents, options.dois)
+    for (document,) in found.selectExpr("to_json(struct(*))").collect():
         print(document)
 
 

@@ -11,11 +11,11 @@ from byline.analytics.authors import team_sizes
 from byline.analytics.reports import LIMIT
 from byline.functions.people import is_person
 from byline.graph import Person
-from byline.network.authorships import Network
+from byline.network.authorships import Network, both_ways
 from byline.operators.joins import skew_join, tiled_join
 from byline.operators.ranking import top, top_per_group, with_position_in_group
 from byline.schemas import PERSON_KEY
-from byline.sources.workspace import in_parallel, materialize
+from byline.sources.workspace import materialize
 
 N_SUGGESTIONS = 20
 INSEPARABLE_JACCARD = Fraction(4, 5)
@@ -45,31 +45,33 @@ def top_coauthors(network: Network, limit: int = LIMIT) -> DataFrame:
     Two persons who share nothing but their common home count 1, and ties go to the lower name. So of
     those, only the first ``limit + 1`` names of each home can be among anyone's closest.
     """
-    homes = network.homes.select("person", "home")
 
-    def rank() -> DataFrame:
-        members = materialize(network.members)
-        others = members.selectExpr("paper", "person AS other", "home AS other_home")
-        away_from_home = (
+    def closest(pairs: DataFrame) -> DataFrame:
+        return top_per_group(pairs, ["person"], [F.desc("n_publications"), "other"], limit)
+
+    members = materialize(network.members)
+    others = members.selectExpr("paper", "person AS other", "home AS other_home")
+    away_from_home = both_ways(
+        materialize(
             tiled_join(members.where("paper != home"), others, "paper")
             .where("other_home = paper OR person < other")
-            .groupBy(F.expr("least(person, other) AS lower"), F.expr("greatest(person, other) AS upper"))
-            .agg(F.expr("count(*) + max(int(home = other_home)) AS n_publications"))
-            .selectExpr("stack(2, lower, upper, upper, lower) AS (person, other)", "n_publications")
+            .groupBy(F.least("person", "other"), F.greatest("person", "other"))
+            .agg(F.expr("count(*) + max(int(home = other_home))"), F.expr("bool_or(home != other_home)"))
+            .toDF("person", "other", "n_publications", "is_tie")
         )
-        first_names = top_per_group(homes, ["home"], ["person"], limit + 1).selectExpr("home", "person AS other")
-        at_home = skew_join(homes, first_names, "home", where="person != other").selectExpr("person", "other", "1L")
-        shared = away_from_home.union(at_home).groupBy("person", "other")
-        counts = shared.agg(F.max("n_publications").alias("n_publications"))
-        return materialize(top_per_group(counts, ["person"], [F.desc("n_publications"), "other"], limit))
-
-    closest, degrees = in_parallel(network.spark, [rank, lambda: network.degrees])
-    named = network.with_names(closest, "other", "coauthor_name", "coauthor_last_name")
-    return (
-        named.join(degrees, "person")
-        .join(network.persons, "person")
-        .select(*PERSON_KEY, "place", "coauthor_name", "coauthor_last_name", "n_publications", "n_coauthors")
     )
+    homes = network.homes.select("person", "home")
+    first_names = top_per_group(homes, ["home"], ["person"], limit + 1).selectExpr("home", "person AS other")
+    at_home = skew_join(homes, first_names, "home", where="person != other").selectExpr("person", "other", "1L")
+    contenders = closest(away_from_home.drop("is_tie")).drop("place").union(at_home)
+    ranked = closest(contenders.groupBy("person", "other").agg(F.max("n_publications").alias("n_publications")))
+
+    housemates = skew_join(homes, network.home_sizes, "home").selectExpr("person", "home_size - 1 AS n")
+    ties = away_from_home.where("is_tie").selectExpr("person", "1L")
+    degrees = housemates.union(ties).groupBy("person").agg(F.sum("n").alias("n_coauthors"))
+    listed = ranked.join(degrees, "person").join(network.persons, "person")
+    named = network.with_names(listed, "other", "coauthor_name", "coauthor_last_name")
+    return named.select(*PERSON_KEY, "place", "coauthor_name", "coauthor_last_name", "n_publications", "n_coauthors")
 
 
 def suggest_collaborators(is_author: DataFrame, subject: Person, limit: int = N_SUGGESTIONS) -> DataFrame:

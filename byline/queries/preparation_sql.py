@@ -9,6 +9,7 @@ def _stripped(text: str) -> str:
 
 
 def real_date(text: str) -> str:
+    """The date if ``text`` is exactly a real yyyy-MM-dd date, else null."""
     shaped = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001'"
     return f"CASE WHEN {shaped} THEN try_cast({text} AS DATE) END"
 

@@ -40,6 +40,7 @@ class Replay:
         )
 
     def run(self, start: Callable[[Feed], StreamingQuery]) -> None:
+        """Make each delivery, and let a new run of the job drain the staging folder after it."""
         for delivery in (self.first_chunk, self.other_chunks):
             deliver(self.spark, delivery, self.feed.staging)
             start(self.feed).awaitTermination()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from types import MappingProxyType
@@ -24,8 +24,8 @@ from byline.operators.joins import narrowed
 from byline.sources.files import FileSystem
 from byline.sources.workspace import in_parallel
 
-# Once this many folders of a table hold equally many commits, they are rewritten as one.
-FOLDERS_PER_MERGE = 8
+# When a table has this many folders, the next commit rewrites all but the first as one.
+MAX_FOLDERS = 16
 
 
 class Table(NamedTuple):
@@ -39,19 +39,12 @@ class Table(NamedTuple):
     order: Sequence[str] = ()
 
 
-class Folder(NamedTuple):
-    """Part of a table. ``n_commits`` is 0 for a full snapshot, which is never merged by itself."""
-
-    path: str
-    n_commits: int = 0
-
-
 @dataclass(frozen=True)
 class Commit:
-    """A version of all tables, and how far each input had been consumed by then."""
+    """The ``folders`` of each table at one version, oldest first, and how far each input had been consumed."""
 
     version: int = 0
-    folders: Mapping[str, Sequence[Folder]] = field(default_factory=dict)
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -77,7 +70,7 @@ class TableStore:
         if newest is None:
             return Commit()
         stored = json.loads(self._files.read_text(newest))
-        folders = {name: [Folder(*folder) for folder in listed] for name, listed in stored["folders"].items()}
+        folders = {name: list(map(self._absolute, paths)) for name, paths in stored["folders"].items()}
         return Commit(stored["version"], folders, stored["progress"])
 
     def exists(self) -> bool:
@@ -95,13 +88,12 @@ class TableStore:
             parts = [narrowed(part, needed, self.tables[name].key) for part in parts]
         return self._overlay(name, parts)
 
-    def adopt(self, folders: Mapping[str, Sequence[Folder]]) -> None:
+    def adopt(self, folders: Mapping[str, Sequence[str]]) -> None:
         """Start a new store from existing Parquet folders, which are neither copied nor ever changed."""
-
-        def snapshot(folder: Folder) -> Folder:
-            return Folder(FileSystem(self.spark, folder.path).qualified(folder.path))
-
-        self._publish(Commit(1, {name: list(map(snapshot, listed)) for name, listed in folders.items()}))
+        qualified = {
+            name: [FileSystem(self.spark, path).qualified(path) for path in paths] for name, paths in folders.items()
+        }
+        self._publish(Commit(1, qualified))
 
     def append(self, base: Commit, changes: Changes) -> None:
         """Add rows to some tables, or replace them by key, and note the progress in the same step."""
@@ -112,7 +104,7 @@ class TableStore:
         self, base: Commit, contents: Mapping[str, DataFrame], progress: Mapping[str, Any] | None = None
     ) -> None:
         """Make ``contents`` and ``progress`` the whole state of the store."""
-        written = self._for_each_table(contents, lambda name, rows: [Folder(self.write_folder(name, rows))])
+        written = self._for_each_table(contents, lambda name, rows: [self.write_folder(name, rows)])
         self._publish(Commit(base.version + 1, written, progress or {}))
 
     def compact(self) -> None:
@@ -127,7 +119,7 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """The folders that the newest commit does not list. They may go once no job or older reader is running."""
-        in_use = {folder.path for folders in self.head().folders.values() for folder in folders}
+        in_use = {path for paths in self.head().folders.values() for path in paths}
         written = (entry.path for name in self.tables for entry in self._files.glob(f"{self.path}/{name}/*"))
         return [path for path in written if path not in in_use]
 
@@ -137,25 +129,23 @@ class TableStore:
         rows.write.parquet(path)
         return path
 
-    def _for_each_table(self, tables: Mapping[str, DataFrame], write) -> dict[str, list[Folder]]:
+    def _for_each_table(
+        self, tables: Mapping[str, DataFrame], write: Callable[[str, DataFrame], list[str]]
+    ) -> dict[str, list[str]]:
         return dict(zip(tables, in_parallel(self.spark, [partial(write, *item) for item in tables.items()])))
 
-    def _extend(self, base: Commit, name: str, rows: DataFrame) -> list[Folder]:
-        """Write ``rows`` after the table's folders, merging small ones so that their number stays logarithmic."""
-        kept, absorbed, n_commits = list(base.folders.get(name, [])), [], 1
-        n_peers = FOLDERS_PER_MERGE - 1
-        while [folder.n_commits for folder in kept[-n_peers:]] == [n_commits] * n_peers:
-            kept, absorbed = kept[:-n_peers], kept[-n_peers:] + absorbed
-            n_commits *= FOLDERS_PER_MERGE
-        if absorbed:
-            rows = self._overlay(name, [*self._scan(name, absorbed), rows])
-        return [*kept, Folder(self.write_folder(name, rows), n_commits)]
-
-    def _scan(self, name: str, folders: Sequence[Folder]) -> list[DataFrame]:
+    def _extend(self, base: Commit, name: str, rows: DataFrame) -> list[str]:
+        """Write ``rows`` after the table's folders, and return its new list of them."""
+        folders = base.folders.get(name, [])
+        if len(folders) >= MAX_FOLDERS:
+            folders, rows = folders[:1], self._overlay(name, [*self._scan(name, folders[1:]), rows])
+        return [*folders, self.write_folder(name, rows)]
+
+    def _scan(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
         schema, key, _ = self.tables[name]
         if not folders:
             return [self.spark.createDataFrame([], schema).limit(0)]
-        groups = [[folder.path] for folder in folders] if key else [[folder.path for folder in folders]]
+        groups = [[path] for path in folders] if key else [folders]
         return [self.spark.read.schema(schema).parquet(*paths) for paths in groups]
 
     def _overlay(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
@@ -175,13 +165,18 @@ class TableStore:
             )
         return oldest.join(latest, key, "left_anti").select(oldest.columns).unionByName(latest)
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}.json"
-
     def _publish(self, commit: Commit) -> None:
+        # Own folders are listed relative to the store, so that it can be copied or moved as a whole.
+        folders = {name: list(map(self._relative, paths)) for name, paths in commit.folders.items()}
         draft = f"{self.path}/drafts/{uuid.uuid4().hex}.json"
-        self._files.write_text(draft, json.dumps(asdict(commit), indent=1))
-        self._files.move(draft, self._commit_file(commit.version))
+        self._files.write_text(draft, json.dumps({**asdict(commit), "folders": folders}, indent=1))
+        self._files.move(draft, f"{self.path}/commits/{commit.version:010d}.json")
+
+    def _relative(self, path: str) -> str:
+        return f".{path.removeprefix(self.path)}" if path.startswith(f"{self.path}/") else path
+
+    def _absolute(self, path: str) -> str:
+        return self.path + path.removeprefix(".") if path.startswith("./") else path
 
 
 GRAPH_TABLES = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from byline import schemas
 from byline.graph import EDGE_KEYS, Graph
 from byline.operators.repeats import may_repeat
-from byline.sources.store import GRAPH_TABLES, Folder, GraphStore
+from byline.sources.store import GRAPH_TABLES, GraphStore
 from byline.sources.workspace import in_parallel, new_folder
 
 GRAPH_TABLE_NAMES = {
@@ -74,7 +74,7 @@ def adopt_graph(store: GraphStore, folder: str) -> GraphStore:
         return table_path(folder, name)
 
     paths = in_parallel(store.spark, [partial(source_of, kind) for kind in GRAPH_TABLE_NAMES])
-    store.adopt({kind: [Folder(path)] for kind, path in zip(GRAPH_TABLE_NAMES, paths)})
+    store.adopt({kind: [path] for kind, path in zip(GRAPH_TABLE_NAMES, paths)})
     return store
 
 

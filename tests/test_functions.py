@@ -48,7 +48,8 @@ def test_counts_are_the_first_number_before_the_unit(spark):
         "007 pages": 7,
         "2147483647 pages": 2147483647,
     }
-    uncounted = ["1 page", "12 Pages", "8 LaTeX pages", "2147483648 pages, 3 pages", "12\xa0pages", "٣ pages", "", None]
+    uncounted = ["1 page", "12 Pages", "8 LaTeX pages", "2147483648 pages, 3 pages"]
+    uncounted += ["12\xa0pages", "\u0663 pages", "", None]
     check(spark, lambda comments: text.count_of("pages", comments), {**cases, **dict.fromkeys(uncounted)})
 
 
@@ -75,12 +76,12 @@ def test_submitters_match_whole_words_exactly(spark):
     authors = people.parse_authors(F.lit([["Wang", "A"], ["Wang", "B"], ["", "E"], ["van Dam", "J"]]))
     separators = [chr(number) for number in range(0x3001) if chr(number).isspace()]
     cases = {f"Bo{separator}Wang": ("A", "Wang") for separator in separators}
-    unmatched = ["wang", "Wang,", "Bo​Wang", "Jan van Dam", " x ", "", None]
+    unmatched = ["wang", "Wang,", "Bo\u200bWang", "Jan van Dam", " x ", "", None]
     check(spark, lambda name: F.get(people.submitter_candidates(name, authors), 0), cases | dict.fromkeys(unmatched))
 
 
 def test_folding_ignores_case_and_the_form_of_accents(spark):
-    check(spark, people.fold_name, {"M\xdcLLER": "muller", "Müller": "muller", " Ø": " ø", "": "", None: None})
+    check(spark, people.fold_name, {"M\xdcLLER": "muller", "Mu\u0308ller": "muller", " Ø": " ø", "": "", None: None})
 
 
 BROKEN_LINES = [

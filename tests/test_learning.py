@@ -158,7 +158,7 @@ def test_equal_mixes_share_a_cluster(spark):
 
 
 def test_spellings_are_merged_and_namesakes_kept_apart(spark):
-    spellings = ["José Núñez", "José NUNEZ", "J. Nunez"]
+    spellings = ["José Núñez", "Jose\u0301 NUNEZ", "J. Nunez"]
     home = [{"year": 2020, "codes": "a", "authors": [name, "W. Li", "Ann Ash", "Bo Birch"]} for name in spellings]
     abroad = [{"year": 2005, "codes": "z", "authors": ["Julia Nunez", "W. Li", "Cy Cedar", "Di Doe"]}] * 3
     namesakes = [{"authors": [f"{name} Li"]} for name in ("Xia", "Yan", "Zhe", "Qin", "Hua", "Min", "Fei", "Gao")]

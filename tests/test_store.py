@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from byline.sources import workspace
-from byline.sources.store import FOLDERS_PER_MERGE, Changes, GraphStore, Table, TableStore
+from byline.sources.store import Changes, GraphStore, Table, TableStore
 from tests.comparing import assert_same_graph, assert_same_rows, rows_of
 from tests.samples import GRAPH, frame, graph_of
 
@@ -16,7 +16,7 @@ ROW = "key string, value int"
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path), {"keyed": Table(ROW, key=["key"]), "log": Table(ROW)})
+    return TableStore(spark, str(tmp_path / "store"), {"keyed": Table(ROW, key=["key"]), "log": Table(ROW)})
 
 
 def append(store, rows, base=None):
@@ -24,8 +24,9 @@ def append(store, rows, base=None):
     store.append(base or store.head(), Changes({"keyed": table, "log": table}))
 
 
-def test_newer_rows_win_and_small_folders_are_merged(store):
-    n_commits = FOLDERS_PER_MERGE + 2
+def test_newer_rows_win_and_small_folders_are_merged(store, monkeypatch):
+    monkeypatch.setattr("byline.sources.store.MAX_FOLDERS", 4)
+    n_commits = 6
     for number in range(n_commits):
         append(store, [("shared", number), (f"own {number}", None)])
     own_rows = [(f"own {number}", None) for number in range(n_commits)]
@@ -43,6 +44,12 @@ def test_a_reader_keeps_its_version(store):
     assert len(store.unused_folders()) == 4
 
 
+def test_a_store_can_be_moved(spark, store, tmp_path):
+    append(store, [("a", 1)])
+    moved = TableStore(spark, str((tmp_path / "store").rename(tmp_path / "moved")), store.tables)
+    assert rows_of(moved.read("keyed")) == [("a", 1)] and not moved.unused_folders()
+
+
 def test_the_slower_of_two_writers_fails(store):
     base = store.head()
     append(store, [("a", 1)], base)
