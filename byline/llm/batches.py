@@ -39,13 +39,18 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows that hold at most :data:`SLICE_BYTES` plus one text."""
-    slice_of_row = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
-    bounds = [0, *(np.flatnonzero(np.diff(slice_of_row)) + 1).tolist(), len(texts)]
+    """Consecutive texts that hold at most :data:`SLICE_BYTES` plus one text."""
+    return slices_by_size(pc.binary_length(texts).to_numpy())
+
+
+def slices_by_size(sizes: np.ndarray) -> Iterator[slice]:
+    """At least one slice of consecutive rows, each with at most :data:`SLICE_BYTES` plus one row."""
+    slice_of_row = offsets_of(sizes)[:-1] // SLICE_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(slice_of_row)) + 1).tolist(), len(sizes)]
     return (slice(first, end) for first, end in pairwise(bounds))
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

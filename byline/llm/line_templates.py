@@ -48,8 +48,13 @@ class TemplateRules:
             raise ValueError("constant_share and similarity must be above 0 and at most 1")
 
 
-def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False) -> DataFrame:
-    """Remove from each ``text`` the lines whose template recurs, and list their numbers as ``dropped_lines``.
+def drop_template_lines(
+    docs: DataFrame,
+    rules: TemplateRules = TemplateRules(),
+    keep_first: bool = False,
+    numbers_column: str | None = "dropped_lines",
+) -> DataFrame:
+    """Remove from each ``text`` the lines whose template recurs, and list their numbers in ``numbers_column``, if any.
 
     Lines end at ``\\n`` and are numbered from 0. With ``keep_first``, a template's first line in the text with the
     smallest ``doc_id`` stays, so that an article with many near copies survives once.
@@ -57,7 +62,7 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
     Equal texts count as one document and get equal results, so copies and repeated rows never empty each
     other. Every row is returned, whatever its id and even if no line is left. Null texts stay null and blank
     lines stay. Texts and lines of any length are parsed whole, and no rows give no rows.
-    All columns are kept, but one named ``dropped_lines`` is replaced.
+    All columns are kept, but one named like ``numbers_column`` is replaced.
     """
     lines = recurring_lines(docs, rules)
     by_document = lines.where(~(F.col("is_first") & F.lit(keep_first))).groupBy("doc_id", "text_hash")
@@ -70,11 +75,10 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
         return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
 
     text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
-    return (
-        docs.join(drops.toDF(doc_id, text_hash, dropped), is_own, "left")
-        .withColumns({"text": text, "dropped_lines": F.coalesce(dropped, F.array().cast("array<int>"))})
-        .drop(doc_id, text_hash, dropped)
-    )
+    cleaned = docs.join(drops.toDF(doc_id, text_hash, dropped), is_own, "left").withColumn("text", text)
+    if numbers_column:
+        cleaned = cleaned.withColumn(numbers_column, F.coalesce(dropped, F.array().cast("array<int>")))
+    return cleaned.drop(doc_id, text_hash, dropped)
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from byline.llm import quality_classifier, toxicity
 from byline.llm.expressions import or_empty
+from byline.llm.labels import in_fold
 from byline.llm.line_templates import drop_template_lines
+from byline.llm.packing import cut_into_pieces, place_pieces
 from byline.llm.quality_rules import apply_quality_rules
+from byline.llm.sentence_pieces import decode_pieces, encode_pieces
 from byline.llm.sharding import assign_shards
 from byline.llm.simhash import near_duplicate_groups
 from byline.llm.tables import read_table
+from byline.llm.text_statistics import text_statistics
 from byline.llm.top_k import quantized, top_inner_products
+from byline.llm.word_cache import read_tokenizer
 from byline.operators.joins import broadcast_if_few
+from byline.sources.workspace import materialize
 
 N_SHARDS = 8
 QUERY_EVERY = 50
 N_NEIGHBOURS = 5
 VECTOR_SCALE = 256
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +35,13 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("dropped_lines").alias("n_dropped_lines"), "dropped_lines")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic. A quarter of the documents is ``held_out`` from learning."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _predictions(docs, held_out, model.score("text"), toxicity.THRESHOLD)
+
+
 def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among eight shards of nearly equal bytes, with a checksum of the text that lies there.
 
@@ -57,8 +73,35 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good. A third of the documents is ``held_out`` from learning."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    measured = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")), "statistics")
+    model = quality_classifier.train_quality_model(measured, read_table(spark, folder, "labels").where(~held_out))
+    return _predictions(measured, held_out, model.score("statistics"), quality_classifier.THRESHOLD)
+
+
+def sentence_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives back its text."""
+    model = read_tokenizer(PIECE_MODEL, tokenizer_folder)
+    encoded = read_table(spark, folder, "documents").withColumn("ids", encode_pieces(F.col("text"), model))
+    round_trip = decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), round_trip.alias("round_trip"))
+
+
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
     embeddings = read_table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", quantized("embedding", VECTOR_SCALE).alias("weights"))
     return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, N_NEIGHBOURS)
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(read_table(spark, folder, "documents"), read_tokenizer(BYTE_TOKENIZER, tokenizer_folder))
+    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
