@@ -52,10 +52,10 @@ def cutting_plan(demand: Mapping[int, int], capacity: int) -> list[tuple[dict[in
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """One pattern per size, as rows, and the fractional number of bins of each that meets the demand with fewest.
 
-    This is the revised simplex method, starting from bins of one size each. The knapsack solutions for the
-    current prices of the sizes are the columns on offer.
+    This is the revised simplex method. The knapsack solutions for the current prices of the sizes are the
+    columns on offer.
     """
-    basis = np.diag(capacity // sizes)
+    basis = _greedy_basis(sizes, demand, capacity)
     while True:
         inverse = np.linalg.inv(basis.T)
         usage, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
@@ -99,6 +99,22 @@ def priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return patterns
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A start that saves most pivots: the fullest pattern with the largest size left, until one of its sizes is out."""
+    left, is_left, basis = demand.astype(float), np.ones(len(sizes), bool), []
+    # Among equally full patterns, these prices prefer large items and keep the small ones as fillers.
+    prices = sizes + (sizes / capacity) ** 2
+    for _ in sizes:
+        pattern = np.zeros_like(sizes)
+        pattern[is_left] = priced_patterns(sizes[is_left], prices[is_left], capacity)[-1]
+        used = np.flatnonzero(pattern)
+        scarcest = used[np.argmin(left[used] / pattern[used])]
+        left -= pattern * left[scarcest] / pattern[scarcest]
+        is_left[scarcest] = False
+        basis.append(pattern)
+    return np.array(basis)
+
+
 def _best_fit(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[np.ndarray]:
     bins: list[np.ndarray] = []
     room: list[int] = []
