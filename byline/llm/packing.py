@@ -1,7 +1,7 @@
 """Packing documents into training sequences by a cutting-stock plan.
 
-A document is cut only where it is longer than a sequence. The plan is made from the histogram of the pieces'
-lengths, and a piece finds its sequence from its rank among pieces of its size, so no task sees all documents.
+A document is cut only where it is longer than a sequence, or fits no good pattern. The plan is made from the
+histogram of the pieces' lengths, and a piece finds its sequence from its rank, so no task sees all documents.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -22,13 +22,15 @@ from byline.llm.cutting_stock import cutting_plan, size_classes
 from byline.llm.expressions import or_empty, unused_name
 from byline.llm.word_cache import ID_TYPE, WordCache, cut_bytes, ids_by_word
 from byline.operators.ranking import with_position
-from byline.sources.workspace import materialize
+from byline.sources.workspace import new_folder
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 # The rows of the linear program. Rounding lengths up to so many sizes costs about three ids per piece.
 N_SIZES = 256
+MAX_GAP = 0.01
 
+_LENGTH = ["length", "size", "first_loose_rank", "first_loose_position"]
 _SHARE = ["size", "first_rank", "end_rank", "copies", "first_sequence"]
 
 
@@ -51,30 +53,43 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
-def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, n_sizes: int = N_SIZES) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, n_sizes: int = N_SIZES, max_gap: float = MAX_GAP
+) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
+    A pattern that leaves more than ``max_gap`` of a sequence empty is not used, as when a huge group of copies has
+    a length that nothing complements. Its pieces are laid end to end instead, and cut where a sequence ends.
+    The ids are stored once and shuffled once; all planning works on lengths.
+
     Pieces are ranked by ``length``, ``doc_id`` and ``start``; null ids come first and repeated rows get a place
     each. No rows give no rows. All columns are kept, but those named like the two new ones are replaced.
     """
+    spark = pieces.sparkSession
     piece, place = unused_name(pieces, "piece"), unused_name(pieces, "place")
-    stored = materialize(pieces.withColumn(piece, F.monotonically_increasing_id()), "pieces")
+    numbered, path = pieces.withColumn(piece, F.monotonically_increasing_id()), new_folder(spark, "pieces")
+    # Ids are mostly zero bytes and frequent values, which only an entropy coder makes use of.
+    numbered.write.parquet(path, compression="zstd")
+    stored = spark.read.schema(numbered.schema).parquet(path)
+
     keys = stored.select("length", "doc_id", "start", F.col(piece).alias("piece"))
     # At most one row per possible length.
     histogram = dict(keys.groupBy("length").count().collect())
-    size_of = size_classes(histogram, n_sizes)
-    sizes = _small_table(pieces, list(size_of.items()), ["length", "size"])
-    shares = _small_table(pieces, _shares(histogram, size_of, sequence_length), _SHARE)
-
-    ranked = with_position(keys, keys.columns, "rank").join(sizes, "length").join(shares, "size")
-    assigned = ranked.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        "piece", "length", "rank", "first_sequence + (rank - first_rank) div copies AS sequence_id"
-    )
-    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank"))) - F.col("length")
-    places = assigned.select(F.struct("piece", "sequence_id", offset.alias("offset")).alias(place))
-    its = F.col(place)
-    placed = stored.join(places, F.col(piece) == its.piece)
-    return placed.withColumns({"sequence_id": its.sequence_id, "offset": its.offset}).drop(piece, place)
+    lengths, shares = _plan(histogram, sequence_length, n_sizes, max_gap)
+    ranked = with_position(keys, keys.columns, "rank").join(_small_table(spark, lengths, _LENGTH), "length")
+    planned = _place_by_pattern(ranked.join(_small_table(spark, shares, _SHARE), "size"))
+    loose = _place_end_to_end(ranked.where("rank >= first_loose_rank"), sequence_length)
+
+    its, width = F.col(place), ID_TYPE.itemsize
+    placed = stored.join(planned.unionByName(loose).select(F.struct("*").alias(place)), F.col(piece) == its.piece)
+    columns = {
+        "start": F.col("start") + its.skipped,
+        "length": its.length,
+        "ids": F.substring("ids", (its.skipped * width + 1).cast("int"), (its.length * width).cast("int")),
+        "sequence_id": its.sequence_id,
+        "offset": its.offset,
+    }
+    return placed.withColumns(columns).drop(piece, place)
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = END_ID) -> DataFrame:
@@ -94,25 +109,57 @@ def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH
     )
 
 
-def _shares(histogram: dict[int, int], size_of: dict[int, int], sequence_length: int) -> list[tuple[int, ...]]:
-    """The range of ranks that each pattern takes from each of its sizes, as the columns ``_SHARE``."""
+def _plan(histogram: dict[int, int], sequence_length: int, n_sizes: int, max_gap: float) -> tuple[list, list]:
+    """The rows ``_LENGTH`` of each length, and the rows ``_SHARE`` of the ranks that each pattern takes of a size."""
+    size_of, lengths = size_classes(histogram, n_sizes), sorted(histogram)
     demand: Counter[int] = Counter()
-    for length in sorted(histogram):
+    for length in lengths:
         demand[size_of[length]] += histogram[length]
     next_rank = dict(zip(demand, accumulate(demand.values(), initial=0)))
     shares, next_sequence = [], 0
     for pattern, n_sequences in cutting_plan(demand, sequence_length):
-        for size, copies in pattern.items():
-            shares.append((size, next_rank[size], next_rank[size] + copies * n_sequences, copies, next_sequence))
-            next_rank[size] += copies * n_sequences
-        next_sequence += n_sequences
-    return shares
+        if sum(size * copies for size, copies in pattern.items()) >= (1 - max_gap) * sequence_length:
+            for size, copies in pattern.items():
+                shares.append((size, next_rank[size], next_rank[size] + copies * n_sequences, copies, next_sequence))
+                next_rank[size] += copies * n_sequences
+            next_sequence += n_sequences
+
+    by_length, next_position = [], next_sequence * sequence_length
+    for length, end_rank in zip(lengths, accumulate(histogram[length] for length in lengths)):
+        first_loose_rank = max(end_rank - histogram[length], next_rank[size_of[length]])
+        by_length.append((length, size_of[length], first_loose_rank, next_position))
+        next_position += length * max(end_rank - first_loose_rank, 0)
+    return by_length, shares
+
+
+def _place_by_pattern(offers: DataFrame) -> DataFrame:
+    sequence_id = F.expr("first_sequence + (rank - first_rank) div copies")
+    assigned = offers.where("rank >= first_rank AND rank < end_rank").withColumn("sequence_id", sequence_id)
+    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank"))) - F.col("length")
+    return assigned.select("piece", "sequence_id", offset.alias("offset"), F.expr("0L AS skipped"), "length")
+
+
+def _place_end_to_end(loose: DataFrame, sequence_length: int) -> DataFrame:
+    """Each piece's part in the sequence where it begins, and any rest in the next."""
+    lined_up = loose.selectExpr("piece", "length", "first_loose_position + (rank - first_loose_rank) * length AS begin")
+    touched = f"sequence(begin div {sequence_length}, (begin + length - 1) div {sequence_length})"
+    return (
+        lined_up.withColumn("sequence_id", F.explode(F.expr(touched)))
+        .withColumn("shift", F.col("begin") - F.col("sequence_id") * sequence_length)
+        .selectExpr(
+            "piece",
+            "sequence_id",
+            "greatest(shift, 0) AS offset",
+            "greatest(-shift, 0) AS skipped",
+            f"least(shift + length, {sequence_length}) - greatest(shift, 0) AS length",
+        )
+    )
 
 
-def _small_table(beside: DataFrame, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
+def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
     """A part of the plan, whose size the sequence length and the number of sizes bound, for broadcasting."""
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
-    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(list(columns), names=names)))
+    return F.broadcast(spark.createDataFrame(pa.table(list(columns), names=names)))
 
 
 def _cut(

@@ -99,7 +99,7 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = cut_into_pieces(read_table(spark, folder, "documents"), read_tokenizer(BYTE_TOKENIZER, tokenizer_folder))
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return place_pieces(pieces).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
