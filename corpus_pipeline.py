@@ -50,7 +50,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of token ids and give each its place in a sequence. Null texts count as empty."""
     pieces = cut_into_pieces(docs, read_tokenizer(BYTE_TOKENIZER))
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
