@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from byline.analytics.audits import check_integrity
 from byline.analytics.reports import LIMIT
 from byline.graph import Person
 from byline.plans import documents, dump, exports, loading, preparation, repair, reporting
+from byline.plans.erasure import erase_nodes
+from byline.plans.fusion import fuse_duplicates
+from byline.plans.reconciliation import reconcile_dump
 from byline.queries import AUTHOR, CODE, named_queries
 from byline.session import create_session
 from byline.sources.records import read_lines
@@ -28,7 +32,7 @@ SHOWN_ROWS = 50
 _PATHS = {
     "dump": "JSON-lines file of raw records, or a folder of them",
     "staging": "folder in which chunk files wait",
-    "handoff": "folder of cleaned records",
+    "handoff": "folder of cleaned records, or of one such folder per chunk",
     "pages": "saved subject pages: .html files, or a Parquet table of chunk_no and html",
     "taxonomy": "JSON array of categories, or a folder of them",
     "graph": "folder of the stored graph",
@@ -56,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with temporary_workspace(spark):
             options.run(spark, options)
-    except (FileExistsError, dump.UnreadableDump) as refusal:
+    except (FileExistsError, FileNotFoundError, dump.UnreadableDump) as refusal:
         raise SystemExit(f"byline: {refusal}") from refusal
 
 
@@ -88,6 +92,8 @@ def build_parser() -> ArgumentParser:
     load = command("load", _load, "handoff", "taxonomy", "graph")
     ingest = command("ingest", _ingest, "staging", "pages", "graph")
     ingest.add_argument("--reports", dest="output", help="also write the six reports to this folder")
+    cycle = command("cycle", _cycle, "staging", "pages", "handoff", "graph")
+    cycle.add_argument("--only", choices=["clean", "load"], help="run just this half")
     watch = command("watch", _watch, "staging", "pages", "graph")
     watch.add_argument("--ledger", help="folder for one row per loaded chunk")
     watch_clean = command("watch-clean", _watch_clean, "staging", "handoff")
@@ -96,12 +102,21 @@ def build_parser() -> ArgumentParser:
     live.add_argument("--pages", help=f"{_PATHS['pages']}; needed for labels")
     command("repair", _repair, "graph")
     command("reset", _reset, "graph")
+    erase = command("erase", _erase, "graph")
+    erase.add_argument("--code", action="append", default=[], help="a category; may be repeated, like the next two")
+    erase.add_argument("--author", action="append", default=[], nargs=2, metavar=("NAME", "LAST_NAME"))
+    erase.add_argument("--doi", action="append", default=[], help="a publication")
+    erase.add_argument("--before", type=date.fromisoformat, help="the publications last updated before this day")
+    erase.add_argument("--all", action="store_true", help="every node")
+    command("fuse", _fuse, "graph")
     command("compact", _compact, "graph")
+    command("unused", _unused, "graph")
 
     report = command("report", _report, "graph", "output")
     command("check", _check, "graph", "output")
+    command("reconcile", _reconcile, "dump", "graph", "output")
     sql = command("sql", _sql, "graph")
-    sql.add_argument("statement", help="Spark SQL over category, publication, person, is_in, is_author, submitted")
+    sql.add_argument("statement", help="Spark SQL over the six tables, such as is_author, change_log and redirects")
     query = command("query", _query, "tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     command("documents", _documents, "graph", "documents")
@@ -111,7 +126,7 @@ def build_parser() -> ArgumentParser:
 
     for subparser in (watch, watch_clean, live):
         _add_feed_options(subparser)
-    for subparser in (load, watch, watch_clean, live):
+    for subparser in (load, ingest, cycle, watch, watch_clean, live):
         subparser.add_argument("--archive", help="folder to move the input to once it is loaded")
     for subparser in (ingest, report, subgraph):
         subparser.add_argument("--code", default=CODE, help="category code (default: %(default)s)")
@@ -126,13 +141,13 @@ def build_parser() -> ArgumentParser:
 def _add_feed_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder in which this job remembers consumed files")
     parser.add_argument("--every", default=POLL_INTERVAL, help="time between runs (default: %(default)s)")
-    parser.add_argument("--files-per-run", type=int, default=1, help="raise this for chunks of several files")
+    parser.add_argument("--chunks-per-run", type=int, default=1, help="raise this to catch up with a backlog")
     parser.add_argument("--drain", action="store_true", help="take what is waiting, then stop")
 
 
 def _feed(options: Namespace) -> Feed:
     poll_interval = None if options.drain else options.every
-    return Feed(options.staging, options.checkpoint, options.files_per_run, poll_interval, options.archive)
+    return Feed(options.staging, options.checkpoint, options.chunks_per_run, poll_interval, options.archive)
 
 
 def _split(spark: SparkSession, options: Namespace) -> None:
@@ -172,12 +187,20 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """Clean and merge all staged chunks in one batch."""
-    loading.ingest_staged(GraphStore(spark, options.graph), options.staging, options.pages)
+    """Merge the pages and chunks that are new, in one batch."""
+    loading.ingest_staged(GraphStore(spark, options.graph), options.staging, options.pages, options.archive)
     if options.output:
         _report(spark, options)
 
 
+def _cycle(spark: SparkSession, options: Namespace) -> None:
+    """One scheduled run: clean each waiting chunk into a hand-off, load those, retire both and log the changes."""
+    if options.only != "load":
+        loading.clean_waiting(spark, options.staging, options.handoff, options.archive)
+    if options.only != "clean":
+        loading.load_waiting(GraphStore(spark, options.graph), options.pages, options.handoff, options.archive)
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Merge each chunk as it arrives in the staging folder."""
     ledger = Ledger(spark, options.ledger) if options.ledger else None
@@ -185,7 +208,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch_clean(spark: SparkSession, options: Namespace) -> None:
-    """Append each arriving chunk, cleaned, to a hand-off folder."""
+    """Clean each arriving chunk into a hand-off of its own."""
     records.start_cleaning(spark, _feed(options), options.handoff).awaitTermination()
 
 
@@ -212,11 +235,30 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
     _existing_store(spark, options.graph).reset()
 
 
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Delete nodes with their edges and orphans, and list the folders of earlier versions that still hold them."""
+    store = _existing_store(spark, options.graph)
+    if options.all:
+        store.reset()
+    else:
+        erase_nodes(store, options.code, [Person(*name) for name in options.author], options.doi, options.before)
+    _unused(spark, options)
+
+
+def _fuse(spark: SparkSession, options: Namespace) -> None:
+    """Fuse publications split by the spelling of their DOI, and persons split by case or accents."""
+    fuse_duplicates(_existing_store(spark, options.graph))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite each table of the graph as one sorted folder, and list the folders that are no longer needed."""
-    store = _existing_store(spark, options.graph)
-    store.compact()
-    print(*store.unused_folders(), sep="\n")
+    _existing_store(spark, options.graph).compact()
+    _unused(spark, options)
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the graph's own folders that it no longer reads. Deleting them frees their space."""
+    print(*_existing_store(spark, options.graph).unused_folders(), sep="\n")
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -230,9 +272,18 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     _present(check_integrity(_existing_store(spark, options.graph).graph(), options.output))
 
 
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Count and write the publications and edges in which the graph differs from a fresh dump."""
+    findings = reconcile_dump(_existing_store(spark, options.graph).graph(), options.dump, options.output)
+    _present(findings.groupBy("kind", "finding").count().orderBy("kind", "finding"))
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer an ad-hoc query on the graph."""
-    _existing_store(spark, options.graph).graph().create_views()
+    store = _existing_store(spark, options.graph)
+    head = store.head()
+    for name in store.tables:
+        store.read(name, head).createOrReplaceTempView(name)
     _present(spark.sql(options.statement), options.output)
 
 

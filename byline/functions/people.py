@@ -44,17 +44,16 @@ def submitter_candidates(submitter: Column | str, authors: Column | str) -> Colu
 
 
 def fold_name(name: Column | str) -> Column:
-    """Lower case without accents. Spark has no Unicode normalisation, so this is a vectorised UDF."""
+    """Lower case without accents. Spark has no Unicode normalisation, so names beyond ASCII go through Python."""
 
     # Defined here so that it travels by value and workers need not have this package installed.
     def fold(text: str) -> str:
-        if not text.isascii():
-            decomposed = unicodedata.normalize("NFD", text)
-            text = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
-        return text.lower()
+        decomposed = unicodedata.normalize("NFD", text)
+        return "".join(char for char in decomposed if unicodedata.category(char) != "Mn").lower()
 
     @F.pandas_udf("string")
     def fold_names(names: pd.Series) -> pd.Series:
-        return names.map(fold, na_action="ignore")
+        return names.map({text: fold(text) for text in names.dropna().unique()}.get, na_action="ignore")
 
-    return fold_names(name)
+    name = F.col(name) if isinstance(name, str) else name
+    return F.coalesce(fold_names(F.when(F.octet_length(name) > F.length(name), name)), F.lower(name))

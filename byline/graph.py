@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from functools import reduce
 from typing import NamedTuple
@@ -22,6 +23,12 @@ class Person(NamedTuple):
     last_name: str
 
 
+def as_elements(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables with their ``kind``, and nulls in the columns that their table lacks."""
+    labelled = (table.withColumn("kind", F.lit(kind)) for kind, table in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+
+
 @dataclass(frozen=True)
 class Graph:
     """Three node tables and three edge tables. No table holds a key twice."""
@@ -39,9 +46,7 @@ class Graph:
 
     def elements(self) -> DataFrame:
         """One row per node and edge, with nulls in the columns that its ``kind`` lacks."""
-        labelled = (table.withColumn("kind", F.lit(kind)) for kind, table in self.tables().items())
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
-        return rows.select("kind", "doi", "code", *PERSON_KEY, *PUBLICATION_PROPERTIES)
+        return as_elements(self.tables()).select("kind", "doi", "code", *PERSON_KEY, *PUBLICATION_PROPERTIES)
 
     def without(self, other: Graph) -> Graph:
         """The nodes and edges whose keys ``other`` lacks."""

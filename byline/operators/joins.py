@@ -16,6 +16,8 @@ from byline.sources.workspace import materialize
 TILE_ROWS = 256
 # Rows of a few numbers each that make a broadcast of some megabytes.
 BROADCAST_ROWS = 500_000
+# Hashes of keys that make a broadcast of some tens of megabytes.
+BROADCAST_KEYS = 2_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -53,23 +55,33 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``wanted``. Keys may be hot on either side."""
-    return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
+    """The ``rows`` whose key may occur among the ``at_most`` rows of ``wanted``, found without a shuffle.
 
+    The hashes of the wanted keys are broadcast, so a batch costs a large stored table only a scan. If they
+    are too many for that, all rows pass, and the join or aggregate that follows sorts them out.
+    """
+    if at_most > BROADCAST_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*key).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
-def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``offered`` rows that ``stored`` lacks. Neither side may hold nulls.
 
-    A plain anti join would shuffle the whole stored table. Narrowing it to the offered rows first lets
-    Spark broadcast a small offer, so that the stored table is only scanned.
-    """
-    # The leading hash speeds up sorting, and ruling out nulls lets both joins share one shuffle of the offer.
-    hashed = [f"hash({', '.join(stored.columns)}) AS _hash", *stored.columns]
-    filled = " AND ".join(f"{column} IS NOT NULL" for column in stored.columns)
-    distinct = offered.where(filled).selectExpr(*hashed).distinct()
-    known = stored.selectExpr(*hashed).join(distinct, distinct.columns, "left_semi")
-    return distinct.join(known, distinct.columns, "left_anti").drop("_hash")
+def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
+    """Exactly the ``rows`` whose key occurs among the ``at_most`` rows of ``wanted``. Keys may be hot on either side."""
+    return skew_join(prefiltered(rows, wanted, key, at_most), wanted.select(*key).distinct(), key, "left_semi")
+
+
+def with_additions(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each stored or offered row once, telling whether it ``is_new``."""
+    rows = stored.withColumn("is_new", F.lit(False)).union(offered.select(*stored.columns, F.lit(True)))
+    return rows.groupBy(stored.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
+def new_rows(offered: DataFrame, stored: DataFrame, at_most: int) -> DataFrame:
+    """The distinct rows that ``stored`` lacks among the ``at_most`` that are ``offered``, in one shuffle."""
+    known = prefiltered(stored, offered, stored.columns, at_most)
+    return with_additions(known, offered).where("is_new").drop("is_new")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -11,6 +11,7 @@ The result is that of taking the records one at a time, but it is computed with
 Everything that depends on order reduces to a first or last turn per key. Those are aggregated before
 the shuffle, so a placeholder DOI on a third of the records costs no more than any other. Admitted
 records attach by themselves, so only the few others are ever shuffled with their authors.
+Stored tables are filtered by the batch's keys while they are scanned, before any shuffle.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from byline.graph import Graph
 from byline.operators import taxonomy
-from byline.operators.joins import narrowed, new_rows, skew_join
+from byline.operators.joins import new_rows, prefiltered, skew_join, with_additions
 from byline.operators.ranking import with_position_in_group
 from byline.schemas import PERSON_KEY, PUBLICATION_PROPERTIES
-from byline.sources.workspace import materialize
+from byline.sources.workspace import materialize, materialize_measured
 
 _PROPERTIES = f"struct({', '.join(PUBLICATION_PROPERTIES)})"
 _HAS_FULL_NAME = "name IS NOT NULL AND last_name IS NOT NULL"
@@ -37,38 +38,45 @@ class Merge:
 
     ``records`` are cleaned records with a unique ``turn`` of any sortable type. If they also have a
     ``chunk_no``, they only see the entries of pages up to that chunk. They are read several times, so
-    materialize them if they are costly to compute.
+    materialize them if they are costly to compute. ``n_records`` is their number, or more, if it is known.
     """
 
-    def __init__(self, graph: Graph, records: DataFrame, entries: DataFrame | None = None) -> None:
+    def __init__(
+        self, graph: Graph, records: DataFrame, entries: DataFrame | None = None, n_records: int | None = None
+    ) -> None:
         self.graph = graph
         # Spark folds lambdas over in-memory rows while planning, which is not safe from several threads at once.
         self.records = records if records.inputFiles() else materialize(records, "records")
         self.entries = entries
+        self.n_records = self.records.count() if n_records is None else n_records
 
     def changes(self) -> dict[str, DataFrame]:
-        """The rows to insert or replace, by table."""
-        stored = self.graph.tables()
-        offers = {
-            "person": self.authorships(),
-            "is_in": self.listings(),
-            "is_author": self.authorships(),
-            "submitted": self.submissions(),
-        }
-        changes = {kind: new_rows(offered, stored[kind]) for kind, offered in offers.items()}
-        changes["publication"] = self.changed_publications().drop("action")
+        """The rows to insert or replace, by table. If there are entries, the categories are given in full."""
+        changes = {**self._additions(), "publication": self.changed_publications().drop("action")}
         if self.entries is not None:
-            changes["category"] = changed_categories(self.graph.category, self.entries).drop("action")
+            changes["category"] = taxonomy.with_entries(self.graph.category, self.entries)
         return changes
 
+    def differences(self) -> dict[str, DataFrame]:
+        """Only the rows that differ from the stored ones, by table, each with its ``action``."""
+        found = {kind: rows.withColumn("action", F.lit("inserted")) for kind, rows in self._additions().items()}
+        found["publication"] = self.changed_publications()
+        if self.entries is not None:
+            found["category"] = changed_categories(self.graph.category, self.entries)
+        return found
+
     def changed_publications(self) -> DataFrame:
         """The last admitted record of each DOI where it differs from what is stored, with its ``action``."""
-        latest = self._admitted.groupBy("doi").agg(F.expr(f"max_by({_PROPERTIES}, turn) AS offered"))
-        return _differences(latest, self._stored_publications, "doi")
+        offers = self._admitted.selectExpr("doi", "turn", f"{_PROPERTIES} AS offered")
+        return _differences(offers, self._stored_publications, "doi")
 
     def new_dois(self) -> DataFrame:
         """The DOIs that get their first publication."""
-        return new_rows(self._admitted, self.graph.publication.select("doi"))
+        return new_rows(self._admitted, self.graph.publication.select("doi"), self.n_records)
+
+    def new_authorships(self) -> DataFrame:
+        """The author edges that the graph lacks."""
+        return new_rows(self.authorships(), self.graph.is_author, self._credits[1]["n_rows"])
 
     def listings(self) -> DataFrame:
         """The ``doi`` and each known ``code`` of every record."""
@@ -76,22 +84,21 @@ class Merge:
 
     def authorships(self) -> DataFrame:
         """The ``doi``, ``turn`` and each author of every attached record."""
-        return self._attached.selectExpr("inline(authors)", "doi", "turn").where(_HAS_FULL_NAME)
+        return self._credits[0].where("NOT is_submitter").select(*PERSON_KEY, "doi", "turn")
 
     def submissions(self) -> DataFrame:
         """The submitters of attached records who wrote the record, are stored, or wrote an earlier attached one."""
-        claims = self._attached.selectExpr(
-            "submitter.*", "doi", "turn", "array_contains(authors, submitter) IS TRUE AS is_own_author"
-        ).where(_HAS_FULL_NAME)
-        upheld, outsiders = claims.where("is_own_author"), claims.where("NOT is_own_author")
+        credits, counts = self._credits
+        upheld = credits.where("is_submitter AND is_author")
         # The cleaning picks submitters among the authors, so most loads need not look anyone up.
-        if not outsiders.isEmpty():
-            upheld = upheld.union(_finding_their_node(outsiders, self.authorships(), self.graph.person, PERSON_KEY))
+        if n_outsiders := counts["n_outsiders"]:
+            outsiders, persons = credits.where("NOT is_author"), self.graph.person
+            upheld = upheld.union(_finding_their_node(outsiders, self.authorships(), persons, PERSON_KEY, n_outsiders))
         return upheld
 
     def outcomes(self) -> DataFrame:
         """Per record, whether it is admitted, only attached, too early for its DOI, or rejected."""
-        openings = _first_turns(self._unadmitted, self._admitted, self.graph.publication, ["doi"])
+        openings = _first_turns(self._unadmitted, self._admitted, self.graph.publication, ["doi"], self.n_records)
         outcome = f"CASE WHEN {_EXISTS_BY_THEN} THEN 'attached' WHEN first_turn > turn THEN 'too_early' END"
         others = skew_join(self._unadmitted, openings, "doi", "left")
         return self._admitted.selectExpr("turn", "doi", "size(codes) AS n_known_codes", "'admitted' AS outcome").union(
@@ -125,6 +132,16 @@ class Merge:
             )
         )
 
+    def _additions(self) -> dict[str, DataFrame]:
+        n_credits = self._credits[1]["n_rows"]
+        listed = prefiltered(self.graph.is_in, self.records, ["doi"], self.n_records)
+        return {
+            "person": new_rows(self.authorships(), self.graph.person, n_credits),
+            "is_in": with_additions(listed, self.listings()).where("is_new").drop("is_new"),
+            "is_author": self.new_authorships(),
+            "submitted": new_rows(self.submissions(), self.graph.submitted, self.n_records),
+        }
+
     @cached_property
     def _judged(self) -> DataFrame:
         return taxonomy.with_known_codes(self.records, self.graph.category, self.entries)
@@ -138,22 +155,32 @@ class Merge:
         return self._judged.where("size(codes) = 0")
 
     @cached_property
-    def _attached(self) -> DataFrame:
+    def _credits(self) -> tuple[DataFrame, dict[str, int]]:
+        """A row for each author and one for the submitter of every attached record, and counts of those rows."""
         columns = ["doi", "turn", "authors", "submitter"]
-        others = _finding_their_node(self._unadmitted.select(columns), self._admitted, self.graph.publication, ["doi"])
-        return self._admitted.select(columns).union(materialize(others, "attached"))
+        unadmitted, stored = self._unadmitted.select(columns), self.graph.publication
+        others = _finding_their_node(unadmitted, self._admitted, stored, ["doi"], self.n_records)
+        people = "posexplode(array_prepend(coalesce(authors, array()), submitter)) AS (place, person)"
+        attached = self._admitted.select(columns).union(others)
+        credits = attached.withColumn("is_own", F.array_contains("authors", F.col("submitter"))).selectExpr("*", people)
+        roles = "place = 0 AS is_submitter", "place > 0 OR is_own IS TRUE AS is_author"
+        return materialize_measured(
+            credits.selectExpr("person.*", "doi", "turn", *roles).where(_HAS_FULL_NAME),
+            n_rows=F.count("*"),
+            n_outsiders=F.expr("count_if(NOT is_author)"),
+        )
 
     @cached_property
     def _stored_publications(self) -> DataFrame:
-        """The stored properties of just the DOIs in the batch."""
-        touched = narrowed(self.graph.publication, self.records, ["doi"])
+        """The stored properties of the DOIs in the batch, and perhaps of others."""
+        touched = prefiltered(self.graph.publication, self.records, ["doi"], self.n_records)
         return touched.selectExpr("doi", f"{_PROPERTIES} AS stored")
 
 
 def changed_categories(categories: DataFrame, entries: DataFrame) -> DataFrame:
     """The last entry of each code where it differs from what is stored, with its ``action``."""
-    offered = taxonomy.latest_names(entries).selectExpr("code", "struct(name) AS offered")
-    return _differences(offered, categories.selectExpr("code", "struct(name) AS stored"), "code")
+    offers = taxonomy.latest_names(entries).selectExpr("code", "0 AS turn", "struct(name) AS offered")
+    return _differences(offers, categories.selectExpr("code", "struct(name) AS stored"), "code")
 
 
 def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -162,30 +189,29 @@ def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return changes.unionByName(stored.join(changes, key, "left_anti").withColumn("action", F.lit("unchanged")))
 
 
-def with_additions(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """A whole accumulating table after a merge, with each row once and telling whether it ``is_new``."""
-    rows = stored.withColumn("is_new", F.lit(False)).union(offered.select(*stored.columns, F.lit(True)))
-    return rows.groupBy(stored.columns).agg(F.bool_and("is_new").alias("is_new"))
-
-
-def _differences(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _differences(offers: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return (
-        offered.join(stored, key, "left")
-        .where("offered IS DISTINCT FROM stored")
+        offers.unionByName(stored, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.expr("max_by(offered, turn) AS offered"), F.expr("any_value(stored, true) AS stored"))
+        .where("offered IS NOT NULL AND offered IS DISTINCT FROM stored")
         .selectExpr(key, "offered.*", "if(stored IS NULL, 'inserted', 'updated') AS action")
     )
 
 
-def _finding_their_node(claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def _finding_their_node(
+    claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str], n_claims: int
+) -> DataFrame:
     """The ``claims`` whose node is stored, or is made by one of the ``creators`` no later than their turn."""
-    return skew_join(claims, _first_turns(claims, creators, stored, key), key, "left_semi", where=_EXISTS_BY_THEN)
+    first_turns = _first_turns(claims, creators, stored, key, n_claims)
+    return skew_join(claims, first_turns, key, "left_semi", where=_EXISTS_BY_THEN)
 
 
-def _first_turns(claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def _first_turns(claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str], n_claims: int) -> DataFrame:
     """Per claimed node, whether it ``is_stored`` and the ``first_turn`` at which the batch would create it."""
     mentions = creators.select(*key, "turn").unionByName(stored.select(key), allowMissingColumns=True)
     return (
-        narrowed(mentions, claims, key)
+        prefiltered(mentions, claims, key, n_claims)
         .groupBy(key)
         .agg(F.expr("bool_or(turn IS NULL) AS is_stored"), F.expr("min(turn) AS first_turn"))
     )

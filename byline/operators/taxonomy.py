@@ -52,6 +52,12 @@ def latest_names(entries: DataFrame) -> DataFrame:
     return entries.groupBy("code").agg(F.max_by("name", order).alias("name"))
 
 
+def with_entries(categories: DataFrame, entries: DataFrame) -> DataFrame:
+    """All categories after the entries have added and renamed some."""
+    stored = categories.select("code", "name", F.lit(ALWAYS).alias("entry_no"))
+    return latest_names(entries.unionByName(stored, allowMissingColumns=True))
+
+
 def overlay(*layers: DataFrame) -> DataFrame:
     """Tables of categories laid over one another: later ones add and rename codes, but never remove any."""
     numbered = (layer.withColumn("entry_no", F.lit(layer_no)) for layer_no, layer in enumerate(layers))

@@ -5,6 +5,8 @@ All of them take the dump as ``lines``: a ``line_text`` with a unique, sortable
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,7 @@ def split_dump(
 ) -> DataFrame:
     """Write the dump's first records, unchanged and in order, as consecutive chunk files.
 
+    A chunk of more than ``lines_per_file`` records is a folder of pieces, which are written side by side.
     With ``chunk_size=None`` the whole dump is divided evenly. The chunks of an earlier run are replaced.
     Unreadable lines go to the table ``_set_aside/lines`` in it, or stop the job beforehand if ``strict``.
     Returns the ``chunk_no`` and ``line_no`` given to each ``origin``, which must be a stored column.
@@ -105,7 +108,9 @@ def split_dump(
         # Once Spark sees how few origins are left, it can pick their lines without shuffling the dump.
         placed = materialize(placed.where(f"chunk_no < {n_chunks}"), "placed")
 
-    pieces = lines.join(placed, "origin").selectExpr("*", f"line_no div {lines_per_file} AS piece")
-    write_chunk_files(pieces.repartition("chunk_no", "piece"), folder)
+    n_pieces = max(math.ceil(min(size, counts["n_records"]) / lines_per_file), 1)
+    n_filled = max(min(math.ceil(counts["n_records"] / size), n_chunks), 1)
+    piece = F.expr(f"int(chunk_no * {n_pieces} + line_no div {lines_per_file})")
+    write_chunk_files(lines.join(placed, "origin").repartitionById(n_filled * n_pieces, piece), folder)
     checked.where("NOT is_record").drop("is_record").write.parquet(f"{folder}/{SET_ASIDE}")
     return placed

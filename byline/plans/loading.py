@@ -1,65 +1,138 @@
 """Jobs that merge records into the stored graph.
 
-Each is one commit, which also notes the delivery that it consumed. So a job that stopped at any point
-can simply be run again: it either redoes the whole merge from the old graph, or finds it done.
+Each is one commit, which also notes the files and pages that it consumed. So a job that stopped at any point
+can simply be run again, and a later run takes only what has arrived since.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from byline.graph import as_elements
 from byline.operators.cleaning import clean
 from byline.operators.merge import Merge
-from byline.operators.taxonomy import extract_entries
-from byline.sources.files import FileSystem, file_name
+from byline.plans.preparation import clean_chunks
+from byline.sources.deliveries import Delivery, Progress, due_entries, retire, unconsumed
+from byline.sources.files import FileSystem
+from byline.sources.handoffs import waiting_handoffs
 from byline.sources.records import read_handoff, read_lines, records_of
-from byline.sources.staging import read_staged
-from byline.sources.store import Changes, GraphStore
-from byline.sources.taxonomy_files import read_pages, read_taxonomy
-from byline.sources.workspace import in_parallel, materialize, temporary_workspace
+from byline.sources.staging import read_chunks, staged_chunks
+from byline.sources.store import CHANGE_LOG, Changes, Commit, GraphStore
+from byline.sources.taxonomy_files import read_taxonomy
+from byline.sources.workspace import in_parallel, materialize, materialize_counted, temporary_workspace
+
+# Where a scheduled run retires the files of a folder, unless it is given an archive.
+CONSUMED_FOLDER = "_consumed"
 
 
 def load_handoff(store: GraphStore, handoff_path: str, taxonomy_path: str, archive: str | None = None) -> None:
-    """Merge a taxonomy file, then a hand-off of cleaned records.
+    """Merge a taxonomy file, then a hand-off of cleaned records, or the new ones in a folder of hand-offs.
 
-    Only after the load has succeeded is the hand-off moved to the ``archive`` folder, if one is given.
+    Only after the load has succeeded are the hand-offs moved to the ``archive`` folder, if one is given.
     """
-    spark = store.spark
-    records = read_handoff(spark, handoff_path).where("doi IS NOT NULL")
-    _merge_once(store, handoff_path, records, read_taxonomy(spark, taxonomy_path))
+    handoffs = waiting_handoffs(store.spark, handoff_path)
+    _merge_with_taxonomy(store, handoff_path, handoffs, partial(_read_handoffs, store), taxonomy_path)
     if archive:
-        target = f"{archive}/{store.head().version:010d}-{file_name(handoff_path)}"
-        FileSystem(spark, handoff_path).move(handoff_path, target)
+        retire(store.spark, handoffs, archive)
 
 
 def build_from_dump(store: GraphStore, dump_path: str, taxonomy_path: str) -> None:
     """Merge a taxonomy file, then the whole dump in line order. The tables are created where none exist."""
-    spark = store.spark
-    raw = records_of(read_lines(spark, dump_path)).withColumnRenamed("origin", "turn")
-    _merge_once(store, dump_path, clean(raw, keep=["turn"]), read_taxonomy(spark, taxonomy_path))
+
+    def read(paths: list[str]) -> DataFrame:
+        return clean(records_of(read_lines(store.spark, paths)).withColumnRenamed("origin", "turn"), keep=["turn"])
+
+    _merge_with_taxonomy(store, dump_path, [_as_delivery(store, dump_path)], read, taxonomy_path)
 
 
-def ingest_staged(store: GraphStore, staging: str, pages_path: str) -> None:
-    """Clean and merge all staged chunks, each under the taxonomy of the pages up to its number.
+def ingest_staged(store: GraphStore, staging: str, pages_path: str, archive: str | None = None) -> None:
+    """Merge the new pages and chunks, each chunk under the taxonomy of the pages up to its number.
 
     However many chunks there are, this is a single merge: each code carries the chunk from which it is known.
+    Afterwards the chunks are moved to the ``archive`` folder, if one is given.
+    """
+    spark, head = store.spark, store.head()
+    chunks = staged_chunks(spark, staging)
+    paths, taken = unconsumed(spark, staging, chunks, head.progress)
+    records = clean(read_chunks(spark, paths), keep=["chunk_no", "turn"])
+    with temporary_workspace(spark):
+        batch, (entries, paged) = in_parallel(
+            spark, [partial(materialize_counted, records), partial(due_entries, spark, pages_path, head.progress)]
+        )
+        if paths or paged:
+            store.append(head, graph_changes(merge_into(store, head, *batch, entries), {**taken, **paged}))
+    if archive:
+        retire(spark, chunks, archive)
+
+
+def run_cycle(store: GraphStore, staging: str, pages_path: str, handoffs: str, archive: str | None = None) -> None:
+    """One scheduled run: :func:`clean_waiting`, then :func:`load_waiting`. Either can also be run by itself."""
+    clean_waiting(store.spark, staging, handoffs, archive)
+    load_waiting(store, pages_path, handoffs, archive)
+
+
+def clean_waiting(spark: SparkSession, staging: str, handoffs: str, archive: str | None = None) -> None:
+    """Clean each waiting chunk into a hand-off of its own, then retire the chunks."""
+    chunks = staged_chunks(spark, staging)
+    clean_chunks(spark, chunks, handoffs)
+    retire(spark, chunks, archive or f"{staging}/{CONSUMED_FOLDER}")
+
+
+def load_waiting(store: GraphStore, pages_path: str, handoffs: str, archive: str | None = None) -> None:
+    """Merge all new pages, then all new hand-offs, and retire those. If the merge fails they keep waiting.
+
+    What the run inserts and updates is added to the store's change log under its ``run_no``, in the same commit.
     """
-    spark = store.spark
-    records = clean(read_staged(spark, staging), keep=["chunk_no", "turn"])
-    _merge_once(store, staging, records, extract_entries(read_pages(spark, pages_path)))
+    spark, head = store.spark, store.head()
+    waiting, run_no = waiting_handoffs(spark, handoffs), head.progress.get("runs", 0) + 1
+    paths, taken = unconsumed(spark, handoffs, waiting, head.progress)
+    with temporary_workspace(spark):
+        entries, paged = due_entries(spark, pages_path, head.progress)
+        rows = {}
+        if paths or paged:
+            found = merge_into(store, head, *materialize_counted(_read_handoffs(store, paths)), entries).differences()
+            found = dict(zip(found, in_parallel(spark, [partial(materialize, table) for table in found.values()])))
+            rows = {kind: table.drop("action") for kind, table in found.items()}
+            rows[CHANGE_LOG] = as_elements(found).withColumn("run_no", F.lit(run_no))
+        store.append(head, Changes(rows, {**taken, **paged, "runs": run_no}))
+    retire(spark, waiting, archive or f"{handoffs}/{CONSUMED_FOLDER}")
+
+
+def merge_into(store: GraphStore, head: Commit, records: DataFrame, n_records: int, entries: DataFrame | None) -> Merge:
+    """The merge of at most ``n_records`` stored records into the graph as it stands at ``head``."""
+    graph = store.graph(head, publication=store.look_up("publication", head, records, n_records))
+    return Merge(graph, records, entries, n_records)
+
+
+def graph_changes(merge: Merge, progress: Progress) -> Changes:
+    """A merge as a commit. The few categories are written whole, so that no reader has to piece them together."""
+    return Changes(merge.changes(), progress, whole={"category"})
+
+
+def _read_handoffs(store: GraphStore, paths: list[str]) -> DataFrame:
+    return read_handoff(store.spark, paths).where("doi IS NOT NULL")
+
+
+def _as_delivery(store: GraphStore, path: str) -> Delivery:
+    return Delivery.of(path, FileSystem(store.spark, path).list(path))
 
 
-def _merge_once(store: GraphStore, source: str, records: DataFrame, entries: DataFrame) -> None:
-    """Commit the merge, unless the last delivery loaded consisted of exactly the files now at ``source``."""
-    spark = store.spark
-    delivery = hashlib.sha256(repr(FileSystem(spark, source).list(source)).encode()).hexdigest()
-    head = store.head()
-    if head.progress.get("delivery") == delivery:
+def _merge_with_taxonomy(
+    store: GraphStore, source: str, present: list[Delivery], read: Callable[[list[str]], DataFrame], taxonomy_path: str
+) -> None:
+    """Commit a merge if some of the deliveries ``present`` at ``source`` are new, or the taxonomy file is."""
+    spark, head = store.spark, store.head()
+    paths, taken = unconsumed(spark, source, present, head.progress)
+    new_taxonomy, listed = unconsumed(spark, taxonomy_path, [_as_delivery(store, taxonomy_path)], head.progress)
+    if not paths and not new_taxonomy:
         return
     with temporary_workspace(spark):
-        records, entries = in_parallel(spark, [partial(materialize, records), partial(materialize, entries)])
-        merge = Merge(store.graph(head, needed_dois=records), records, entries)
-        store.append(head, Changes(merge.changes(), {"delivery": delivery}))
+        batch, entries = in_parallel(
+            spark,
+            [partial(materialize_counted, read(paths)), partial(materialize, read_taxonomy(spark, taxonomy_path))],
+        )
+        store.append(head, graph_changes(merge_into(store, head, *batch, entries), {**taken, **listed}))

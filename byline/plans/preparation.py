@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +12,13 @@ from byline.operators.cleaning import clean, listed_codes
 from byline.operators.joins import skew_join
 from byline.operators.ranking import with_position
 from byline.operators.taxonomy import extract_entries, known_codes
+from byline.sources.deliveries import Delivery
+from byline.sources.files import FileSystem
+from byline.sources.handoffs import hand_off
 from byline.sources.records import read_lines, records_of, write_handoff
-from byline.sources.staging import write_record_chunks
+from byline.sources.staging import read_chunks, write_record_chunks
 from byline.sources.taxonomy_files import read_pages, write_page_taxonomies
-from byline.sources.workspace import materialize_measured
+from byline.sources.workspace import in_parallel, materialize_measured
 
 
 def clean_file(spark: SparkSession, input_path: str, handoff_path: str) -> None:
@@ -23,6 +29,16 @@ def clean_file(spark: SparkSession, input_path: str, handoff_path: str) -> None:
     write_handoff(clean(records_of(read_lines(spark, input_path)), keep=["origin"]), handoff_path)
 
 
+def clean_chunks(spark: SparkSession, chunks: Sequence[Delivery], folder: str) -> None:
+    """Clean each chunk into a hand-off of its own in ``folder``, unless it has had one before."""
+
+    def cleaned(chunk: Delivery) -> DataFrame:
+        return clean(read_chunks(spark, [chunk.path]), keep=["chunk_no", "seq", "turn.origin"])
+
+    FileSystem(spark, folder).make_folder(folder)
+    in_parallel(spark, [partial(hand_off, spark, chunk, folder, partial(cleaned, chunk)) for chunk in chunks])
+
+
 def extract_taxonomy(spark: SparkSession, pages_path: str, taxonomy_path: str) -> None:
     """Write the taxonomy file of each saved subject page, replacing earlier ones."""
     pages = read_pages(spark, pages_path)

@@ -1,25 +1,30 @@
-"""Loading the graph: table by table, as whole jobs, and under failure. Also its exports."""
+"""Loading the graph: table by table, as whole jobs, and under failure. Also its upkeep and exports."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline.analytics.reports import LIMIT
 from byline.functions.text import iso_date
-from byline.graph import Graph, Person
-from byline.operators.merge import Merge, changed_categories, with_additions, with_changes
-from byline.plans import documents, exports, loading, repair, reporting
+from byline.graph import EDGE_KEYS, Graph, Person
+from byline.operators.joins import with_additions
+from byline.operators.merge import Merge, changed_categories, with_changes
+from byline.plans import documents, erasure, exports, fusion, loading, reconciliation, repair, reporting
 from byline.plans.drills import FailingGraphStore, PlannedOutage
 from byline.queries import AUTHOR, CODE
 from byline.schemas import PERSON_KEY
 from byline.sources.records import write_handoff, write_lines
-from byline.sources.staging import write_record_chunks
-from byline.sources.store import GraphStore
+from byline.sources.staging import deliver, write_record_chunks
+from byline.sources.store import CHANGE_LOG, GraphStore
 from byline.sources.tables import read_graph, read_table, table_path, working_graph
 from byline.sources.taxonomy_files import write_taxonomy
 from byline.sources.workspace import in_parallel, new_folder, save_table
 
+ERASE_BEFORE = date(2010, 1, 1)
+
 
 def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """What the load does with each hand-off record."""
@@ -123,6 +128,31 @@ def graph_reset(spark: SparkSession, folder: str) -> DataFrame:
     return _sizes(before, store.graph())
 
 
+def graph_erase(
+    spark: SparkSession, folder: str, code: str = CODE, author: Person = AUTHOR, updated_before: date = ERASE_BEFORE
+) -> DataFrame:
+    """A copy of the graph after a category, a person and the older publications were deleted from it for good."""
+    store, tables = GraphStore(spark, new_folder(spark, "graph")), read_graph(spark, folder).tables()
+    store.replace(store.head(), tables | {kind: tables[kind].distinct() for kind in EDGE_KEYS})
+    erasure.erase_nodes(store, [code], [author], updated_before=updated_before)
+    store.free_space()
+    return store.graph().elements()
+
+
+def graph_fuse_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph with one node for all spellings of a DOI, and one for all spellings of a name."""
+    store = working_graph(spark, folder)
+    fusion.fuse_duplicates(store)
+    return store.graph().elements()
+
+
+def dump_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """The publications and edges in which the graph differs from the current records of the dump."""
+    dump = new_folder(spark, "dump")
+    write_lines(read_table(spark, folder, "dump_lines"), "line_offset", dump)
+    return reconciliation.reconcile_dump(read_graph(spark, folder), dump, new_folder(spark, "findings"))
+
+
 def graph_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes and edges that repairing the graph's loose ends adds and removes."""
     store = working_graph(spark, folder)
@@ -139,6 +169,21 @@ def ingest_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder).elements()
 
 
+def ingest_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log of four scheduled runs: the first chunk and page, the other chunks, the other pages, nothing."""
+    store = working_graph(spark, folder)
+    staging, saved_pages, handoffs = (new_folder(spark, name) for name in ("staging", "pages", "handoffs"))
+    chunks = write_record_chunks(read_table(spark, folder, "raw_records"), new_folder(spark, "chunks"))
+    pages = read_table(spark, folder, "taxonomy_pages")
+    is_first = F.col("chunk_no") == F.lit(pages.agg(F.min("chunk_no")).first()[0])
+    for arriving, is_saved in [(chunks[:1], is_first), (chunks[1:], None), ([], ~is_first), ([], None)]:
+        deliver(spark, arriving, staging)
+        if is_saved is not None:
+            pages.where(is_saved).write.mode("append").parquet(saved_pages)
+        loading.run_cycle(store, staging, saved_pages, handoffs)
+    return store.read(CHANGE_LOG)
+
+
 def ingest_and_report(
     spark: SparkSession, folder: str, code: str = CODE, author: Person = AUTHOR, limit: int = LIMIT
 ) -> DataFrame:

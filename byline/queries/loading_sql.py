@@ -3,7 +3,8 @@
 A load is a list of common table expressions that turns the six tables with one prefix into six with another.
 """
 
-from byline.queries import CODE, analytics_sql
+from byline.queries import AUTHOR, CODE, analytics_sql
+from byline.queries.loading import ERASE_BEFORE
 from byline.queries.preparation_sql import DUMP_RECORDS, HANDOFF_FILE_ROUNDTRIP, STAGED_RECORDS, TAXONOMY_EXTRACT
 
 KINDS = {
@@ -104,6 +105,103 @@ GRAPH_REPAIR = f"""
          new_persons AS (SELECT name, last_name FROM new_is_author)
     SELECT action, kind, doi, code, name, last_name FROM ({_REPAIRS})"""
 
+GRAPH_ERASE = f"""
+    WITH gone_codes AS (FROM graph_categories WHERE code = '{CODE}'),
+         listed AS (FROM graph_is_in ANTI JOIN gone_codes USING (code)),
+         gone_dois AS (
+             FROM graph_publications
+             WHERE update_date < '{ERASE_BEFORE}' OR doi IN (SELECT doi FROM graph_is_in EXCEPT SELECT doi FROM listed)),
+         written AS (FROM graph_is_author ANTI JOIN gone_dois USING (doi)),
+         gone_persons AS (
+             FROM graph_persons WHERE name = '{AUTHOR.name}' AND last_name = '{AUTHOR.last_name}'
+             UNION FROM graph_persons SEMI JOIN graph_is_author USING (name, last_name)
+                   ANTI JOIN written USING (name, last_name)),
+         new_categories AS (FROM graph_categories EXCEPT FROM gone_codes),
+         new_publications AS (FROM graph_publications EXCEPT FROM gone_dois),
+         new_persons AS (FROM graph_persons EXCEPT FROM gone_persons),
+         new_is_in AS (FROM listed ANTI JOIN gone_dois USING (doi)),
+         new_is_author AS (FROM written ANTI JOIN gone_persons USING (name, last_name)),
+         new_submitted AS (
+             FROM graph_submitted ANTI JOIN gone_dois USING (doi) ANTI JOIN gone_persons USING (name, last_name))
+    SELECT DISTINCT * FROM ({ELEMENTS})"""
+
+
+def _fused_person_edges(table: str) -> str:
+    return f"""
+    new_{table} AS (
+        SELECT DISTINCT coalesce(to_name, name) AS name, coalesce(to_last_name, last_name) AS last_name,
+               coalesce(to_doi, doi) AS doi
+        FROM graph_{table} LEFT JOIN doi_moves USING (doi) LEFT JOIN person_moves USING (name, last_name))"""
+
+
+GRAPH_FUSE_DUPLICATES = f"""
+    WITH RECURSIVE variants AS ({analytics_sql.DOI_VARIANTS}),
+         alike AS (SELECT a.doi, b.doi AS other FROM variants a JOIN variants b USING (plain_doi)),
+         chained AS (FROM alike UNION SELECT c.doi, a.other FROM chained c JOIN alike a ON a.doi = c.other),
+         doi_moves AS (
+             SELECT c.doi, first(other ORDER BY update_date DESC NULLS LAST, other) AS to_doi
+             FROM chained c JOIN graph_publications p ON p.doi = c.other GROUP BY c.doi),
+         person_moves AS (
+             SELECT name, last_name, first(name) OVER by_output AS to_name,
+                    first(last_name) OVER by_output AS to_last_name
+             FROM (SELECT name, last_name, count(DISTINCT doi) AS n
+                   FROM graph_persons LEFT JOIN graph_is_author USING (name, last_name) GROUP BY ALL)
+             WINDOW by_output AS (PARTITION BY lower(strip_accents(name)), lower(strip_accents(last_name))
+                                  ORDER BY n DESC, last_name, name)),
+         new_categories AS (FROM graph_categories),
+         new_publications AS (FROM graph_publications ANTI JOIN (FROM doi_moves WHERE doi <> to_doi) USING (doi)),
+         new_persons AS (SELECT DISTINCT to_name AS name, to_last_name AS last_name FROM person_moves),
+         new_is_in AS (
+             SELECT DISTINCT coalesce(to_doi, doi) AS doi, code FROM graph_is_in LEFT JOIN doi_moves USING (doi)),
+         {_fused_person_edges("is_author")}, {_fused_person_edges("submitted")}
+    {ELEMENTS}"""
+
+_EDGE_FINDINGS = " UNION ALL BY NAME ".join(
+    f"SELECT '{kind}' AS kind, '{finding}' AS finding, []::VARCHAR[] AS fields, * "
+    f"FROM (FROM {has}_{kind} EXCEPT FROM {lacks}_{kind}) SEMI JOIN latest USING (doi)"
+    for kind in ("is_in", "is_author", "submitted")
+    for finding, has, lacks in (("missing", "listed", "graph"), ("stale", "graph", "listed"))
+)
+_CHANGED_FIELDS = ", ".join(f"CASE WHEN g.{name} IS DISTINCT FROM l.{name} THEN '{name}' END" for name in _PROPERTIES)
+
+DUMP_RECONCILE = f"""
+    WITH latest AS (
+             SELECT *, list_intersect(categories, (SELECT list(code) FROM graph_categories)) AS codes
+             FROM ({DUMP_RECORDS}) WHERE list_has_any(categories, (SELECT list(code) FROM graph_categories))
+             QUALIFY line_offset = max(line_offset) OVER (PARTITION BY doi)),
+         listed_is_in AS (SELECT doi, unnest(codes) AS code FROM latest),
+         listed_is_author AS (SELECT unnest(authors, recursive := true), doi FROM latest),
+         listed_submitted AS (SELECT unnest(submitter), doi FROM latest WHERE submitter IS NOT NULL)
+    SELECT kind, doi, code, name, last_name, finding, fields FROM (
+        SELECT 'publication' AS kind, l.doi, if(g.doi IS NULL, 'missing', 'outdated') AS finding,
+               list_filter([{_CHANGED_FIELDS}], lambda field: field IS NOT NULL AND g.doi IS NOT NULL) AS fields
+        FROM latest l LEFT JOIN graph_publications g ON g.doi = l.doi WHERE g.doi IS NULL OR len(fields) > 0
+        UNION ALL BY NAME {_EDGE_FINDINGS})"""
+
+
+def _run_changes(run_no: int, old: str, new: str) -> str:
+    def changes(kind: str, table: str) -> str:
+        key = {"category": "code", "publication": "doi"}.get(kind)
+        action = f"if({key} IN (SELECT {key} FROM {old}_{table}), 'updated', 'inserted')" if key else "'inserted'"
+        changed = f"FROM {new}_{table} EXCEPT SELECT {_PUBLICATION if key == 'doi' else '*'} FROM {old}_{table}"
+        return f"SELECT {run_no} AS run_no, '{kind}' AS kind, *, {action} AS action FROM ({changed})"
+
+    return " UNION ALL BY NAME ".join(changes(kind, table) for kind, table in KINDS.items())
+
+
+_FIRST_CHUNK, _FIRST_PAGE = (f"(SELECT min(chunk_no) FROM {table})" for table in ("raw_records", "taxonomy_pages"))
+_RECORDS_WHERE, _ENTRIES_WHERE = f"FROM ({STAGED_RECORDS}) WHERE", f"FROM ({TAXONOMY_EXTRACT}) WHERE"
+# A run takes its pages before its records, whatever their numbers.
+_OPENING_ENTRIES = f"SELECT * REPLACE ({_FIRST_CHUNK} AS chunk_no) {_ENTRIES_WHERE} chunk_no = {_FIRST_PAGE}"
+
+INGEST_CYCLE = f"""
+    WITH {load(f"{_RECORDS_WHERE} chunk_no = {_FIRST_CHUNK}", _OPENING_ENTRIES, "graph", "one")},
+         {load(f"{_RECORDS_WHERE} chunk_no > {_FIRST_CHUNK}", f"{_ENTRIES_WHERE} false", "one", "two")},
+         {load(f"{_RECORDS_WHERE} false", f"{_ENTRIES_WHERE} chunk_no > {_FIRST_PAGE}", "two", "three")}
+    SELECT run_no, kind, doi, code, name, last_name, {", ".join(_PROPERTIES)}, action
+    FROM ({_run_changes(1, "graph", "one")} UNION ALL BY NAME {_run_changes(2, "one", "two")}
+          UNION ALL BY NAME {_run_changes(3, "two", "three")})"""
+
 GRAPH_LOAD_REDELIVERY = f"""
     WITH {_HANDOFF_LOAD}, {load(_HANDOFF, _TAXONOMY_FILE, old="new", new="again")}
     SELECT 'person' AS kind, *, NULL::VARCHAR AS doi FROM (FROM again_persons EXCEPT FROM new_persons)

@@ -5,7 +5,6 @@ Each stream takes the first chunk and stops. It is then started again from its c
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from byline.plans.drills import FailingGraphStore, PlannedOutage
+from byline.sources.handoffs import waiting_handoffs
 from byline.sources.records import read_handoff
 from byline.sources.staging import deliver, write_record_chunks
 from byline.sources.tables import read_graph, read_table, table_path, working_graph
@@ -28,14 +28,12 @@ class Replay:
 
     def __init__(self, spark: SparkSession, folder: str, chunk_by_chunk: bool = True) -> None:
         self.spark = spark
-        files = write_record_chunks(read_table(spark, folder, "raw_records"), new_folder(spark, "chunks"))
-        self.first_chunk = [file for file in files if file.chunk_no == files[0].chunk_no]
-        self.other_chunks = files[len(self.first_chunk) :]
-        files_per_chunk = max(Counter(file.chunk_no for file in files).values(), default=1)
+        chunks = write_record_chunks(read_table(spark, folder, "raw_records"), new_folder(spark, "chunks"))
+        self.first_chunk, self.other_chunks = chunks[:1], chunks[1:]
         self.feed = Feed(
             staging=new_folder(spark, "staging"),
             checkpoint=new_folder(spark, "checkpoint"),
-            files_per_run=files_per_chunk if chunk_by_chunk else None,
+            chunks_per_run=1 if chunk_by_chunk else None,
             retry_delay=0,
         )
 
@@ -75,7 +73,7 @@ def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-off folder that continuous cleaning has filled."""
     handoff = new_folder(spark, "handoff")
     Replay(spark, folder, chunk_by_chunk=False).run(lambda feed: records.start_cleaning(spark, feed, handoff))
-    return read_handoff(spark, handoff).drop("turn")
+    return read_handoff(spark, [path for path, _ in waiting_handoffs(spark, handoff)]).drop("turn")
 
 
 def stream_taxonomy_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,14 @@ PUBLICATION = "doi string, report_number string, title string, update_date date,
 PERSON = "name string, last_name string"
 CATEGORY_EDGE = "doi string, code string"
 PERSON_EDGE = "name string, last_name string, doi string"
+CHANGE = (
+    "run_no int, kind string, doi string, code string, name string, last_name string, title string, "
+    "report_number string, update_date date, n_pages int, n_figures int, action string"
+)
+REDIRECT = (
+    "kind string, doi string, name string, last_name string, "
+    "survivor_doi string, survivor_name string, survivor_last_name string"
+)
 
 # The keys of a dump record that the jobs use, as the dump spells them.
 DUMP_RECORD = (

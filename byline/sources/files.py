@@ -44,9 +44,19 @@ class FileSystem:
         location = self._path(path)
         return self._describe(self._fs.listStatus(location)) if self._fs.exists(location) else []
 
-    def glob(self, pattern: str) -> list[FileInfo]:
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._fs.exists(self._path(path))
+
+    def glob(self, pattern: str, files_only: bool = False) -> list[FileInfo]:
         """The entries that match a pattern, in path order."""
-        return self._describe(self._fs.globStatus(self._path(pattern)) or [])
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return self._describe(match for match in matches if not files_only or match.isFile())
+
+    def only_match(self, pattern: str) -> str | None:
+        """The path that matches a pattern, if exactly one does."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return matches[0].getPath().toString() if len(matches) == 1 else None
 
     def last_match(self, pattern: str) -> str | None:
         """The highest path that matches a pattern, without fetching all the others from the JVM."""

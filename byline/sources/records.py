@@ -30,7 +30,7 @@ def line_origin(block: Column) -> Column:
     return block.withField("line", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The ``line_text`` of a text file, or of a folder of them, with each line's ``origin``."""
     return spark.read.text(path).select(line_origin(line_block()).alias("origin"), F.col("value").alias("line_text"))
 
@@ -61,16 +61,17 @@ def write_handoff(cleaned: DataFrame, path: str) -> None:
     replacing(cleaned, path).json(path)
 
 
-def read_handoff(spark: SparkSession, path: str) -> DataFrame:
-    """Cleaned records, typed, with their ``turn`` in the load. A damaged line fails the read.
+def read_handoff(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The cleaned records of one or more hand-offs, typed, with their ``turn``. A damaged line fails the read.
 
-    Records are ordered by the ``seq`` and ``origin`` that they carry, and beyond that as the files list them.
+    Records are ordered by the ``chunk_no``, ``seq`` and ``origin`` that they carry, and then as the files list them.
     """
-    records = spark.read.schema(f"{schemas.HANDOFF_RECORD}, origin {schemas.ORIGIN}").json(path, mode="FAILFAST")
+    schema = f"{schemas.HANDOFF_RECORD}, chunk_no bigint, origin {schemas.ORIGIN}"
+    records = spark.read.schema(schema).json(path, mode="FAILFAST")
     return records.withColumns(
         {
             "update_date": iso_date("update_date"),
             "submitter": F.expr("if(submitter.name IS NULL, NULL, submitter)"),
-            "turn": F.struct("seq", "origin", line_origin(line_block()).alias("position")),
+            "turn": F.struct("chunk_no", "seq", "origin", line_origin(line_block()).alias("position")),
         }
-    ).drop("origin")
+    ).drop("chunk_no", "origin")

@@ -1,18 +1,16 @@
-"""Chunk files and the staging folder in which they wait for ingestion.
+"""Chunks of raw records and the staging folder in which they wait for ingestion.
 
-Chunk ``n`` is the JSON-lines file ``chunk_<n>.json``. A chunk that is too large for one task to write
-continues in ``chunk_<n>_000001.json`` and so on.
+Chunk ``n`` is the JSON-lines file ``chunk_<n>.json``. A chunk that is too large for one task to write is a
+folder of that name, which holds its pieces and counts as delivered once it has the file :data:`COMPLETE`.
+Either way a chunk has exactly one ``.json`` file, so jobs take whole chunks at any size.
 """
 
 from __future__ import annotations
 
 import math
-import re
 import time
 import uuid
 from collections.abc import Iterable
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -20,82 +18,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from byline import schemas
-from byline.sources.files import FileSystem, file_name, replacing
+from byline.sources.deliveries import Delivery
+from byline.sources.files import FileInfo, FileSystem, file_name, replacing
 from byline.sources.records import line_block, line_origin, records_of
 
 LINES_PER_FILE = 250_000
+COMPLETE = "complete.json"
 # For what belongs to no chunk. Readers of a folder skip names that begin with an underscore.
 SET_ASIDE_FOLDER = "_set_aside"
 
-_CHUNK_NUMBER = r"(?<=\Achunk_)-?[0-9]+"
-_PART_NUMBERS = r"_(-?[0-9]+)_([0-9]+)/[^/]+\Z"
+_CHUNK_NUMBER = r"/chunk_(-?[0-9]+)[^/]*\.json(?:/[^/]+)?\z"
 _CHUNK_FILE = r"chunk_-?[0-9_]+\.json"
 
 
 class ChunkFile(NamedTuple):
-    """A file that holds a chunk or a piece of one. These sort in load order."""
+    """The file or folder that holds a chunk. These sort in load order."""
 
     chunk_no: int
     path: str
 
 
 def write_chunk_files(lines: DataFrame, folder: str) -> list[ChunkFile]:
-    """Write one file per ``chunk_no`` and ``piece``, with its ``line_text`` in ``line_no`` order.
+    """Write each ``chunk_no`` with its ``line_text`` in ``line_no`` order, in one piece per partition.
 
-    The lines of a piece must lie in one partition. Earlier chunks are replaced; a folder that holds
-    anything else is refused. The files are returned in load order, and stamped so that a stream takes
-    them in that order too.
+    A chunk's lines must lie in the partitions in that order. Earlier chunks are replaced; a folder that holds
+    anything else is refused. The chunks are returned in load order, and stamped so that a stream takes them
+    in that order too. Each costs one rename, however many pieces it has.
     """
-    # Spark chooses the names of its files, so each piece goes to a folder of this run and is then renamed.
+    # Spark chooses the names of its files, so each chunk goes to a folder of this run and is then renamed.
     run = uuid.uuid4().hex
-    labelled = lines.withColumn("piece", F.concat_ws("_", F.lit(run), "chunk_no", "piece"))
-    ordered = labelled.sortWithinPartitions("piece", "line_no").select("piece", "line_text")
+    labelled = lines.withColumn("chunk", F.concat_ws("_", F.lit(run), "chunk_no"))
+    ordered = labelled.sortWithinPartitions("chunk", "line_no").select("chunk", "line_text")
     writer = replacing(ordered, folder, _CHUNK_FILE, SET_ASIDE_FOLDER)
-    writer.options(maxRecordsPerFile=0, compression="none").partitionBy("piece").text(folder)
+    writer.options(maxRecordsPerFile=0, compression="none").partitionBy("chunk").text(folder)
 
     files = FileSystem(lines.sparkSession, folder)
-    parts = {
-        tuple(map(int, re.search(_PART_NUMBERS, part.path).groups())): part.path
-        for part in files.glob(f"{folder}/piece={run}_*/part-*")
-    }
-    chunks, first_stamp = [], time.time_ns() // 1_000_000
-    for chunk_no, pieces in groupby(sorted(parts), key=itemgetter(0)):
-        for file_no, (_, piece) in enumerate(pieces):
-            suffix = f"_{file_no:06d}" if file_no else ""
-            chunks.append(ChunkFile(chunk_no, f"{folder}/chunk_{chunk_no}{suffix}.json"))
-            files.set_modified(parts[chunk_no, piece], first_stamp + len(chunks))
-            files.move(parts[chunk_no, piece], chunks[-1].path)
-            files.remove_own_folder(f"{folder}/piece={run}_{chunk_no}_{piece}")
+    written = {int(entry.name.rpartition("_")[2]): entry.path for entry in files.glob(f"{folder}/chunk={run}_*")}
+    chunks = [ChunkFile(chunk_no, f"{folder}/chunk_{chunk_no}.json") for chunk_no in sorted(written)]
+    for stamp, (chunk_no, path) in enumerate(chunks, start=time.time_ns() // 1_000_000):
+        pieces = written[chunk_no]
+        if only_piece := files.only_match(f"{pieces}/part-*"):
+            files.set_modified(only_piece, stamp)
+            files.move(only_piece, path)
+            files.remove_own_folder(pieces)
+        else:
+            # Spark does not list empty files, and a blank line is no record.
+            files.write_text(f"{pieces}/{COMPLETE}", "\n")
+            files.set_modified(f"{pieces}/{COMPLETE}", stamp)
+            files.move(pieces, path)
     return chunks
 
 
 def write_record_chunks(raw: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> list[ChunkFile]:
-    """Write raw records as chunk files by their ``chunk_no`` and ``seq``, with all their fields, in one shuffle."""
+    """Write raw records as chunks by their ``chunk_no`` and ``seq``, with all their fields, in one shuffle."""
     largest, total = raw.groupBy("chunk_no").count().agg(F.max("count"), F.sum("count")).first()
     if largest and largest > lines_per_file:
-        stretches = raw.repartitionByRange(math.ceil(total / lines_per_file), "chunk_no", "seq")
-        lines = _as_lines(stretches).withColumn("piece", F.spark_partition_id())
+        lines = _as_lines(raw.repartitionByRange(math.ceil(total / lines_per_file), "chunk_no", "seq"))
     else:
-        lines = _as_lines(raw).repartition("chunk_no").withColumn("piece", F.lit(0))
+        lines = _as_lines(raw).repartition("chunk_no")
     return write_chunk_files(lines, folder)
 
 
 def deliver(spark: SparkSession, chunks: Iterable[ChunkFile], staging: str) -> None:
-    """Move finished chunk files into the staging folder, so that a stream never sees half of one."""
+    """Move finished chunks into the staging folder, so that a stream never sees half of a file."""
     files = FileSystem(spark, staging)
     files.make_folder(staging)
     for chunk in chunks:
         files.move(chunk.path, f"{staging}/{file_name(chunk.path)}")
 
 
-def scan_staged(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The raw records in a folder's ``.json`` files, as a batch or a stream, depending on ``reader``.
+def chunk_of(file: FileInfo) -> Delivery:
+    """The chunk that a ``.json`` file is, or completes."""
+    folder = file.path.removesuffix(f"/{COMPLETE}")
+    path = folder if folder.endswith(".json") else file.path
+    return Delivery.of(path, [file._replace(path=path)])
 
-    A record's ``chunk_no`` comes from its file's name. For files named otherwise the modification time
+
+def staged_chunks(spark: SparkSession, staging: str) -> list[Delivery]:
+    """The wholly delivered chunks in a staging folder."""
+    files = FileSystem(spark, staging)
+    if not files.exists(staging):
+        raise FileNotFoundError(f"there is no staging folder at {staging}")
+    found = files.glob(f"{staging}/[^_.]*.json", files_only=True) + files.glob(f"{staging}/[^_.]*.json/{COMPLETE}")
+    return sorted(map(chunk_of, found))
+
+
+def scan_staged(reader: DataFrameReader | DataStreamReader, chunks: str | list[str]) -> DataFrame:
+    """The raw records of some chunks, as a batch or a stream, depending on ``reader``.
+
+    A record's ``chunk_no`` comes from its chunk's name. For files named otherwise the modification time
     serves as one, which puts them after the numbered chunks, oldest first.
     """
-    from_name = F.regexp_substr("_metadata.file_name", F.lit(_CHUNK_NUMBER)).try_cast("bigint")
-    lines = reader.text(folder, pathGlobFilter="*.json").select(
+    from_name = F.regexp_extract("_metadata.file_path", _CHUNK_NUMBER, 1).try_cast("bigint")
+    lines = reader.text(chunks).select(
         line_block().alias("block"),
         F.coalesce(from_name, F.unix_millis("_metadata.file_modification_time")).alias("chunk_no"),
         F.col("value").alias("line_text"),
@@ -103,15 +118,18 @@ def scan_staged(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     return records_of(lines, schemas.STAGED_RECORD)
 
 
-def with_turn(staged: DataFrame) -> DataFrame:
-    """Add the load order to a batch from :func:`scan_staged`: by chunk, then ``seq`` if stated, then line."""
-    origin = line_origin(F.col("block")).alias("origin")
-    return staged.withColumn("turn", F.struct("chunk_no", "seq", origin)).drop("block")
+def read_chunks(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The raw records of some chunks, with their ``chunk_no`` and ``turn``. Materialize them before using them twice.
+
+    The turn is the load order: by chunk, then ``seq`` if stated, then line.
+    """
+    turn = F.struct("chunk_no", "seq", line_origin(F.col("block")).alias("origin"))
+    return scan_staged(spark.read, paths).withColumn("turn", turn).drop("block")
 
 
-def read_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """All staged raw records, with their ``chunk_no`` and ``turn``. Materialize them before using them twice."""
-    return with_turn(scan_staged(spark.read, folder))
+def read_staged(spark: SparkSession, staging: str) -> DataFrame:
+    """:func:`read_chunks` for all that wait in a staging folder."""
+    return read_chunks(spark, [chunk.path for chunk in staged_chunks(spark, staging)])
 
 
 def _as_lines(raw: DataFrame) -> DataFrame:

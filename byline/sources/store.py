@@ -2,14 +2,14 @@
 
 A commit writes its rows to new folders and then one small file that lists the folders making up
 each table. Readers follow the newest list, so a job that stops midway leaves nothing visible, and
-a load writes only what it changes. Nothing is ever overwritten or removed.
+a load writes only what it changes. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from types import MappingProxyType
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from byline import schemas
 from byline.graph import Graph
-from byline.operators.joins import narrowed
+from byline.operators.joins import prefiltered
 from byline.sources.files import FileSystem
 from byline.sources.workspace import in_parallel
 
-# When a table has this many folders, the next commit rewrites all but the first as one.
-MAX_FOLDERS = 16
+# So many appended folders are merged into one, so many of those again, and so on. A row is thus rewritten, and a
+# table has folders, only logarithmically often in the number of commits.
+FAN_IN = 8
 
 
 class Table(NamedTuple):
@@ -41,18 +42,23 @@ class Table(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """The ``folders`` of each table at one version, oldest first, and how far each input had been consumed."""
+    """The ``folders`` of each table at one version, oldest first, and how far each input had been consumed.
+
+    ``appends`` counts the commits that have added to a table since it was last written whole.
+    """
 
     version: int = 0
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
+    appends: Mapping[str, int] = field(default_factory=dict)
 
 
 class Changes(NamedTuple):
-    """The ``rows`` to add or replace by table, and how far they consume which inputs."""
+    """The ``rows`` to add or replace by table, how far they consume which inputs, and which tables are ``whole``."""
 
     rows: Mapping[str, DataFrame]
     progress: Mapping[str, Any] = MappingProxyType({})
+    whole: Collection[str] = ()
 
 
 class TableStore:
@@ -63,6 +69,7 @@ class TableStore:
         self.tables = tables
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
+        self._written: set[str] = set()
 
     def head(self) -> Commit:
         """The newest commit; version 0 if there is none yet."""
@@ -71,22 +78,23 @@ class TableStore:
             return Commit()
         stored = json.loads(self._files.read_text(newest))
         folders = {name: list(map(self._absolute, paths)) for name, paths in stored["folders"].items()}
-        return Commit(stored["version"], folders, stored["progress"])
+        return Commit(stored["version"], folders, stored["progress"], stored.get("appends", {}))
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.head().version > 0
 
-    def read(self, name: str, commit: Commit | None = None, needed: DataFrame | None = None) -> DataFrame:
-        """A table as of ``commit``, by default the newest.
+    def read(self, name: str, commit: Commit | None = None) -> DataFrame:
+        """A table as of ``commit``, by default the newest."""
+        return self._overlay(name, self._scan(name, (commit or self.head()).folders.get(name, [])))
 
-        Rows whose key does not occur in ``needed`` may be left out. That spares shuffling a whole table
-        against its updates only to look up a few keys.
+    def look_up(self, name: str, commit: Commit, needed: DataFrame, at_most: int) -> DataFrame:
+        """Like :meth:`read`, but may leave out rows whose key is not among the ``at_most`` rows of ``needed``.
+
+        That spares shuffling a whole table against its updates only to find the keys of one batch.
         """
-        parts = self._scan(name, (commit or self.head()).folders.get(name, []))
-        if needed is not None and len(parts) > 1:
-            parts = [narrowed(part, needed, self.tables[name].key) for part in parts]
-        return self._overlay(name, parts)
+        parts = self._scan(name, commit.folders.get(name, []))
+        return self._newest(name, [prefiltered(part, needed, self.tables[name].key, at_most) for part in parts])
 
     def adopt(self, folders: Mapping[str, Sequence[str]]) -> None:
         """Start a new store from existing Parquet folders, which are neither copied nor ever changed."""
@@ -96,16 +104,24 @@ class TableStore:
         self._publish(Commit(1, qualified))
 
     def append(self, base: Commit, changes: Changes) -> None:
-        """Add rows to some tables, or replace them by key, and note the progress in the same step."""
-        written = self._for_each_table(changes.rows, partial(self._extend, base))
-        self._publish(Commit(base.version + 1, {**base.folders, **written}, {**base.progress, **changes.progress}))
+        """Add rows to some tables, replace them by key or as a whole, and note the progress in the same step."""
+        appends = {name: 0 if name in changes.whole else base.appends.get(name, 0) + 1 for name in changes.rows}
+
+        def write(name: str, rows: DataFrame) -> list[str]:
+            if name in changes.whole:
+                return [self.write_folder(name, rows)]
+            return self._extend(name, base.folders.get(name, []), rows, appends[name])
+
+        folders = {**base.folders, **self._for_each_table(changes.rows, write)}
+        progress = {**base.progress, **changes.progress}
+        self._publish(Commit(base.version + 1, folders, progress, {**base.appends, **appends}))
 
     def replace(
         self, base: Commit, contents: Mapping[str, DataFrame], progress: Mapping[str, Any] | None = None
     ) -> None:
-        """Make ``contents`` and ``progress`` the whole state of the store."""
-        written = self._for_each_table(contents, lambda name, rows: [self.write_folder(name, rows)])
-        self._publish(Commit(base.version + 1, written, progress or {}))
+        """Make ``contents`` all that their tables hold, and ``progress`` all that the store has consumed."""
+        restarted = Commit(base.version, base.folders, progress or {}, base.appends)
+        self.append(restarted, Changes(contents, whole=contents.keys()))
 
     def compact(self) -> None:
         """Rewrite each table as one sorted folder, after which no older folder is read any more."""
@@ -123,9 +139,20 @@ class TableStore:
         written = (entry.path for name in self.tables for entry in self._files.glob(f"{self.path}/{name}/*"))
         return [path for path in written if path not in in_use]
 
+    def free_space(self) -> list[str]:
+        """Remove the unused folders that this object wrote, and return those of other runs, which it leaves alone.
+
+        Another job may be about to commit such a folder, or a live table may still count on from it.
+        """
+        unused = self.unused_folders()
+        for path in self._written.intersection(unused):
+            self._files.remove_own_folder(path)
+        return [path for path in unused if path not in self._written]
+
     def write_folder(self, name: str, rows: DataFrame) -> str:
         """Write rows of a table to a new folder, which stays invisible until a commit lists it."""
         path = f"{self.path}/{name}/{uuid.uuid4().hex}"
+        self._written.add(path)
         rows.write.parquet(path)
         return path
 
@@ -134,12 +161,15 @@ class TableStore:
     ) -> dict[str, list[str]]:
         return dict(zip(tables, in_parallel(self.spark, [partial(write, *item) for item in tables.items()])))
 
-    def _extend(self, base: Commit, name: str, rows: DataFrame) -> list[str]:
-        """Write ``rows`` after the table's folders, and return its new list of them."""
-        folders = base.folders.get(name, [])
-        if len(folders) >= MAX_FOLDERS:
-            folders, rows = folders[:1], self._overlay(name, [*self._scan(name, folders[1:]), rows])
-        return [*folders, self.write_folder(name, rows)]
+    def _extend(self, name: str, folders: Sequence[str], rows: DataFrame, n_appends: int) -> list[str]:
+        """Write ``rows`` after a table's folders, merging the last ones as a counter carries its digits."""
+        n_kept = len(folders)
+        while n_appends % FAN_IN == 0:
+            n_kept, n_appends = n_kept - (FAN_IN - 1), n_appends // FAN_IN
+        if n_kept < len(folders):
+            parts = self._scan(name, folders[n_kept:])
+            rows = self._newest(name, [*parts, rows.select(parts[0].columns)])
+        return [*folders[:n_kept], self.write_folder(name, rows)]
 
     def _scan(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
         schema, key, _ = self.tables[name]
@@ -153,18 +183,19 @@ class TableStore:
         key = list(self.tables[name].key)
         oldest, *newer = parts
         if not key or not newer:
-            return reduce(DataFrame.unionByName, parts)
-        latest = newer[0]
-        if len(newer) > 1:
-            numbered = (part.withColumn("part_no", F.lit(part_no)) for part_no, part in enumerate(newer))
-            latest = (
-                reduce(DataFrame.unionByName, numbered)
-                .groupBy(*key)
-                .agg(F.max_by(F.struct(*oldest.columns), "part_no").alias("row"))
-                .select("row.*")
-            )
+            return self._newest(name, parts)
+        latest = self._newest(name, newer)
         return oldest.join(latest, key, "left_anti").select(oldest.columns).unionByName(latest)
 
+    def _newest(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
+        """All rows of the parts, oldest first, but of a table with a key only the newest row for each."""
+        key = self.tables[name].key
+        if not key or len(parts) == 1:
+            return reduce(DataFrame.unionByName, parts)
+        numbered = (part.withColumn("part_no", F.lit(part_no)) for part_no, part in enumerate(parts))
+        newest = F.max_by(F.struct(*parts[0].columns), "part_no")
+        return reduce(DataFrame.unionByName, numbered).groupBy(*key).agg(newest.alias("row")).select("row.*")
+
     def _publish(self, commit: Commit) -> None:
         # Own folders are listed relative to the store, so that it can be copied or moved as a whole.
         folders = {name: list(map(self._relative, paths)) for name, paths in commit.folders.items()}
@@ -187,22 +218,22 @@ GRAPH_TABLES = {
     "is_author": Table(schemas.PERSON_EDGE, order=[*schemas.PERSON_ORDER, "doi"]),
     "submitted": Table(schemas.PERSON_EDGE, order=[*schemas.PERSON_ORDER, "doi"]),
 }
+# Kept beside the graph: what each scheduled run changed, and which node each fused one became.
+CHANGE_LOG, REDIRECTS = "change_log", "redirects"
+_SIDE_TABLES = {CHANGE_LOG: Table(schemas.CHANGE), REDIRECTS: Table(schemas.REDIRECT)}
 
 
 class GraphStore(TableStore):
     """The stored graph. A path that holds nothing yet reads as the empty graph."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, GRAPH_TABLES)
-
-    def graph(self, commit: Commit | None = None, needed_dois: DataFrame | None = None) -> Graph:
-        """A consistent snapshot of the six tables, unaffected by later loads.
+        super().__init__(spark, path, GRAPH_TABLES | _SIDE_TABLES)
 
-        Publications whose ``doi`` does not occur in ``needed_dois`` may be left out.
-        """
-        commit, needed = commit or self.head(), {"publication": needed_dois}
-        return Graph(**{name: self.read(name, commit, needed.get(name)) for name in self.tables})
+    def graph(self, commit: Commit | None = None, **own: DataFrame) -> Graph:
+        """A consistent snapshot of the six tables, unaffected by later loads. Tables given by name are not read."""
+        commit = commit or self.head()
+        return Graph(**own, **{name: self.read(name, commit) for name in GRAPH_TABLES if name not in own})
 
     def reset(self) -> None:
-        """Empty all six tables, keeping their schemas, and forget which inputs were loaded."""
-        self.replace(self.head(), self.graph(Commit()).tables())
+        """Empty all tables, keeping their schemas, and forget which inputs were loaded."""
+        self.replace(Commit(self.head().version), self.graph(Commit()).tables())

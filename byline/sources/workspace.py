@@ -26,6 +26,8 @@ from byline.sources.files import FileSystem, replacing
 
 T = TypeVar("T")
 
+PARALLEL_ACTIONS = 16
+
 _scope: ContextVar[str | None] = ContextVar("workspace_scope", default=None)
 _local_setup = threading.Lock()
 
@@ -88,6 +90,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before a failure is raised."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -13,10 +13,11 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from byline.sources.files import FileSystem
-from byline.sources.staging import scan_staged, with_turn
+from byline.sources.deliveries import Delivery, retire
+from byline.sources.files import FileInfo, FileSystem
+from byline.sources.staging import chunk_of, read_chunks, scan_staged
 from byline.sources.store import Changes, Commit, Table, TableStore
 from byline.sources.workspace import materialize_measured, temporary_workspace
 
@@ -27,43 +28,60 @@ POLL_INTERVAL = "10 minutes"
 RETRIES = 1
 RETRY_DELAY_SECONDS = 300
 
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Feed:
-    """How one job follows a staging folder. Files are taken oldest first, and each only once.
+    """How one job follows a staging folder. Chunks are taken oldest first, and each only once.
 
     Attributes:
         staging: The folder in which ``.json`` chunk files arrive.
         checkpoint: Where the job remembers the files that it has consumed. Each job needs its own.
-        files_per_run: How many files one run takes; ``None`` takes all that are waiting.
+        chunks_per_run: How many chunks one run takes; ``None`` takes all that are waiting.
         poll_interval: The time between runs; ``None`` drains the folder and stops.
-        archive: A folder to move consumed files to, which happens at the start of the following run.
+        archive: A folder to move chunks to as soon as their effect is stored.
         retries: How often a failed run is repeated before the stream stops.
         retry_delay: The seconds to wait before that.
     """
 
     staging: str
     checkpoint: str
-    files_per_run: int | None = 1
+    chunks_per_run: int | None = 1
     poll_interval: str | None = None
     archive: str | None = None
     retries: int = RETRIES
     retry_delay: float = RETRY_DELAY_SECONDS
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """The stream of raw records."""
-        # By default Spark would silently skip a file that is a week older than the newest one.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        if self.files_per_run:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_run)
+        """The stream of raw records, for state that Spark keeps and that does not care how chunks are divided.
+
+        Spark may need a run's files again to rebuild that state, so it archives them only during the next run.
+        """
+        reader = self._reader(spark)
         if self.archive:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
-        return scan_staged(reader, self.staging)
+        return scan_staged(reader, f"{self.staging}/*.json")
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream with this feed's checkpoint and schedule."""
-        trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+    def start_chunks(self, spark: SparkSession, run: Callable[[list[Delivery], int], None]) -> StreamingQuery:
+        """Hand whole chunks to ``run``, which must store their effect exactly once, and then archive them.
+
+        The stream carries only the name of each chunk's one ``.json`` file, so a chunk is the unit at any size.
+        """
+        reader = self._reader(spark).format("binaryFile").schema(_FILE).option("pathGlobFilter", "*.json")
+        if self.chunks_per_run:
+            reader = reader.option("maxFilesPerTrigger", self.chunks_per_run)
+        names = reader.load(f"{self.staging}/*.json").select("path", "length", F.unix_millis("modificationTime"))
+
+        def consume(batch: DataFrame, batch_id: int) -> None:
+            chunks = [chunk_of(FileInfo(*file)) for file in batch.collect()]
+            # A run that is repeated after a stop may have archived some already.
+            chunks = [chunk for chunk in chunks if FileSystem(spark, chunk.path).exists(chunk.path)]
+            run(chunks, batch_id)
+            if self.archive:
+                retire(spark, chunks, self.archive)
+
+        return self.start_runs(names.writeStream, consume)
 
     def start_runs(self, writer: DataStreamWriter, run: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each micro-batch to ``run``, with retries and a workspace that is cleared afterwards."""
@@ -87,7 +105,8 @@ class Feed:
                     if not retries_left or is_stopped_within(self.retry_delay):
                         raise
 
-        query = self.start(writer.foreachBatch(attempt))
+        trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
+        query = writer.foreachBatch(attempt).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         return query
 
     def commit_once(self, store: TableStore, step: Sequence[int], changes: Callable[[Commit], Changes]) -> None:
@@ -100,15 +119,21 @@ class Feed:
         stream = f"stream {json.loads(metadata)['id']}"
         head = store.head()
         if head.progress.get(stream, []) < list(step):
-            rows, progress = changes(head)
-            store.append(head, Changes(rows, {**progress, stream: list(step)}))
+            found = changes(head)
+            store.append(head, found._replace(progress={**found.progress, stream: list(step)}))
+
+    @staticmethod
+    def _reader(spark: SparkSession) -> DataStreamReader:
+        # By default Spark would silently skip a file that is a week older than the newest one.
+        return spark.readStream.option("maxFileAge", "36500d")
 
 
 class Arrival(NamedTuple):
-    """Records that are processed together, and the highest chunk number among them."""
+    """At most ``n_rows`` records that are processed together, and the highest chunk number among them."""
 
     records: DataFrame
     chunk_no: int
+    n_rows: int
 
 
 class Sink(NamedTuple):
@@ -126,18 +151,18 @@ def follow(
     ``prepare`` reduces the raw records to what the sinks need and must keep ``chunk_no``; the files are
     parsed only once. With ``by_chunk``, a run that took several chunks makes one arrival of each.
     """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        # A run has at most as many chunk numbers as it took files.
-        records, seen = materialize_measured(prepare(with_turn(batch)), chunks=F.collect_set("chunk_no"))
-        chunks = sorted(seen["chunks"])
-        for chunk_no in chunks if by_chunk else chunks[-1:]:
-            is_part = by_chunk and len(chunks) > 1
-            arrival = Arrival(records.where(F.col("chunk_no") == chunk_no) if is_part else records, chunk_no)
+    spark = sinks[0].store.spark
+
+    def run(chunks: list[Delivery], batch_id: int) -> None:
+        prepared = prepare(read_chunks(spark, [chunk.path for chunk in chunks]))
+        records, seen = materialize_measured(prepared, numbers=F.collect_set("chunk_no"), n_rows=F.count("*"))
+        numbers = sorted(seen["numbers"])
+        for chunk_no in numbers if by_chunk else numbers[-1:]:
+            own = records.where(F.col("chunk_no") == chunk_no) if by_chunk and len(numbers) > 1 else records
             for store, changes in sinks:
-                feed.commit_once(store, [batch_id, chunk_no], partial(changes, arrival))
+                feed.commit_once(store, [batch_id, chunk_no], partial(changes, Arrival(own, chunk_no, seen["n_rows"])))
 
-    return feed.start_runs(feed.records(sinks[0].store.spark).writeStream, run)
+    return feed.start_chunks(spark, run)
 
 
 class LiveTable(ABC):

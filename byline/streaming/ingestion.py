@@ -8,11 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from byline.functions.text import has_doi
 from byline.operators.cleaning import clean_fields
-from byline.operators.merge import Merge
-from byline.operators.taxonomy import ALWAYS, extract_entries
+from byline.plans.loading import graph_changes, merge_into
+from byline.sources.deliveries import due_entries
 from byline.sources.store import Changes, Commit, GraphStore, Table, TableStore
-from byline.sources.taxonomy_files import read_pages
-from byline.sources.workspace import materialize_measured
 from byline.streaming.feed import Arrival, Feed, Sink, follow
 
 # Ledger column: the graph table whose rows it counts.
@@ -25,19 +23,6 @@ _LEDGER_COUNTS = {
 }
 
 
-def due_entries(pages_path: str, arrival: Arrival, head: Commit) -> tuple[DataFrame, dict[str, int]]:
-    """The entries of the pages up to an arrival's chunk that ``head`` has not seen, and the progress they make.
-
-    A page without a number may be saved anew at any time, so it is due before every chunk.
-    """
-    source = f"pages {pages_path}"
-    last_merged = head.progress.get(source, ALWAYS)
-    pages = read_pages(arrival.records.sparkSession, pages_path)
-    due = pages.where(F.col("chunk_no").isNull() | F.col("chunk_no").between(last_merged + 1, arrival.chunk_no))
-    entries, seen = materialize_measured(extract_entries(due), last=F.max("chunk_no"))
-    return entries, {source: last_merged if seen["last"] is None else seen["last"]}
-
-
 class Ledger(TableStore):
     """How many records each chunk brought, and how large the graph was after it."""
 
@@ -61,9 +46,11 @@ def start_ingestion(
     """
 
     def merge(arrival: Arrival, head: Commit) -> Changes:
-        entries, progress = due_entries(pages_path, arrival, head) if pages_path else (None, {})
+        entries, progress = None, {}
+        if pages_path:
+            entries, progress = due_entries(store.spark, pages_path, head.progress, arrival.chunk_no)
         records = arrival.records.where(has_doi())
-        return Changes(Merge(store.graph(head, needed_dois=records), records, entries).changes(), progress)
+        return graph_changes(merge_into(store, head, records, arrival.n_rows, entries), progress)
 
     def note(arrival: Arrival, _: Commit) -> Changes:
         loaded = store.head()

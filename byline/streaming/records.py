@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from byline import schemas
 from byline.functions.text import has_doi, iso_date
 from byline.operators import taxonomy
-from byline.operators.cleaning import clean, listed_codes
-from byline.operators.joins import skew_join
+from byline.operators.cleaning import listed_codes
+from byline.operators.joins import prefiltered, skew_join
+from byline.plans.preparation import clean_chunks
+from byline.sources.deliveries import due_entries
+from byline.sources.files import FileSystem
 from byline.sources.store import Changes, Commit, Table
 from byline.streaming.feed import Arrival, Feed, LiveTable
-from byline.streaming.ingestion import due_entries
 
 LATE_AFTER_DAYS = 30
 
@@ -22,9 +24,9 @@ LOADED_FIELDS = ["doi", "title", "report_no", "update_date", "categories", "comm
 
 
 def start_cleaning(spark: SparkSession, feed: Feed, handoff_path: str) -> StreamingQuery:
-    """Append arriving records, cleaned, to a hand-off folder. Its file log shows each row exactly once."""
-    cleaned = clean(feed.records(spark).withColumnRenamed("block", "origin"), keep=["seq", "origin"])
-    return feed.start(cleaned.writeStream.format("json").option("path", handoff_path))
+    """Clean each arriving chunk, exactly once, into a hand-off of its own in the folder ``handoff_path``."""
+    FileSystem(spark, handoff_path).make_folder(handoff_path)
+    return feed.start_chunks(spark, lambda chunks, _: clean_chunks(spark, chunks, handoff_path))
 
 
 class LabelledRecords(LiveTable):
@@ -44,8 +46,8 @@ class LabelledRecords(LiveTable):
         return listed_codes(raw, ["seq", "chunk_no", "doi"])
 
     def changes(self, arrival: Arrival, head: Commit) -> Changes:
-        entries, progress = due_entries(self.pages_path, arrival, head)
-        listed = taxonomy.latest_names(entries)
+        entries, progress = due_entries(self.store.spark, self.pages_path, head.progress, arrival.chunk_no)
+        listed = self.categories.limit(0) if entries is None else taxonomy.latest_names(entries)
         in_force = taxonomy.overlay(self.categories, self.store.read("listed", head), listed)
         labelled = skew_join(arrival.records, in_force.withColumnRenamed("name", "category_name"), "code")
         return Changes({"result": labelled, "listed": listed}, progress)
@@ -73,7 +75,7 @@ class FirstDeliveries(LiveTable):
     def changes(self, arrival: Arrival, head: Commit) -> Changes:
         first = F.min_by(F.struct("chunk_no", "seq", *LOADED_FIELDS), "turn")
         firsts = arrival.records.groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
-        seen = self.store.read("result", head).select("digest").join(firsts, "digest", "left_semi")
+        seen = prefiltered(self.store.read("result", head), arrival.records, ["digest"], arrival.n_rows)
         return Changes({"result": firsts.join(seen, "digest", "left_anti")})
 
 

@@ -14,12 +14,12 @@ from byline.functions.text import category_codes, has_doi, iso_date
 from byline.graph import Graph
 from byline.operators.cleaning import clean_fields, listed_codes
 from byline.operators.code_pairs import code_sets, count_pairs, expand_pairs, in_both_orders
-from byline.operators.joins import narrowed, new_rows
+from byline.operators.joins import narrowed, prefiltered
 from byline.operators.merge import Merge
 from byline.operators.taxonomy import with_known_codes
 from byline.schemas import PERSON_KEY
 from byline.sources.store import Changes, Commit, Table, TableStore
-from byline.sources.workspace import materialize
+from byline.sources.workspace import materialize, materialize_counted
 from byline.streaming.feed import Arrival, Feed, LiveTable
 
 
@@ -86,7 +86,7 @@ class LatestPublications(LiveTable):
         fresh = admitted.selectExpr(
             "doi", "1L AS n_records", "seq AS last_seq", "id", "update_date", "update_date AS newest_date", "turn"
         )
-        before = narrowed(self.store.read("result", head, needed=fresh), fresh, ["doi"])
+        before = narrowed(self.store.look_up("result", head, fresh, arrival.n_rows), fresh, ["doi"], arrival.n_rows)
         merged = (
             fresh.unionByName(before)
             .groupBy("doi")
@@ -128,13 +128,13 @@ class TopAuthors(LiveTable):
             publication=self.graph.publication.unionByName(self.store.read("new_dois", head), allowMissingColumns=True),
             is_author=self.graph.is_author.unionByName(self.store.read("new_authorships", head)),
         )
-        merge = Merge(graph, arrival.records.where(has_doi()))
-        added = materialize(new_rows(merge.authorships(), graph.is_author))
+        merge = Merge(graph, arrival.records.where(has_doi()), n_records=arrival.n_rows)
+        added, n_added = materialize_counted(merge.new_authorships())
         contenders = graph.is_author.unionByName(added)
         if head.version:
             # Counts only grow, so a leader either led before or has just gained a publication.
             persons = added.select(PERSON_KEY).union(self.store.read("result", head).select(PERSON_KEY))
-            contenders = narrowed(contenders, persons, PERSON_KEY)
+            contenders = prefiltered(contenders, persons, PERSON_KEY, n_added + head.version * self.limit)
         leaders = reports.top_authors(contenders, self.limit).selectExpr(f"{arrival.chunk_no}L AS chunk_no", "*")
         return Changes({"result": leaders, "new_dois": merge.new_dois(), "new_authorships": added})
 
@@ -165,7 +165,7 @@ class CategoryPairs(LiveTable):
     def changes(self, arrival: Arrival, head: Commit) -> Changes:
         offered = arrival.records.join(self.graph.category, "code", "left_semi").select("doi", "code")
         stored = self.graph.is_in.unionByName(self.store.read("new_listings", head))
-        before = narrowed(stored, offered, ["doi"])
+        before = prefiltered(stored, arrival.records, ["doi"], arrival.n_rows)
         grown = materialize(
             offered.unionByName(before.selectExpr("*", "code AS old_code"), allowMissingColumns=True)
             .groupBy("doi")

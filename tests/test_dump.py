@@ -7,7 +7,7 @@ import pytest
 
 from byline.plans import dump
 from byline.sources.records import read_lines
-from byline.sources.staging import read_staged, write_record_chunks
+from byline.sources.staging import COMPLETE, read_staged, write_record_chunks
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import write_file
 
@@ -34,10 +34,10 @@ def test_chunks_are_consecutive_and_replace_those_of_an_earlier_run(spark, lines
     assert_same_rows(set_aside.select("line_text"), [(line,) for line in BROKEN])
 
 
-def test_large_chunks_continue_in_further_files(spark, lines, tmp_path):
+def test_large_chunks_are_folders_of_pieces(spark, lines, tmp_path):
     folder = tmp_path / "chunks"
     dump.split_dump(lines, str(folder), n_chunks=2, chunk_size=None, lines_per_file=2)
-    assert len(chunk_files(folder)) == 6
+    assert [len(list(chunk.glob("part-*"))) for chunk in folder.glob("*.json")] == [3, 3]
     staged = read_staged(spark, str(folder)).orderBy("turn").collect()
     assert [(row.chunk_no, row.id) for row in staged] == [(number // 5, str(number % 7)) for number in range(10)]
 
@@ -46,12 +46,14 @@ def test_large_chunks_continue_in_further_files(spark, lines, tmp_path):
 def test_records_are_written_in_load_order(spark, tmp_path, lines_per_file):
     raw = spark.range(0, 600, 1, 4).selectExpr("id * 7 % 600 AS seq", "array(10L, -1L, 9L)[int(id % 3)] AS chunk_no")
     files = write_record_chunks(raw, str(tmp_path), lines_per_file)
-    contents = [(file.chunk_no, Path(file.path).read_text().splitlines()) for file in files]
+    pieces = [(no, piece) for no, path in files for piece in sorted(Path(path).glob("part-*")) or [Path(path)]]
+    contents = [(chunk_no, piece.read_text().splitlines()) for chunk_no, piece in pieces]
     written = [(chunk_no, json.loads(line)["seq"]) for chunk_no, content in contents for line in content]
     assert written == sorted(raw.select("chunk_no", "seq").collect())
     assert max(len(content) for _, content in contents) <= 2 * lines_per_file
-    assert sorted(reversed(files), key=lambda file: Path(file.path).stat().st_mtime) == files
-    assert not [path for path in tmp_path.iterdir() if path.is_dir()]
+    stamps = [next(Path(path).glob(COMPLETE), Path(path)).stat().st_mtime for _, path in files]
+    assert len(files) == 3 and stamps == sorted(set(stamps))
+    assert {str(path) for path in tmp_path.iterdir() if path.is_dir()} <= {file.path for file in files}
 
 
 def test_line_order_survives_many_files_and_blocks(spark, tmp_path):

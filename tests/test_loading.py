@@ -5,8 +5,8 @@ import pytest
 from byline import schemas
 from byline.plans import loading, preparation, reporting
 from byline.plans.drills import FailingGraphStore, PlannedOutage
-from byline.sources.staging import read_staged
-from byline.sources.store import GraphStore
+from byline.sources.staging import read_staged, staged_chunks
+from byline.sources.store import CHANGE_LOG, GraphStore
 from byline.sources.taxonomy_files import read_pages
 from tests import samples
 from tests.comparing import assert_same_graph, assert_same_rows, rows_of
@@ -85,6 +85,57 @@ def test_each_chunk_sees_the_taxonomy_of_its_time(store, staged):
     assert_same_rows(graph.person, GRAPH["person"])
 
 
+def test_a_later_run_takes_only_the_new_chunks_and_pages(store, tmp_path):
+    folders = str(tmp_path / "staging"), str(tmp_path / "pages")
+    write_file(tmp_path / "pages" / "page_0.html", PAGE)
+    # Merging the first chunk twice would attach the record that came too early for its DOI.
+    for chunk_no, records in enumerate([RECORDS, RECORDS[6:7]]):
+        write_records(tmp_path / "staging" / f"chunk_{chunk_no}.json", records)
+        loading.ingest_staged(store, *folders)
+    write_records(tmp_path / "staging" / "chunk_2.json" / "part-00000.txt", RECORDS)
+    loading.ingest_staged(store, *folders)
+    assert store.head().version == 2
+
+    write_file(tmp_path / "pages" / "page_1.html", WIDER_PAGE)
+    loading.ingest_staged(store, *folders, archive=str(tmp_path / "archive"))
+    assert_same_graph(store.graph(), GRAPH | {"category": [*GRAPH["category"], ("zz.none", "Known now")]})
+    assert [path.name for path in tmp_path.glob("staging/*")] == ["chunk_2.json"]
+
+
+def test_a_new_taxonomy_file_is_merged_without_the_old_handoff(spark, store, taxonomy, tmp_path):
+    handoff = str(hand_off(spark, tmp_path))
+    loading.load_handoff(store, handoff, taxonomy)
+    loading.load_handoff(store, handoff, write_file(tmp_path / "taxonomy.json", '[{"code": "zz.none", "name": "New"}]'))
+    assert_same_graph(store.graph(), GRAPH | {"category": [*GRAPH["category"], ("zz.none", "New")]})
+
+
+def test_a_cycle_keeps_a_handoff_until_it_is_loaded_and_logs_each_change_once(spark, store, tmp_path):
+    folders = str(tmp_path / "staging"), write_file(tmp_path / "page.html", PAGE), str(tmp_path / "handoffs")
+    write_records(tmp_path / "staging" / "chunk_0.json", RECORDS[:7])
+    with pytest.raises(PlannedOutage):
+        loading.run_cycle(FailingGraphStore(spark, store.path), *folders)
+    assert not list(tmp_path.glob("staging/*.json")) and len(list(tmp_path.glob("handoffs/handoff_*"))) == 1
+
+    loading.run_cycle(store, *folders)
+    write_records(tmp_path / "staging" / "chunk_0.json", RECORDS[7:])
+    for _ in range(2):
+        loading.run_cycle(store, *folders)
+    assert_same_graph(store.graph(), GRAPH)
+    assert not list(tmp_path.glob("staging/*.json")) and not list(tmp_path.glob("handoffs/handoff_*"))
+    log = store.read(CHANGE_LOG)
+    assert log.where("action = 'inserted'").count() == sum(map(len, GRAPH.values()))
+    assert rows_of(log.where("action = 'updated'"), "run_no", "title") == [(2, "Iron  films II")]
+
+
+def test_a_chunk_that_was_not_retired_is_not_handed_off_again(spark, store, tmp_path):
+    folders = str(tmp_path / "staging"), write_file(tmp_path / "page.html", PAGE), str(tmp_path / "handoffs")
+    write_records(tmp_path / "staging" / "chunk_0.json", RECORDS)
+    preparation.clean_chunks(spark, staged_chunks(spark, folders[0]), folders[2])
+    loading.load_waiting(store, *folders[1:])
+    loading.run_cycle(store, *folders)
+    assert_same_graph(store.graph(), GRAPH)
+
+
 def test_records_that_a_later_page_admits_are_staged_again(spark, staged, tmp_path):
     raw, pages, folder = read_staged(spark, staged[0]), read_pages(spark, staged[1]), str(tmp_path / "again")
     found = preparation.backfill_rejected(raw, pages, samples.frame(spark, [], schemas.CATEGORY), folder)

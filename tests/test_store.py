@@ -25,8 +25,8 @@ def append(store, rows, base=None):
 
 
 def test_newer_rows_win_and_small_folders_are_merged(store, monkeypatch):
-    monkeypatch.setattr("byline.sources.store.MAX_FOLDERS", 4)
-    n_commits = 6
+    monkeypatch.setattr("byline.sources.store.FAN_IN", 2)
+    n_commits = 7
     for number in range(n_commits):
         append(store, [("shared", number), (f"own {number}", None)])
     own_rows = [(f"own {number}", None) for number in range(n_commits)]
@@ -35,6 +35,15 @@ def test_newer_rows_win_and_small_folders_are_merged(store, monkeypatch):
     assert len(store.head().folders["keyed"]) == 3
 
 
+def test_appends_rewrite_a_row_only_a_few_times_and_never_the_base(spark, store):
+    store.replace(store.head(), {"log": frame(spark, [("base", -1)], ROW)})
+    for number in range(64):
+        store.append(store.head(), Changes({"log": frame(spark, [("added", number)], ROW)}))
+    assert sorted(rows_of(store.read("log"), "value")) == [(number,) for number in range(-1, 64)]
+    n_writes = dict(spark.read.parquet(f"{store.path}/log/*").groupBy("value").count().collect())
+    assert n_writes[-1] == 1 and max(n_writes.values()) == 3 and len(store.head().folders["log"]) == 2
+
+
 def test_a_reader_keeps_its_version(store):
     append(store, [("a", 1)])
     earlier = store.read("keyed")
