@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from byline.analytics.authors import publications_by_code
@@ -20,7 +18,7 @@ from byline.graph import Graph
 from byline.learning.history import CUTOFF, past_authorships
 from byline.operators.code_pairs import count_pairs
 from byline.operators.joins import skew_join
-from byline.operators.ranking import with_position
+from byline.operators.ranking import top_per_group, with_position
 from byline.operators.taxonomy import with_known_codes
 from byline.schemas import PERSON_KEY
 from byline.sources.workspace import materialize, materialize_measured
@@ -28,8 +26,6 @@ from byline.sources.workspace import materialize, materialize_measured
 # Words are hashed into this many features, which bounds the model whatever the vocabulary.
 N_WORD_FEATURES = 2**15
 N_RECOMMENDATIONS = 3
-# Affinities are learned among this many most popular codes, which bounds their matrix at 8 MB.
-MAX_MODEL_CODES = 1000
 # Added to a code's number of users, so that a code with very few does not dominate.
 DOUBT_USERS = 10
 N_CLUSTERS = 12
@@ -72,27 +68,26 @@ def predict_main_code(raw: DataFrame, categories: DataFrame, n_features: int = N
     return to_code.transform(predicted).selectExpr("seq", "listed_code AS label_code", "predicted_code")
 
 
-def recommend_codes(
-    graph: Graph, cutoff: date = CUTOFF, limit: int = N_RECOMMENDATIONS, max_model_codes: int = MAX_MODEL_CODES
-) -> DataFrame:
+def recommend_codes(graph: Graph, cutoff: date = CUTOFF, limit: int = N_RECOMMENDATIONS) -> DataFrame:
     """The codes that each author is most likely to enter after ``cutoff``, learned from the time before.
 
     A code scores the share of the users of each of the author's own codes who use it too, averaged by
-    the author's mix. Ties go to the more popular code.
+    the author's mix. Ties go to the more popular code. Authors with the same mix are scored once.
     """
     codes, authors = _code_mixes(past_authorships(graph, cutoff), graph.is_in)
-    affinities = _affinities(codes, authors, max_model_codes)
-    n_modelled = len(affinities)
-    scored = F.filter(_best_axes(authors.sparkSession, affinities, limit), lambda choice: choice["score"] >= 0)
-    # Codes too rare for the model score 0, and follow by popularity for authors who have used nearly all others.
-    rarer = f"array_except(sequence({n_modelled}L, {n_modelled + limit} + size(mix)), mix.axis)"
-    padded = f"slice(concat(best, transform({rarer}, axis -> struct(axis, 0D AS score))), 1, {limit})"
-    ranked = (
-        authors.withColumn("best", scored)
-        .selectExpr(*PERSON_KEY, f"posexplode(if(size(best) = {limit}, best, {padded})) AS (index, choice)")
-        .selectExpr(*PERSON_KEY, "index + 1 AS place", "choice.*")
+    mixes = materialize(authors.select("mix").distinct().withColumn("mix_no", F.monotonically_increasing_id()))
+    used = mixes.selectExpr("mix_no", "mix.axis AS own", "inline(mix)")
+    related = skew_join(used, _affinities(codes, authors), "axis", where="NOT array_contains(own, other)")
+    # Where too few codes are related, the most popular unused ones follow with a score of 0.
+    popular = f"explode(slice(array_except(sequence(0L, {limit} + size(mix)), mix.axis), 1, {limit}))"
+    scores = (
+        related.selectExpr("mix_no", "other AS axis", "share * affinity AS score")
+        .union(mixes.selectExpr("mix_no", popular, "0D"))
+        .groupBy("mix_no", "axis")
+        .agg(F.round(F.sum("score"), 12).alias("score"))
     )
-    return skew_join(ranked, codes, "axis").select(*PERSON_KEY, "place", "code", "score")
+    best = skew_join(top_per_group(scores, ["mix_no"], [F.desc("score"), "axis"], limit), codes, "axis")
+    return skew_join(authors, best.join(mixes, "mix_no"), "mix").select(*PERSON_KEY, "place", "code", "score")
 
 
 def cluster_authors(graph: Graph, n_clusters: int = N_CLUSTERS) -> DataFrame:
@@ -116,34 +111,12 @@ def cluster_authors(graph: Graph, n_clusters: int = N_CLUSTERS) -> DataFrame:
     return clustered.selectExpr(*PERSON_KEY, "size(mix) AS n_codes", "cluster_no")
 
 
-def _affinities(codes: DataFrame, authors: DataFrame, max_codes: int) -> np.ndarray:
-    """By axis, the share of the users of one code who use another code too."""
-    n_users = [row.n_users for row in codes.orderBy("axis").take(max_codes)]
-    modelled = authors.selectExpr(f"filter(mix.axis, axis -> axis < {max_codes}) AS codes")
-    first, second, n_shared = (column.to_numpy() for column in count_pairs(modelled, "n_shared").toArrow().columns)
-    shared = np.zeros((len(n_users), len(n_users)))
-    shared[first, second] = shared[second, first] = n_shared
-    return shared / np.add(n_users, DOUBT_USERS)[:, np.newaxis]
-
-
-def _best_axes(spark: SparkSession, affinities: np.ndarray, limit: int) -> Column:
-    """For an author's ``mix``, the ``axis`` and ``score`` of the best codes. Their own codes score below 0."""
-    matrix = spark.sparkContext.broadcast(affinities)
-
-    @F.arrow_udf("array<struct<axis: bigint, score: double>>")
-    def choose(mixes: pa.Array) -> pa.Array:
-        authors = np.repeat(np.arange(len(mixes)), mixes.value_lengths().to_numpy())
-        axes, shares = (field.to_numpy() for field in mixes.flatten().flatten())
-        dense = np.zeros((len(mixes), len(matrix.value)))
-        modelled = axes < len(matrix.value)
-        dense[authors[modelled], axes[modelled]] = shares[modelled]
-        scores = np.where(dense > 0, -1.0, dense @ matrix.value)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
-        fields = {"axis": best.ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel()}
-        choices = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.FixedSizeListArray.from_arrays(choices, best.shape[1]).cast(pa.list_(choices.type))
-
-    return choose("mix")
+def _affinities(codes: DataFrame, authors: DataFrame) -> DataFrame:
+    """The share of the users of the code on an ``axis`` who use an ``other`` too, wherever there are any."""
+    pairs = count_pairs(authors.selectExpr("mix.axis AS codes"), "n_shared")
+    both_ways = pairs.selectExpr("stack(2, code1, code2, code2, code1) AS (axis, other)", "n_shared")
+    affinity = f"n_shared / (n_users + {DOUBT_USERS}) AS affinity"
+    return materialize(skew_join(both_ways, codes, "axis").selectExpr("axis", "other", affinity))
 
 
 def _code_mixes(is_author: DataFrame, is_in: DataFrame) -> tuple[DataFrame, DataFrame]:

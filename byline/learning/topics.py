@@ -2,114 +2,104 @@
 
 A title is too short to mix topics, so the model is a mixture of unigrams (Nigam et al., Machine Learning
 2000): each title has one topic, and each topic its own word frequencies. It is fitted by expectation
-maximisation. A pass scans the titles without shuffling them and sums a table of words by topics.
+maximisation. The model is a table with one row per word that is joined to the titles, so it holds any vocabulary.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.functions.text import words
 from byline.graph import Graph
 from byline.operators.code_pairs import code_sets
-from byline.sources.workspace import materialize, materialize_counted
+from byline.operators.joins import skew_join
+from byline.operators.ranking import top_per_group
+from byline.sources.workspace import materialize_counted, materialize_measured
 
 N_TOPICS = 20
-N_PASSES = 8
 N_TERMS = 8
-# The model holds one number per word and topic, so this bounds its size whatever the number of titles.
-VOCABULARY_SIZE = 50_000
-# A word in more than this share of the titles, and in more than a handful, says nothing about a topic.
-COMMON_SHARE = 0.02
-HANDFUL = 20
 SMOOTHING = 0.1
-
-_RESULT = "topic_no int, terms array<string>, code string, year int, n_publications bigint, share double"
+# Fitting stops once a pass raises the log-likelihood by less than this per title.
+LIKELIHOOD_TOLERANCE = 0.01
 
 
-def title_topics(graph: Graph, n_topics: int = N_TOPICS, n_passes: int = N_PASSES) -> DataFrame:
+def title_topics(graph: Graph, n_topics: int = N_TOPICS, tolerance: float = LIKELIHOOD_TOLERANCE) -> DataFrame:
     """Each topic with its leading ``terms``, and its publications and their ``share`` per code and year.
 
-    Titles start out grouped by category, after which only their words count. A publication counts under
-    its most likely topic in each of its codes; a missing code or year is null.
+    Titles start out grouped by category, after which only their words count: all but stop words, each the less
+    the more titles have it. A publication counts under its most likely topic in each of its codes. A missing
+    code or year is null, and so is the topic of a title without words.
     """
-    spark = graph.publication.sparkSession
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    worded, n_titles = materialize_counted(
+    titles, n_titles = materialize_counted(
         graph.publication.where("title IS NOT NULL")
         .join(code_sets(graph.is_in, ["doi"]), "doi", "left")
         .select("codes", F.year("update_date").alias("year"), F.array_except(words("title"), stop_words).alias("words"))
+        .withColumn("title_no", F.monotonically_increasing_id())
     )
-    if not n_titles:
-        return spark.createDataFrame([], _RESULT)
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="vector", vocabSize=VOCABULARY_SIZE, maxDF=max(COMMON_SHARE * n_titles, HANDFUL)
-    ).fit(worded)
-    vocabulary = vectorizer.vocabulary
-    # Every title gets one term beyond the vocabulary, whose counts are therefore the sizes of the topics.
-    titles = materialize(
-        vectorizer.transform(worded).select(
-            "codes",
-            "year",
-            F.array_append(F.unwrap_udt("vector")["indices"], len(vocabulary)).alias("term_nos"),
-            F.expr(f"pmod(xxhash64(coalesce(slice(codes, 1, 1), words)), {n_topics}) AS first_topic"),
-        )
-    )
-
-    memberships = F.expr(f"transform(sequence(0, {n_topics - 1}), topic -> double(topic = first_topic))")
-    for _ in range(n_passes):
-        counts = _count_terms(titles.withColumn("memberships", memberships), len(vocabulary) + 1, n_topics)
-        memberships = _memberships(spark, counts)
+    first_topic = F.expr(f"pmod(xxhash64(coalesce(slice(codes, 1, 1), words)), {n_topics})")
+    members = titles.withColumn("shares", F.array(*((first_topic == no).cast("double") for no in range(n_topics))))
+    likelihood, gain = -math.inf, math.inf
+    while gain > tolerance * n_titles:
+        model = _fit_words(members, n_topics, n_titles)
+        members, seen = materialize_measured(_weigh_titles(titles, model, n_topics), fit=F.sum("fit"))
+        likelihood, gain = seen["fit"] or 0.0, (seen["fit"] or 0.0) - likelihood
 
     share = F.col("n_publications") / F.sum("n_publications").over(Window.partitionBy("code", "year"))
-    terms = F.array(*(F.lit(leading).cast("array<string>") for leading in _leading_terms(counts, vocabulary)))
+    topics = members.selectExpr("title_no", "int(array_position(shares, array_max(shares))) - 1 AS topic_no")
     return (
-        titles.withColumn("memberships", memberships)
-        .withColumn("topic_no", F.expr("int(array_position(memberships, array_max(memberships))) - 1"))
+        titles.join(topics, "title_no", "left")
         .withColumn("code", F.explode_outer("codes"))
         .groupBy("topic_no", "code", "year")
         .agg(F.count("*").alias("n_publications"))
-        .withColumns({"terms": terms[F.col("topic_no")], "share": share})
-        .select("topic_no", "terms", "code", "year", "n_publications", "share")
+        .join(_leading_terms(model), "topic_no", "left")
+        .select("topic_no", "terms", "code", "year", "n_publications", share.alias("share"))
     )
 
 
-def _count_terms(titles: DataFrame, n_terms: int, n_topics: int) -> np.ndarray:
-    """How often each term occurs in each topic, with every title divided by its ``memberships``."""
-    by_topic = [f"memberships[{topic}] AS topic_{topic}" for topic in range(n_topics)]
-    sums = (
-        titles.selectExpr("explode(term_nos) AS term_no", *by_topic)
-        .groupBy("term_no")
-        .sum(*(f"topic_{topic}" for topic in range(n_topics)))
-        .toArrow()
-    )
-    counts = np.zeros((n_terms, n_topics))
-    counts[sums["term_no"].to_numpy()] = np.column_stack([column.to_numpy() for column in sums.columns[1:]])
-    return counts
+def _summed(column: str, n_topics: int) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce(sum({column}[{no}]), 0)' for no in range(n_topics))})")
 
 
-def _memberships(spark: SparkSession, counts: np.ndarray) -> Column:
-    """The probability of each topic, given a title's ``term_nos``."""
-    smoothed = counts + SMOOTHING
-    smoothed[:-1] /= smoothed[:-1].sum(axis=0)
-    log_weights = spark.sparkContext.broadcast(np.log(smoothed))
+def _fit_words(members: DataFrame, n_topics: int, n_titles: int) -> DataFrame:
+    """Per ``word`` and topic, its weighted ``counts`` and the weighted logarithm of its chance, ``evidence``."""
+    weight = F.log1p(n_titles / F.count("*")) / math.log1p(max(n_titles, 1))
+    counted, seen = materialize_measured(
+        members.select(F.explode("words").alias("word"), "shares")
+        .groupBy("word")
+        .agg(weight.alias("weight"), _summed("shares", n_topics).alias("counts"))
+        .withColumn("counts", F.expr("transform(counts, count -> count * weight)")),
+        totals=_summed("counts", n_topics),
+        n_words=F.count("*"),
+    )
+    totals = F.lit([total + SMOOTHING * seen["n_words"] for total in seen["totals"]])
+    evidence = F.zip_with("counts", totals, lambda count, total: F.col("weight") * F.log((count + SMOOTHING) / total))
+    return counted.withColumn("evidence", evidence)
 
-    @F.arrow_udf("array<double>")
-    def weigh(term_nos: pa.Array) -> pa.Array:
-        starts = term_nos.offsets.to_numpy()
-        scores = np.add.reduceat(log_weights.value[term_nos.flatten().to_numpy()], starts[:-1] - starts[0])
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        probabilities = odds / odds.sum(axis=1, keepdims=True)
-        return pa.FixedSizeListArray.from_arrays(probabilities.ravel(), odds.shape[1]).cast(pa.list_(pa.float64()))
 
-    return weigh("term_nos")
+def _weigh_titles(titles: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
+    """Each title's ``shares`` of the topics, which are equally likely beforehand, and its log-likelihood ``fit``."""
+    occurrences = titles.select("title_no", F.explode("words").alias("word"))
+    return (
+        skew_join(occurrences, model.select("word", "evidence"), "word")
+        .groupBy("title_no")
+        .agg(F.collect_list("word").alias("words"), _summed("evidence", n_topics).alias("scores"))
+        .withColumn("best", F.array_max("scores"))
+        .withColumn("fit", F.expr("best + ln(aggregate(scores, 0D, (sum, score) -> sum + exp(score - best)))"))
+        .selectExpr("title_no", "words", "fit", "transform(scores, score -> exp(score - fit)) AS shares")
+    )
 
 
-def _leading_terms(counts: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+def _leading_terms(model: DataFrame) -> DataFrame:
     """For each topic, the words that are both frequent in it and rare elsewhere."""
-    relevance = counts[:-1] ** 2 / counts[:-1].sum(axis=1, keepdims=True)
-    return [[vocabulary[term_no] for term_no in np.argsort(-topic, kind="stable")[:N_TERMS]] for topic in relevance.T]
+    relevant = (
+        model.withColumn("total", F.expr("aggregate(counts, 0D, (sum, count) -> sum + count)"))
+        .selectExpr("word", "total", "posexplode(counts) AS (topic_no, count)")
+        .selectExpr("topic_no", "word", "count * count / total AS relevance")
+    )
+    leading = top_per_group(relevant, ["topic_no"], [F.desc("relevance"), "word"], N_TERMS)
+    return leading.groupBy("topic_no").agg(F.expr("sort_array(collect_list(struct(place, word))).word AS terms"))

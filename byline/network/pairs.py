@@ -42,35 +42,40 @@ def coauthor_edges(is_author: DataFrame) -> DataFrame:
 def top_coauthors(network: Network, limit: int = LIMIT) -> DataFrame:
     """Every author's closest co-authors, exactly, with their total number of co-authors.
 
-    Two persons who share nothing but their common home count 1, and ties go to the lower name. So of
-    those, only the first ``limit + 1`` names of each home can be among anyone's closest.
+    Ties go to the lower name. So of a set of twins, and of those who share nothing with someone but their
+    common home, only the first ``limit + 1`` names can be among anyone's closest, counting themselves.
     """
 
-    def closest(pairs: DataFrame) -> DataFrame:
-        return top_per_group(pairs, ["person"], [F.desc("n_publications"), "other"], limit)
+    def closest(pairs: DataFrame, n_places: int) -> DataFrame:
+        return top_per_group(pairs.drop("place"), ["person"], [F.desc("n_publications"), "other"], n_places)
 
-    members = materialize(network.members)
-    others = members.selectExpr("paper", "person AS other", "home AS other_home")
+    members, homes = network.members, network.homes
+    others = members.selectExpr("paper", "person AS other", "home AS other_home", "weight AS other_weight")
+    ends = "struct(person, weight), struct(other AS person, other_weight AS weight)"
     away_from_home = both_ways(
         materialize(
             tiled_join(members.where("paper != home"), others, "paper")
             .where("other_home = paper OR person < other")
-            .groupBy(F.least("person", "other"), F.greatest("person", "other"))
-            .agg(F.expr("count(*) + max(int(home = other_home))"), F.expr("bool_or(home != other_home)"))
-            .toDF("person", "other", "n_publications", "is_tie")
+            .groupBy(F.expr(f"least({ends}) AS lower"), F.expr(f"greatest({ends}) AS upper"))
+            .agg(F.expr("count(*) + max(int(home = other_home)) AS n"), F.expr("any(home != other_home) AS is_tie"))
+            .select("lower.*", "upper.*", "n", "is_tie")
+            .toDF("person", "weight", "other", "other_weight", "n_publications", "is_tie")
         )
     )
-    homes = network.homes.select("person", "home")
-    first_names = top_per_group(homes, ["home"], ["person"], limit + 1).selectExpr("home", "person AS other")
-    at_home = skew_join(homes, first_names, "home", where="person != other").selectExpr("person", "other", "1L")
-    contenders = closest(away_from_home.drop("is_tie")).drop("place").union(at_home)
-    ranked = closest(contenders.groupBy("person", "other").agg(F.max("n_publications").alias("n_publications")))
+    met = away_from_home.select("person", "other", "n_publications").union(homes.select("person", "person", "n_papers"))
+    first_names = top_per_group(network.twins, ["home"], ["person"], limit + 1).selectExpr("home", "person AS other")
+    contenders = (
+        network.with_first_twins(closest(met, limit + 1).drop("place"), limit + 1)
+        .union(skew_join(homes, first_names, "home").selectExpr("person", "other", "1L"))
+        .groupBy("person", "other")
+        .agg(F.max("n_publications").alias("n_publications"))
+    )
 
     housemates = skew_join(homes, network.home_sizes, "home").selectExpr("person", "home_size - 1 AS n")
-    ties = away_from_home.where("is_tie").selectExpr("person", "1L")
+    ties = away_from_home.where("is_tie").select("person", "other_weight")
     degrees = housemates.union(ties).groupBy("person").agg(F.sum("n").alias("n_coauthors"))
-    listed = ranked.join(degrees, "person").join(network.persons, "person")
-    named = network.with_names(listed, "other", "coauthor_name", "coauthor_last_name")
+    listed = network.for_all_twins(closest(contenders, limit + 1).join(degrees, "person")).where("person != other")
+    named = network.with_names(closest(listed, limit), "other", "coauthor_name", "coauthor_last_name")
     return named.select(*PERSON_KEY, "place", "coauthor_name", "coauthor_last_name", "n_publications", "n_coauthors")
 
 
@@ -112,9 +117,10 @@ def inseparable_authors(
 
     Two such authors have so few papers apart that they must share one of their smallest (Chaudhuri,
     Ganti and Kaushik, ICDE 2006). Candidates therefore come from small teams, and no pair is missed.
+    Twins are compared once and paired only in the result.
     """
     part, whole = threshold.as_integer_ratio()
-    prolific = network.persons.where(F.col("n_papers") >= min_papers).select("person", "n_papers")
+    prolific = network.homes.where(F.col("n_papers") >= min_papers).select("person", "n_papers", "weight")
     links = network.links.select("person", "paper")
     ranked = with_position_in_group(skew_join(links, prolific, "person"), ["person"], ["paper"], "paper_no")
     smallest = materialize(ranked.where(f"(n_papers - paper_no) * {whole} >= n_papers * {part}").drop("paper_no"))
@@ -132,6 +138,15 @@ def inseparable_authors(
         .count()
         .where(f"count * {whole} >= (n_links - count) * {part}")
     )
-    half_named = network.with_names(similar, "person", "name1", "last_name1")
+    alike = similar.selectExpr("person", "other", "count / (n_links - count) AS jaccard").union(
+        prolific.where("weight > 1").selectExpr("person", "person", "1D")
+    )
+    for end in ("person", "other"):
+        twins = network.twins.selectExpr(f"twin AS {end}", f"person AS {end}_twin")
+        alike = tiled_join(materialize(alike), twins, end)
+    pairs = alike.where("person != other OR person_twin < other_twin").selectExpr(
+        "least(person_twin, other_twin) AS person", "greatest(person_twin, other_twin) AS other", "jaccard"
+    )
+    half_named = network.with_names(pairs, "person", "name1", "last_name1")
     named = network.with_names(half_named, "other", "name2", "last_name2")
-    return named.selectExpr("name1", "last_name1", "name2", "last_name2", "count / (n_links - count) AS jaccard")
+    return named.select("name1", "last_name1", "name2", "last_name2", "jaccard")

@@ -68,7 +68,7 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most:
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
-    """Exactly the ``rows`` whose key occurs among the ``at_most`` rows of ``wanted``. Keys may be hot on either side."""
+    """Exactly the ``rows`` whose key is among the ``at_most`` rows of ``wanted``. Keys may be hot on either side."""
     return skew_join(prefiltered(rows, wanted, key, at_most), wanted.select(*key).distinct(), key, "left_semi")
 
 

@@ -110,7 +110,8 @@ GRAPH_ERASE = f"""
          listed AS (FROM graph_is_in ANTI JOIN gone_codes USING (code)),
          gone_dois AS (
              FROM graph_publications
-             WHERE update_date < '{ERASE_BEFORE}' OR doi IN (SELECT doi FROM graph_is_in EXCEPT SELECT doi FROM listed)),
+             WHERE update_date < '{ERASE_BEFORE}'
+                OR doi IN (SELECT doi FROM graph_is_in EXCEPT SELECT doi FROM listed)),
          written AS (FROM graph_is_author ANTI JOIN gone_dois USING (doi)),
          gone_persons AS (
              FROM graph_persons WHERE name = '{AUTHOR.name}' AND last_name = '{AUTHOR.last_name}'

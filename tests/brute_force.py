@@ -1,7 +1,9 @@
 """The co-author network in plain Python, with every pair spelled out."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
+
+import numpy as np
 
 
 def by_name(person):
@@ -42,6 +44,23 @@ class PairNetwork:
                     scores[person] += chains_there[person] * chains_back[person] / chains_there[end]
         return scores
 
+    def brandes(self):
+        """The same scores from matrices, fast enough for some thousand authors."""
+        number = {person: index for index, person in enumerate(self.works)}
+        weights = np.zeros((len(number), len(number)), np.float32)
+        for person, others in self.weights.items():
+            weights[number[person], [number[other] for other in others]] = list(others.values())
+        chains = np.eye(len(number), dtype=np.float32)
+        levels = [chains > 0]
+        while levels[-1].any():
+            arriving = (chains * levels[-1]) @ weights * (chains == 0)
+            chains += arriving
+            levels.append(arriving > 0)
+        loads = np.zeros_like(chains)
+        for nearer, farther in reversed(list(pairwise(levels[1:-1]))):
+            loads += (farther * (1 + loads) / np.maximum(chains, 1)) @ weights * chains * nearer
+        return dict(zip(number, loads.sum(axis=0, dtype=float) / 2))
+
     def core_numbers(self):
         degrees = {person: len(others) for person, others in self.weights.items()}
         cores, level = {}, 0

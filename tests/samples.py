@@ -129,6 +129,14 @@ def graph_of(spark: SparkSession, **rows) -> Graph:
     return Graph(**{kind: frame(spark, rows.get(kind, []), table.schema) for kind, table in GRAPH_TABLES.items()})
 
 
+def overlapping_teams(spark: SparkSession, size: int, n_papers: int) -> DataFrame:
+    """The authorships of two teams that share half of their members and write ``n_papers`` each."""
+    written = spark.range(size * 3 // 2).selectExpr("id", f"explode(sequence(0, {2 * n_papers - 1})) AS paper")
+    return written.where(f"if(paper < {n_papers}, id < {size}, id >= {size // 2})").selectExpr(
+        "'' AS name", "lpad(id, 5, '0') AS last_name", "string(paper) AS doi"
+    )
+
+
 def write_file(path: Path, text: str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(text, encoding="utf-8")

@@ -3,16 +3,19 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
 
+from byline import schemas
 from byline.learning import categories, collaborations, identities, pages, topics
 from byline.queries import learning
+from byline.sources.tables import read_graph
 from tests.brute_force import PairNetwork
 from tests.comparing import rows_of, run_sql
-from tests.samples import frame, graph_of
+from tests.samples import frame, graph_of, overlapping_teams
 
 PAST, FUTURE = "update_date < DATE '2020-01-01'", "update_date >= DATE '2020-01-01'"
 TEXT = "seq bigint, chunk_no bigint, categories string, title string, abstract string"
@@ -104,6 +107,18 @@ def test_partners_are_predicted_from_the_past_alone(spark):
     assert rows_of(predicted, "last_name", "partner_last_name") == [("A", "C"), ("C", "A")]
 
 
+def test_partners_are_found_beyond_the_huge_teams_that_one_knows(spark):
+    graph = replace(graph_of_papers(spark, [{"year": 2019}] * 10), is_author=overlapping_teams(spark, 30_000, 5))
+    partners = collaborations.predict_partners(graph, limit=2).groupBy("place", "partner_last_name").count()
+    assert rows_of(partners) == [(1, "00000", 15_000), (1, "30000", 15_000), (2, "00001", 15_000), (2, "30001", 15_000)]
+
+
+def test_the_most_active_strangers_follow_where_the_famous_are_all_known(spark):
+    papers = [{"year": 2019, "authors": team} for team in ["ABCDEFG"] * 3 + list("ABCDEFZ")]
+    predicted = collaborations.predict_partners(graph_of_papers(spark, papers)).where("last_name != 'Z'")
+    assert rows_of(predicted, "last_name", "partner_last_name") == [(name, "Z") for name in "ABCDEFG"]
+
+
 def test_recommended_categories_beat_the_most_popular_ones(spark, tables):
     usage = """SELECT name, last_name, list(code) FROM graph_is_author JOIN graph_is_in USING (doi)
                JOIN graph_publications USING (doi) WHERE {} GROUP BY ALL"""
@@ -121,15 +136,21 @@ def test_recommended_categories_beat_the_most_popular_ones(spark, tables):
     assert lead > 0
 
 
-@pytest.mark.parametrize("max_model_codes", [categories.MAX_MODEL_CODES, 2])
-def test_popular_categories_stand_in_where_no_others_are_related(spark, max_model_codes):
+def test_popular_categories_stand_in_where_no_others_are_related(spark):
     used = {"All": "abcd", "Two": "ab", "Also": "a", "Hermit": "z"}
     papers = [{"year": 2015, "authors": [author], "codes": codes} for author, codes in used.items()]
-    lists = ranked_lists(categories.recommend_codes(graph_of_papers(spark, papers), max_model_codes=max_model_codes))
+    lists = ranked_lists(categories.recommend_codes(graph_of_papers(spark, papers)))
     recommended = {last_name: "".join(row.code for row in rows) for (_, last_name), rows in lists.items()}
     assert recommended == {"All": "z", "Two": "cdz", "Also": "bcd", "Hermit": "abc"}
 
 
+def test_the_rarest_of_many_codes_is_recommended_on_merit(spark):
+    papers = [{"authors": [f"{name}{code}" for name in "ABC"], "codes": [f"common{code}"]} for code in range(1100)]
+    papers += [{"authors": ["Pioneer"], "codes": ["niche", "rarest"]}, {"authors": ["Follower"], "codes": ["niche"]}]
+    lists = ranked_lists(categories.recommend_codes(graph_of_papers(spark, [{"year": 2015, **own} for own in papers])))
+    assert lists["", "Follower"][0].code == "rarest" and lists["", "Follower"][0].score > 0
+
+
 def test_authors_lie_nearest_to_the_centre_of_their_cluster(spark, tables):
     usage = run_sql(tables, "SELECT name, last_name, code FROM graph_is_author JOIN graph_is_in USING (doi)")
     rows = learning.cluster_authors(spark, tables).collect()
@@ -173,6 +194,42 @@ def test_spellings_are_merged_and_namesakes_kept_apart(spark):
     assert len(humans["W. Li"]) == 2
 
 
+def test_a_longer_conflicting_name_hides_no_match(spark):
+    names = ["John Smith", "John A. Smith", "Jacqueline Smith"]
+    papers = [{"year": 2020, "codes": "a", "authors": [name, "Ann Ash", "Bo Birch", "Cy Cedar"]} for name in names]
+    humans = dict(rows_of(identities.disambiguate(graph_of_papers(spark, papers)), "name", "human"))
+    assert humans["John"] == humans["John A."] != humans["Jacqueline"]
+
+
+def test_spellings_and_namesakes_planted_in_the_sample_are_resolved(spark, tables):
+    rng, works = random.Random(7), PairNetwork(run_sql(tables, "FROM graph_is_author")).works
+    chosen = rng.sample(sorted(person for person, dois in works.items() if 6 <= len(dois) <= 30), 120)
+    truth, rows = {}, [(*person, doi) for person in works.keys() - chosen for doi in works[person]]
+    # Every two chosen authors get a made-up surname, and given names that have the same initial.
+    for number, person in enumerate(chosen):
+        spellings = [["Maria", "MARÍA", "Maria K.", "M. K."], ["Martin", "Martin P.", "M. P.", "M."]][number % 2]
+        for doi in sorted(works[person]):
+            truth[rng.choice(spellings), f"Planted{number // 2}", doi] = number
+    graph = replace(read_graph(spark, tables), is_author=frame(spark, rows + list(truth), schemas.PERSON_EDGE))
+    found = {row[:3]: row.human for row in identities.disambiguate(graph).collect()}
+
+    def n_pairs(labels):
+        return sum(math.comb(size, 2) for size in Counter(labels).values())
+
+    n_right = n_pairs((human, found[mention]) for mention, human in truth.items())
+    precision, recall = n_right / n_pairs(map(found.get, truth)), n_right / n_pairs(truth.values())
+    assert precision >= 0.9 and recall >= 0.8, (precision, recall)
+
+
+def test_a_rare_word_in_a_large_vocabulary_and_a_common_one_both_decide_topics(spark):
+    filler = [" ".join(f"filler{number}x{at}" for at in range(100)) for number in range(510)]
+    titles = {"sky": ["star"] * 200, "sea": ["wave tide"] * 30 + ["wave krill"], "other": filler * 3}
+    papers = [{"year": 2000, "codes": [code], "title": title} for code, own in titles.items() for title in own]
+    papers += [{"year": 2001, "codes": ["sky"], "title": "krill"}, {"year": 2002, "codes": ["sea"], "title": "star"}]
+    terms = dict(rows_of(topics.title_topics(graph_of_papers(spark, papers)).where("year > 2000"), "year", "terms"))
+    assert (terms[2001][0], terms[2002][0]) == ("wave", "star")
+
+
 def test_planted_topics_are_found_across_categories(spark):
     rng = random.Random(3)
     subjects = {"sky": [f"star{number}" for number in range(30)], "sea": [f"wave{number}" for number in range(30)]}
@@ -185,8 +242,8 @@ def test_planted_topics_are_found_across_categories(spark):
     rows = topics.title_topics(graph_of_papers(spark, [*papers, {"title": "?"}, {"codes": ["sky"]}])).collect()
     found = Counter()
     for row in rows:
-        (subject,) = [subject for subject, terms in subjects.items() if set(row.terms) <= set(terms)]
-        found[subject if row.code else None, row.code] += row.n_publications
+        (subject,) = [name for name, terms in subjects.items() if set(row.terms) <= set(terms)] if row.terms else [None]
+        found[subject, row.code] += row.n_publications
     assert found == Counter([*plan, (None, None)])
     assert sum(row.share for row in rows) == pytest.approx(3)
 

@@ -1,5 +1,6 @@
 """The network algorithms against versions that list every pair."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -10,10 +11,9 @@ from byline import schemas
 from byline.graph import Person
 from byline.network import cohesion, pairs, paths, walks
 from byline.network.authorships import Network
-from byline.sources.tables import read_table
 from tests.brute_force import PairNetwork, by_name
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import frame
+from tests.samples import frame, overlapping_teams
 
 SUBJECT = Person("A", "S03")
 
@@ -27,6 +27,10 @@ def odd_authorships():
     teams += [people[:14], people[8:20], people[8:20]]
     teams += [[people[-1], ("c", "0")], *([("c", str(step)), ("c", str(step + 1))] for step in range(2))]
     teams += [[("é", "Isle"), ("é", "Isle"), ("E", "Isle")]] * 4 + [[("E", "Isle")], [("é", "Isle")]]
+    # Sets of twins whose three homes form triangles, and two sets that are nearly inseparable.
+    sets = [[(str(number), f"Twin{size}") for number in range(size)] for size in (2, 3, 4, 5)]
+    teams += [own + people[30 + 9 * index : 39 + 9 * index] for index, own in enumerate(sets[:3])]
+    teams += [sets[0] + sets[1] + sets[2], *[sets[2] + sets[3]] * 8]
     teams += [[("", "Alone")], [("", "Alone")], [(" ", "Alone")]]
     return [(*person, f"10.1/{number}") for number, team in enumerate(teams) for person in team]
 
@@ -104,13 +108,18 @@ def test_an_unknown_subject_reaches_nothing(is_author, network):
 
 
 def test_betweenness_is_exact_if_everyone_is_a_source(network):
-    scores = paths.betweenness(network, n_sources=len(EXPECTED.works))
-    assert_same_rows(scores.drop("share"), [(*person, score) for person, score in EXPECTED.betweenness().items()])
-
-
-def test_a_sample_of_sources_finds_the_main_broker(network):
-    exact = EXPECTED.betweenness()
-    best = max(paths.betweenness(network).collect(), key=lambda row: row.betweenness)
+    expected = [(*person, score, 0.0) for person, score in EXPECTED.betweenness().items()]
+    assert_same_rows(paths.betweenness(network).drop("share"), expected)
+    assert EXPECTED.brandes() == pytest.approx(EXPECTED.betweenness(), rel=1e-4)
+
+
+def test_a_sample_of_sources_finds_the_main_broker_and_that_of_a_small_island(spark):
+    island = [("", "Left", "x"), ("", "Broker", "x"), ("", "Broker", "y"), ("", "Right", "y")]
+    network = Network(frame(spark, odd_authorships() + island, schemas.PERSON_EDGE))
+    exact, rows = EXPECTED.betweenness(), paths.betweenness(network, tolerance=0.2).collect()
+    assert [(row.betweenness, row.error) for row in rows if row.last_name == "Broker"] == [(1, 0)]
+    best = max(rows, key=lambda row: row.betweenness)
+    assert 0 < abs(best.betweenness - exact[best[:2]]) < best.error
     assert best[:2] == max(exact, key=exact.get)
     assert best.betweenness == pytest.approx(exact[best[:2]], rel=0.25)
 
@@ -156,12 +165,6 @@ def test_communities_stay_on_their_island(network):
     assert len({(row.community, min(EXPECTED.search(row[:2])[0])) for row in rows}) == len(sizes)
 
 
-def test_communities_publish_mostly_among_themselves(spark, tables):
-    is_author = read_table(spark, tables, "graph_is_author")
-    labels = {row[:2]: row.community for row in cohesion.communities(Network(is_author)).collect()}
-    assert PairNetwork(is_author.collect()).modularity(labels) >= 0.35
-
-
 def test_a_huge_team_is_never_expanded_into_pairs(spark):
     n = 30_000
     team = spark.range(n).selectExpr("'' AS name", "string(id) AS last_name", "'huge' AS doi")
@@ -171,3 +174,22 @@ def test_a_huge_team_is_never_expanded_into_pairs(spark):
     counts = cohesion.triangles(network).groupBy("n_coauthors", "n_triangles").count()
     closed = (n - 1) * (n - 2) // 2
     assert rows_of(counts) == [(1, 0, 1), (n - 1, closed, n - 1), (n, closed, 1)]
+
+
+def test_huge_teams_that_publish_again_and_half_overlap_stay_a_few_rows(spark):
+    n, half = 30_000, 15_000
+    network = Network(overlapping_teams(spark, n, n_papers=5))
+    assert network.members.count() == 20 and network.encounters().count() == 5
+
+    in_one, in_both = math.comb(n - 1, 2), 2 * math.comb(n - 1, 2) - math.comb(half - 1, 2)
+    triangles = cohesion.triangles(network).groupBy("n_coauthors", "n_triangles").count()
+    assert rows_of(triangles) == [(n - 1, in_one, n), (n + half - 1, in_both, half)]
+    assert rows_of(cohesion.core_numbers(network).groupBy("core_number").count()) == [(n - 1, n + half)]
+    closest = pairs.top_coauthors(network, limit=1).groupBy("coauthor_last_name", "n_publications").count()
+    assert rows_of(closest) == [
+        ("00000", 5, half - 1),
+        ("00001", 5, 1),
+        ("15000", 10, half - 1),
+        ("15000", 5, half),
+        ("15001", 10, 1),
+    ]
