@@ -6,18 +6,22 @@ labels. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline.llm import quality_classifier, toxicity
 from byline.llm.line_templates import drop_template_lines
-from byline.llm.packing import cut_into_pieces, place_pieces
+from byline.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from byline.llm.queries import BYTE_TOKENIZER
 from byline.llm.simhash import drop_near_duplicates
 from byline.llm.tables import read_table
 from byline.llm.text_statistics import text_statistics
 from byline.llm.word_cache import read_tokenizer
-from byline.sources.workspace import materialize
+from byline.session import create_session
+from byline.sources.workspace import materialize, save_table, temporary_workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write its training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for one row per sequence, replacing earlier output")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or create_session()
+    with temporary_workspace(spark):
+        save_table(assemble_sequences(run(spark, options.corpus)), options.output)
+
+
+if __name__ == "__main__":
+    main()
