@@ -87,7 +87,7 @@ def _passages(keyed: DataFrame) -> DataFrame:
         both = F.array_union(bodies, F.split(F.array_join(bodies, "\n"), _PASSAGE_END))
         return F.array_remove(F.array_distinct(F.transform(both, normalised)), "")
 
-    parsed = keyed.select("conversation", F.struct("turn", "message").alias("own"), _lines(F.col("text")).alias("lines"))
+    parsed = keyed.withColumns({"own": F.struct("turn", "message"), "lines": _lines(F.col("text"))})
     levels = parsed.withColumn("level", F.explode_outer(F.array_distinct("lines.level")))
     # Lines of other levels become blank, which ends a sentence.
     bodies = F.transform("lines", lambda line: F.when(line.level == F.col("level"), line.body).otherwise(""))
@@ -134,12 +134,14 @@ def _tour(links: DataFrame) -> DataFrame:
 
     Entering a message has the message's id, and leaving it the complement of that id.
     """
-    siblings = with_position(links, ["conversation", "parent", "own"], "place")
-    elder = siblings.selectExpr("conversation", "place + 1 AS place", "parent.message AS family", "own.message AS elder")
-    replies = siblings.withColumn("family", F.col("parent.message")).join(elder, elder.columns[:3], "left")
+    siblings = with_position(links, ["conversation", "parent", "own"], "place").selectExpr(
+        "conversation", "parent.message AS family", "place", "own.message"
+    )
+    elders = siblings.selectExpr("conversation", "family", "place + 1 AS place", "message AS elder")
+    replies = siblings.join(elders, ["conversation", "family", "place"], "left")
     youngest = links.groupBy("conversation", "parent").agg(F.max("own").message.alias("youngest"))
     parents = youngest.selectExpr("conversation", "parent.message", "parent AS root", "youngest")
-    nodes = replies.select("conversation", "own.message", "family", "elder").join(parents, _MESSAGE, "full")
+    nodes = replies.join(parents, _MESSAGE, "full")
     both_ways = """array(
         named_struct('step', message, 'before', coalesce(~elder, family), 'rank', 1L, 'depth', 1L),
         named_struct('step', ~message, 'before', coalesce(~youngest, message), 'rank', 0L, 'depth', -1L))"""
