@@ -9,12 +9,12 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -29,22 +29,24 @@ T = TypeVar("T")
 PARALLEL_ACTIONS = 16
 
 _scope: ContextVar[str | None] = ContextVar("workspace_scope", default=None)
-_local_setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    with _local_setup:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        own_folder = tempfile.mkdtemp(prefix="byline-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(Path(own_folder).as_uri())
-        return context.getCheckpointDir()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """A folder for the life of this process. The session's settings stay as they are."""
+    folder = tempfile.mkdtemp(prefix="byline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
