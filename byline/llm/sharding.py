@@ -11,13 +11,14 @@ from byline.sources.files import replacing
 from byline.sources.workspace import materialize
 
 
-def assign_shards(docs: DataFrame, n_shards: int, group_tolerance: float = 0.005) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, group_tolerance: float = 0.0) -> DataFrame:
     """Add to each document its ``size``, its ``shard`` and its ``slot`` there, gapless from 0.
 
     The size is the UTF-8 bytes of the text plus one for a separator. Documents are sorted by a hash of their
     text and then by ``doc_id``, which mixes sources and makes equal texts neighbours. That line is cut at
-    multiples of the mean shard size, and a document goes where its middle lies. A group of equal texts stays
-    in one shard, unless it lies across a cut and outweighs ``group_tolerance`` of a shard: balance comes first.
+    multiples of the mean shard size, and a document goes where its middle lies. So does a whole group of equal
+    texts, unless it outweighs both the largest document and ``group_tolerance`` of a shard: balance comes first.
+    By default, no shard is therefore further from the mean than the size of the largest document.
 
     The texts are shuffled once, by the sort, which spreads even a huge group of copies over many tasks.
 
@@ -34,7 +35,7 @@ def assign_shards(docs: DataFrame, n_shards: int, group_tolerance: float = 0.005
     ordered = materialize(numbered, "ordered-documents")
 
     sizes = ordered.select(part, row, group, "size").toDF("part", "row_id", "text_hash", "size")
-    runs = _runs(_keep_groups_whole(_cut(sizes, n_shards), group_tolerance)).select(F.struct("*").alias(run))
+    runs = _runs(_keep_groups_whole(_cut(sizes, n_shards), n_shards, group_tolerance)).select(F.struct("*").alias(run))
     its = F.col(run)
     in_run = (F.col(part) == its.part) & F.col(row).between(its.first_row, its.last_row)
     placed = ordered.join(F.broadcast(runs), in_run)
@@ -51,33 +52,34 @@ def _sum_before(column: str, window) -> Column:
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
 
 
+def _shard_of_middle(n_shards: int) -> Column:
+    return F.expr(f"int((2 * cast(offset AS decimal(20, 0)) + size) * {n_shards} div (2 * total))")
+
+
 def _cut(sizes: DataFrame, n_shards: int) -> DataFrame:
     """Each row's shard, from the bytes of all earlier partitions and of the earlier rows in its own."""
-    totals = sizes.groupBy("part").agg(F.sum("size").alias("bytes"))
-    # One row per partition, so this window and the broadcast are small at any scale.
+    totals = sizes.groupBy("part").agg(F.sum("size").alias("bytes"), F.max("size").alias("largest"))
+    # One row per partition, so these windows and the broadcast are small at any scale.
     offsets = totals.select(
         "part",
         _sum_before("bytes", Window.orderBy("part")).alias("part_offset"),
         F.sum("bytes").over(Window.partitionBy()).alias("total"),
+        F.max("largest").over(Window.partitionBy()).alias("largest"),
     )
     offset = F.col("part_offset") + _sum_before("size", Window.partitionBy("part").orderBy("row_id"))
-    return (
-        sizes.join(F.broadcast(offsets), "part")
-        .withColumn("offset", offset.cast("decimal(20, 0)"))
-        .withColumn("shard", F.expr(f"int((2 * offset + size) * {n_shards} div (2 * total))"))
-        .withColumn("target", F.col("total") / n_shards)
-    )
+    summed = sizes.join(F.broadcast(offsets), "part").withColumn("offset", offset)
+    return summed.withColumn("shard", _shard_of_middle(n_shards))
 
 
-def _keep_groups_whole(cut: DataFrame, tolerance: float) -> DataFrame:
-    """Move the small groups that lie across a cut, at most one per cut, into the earlier shard."""
+def _keep_groups_whole(cut: DataFrame, n_shards: int, tolerance: float) -> DataFrame:
+    """Move the small groups that lie across a cut, at most one per cut, to the shard of their middle."""
     severed = (
-        cut.groupBy("text_hash", "target")
-        .agg(F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard"), F.sum("size").alias("bytes"))
-        .where((F.col("first_shard") < F.col("last_shard")) & (F.col("bytes") <= F.col("target") * tolerance))
-        .select("text_hash", "first_shard")
+        cut.groupBy("text_hash", "total", "largest")
+        .agg(F.min("offset").alias("offset"), F.sum("size").alias("size"), F.expr("min(shard) < max(shard) AS is_cut"))
+        .where(F.col("is_cut") & (F.col("size") <= F.greatest("largest", F.col("total") / n_shards * tolerance)))
+        .select("text_hash", _shard_of_middle(n_shards).alias("group_shard"))
     )
-    return cut.join(F.broadcast(severed), "text_hash", "left").withColumn("shard", F.coalesce("first_shard", "shard"))
+    return cut.join(F.broadcast(severed), "text_hash", "left").withColumn("shard", F.coalesce("group_shard", "shard"))
 
 
 def _runs(cut: DataFrame) -> DataFrame:
