@@ -18,7 +18,7 @@ from byline.graph import Graph
 from byline.operators.code_pairs import code_sets
 from byline.operators.joins import skew_join
 from byline.operators.ranking import top_per_group
-from byline.sources.workspace import materialize_counted, materialize_measured
+from byline.sources.workspace import Passes, materialize_counted, materialize_measured
 
 N_TOPICS = 20
 N_TERMS = 8
@@ -43,10 +43,10 @@ def title_topics(graph: Graph, n_topics: int = N_TOPICS, tolerance: float = LIKE
     )
     first_topic = F.expr(f"pmod(xxhash64(coalesce(slice(codes, 1, 1), words)), {n_topics})")
     members = titles.withColumn("shares", F.array(*((first_topic == no).cast("double") for no in range(n_topics))))
-    likelihood, gain = -math.inf, math.inf
+    passes, likelihood, gain = Passes(titles.sparkSession), -math.inf, math.inf
     while gain > tolerance * n_titles:
         model = _fit_words(members, n_topics, n_titles)
-        members, seen = materialize_measured(_weigh_titles(titles, model, n_topics), fit=F.sum("fit"))
+        members, seen = passes.store(_weigh_titles(titles, model, n_topics), F.lit(True), fit=F.sum("fit"))
         likelihood, gain = seen["fit"] or 0.0, (seen["fit"] or 0.0) - likelihood
 
     share = F.col("n_publications") / F.sum("n_publications").over(Window.partitionBy("code", "year"))

@@ -90,6 +90,30 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["n_rows"]
 
 
+class Passes:
+    """The state of an iteration. A settled row is stored once, and an open one only until the next pass."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder, self._n_passes = spark, new_folder(spark, "passes"), 0
+
+    def store(self, rows: DataFrame, is_open: Column, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write one pass. Returns its open rows as read back, and aggregates over all its rows."""
+        observation, folder = Observation(), f"{self._folder}/pass={self._n_passes}"
+        observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+        observed.withColumn("is_open", is_open.cast("int")).write.partitionBy("is_open").parquet(folder)
+        if self._n_passes:
+            FileSystem(self._spark, folder).remove_own_folder(f"{self._folder}/pass={self._n_passes - 1}/is_open=1")
+        self._n_passes += 1
+        return self._read(folder, rows).where("is_open = 1").select(rows.columns), observation.get
+
+    def result(self, still_open: DataFrame) -> DataFrame:
+        """The rows that are ``still_open`` after the last pass, and all that were settled on the way."""
+        return self._read(self._folder, still_open).select(still_open.columns) if self._n_passes else still_open
+
+    def _read(self, folder: str, like: DataFrame) -> DataFrame:
+        return self._spark.read.schema(like.withColumn("is_open", F.lit(1)).schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before a failure is raised."""
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:

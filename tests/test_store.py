@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from byline.sources import workspace
 from byline.sources.store import Changes, GraphStore, Table, TableStore
@@ -93,6 +94,15 @@ def test_a_temporary_workspace_removes_only_its_own_tables(spark):
     assert not file.exists() and outer.count() == 3
 
 
+def test_an_iteration_keeps_each_row_on_disk_only_once(spark):
+    passes, state = workspace.Passes(spark), spark.range(4).selectExpr("id", "0 AS n_passes")
+    for _ in range(3):
+        counted = state.withColumn("n_passes", F.col("n_passes") + 1)
+        state, measured = passes.store(counted, F.expr("n_passes <= id"), n_rows=F.count("*"))
+    assert (rows_of(state), measured) == ([(3, 3)], {"n_rows": 2})
+    assert rows_of(passes.result(state)) == [(0, 1), (1, 2), (2, 3), (3, 3)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # Made-up stand-ins for sessions on a cluster.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
