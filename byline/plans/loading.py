@@ -88,6 +88,7 @@ def load_waiting(store: GraphStore, pages_path: str, handoffs: str, archive: str
     What the run inserts and updates is added to the store's change log under its ``run_no``, in the same commit.
     """
     spark, head = store.spark, store.head()
+    FileSystem(spark, handoffs).make_folder(handoffs)
     waiting, run_no = waiting_handoffs(spark, handoffs), head.progress.get("runs", 0) + 1
     paths, taken = unconsumed(spark, handoffs, waiting, head.progress)
     with temporary_workspace(spark):

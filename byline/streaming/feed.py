@@ -122,8 +122,9 @@ class Feed:
             found = changes(head)
             store.append(head, found._replace(progress={**found.progress, stream: list(step)}))
 
-    @staticmethod
-    def _reader(spark: SparkSession) -> DataStreamReader:
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        if not FileSystem(spark, self.staging).exists(self.staging):
+            raise FileNotFoundError(f"there is no staging folder at {self.staging}")
         # By default Spark would silently skip a file that is a week older than the newest one.
         return spark.readStream.option("maxFileAge", "36500d")
 
