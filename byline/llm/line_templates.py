@@ -75,7 +75,8 @@ def drop_template_lines(
         return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
 
     text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
-    cleaned = docs.join(drops.toDF(doc_id, text_hash, dropped), is_own, "left").withColumn("text", text)
+    # The list grows with the corpus, so it is never broadcast.
+    cleaned = docs.join(drops.toDF(doc_id, text_hash, dropped).hint("merge"), is_own, "left").withColumn("text", text)
     if numbers_column:
         cleaned = cleaned.withColumn(numbers_column, F.coalesce(dropped, F.array().cast("array<int>")))
     return cleaned.drop(doc_id, text_hash, dropped)

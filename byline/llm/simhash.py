@@ -60,7 +60,9 @@ def drop_near_duplicates(
     later = unused_name(docs, "later_id")
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     ids = groups.groupBy(F.col("doc_id").alias(later)).agg(F.expr("every(doc_id != component_id) AS is_copy"))
-    return docs.join(materialize(ids.where("is_copy").select(later)), F.col("doc_id") == F.col(later), "left_anti")
+    # The copies grow with the corpus, so they are never broadcast.
+    copies = materialize(ids.where("is_copy").select(later)).hint("merge")
+    return docs.join(copies, F.col("doc_id") == F.col(later), "left_anti")
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
