@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from byline.llm import recurrent
-from byline.llm.batches import map_texts, offsets_of, ranges
+from byline.llm.batches import cut_bytes, map_texts, offsets_of, ranges
 from byline.llm.labels import binary_labels
-from byline.llm.word_windows import Spellings, Tokens, tokenize
+from byline.llm.word_windows import WINDOW_WORDS, Spellings, Tokens, tokenize
 from byline.sources.workspace import materialize
 
 THRESHOLD = 0.3
@@ -116,9 +116,13 @@ def train_toxicity_model(
         nothing = np.zeros((1, N_EMBEDDING), np.float32)
         return ToxicityModel(pd.Index([], dtype=np.uint64), nothing[:, 0], nothing, weights)
 
-    original = _first_of_near_copies(tokenize(texts)[0], toxic)
-    texts, toxic = texts.filter(original), toxic[original]
-    model = _fit(*tokenize(texts), toxic, weights, random)
+    tokens, spellings = tokenize(texts)
+    # Arrow would otherwise hold on to the texts and its working memory for the life of the application.
+    del texts
+    pa.default_memory_pool().release_unused()
+    original = _first_of_near_copies(tokens, toxic)
+    tokens, toxic = tokens.of_texts(original), toxic[original]
+    model = _fit(tokens, spellings, toxic, weights, random)
     # The sample has more toxic texts than the corpus; this gives the odds their true base.
     weights["output_bias"] += np.log(class_sizes[1] / class_sizes[0] * (~toxic).sum() / toxic.sum())
     return model
@@ -139,24 +143,24 @@ def _draw_sample(
         chosen = chosen.union(thinned.orderBy("draw", "doc_id").limit(n_documents))
     fitting = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL")
 
-    texts, toxic, room = [], [], {label: [n_documents, n_chars] for label in class_sizes}
+    data, offsets, toxic, room = bytearray(), [0], [], {label: [n_documents, n_chars] for label in class_sizes}
     for row in materialize(fitting.distinct(), "sample").orderBy("draw", "doc_id", "text").toLocalIterator():
         left = room[row.label]
         if left[0] and len(row.text) <= left[1]:
             left[:] = left[0] - 1, left[1] - len(row.text)
-            texts.append(row.text)
+            data += row.text.encode()
+            offsets.append(len(data))
             toxic.append(row.label)
-    return pa.array(texts, pa.string()), np.array(toxic, bool), class_sizes
+    return cut_bytes(np.frombuffer(data, np.uint8), np.array(offsets)), np.array(toxic, bool), class_sizes
 
 
 def _first_of_near_copies(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """False for a text if earlier ones of its class hold most of the lowest hashes of its word triples."""
-    words = tokens.words.astype(np.uint64)
-    triples = (words[:-2] << np.uint64(42) ^ words[1:-1] << np.uint64(21) ^ words[2:]) * np.uint64(0x9E3779B97F4A7C15)
     seen: dict[bool, set[int]] = {False: set(), True: set()}
     is_first = []
     for label, (start, end) in zip(toxic.tolist(), pairwise(tokens.text_offsets)):
-        lowest = set(np.sort(~triples[start : max(start, end - 2)])[:16].tolist())
+        words = tokens.words[start:end].astype(np.int64)
+        lowest = set(np.sort(pd.util.hash_array(words[:-2] << 42 ^ words[1:-1] << 21 ^ words[2:]))[:16].tolist())
         is_first.append(3 * len(lowest & seen[label]) <= 2 * len(lowest))
         seen[label] |= lowest
     return np.array(is_first)
@@ -166,49 +170,62 @@ def _fit(
     tokens: Tokens, spellings: Spellings, toxic: np.ndarray, weights: recurrent.Weights, random: np.random.Generator
 ) -> ToxicityModel:
     folds = np.argsort(np.argsort(toxic, kind="stable")) % N_FOLDS
-    keys, counts = _count_features(tokens, spellings, 2 * folds + toxic)
-    features, totals = _Features.of(spellings, keys), counts.sum(axis=0)
+    keys = _common_keys(tokens, spellings)
+    features = _Features.of(spellings, keys)
+    counts = np.zeros((N_FOLDS, 2, len(keys) + 1), np.float32)
+    for fold, label in np.ndindex(counts.shape[:2]):
+        used, n_texts = _text_counts(tokens.of_texts((folds == fold) & (toxic == label)))
+        own = features.subset(used)
+        np.add.at(counts[fold, label], own.words, n_texts)
+        np.add.at(counts[fold, label], own.chars, np.repeat(n_texts, np.diff(own.char_offsets)))
+    counts[..., 0] = 0
+    totals = counts.sum(axis=0)
     evidence = [_evidence(totals - own) for own in counts]
     embeddings = np.zeros((len(keys) + 1, N_EMBEDDING), np.float32)
-    windows, offsets = tokens.windows()
-    window_folds = np.repeat(folds, np.diff(offsets))
-    optimizer = recurrent.Adam(weights)
+    labels, optimizer = toxic[np.argsort(folds, kind="stable")].astype(np.float32), recurrent.Adam(weights)
+
+    def worst_windows(fold: int, is_trained: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the worst window of each text in a fold, and their evidence from the other folds."""
+        windows, offsets = tokens.of_texts(folds == fold).windows()
+        used, cells = np.unique(windows, return_inverse=True)
+        inputs = features.subset(used).inputs(evidence[fold], embeddings)
+        suspicion = _window_logits(weights, inputs, cells) if is_trained else inputs[cells, :2].sum(axis=2).max(axis=1)
+        worst = [start + suspicion[start:end].argmax() for start, end in pairwise(offsets)]
+        return windows[worst], inputs[cells[worst], :2]
 
     for turn, rate in enumerate(LEARNING_RATES):
-        suspicion, held_evidence = np.zeros(len(windows)), np.zeros((*windows.shape, 2), np.float32)
-        for fold in np.unique(folds):
-            own = window_folds == fold
-            used, cells = np.unique(windows[own], return_inverse=True)
-            inputs = features.subset(used).inputs(evidence[fold], embeddings)
-            held_evidence[own] = inputs[cells, :2]
-            # The untrained network has no opinion yet.
-            suspicion[own] = _window_logits(weights, inputs, cells) if turn else held_evidence[own].sum(2).max(1)
-        worst = np.array([start + suspicion[start:end].argmax() for start, end in pairwise(offsets)])
-        for texts in random.integers(len(toxic), size=(N_STEPS, TRAINING_BATCH)):
-            words = windows[worst[texts]].T
-            batch = features.subset(words.ravel())
-            inputs = batch.inputs(evidence[0], embeddings).reshape(*words.shape, -1)
-            inputs[..., :2] = held_evidence[worst[texts]].swapaxes(0, 1)
-            slopes, d_inputs = recurrent.gradients(weights, inputs, toxic[texts].astype(np.float32))
+        words, held_evidence = map(np.concatenate, zip(*(worst_windows(fold, turn > 0) for fold in np.unique(folds))))
+        for texts in random.integers(len(labels), size=(N_STEPS, TRAINING_BATCH)):
+            batch = features.subset(words[texts].T.ravel())
+            inputs = batch.inputs(evidence[0], embeddings).reshape(WINDOW_WORDS, TRAINING_BATCH, -1)
+            inputs[..., :2] = held_evidence[texts].swapaxes(0, 1)
+            slopes, d_inputs = recurrent.gradients(weights, inputs, labels[texts])
             optimizer.step(slopes, rate)
-            _update_embeddings(embeddings, batch, d_inputs.reshape(words.size, -1)[:, 2:])
+            _update_embeddings(embeddings, batch, d_inputs.reshape(len(batch.words), -1)[:, 2:])
     return ToxicityModel(keys, _evidence(totals), embeddings, weights)
 
 
-def _count_features(tokens: Tokens, spellings: Spellings, groups: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-    """The keys of the features that are not rare, and their counts by fold and class. A word counts once per text."""
-    n_words, lengths = len(spellings.word_keys), np.diff(spellings.char_offsets)
-    texts = np.repeat(np.arange(len(groups)), np.diff(tokens.text_offsets))
-    texts, words = np.divmod(pd.unique(texts * n_words + tokens.words), n_words)
-    features, keys = pd.factorize(np.concatenate([spellings.word_keys, spellings.char_keys]))
-
-    def count(occurrences: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(occurrences, minlength=n_words)
-        return np.bincount(features, np.concatenate([per_word, np.repeat(per_word, lengths)]), len(keys))
-
-    common = count(words) >= MIN_FEATURE_COUNT
-    counts = [np.append(0, count(words[groups[texts] == group])[common]) for group in range(2 * N_FOLDS)]
-    return pd.Index(keys[common]), np.array(counts, np.float32).reshape(N_FOLDS, 2, -1)
+def _text_counts(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The words that occur, and the number of texts that hold each."""
+    counts = np.zeros(tokens.words.max(initial=0) + 1, np.float32)
+    for start, end in pairwise(tokens.text_offsets):
+        counts[tokens.words[start:end]] += 1
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
+def _common_keys(tokens: Tokens, spellings: Spellings) -> pd.Index:
+    """The keys of the features that are not rare. A word counts once per text."""
+    used, n_texts = _text_counts(tokens)
+    lengths = np.diff(spellings.char_offsets)
+    copies = np.zeros(len(lengths), np.uint8)
+    copies[used] = np.minimum(n_texts, MIN_FEATURE_COUNT)
+    chars = np.repeat(spellings.char_keys, np.repeat(copies, lengths))
+    chars.sort()
+    # A key is common if it is still there so many places further on, and is taken at its first place.
+    later = chars[MIN_FEATURE_COUNT - 1 :]
+    is_common = chars[: len(later)] == later
+    is_common[1:] &= ~is_common[:-1]
+    return pd.Index(np.union1d(spellings.word_keys[copies == MIN_FEATURE_COUNT], later[is_common]))
 
 
 def _evidence(counts: np.ndarray) -> np.ndarray:

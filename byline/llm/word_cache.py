@@ -10,6 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from byline.llm.batches import cut_bytes, joined_bytes
+
 # Together these bound a cache to about 100 MB. Frequent words come early, so a full cache is left as it is.
 CACHED_WORDS = 500_000
 LONGEST_CACHED_WORD = 24
@@ -57,22 +59,6 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of strings that are not null, and the offsets between them. The bytes are not copied."""
-    if not len(values):
-        return np.empty(0, np.uint8), np.zeros(1, np.int64)
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes between consecutive offsets, without a copy."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 def ids_by_word(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     """The ids between consecutive offsets, in the form that :class:`WordCache` keeps."""
     data = ids.astype(ID_TYPE).tobytes()

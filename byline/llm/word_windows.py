@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from byline.llm.batches import offsets_of, ranges
+from byline.llm.batches import offsets_of, ranges, text_slices
 
 WINDOW_WORDS = 32
 # Any phrase of up to nine words lies whole in some window.
@@ -18,6 +18,7 @@ WINDOW_STRIDE = 24
 CHAR_CONTEXT = 2
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
+_SPELLED_AT_ONCE = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,6 +28,11 @@ class Tokens(NamedTuple):
     words: np.ndarray
     text_offsets: np.ndarray
 
+    def of_texts(self, is_kept: np.ndarray) -> Tokens:
+        """The tokens of some of the texts."""
+        lengths = np.diff(self.text_offsets)
+        return Tokens(self.words[np.repeat(is_kept, lengths)], offsets_of(lengths[is_kept]))
+
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Rows of word numbers that cover every text, and the offsets between the texts' rows. Each has one or more."""
         lengths = np.diff(self.text_offsets)
@@ -47,15 +53,29 @@ class Spellings(NamedTuple):
 
 def tokenize(texts: pa.Array) -> tuple[Tokens, Spellings]:
     """Split texts at white space into lower-case words without surrounding punctuation."""
-    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.cast(pa.string())))
+    texts = texts.cast(pa.string())
+    parts, lengths = zip(*(_words(texts[rows]) for rows in text_slices(texts)))
+    words = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+    tokens = Tokens(words.indices.to_numpy(), offsets_of(np.concatenate(lengths)))
+
+    offsets = offsets_of(pc.utf8_length(words.dictionary).to_numpy() + 1)
+    char_keys = np.empty(offsets[-1], np.uint64)
+    for first in range(0, len(words.dictionary), _SPELLED_AT_ONCE):
+        some = words.dictionary.slice(first, _SPELLED_AT_ONCE)
+        char_keys[offsets[first] : offsets[first + len(some)]] = _char_keys(some)
+    return tokens, Spellings(np.add.reduceat(char_keys, offsets[:-1]) * _BASE, char_keys, offsets)
+
+
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and their number in each text. Only the distinct ones are tidied."""
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     written = split.flatten().dictionary_encode()
     tidy = pc.utf8_trim(pc.utf8_lower(written.dictionary), _PUNCTUATION)
     distinct = pa.concat_arrays([pa.array([""]), tidy]).dictionary_encode()
-    words = distinct.indices.to_numpy()[1:][written.indices.to_numpy()]
-    return Tokens(words, offsets_of(pc.list_value_length(split).to_numpy())), _spell(distinct.dictionary)
+    return distinct[1:].take(written.indices), pc.list_value_length(split).to_numpy()
 
 
-def _spell(words: pa.Array) -> Spellings:
+def _char_keys(words: pa.Array) -> np.ndarray:
     """The blank after a word counts as its last character, so that the empty word has one too."""
     gap = " " * (CHAR_CONTEXT + 1)
     joined = gap.join(["", *words.to_numpy(zero_copy_only=False), ""])[1:]
@@ -65,6 +85,5 @@ def _spell(words: pa.Array) -> Spellings:
         contexts += chars[shift : shift + len(contexts)]
         contexts *= _BASE
     lengths = pc.utf8_length(words).to_numpy() + 1
-    char_keys, offsets = contexts[ranges(offsets_of(lengths + CHAR_CONTEXT)[:-1], lengths)], offsets_of(lengths)
-    char_keys ^= char_keys >> np.uint64(29)
-    return Spellings(np.add.reduceat(char_keys, offsets[:-1]) * _BASE, char_keys, offsets)
+    keys = contexts[ranges(offsets_of(lengths + CHAR_CONTEXT)[:-1], lengths)]
+    return keys ^ keys >> np.uint64(29)
