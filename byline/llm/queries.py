@@ -11,7 +11,7 @@ from byline.llm.labels import in_fold
 from byline.llm.line_templates import drop_template_lines
 from byline.llm.packing import cut_into_pieces, place_pieces
 from byline.llm.quality_rules import apply_quality_rules
-from byline.llm.sentence_pieces import decode_pieces, encode_pieces
+from byline.llm.sentence_pieces import encode_checked
 from byline.llm.sharding import assign_shards
 from byline.llm.simhash import near_duplicate_groups
 from byline.llm.tables import read_table
@@ -60,7 +60,7 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's repetition counts and verdict, with all documents labelled as good as the trusted text."""
+    """Each document's repetition counts and whether it is kept. All documents labelled as good are trusted."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
     trusted = docs.join(broadcast_if_few(good, good.count()), "doc_id", "left_semi")
@@ -82,11 +82,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Each document's SentencePiece ids, and whether decoding them gives back its text."""
-    model = read_tokenizer(PIECE_MODEL, tokenizer_folder)
-    encoded = read_table(spark, folder, "documents").withColumn("ids", encode_pieces(F.col("text"), model))
-    round_trip = decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), round_trip.alias("round_trip"))
+    """Each document's SentencePiece ids, none for a null text, and whether decoding them gives back its text."""
+    checked = encode_checked(F.col("text"), read_tokenizer(PIECE_MODEL, tokenizer_folder))
+    encoded = read_table(spark, folder, "documents").withColumn("encoded", checked)
+    return encoded.select("doc_id", "encoded.*", F.array_size("encoded.ids").alias("n_tokens"))
 
 
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:

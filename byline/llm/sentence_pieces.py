@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from byline.llm.batches import expose_to_workers, map_texts, offsets_of, slices_by_size
+from byline.llm.batches import cut_bytes, expose_to_workers, joined_bytes, map_texts, offsets_of, slices_by_size
 from byline.llm.viterbi import NO_PIECE, Vocabulary, code_points
-from byline.llm.word_cache import WordCache, cut_bytes, ids_by_word, joined_bytes
+from byline.llm.word_cache import WordCache, ids_by_word
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
@@ -30,6 +30,21 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     return F.when(text.isNotNull(), map_texts(text, lambda texts: load_codec(model).encode(texts), "array<int>"))
 
 
+def encode_checked(text: Column, model: bytes) -> Column:
+    """The ``ids`` of :func:`encode_pieces`, and as ``round_trip`` whether decoding them gives back the text.
+
+    Both steps run in one worker, so the ids travel once. A null text counts as empty here.
+    """
+    load_codec(model)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        codec = load_codec(model)
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(codec.decode(ids), texts)], ["ids", "round_trip"])
+
+    return map_texts(text, encode_and_decode, "ids array<int>, round_trip boolean")
+
+
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text of an array of ids; the exact inverse of :func:`encode_pieces`.
 
@@ -59,7 +74,8 @@ class PieceCodec:
         ids = range(source.vocab_size())
         special = [source.is_control, source.is_unknown, source.is_byte, source.is_unused]
         plain = [index for index in ids if not any(is_special(index) for is_special in special)]
-        texts = ["" if source.is_control(index) else source.id_to_piece(index).replace(SPACE_MARK, " ") for index in ids]
+        pieces = ("" if source.is_control(index) else source.id_to_piece(index) for index in ids)
+        texts = [piece.replace(SPACE_MARK, " ") for piece in pieces]
         texts[source.unk_id()] = UNKNOWN_TEXT
         scores = {texts[index]: source.get_score(index) for index in plain}
         # BPE scores are negated ranks, and unigram scores are logarithms.

@@ -12,7 +12,14 @@ from sentencepiece import SentencePieceProcessor
 
 from byline.llm.batches import offsets_of
 from byline.llm.queries import PIECE_MODEL
-from byline.llm.sentence_pieces import SPACE_MARK, UNKNOWN_TEXT, decode_pieces, encode_pieces, load_codec
+from byline.llm.sentence_pieces import (
+    SPACE_MARK,
+    UNKNOWN_TEXT,
+    decode_pieces,
+    encode_checked,
+    encode_pieces,
+    load_codec,
+)
 from byline.llm.viterbi import NO_PIECE, Vocabulary, code_points
 from byline.llm.word_cache import read_tokenizer
 from tests.comparing import assert_same_rows, rows_of
@@ -68,6 +75,8 @@ def test_odd_rows_on_spark(spark, model, library):
     encoded = documents(spark, ODD_DOCS, ["ids"]).withColumn("ids", encode_pieces(F.col("text"), model))
     expected = [(doc_id, None if text is None else library.encode(text), text) for doc_id, text in ODD_DOCS]
     assert_same_rows(encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), model)), expected)
+    checked = encoded.select("doc_id", encode_checked(F.col("text"), model))
+    assert_same_rows(checked, [(doc_id, (ids or [], True)) for doc_id, ids, _ in expected])
     assert rows_of(documents(spark, []).select(encode_pieces(F.col("text"), model))) == []
 
 
