@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from byline.llm.batches import expose_to_workers, map_texts
 from byline.llm.expressions import unused_name
-from byline.operators.components import connected_components
+from byline.llm.link_groups import link_groups
 from byline.operators.joins import skew_join
 from byline.sources.workspace import materialize, materialize_measured
 
@@ -41,7 +41,7 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
+    components = link_groups(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
     labelled = materialize(distinct.join(components, "fingerprint", "left"))
     linked = labelled.where("component IS NOT NULL")
     firsts = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -120,8 +120,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_size: int
         levels.append(shared.where(~is_crowded).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members")))
         crowded, masks = shared.where(is_crowded), list(seen["masks"])
     buckets = reduce(DataFrame.union, levels).select("members")
-    links = buckets.mapInArrow(partial(_link_buckets, max_distance=max_distance), "a bigint, b bigint")
-    return materialize(links.distinct(), "links")
+    return buckets.mapInArrow(partial(_link_buckets, max_distance=max_distance), "a bigint, b bigint").distinct()
 
 
 def _long(value: int) -> Column:

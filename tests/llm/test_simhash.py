@@ -2,11 +2,12 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from xxhash import xxh64_intdigest
 
+from byline.llm.link_groups import link_groups
 from byline.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_DOCS, documents, prose
@@ -58,6 +59,15 @@ def test_links_connect_what_all_close_pairs_would(spark, max_distance, bucket_si
     assert lowest_reachable(values, spanning_links(table, max_distance, bucket_size).collect()) == expected
 
 
+@pytest.mark.parametrize("links_per_task", [10_000, 60])
+def test_groups_do_not_depend_on_how_links_are_dealt(spark, links_per_task):
+    nodes = random.Random(3).sample(range(-1000, 1000), 400)
+    links = [*pairwise(nodes[:200]), *((nodes[200], end) for end in nodes[200:300]), *zip(nodes[300:350], nodes[350:])]
+    labels = link_groups(frame(spark, links + links[:9], "a bigint, b bigint"), links_per_task).collect()
+    assert len(labels) == 400 and len({row.component for row in labels}) == 52
+    assert lowest_reachable(nodes, labels) == lowest_reachable(nodes, links)
+
+
 def test_groups_of_copies_near_copies_and_odd_rows(spark, as_if_large):
     article = prose(0, 1500)
     rows = [(number, f"{article} edit{number}") for number in range(20, 30)]
