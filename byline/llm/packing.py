@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from byline.llm.batches import expose_to_workers, offsets_of, ranges, text_slices
+from byline.llm.batches import cut_bytes, expose_to_workers, offsets_of, ranges, text_slices
 from byline.llm.cutting_stock import cutting_plan, size_classes
 from byline.llm.expressions import or_empty, unused_name
-from byline.llm.word_cache import ID_TYPE, WordCache, cut_bytes, ids_by_word
+from byline.llm.word_cache import ID_TYPE, WordCache, ids_by_word
 from byline.operators.ranking import with_position
 from byline.sources.workspace import new_folder
 
@@ -30,6 +30,7 @@ END_ID = 1
 N_SIZES = 256
 MAX_GAP = 0.01
 
+_GROUP_WORDS = 1000
 _LENGTH = ["length", "size", "first_loose_rank", "first_loose_position"]
 _SHARE = ["size", "first_rank", "end_rank", "copies", "first_sequence"]
 
@@ -194,24 +195,36 @@ def byte_level_encoder(definition: bytes) -> WordCache:
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and not any(
-            added.lstrip or added.rstrip or set(added.content) & set(" \n,.")
+            added.lstrip or added.rstrip or not added.content.isascii() or set(added.content) & set(" \n,.")
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    if not is_plain:
+        return WordCache(lambda data: np.empty(0, np.int64), encode_texts)
+    # Each character of a byte-level token stands for one byte.
+    token_bytes = np.array([len(tokenizer.id_to_token(index) or "") for index in range(tokenizer.get_vocab_size())])
+
     def encode_words(words: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return ids_by_word(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))
+        # One call per word would cost twice as much, so words go in groups and are told apart by their bytes.
+        groups = [words[first : first + _GROUP_WORDS] for first in range(0, len(words), _GROUP_WORDS)]
+        encodings = tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([encoding.ids for encoding in encodings])
+        word_offsets = offsets_of([len(word.encode()) for word in words])
+        return ids_by_word(ids, np.searchsorted(offsets_of(token_bytes[ids]), word_offsets))
 
-    return WordCache(_byte_level_word_starts if is_plain else lambda data: np.empty(0, np.int64), encode_words)
+    return WordCache(_byte_level_word_starts, encode_words)
 
 
 def _byte_level_word_starts(data: np.ndarray) -> np.ndarray:
     """Where the byte-level pattern always splits: at white space after other text, and at a stop after a letter."""
     blanks = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
     # White space beyond ASCII has two bytes from 0xC2, or three from 0xE1 to 0xE3.
-    third_last = data[blanks - 3]
-    after_blank = (data[blanks - 1] <= 0x20) | (data[blanks - 2] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    after_blank = (data[blanks - 1] <= 0x20) | (data[blanks - 2] == 0xC2) | np.isin(data[blanks - 3], range(0xE1, 0xE4))
     stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
     after_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     return np.concatenate([blanks[~after_blank], stops[after_letter]])

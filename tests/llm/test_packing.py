@@ -73,6 +73,13 @@ def test_encoding_by_words_changes_no_id(definition, encode, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
+def test_special_tokens_and_other_kinds_of_tokenizer(name):
+    text, definition = "One text,  <|endoftext|> Another.", read_tokenizer(name)
+    expected = Tokenizer.from_buffer(definition).encode(text, add_special_tokens=False).ids
+    assert byte_level_encoder(definition).encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_a_full_cache_still_encodes_new_words(monkeypatch):
     monkeypatch.setattr(word_cache, "CACHED_WORDS", 2)
     cache = WordCache(lambda data: np.flatnonzero(data == 32), lambda words: [w.encode("utf-32-le") for w in words])
