@@ -33,7 +33,7 @@ def apply_quality_rules(
     n_buckets: int = N_BUCKETS,
     pseudo_count: float = PSEUDO_COUNT,
 ) -> DataFrame:
-    """Add to each document the measures of its whole ``text`` and the verdict ``kept``.
+    """Add to each document the measures of its whole ``text`` and whether it is ``kept``.
 
     - ``n_words`` and ``word_chars``: the words, and the code points in them.
     - ``n_symbols``: the characters among :data:`SYMBOLS`.
@@ -101,7 +101,10 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, n_buckets: int, pseudo_count
         raise ValueError("n_buckets and pseudo_count must be positive")
 
     def counts(texts: DataFrame, name: str) -> DataFrame:
-        ngrams = texts.select(F.explode(let(_hashed(words_of("text")), _ngrams)).alias("ngram"))
+        # Exploded from a column of their own, the n-grams reach the aggregate in generated code. The outer form
+        # keeps Spark from computing that column a second time, for a filter on its size.
+        listed = texts.select(let(_hashed(words_of("text")), _ngrams).alias("ngrams"))
+        ngrams = listed.select(F.explode_outer("ngrams").alias("ngram"))
         return ngrams.groupBy(_bucket(F.col("ngram"), n_buckets).alias("id")).agg(F.count("*").alias(name))
 
     buckets = raw.sparkSession.range(n_buckets)
