@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from byline.llm.expressions import WORD, let, or_empty, unused_name, words_of
 from byline.sources.workspace import materialize_measured
 
-SYMBOLS = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
@@ -52,43 +52,47 @@ def apply_quality_rules(
     ratios = _log_ratios(docs, trusted, n_buckets, pseudo_count)
     text = or_empty("text")
 
-    def measure(words: Column) -> Column:
-        return let(
-            _hashed(words),
-            lambda hashes: F.struct(
-                F.size(words).cast("bigint").alias("n_words"),
-                F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-                _repeated_words(hashes).cast("bigint").alias("n_repeat_words"),
-                _mean_log_ratio(hashes, ratios, n_buckets).alias("log_ratio"),
-            ),
+    def measure(words: Column, hashes: Column, pairs: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+            _windows(hashes, pairs).alias("windows"),
+            _mean_log_ratio(hashes, pairs, ratios, n_buckets).alias("log_ratio"),
         )
 
-    name = unused_name(docs, "measured")
+    def hash_and_measure(words: Column) -> Column:
+        hashed = F.transform(words, lambda word: F.xxhash64(word))
+        return let(hashed, lambda hashes: let(_pairs(hashes), lambda pairs: measure(words, hashes, pairs)))
+
+    name, repeated = unused_name(docs, "measured"), unused_name(docs, "repeated")
     its = F.col(name)
-    failed = (its.n_words < MIN_WORDS) | (100 * its.n_repeat_words > MAX_REPEAT_PERCENT * its.n_words)
+    failed = (its.n_words < MIN_WORDS) | (100 * F.col(repeated) > MAX_REPEAT_PERCENT * its.n_words)
     columns = {
         "n_words": its.n_words,
         "word_chars": its.word_chars,
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint"),
+        "n_symbols": _symbols(text).cast("bigint"),
         "n_dup_lines": _repeated_lines(text).cast("bigint"),
-        "n_repeat_words": its.n_repeat_words,
+        "n_repeat_words": F.col(repeated),
         "base_failed": failed,
         "kept": ~failed & (its.log_ratio >= min_log_ratio),
         "log_ratio": its.log_ratio,
     }
     # As a generator of one row, the measures are not computed anew for each use in a later filter.
-    return docs.withColumn(name, F.explode(F.array(let(words_of(text), measure)))).withColumns(columns).drop(name)
+    measured = docs.withColumn(name, F.explode(F.array(let(words_of(text), hash_and_measure))))
+    measured = measured.withColumn(repeated, _repeated_words(its.windows).cast("bigint"))
+    return measured.withColumns(columns).drop(name, repeated)
 
 
-def _hashed(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _pairs(hashes: Column) -> Column:
+    """The hashes of a text's pairs of neighbouring words."""
+    n_pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
+    return F.transform(F.slice(hashes, 2, n_pairs), lambda second, at: F.xxhash64(hashes[at], second))
 
 
-def _ngrams(hashes: Column) -> Column:
-    """The hashes of a text's words, followed by those of its pairs of neighbouring words."""
-    n_pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(hashes, 1, n_pairs), F.slice(hashes, 2, n_pairs), lambda a, b: F.xxhash64(a, b))
-    return F.concat(hashes, pairs)
+def _windows(hashes: Column, pairs: Column) -> Column:
+    """The hashes of a text's five-word windows, each made of two pairs and a word."""
+    n_windows = F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))
+    return F.transform(F.slice(pairs, 1, n_windows), lambda pair, at: F.xxhash64(pair, pairs[at + 2], hashes[at + 4]))
 
 
 def _bucket(ngram: Column, n_buckets: int) -> Column:
@@ -101,10 +105,12 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, n_buckets: int, pseudo_count
         raise ValueError("n_buckets and pseudo_count must be positive")
 
     def counts(texts: DataFrame, name: str) -> DataFrame:
-        # Exploded from a column of their own, the n-grams reach the aggregate in generated code. The outer form
-        # keeps Spark from computing that column a second time, for a filter on its size.
-        listed = texts.select(let(_hashed(words_of("text")), _ngrams).alias("ngrams"))
-        ngrams = listed.select(F.explode_outer("ngrams").alias("ngram"))
+        # One row per word keeps hashing and counting in generated code. The outer form keeps Spark from
+        # splitting the text a second time, for a filter on the number of words.
+        listed = texts.select(words_of("text").alias("words"))
+        words = listed.select("words", F.posexplode_outer("words").alias("at", "word")).where("at IS NOT NULL")
+        pair = "if(at > 0, xxhash64(xxhash64(words[at - 1]), own), NULL)"
+        ngrams = words.withColumn("own", F.xxhash64("word")).selectExpr(f"explode(array(own, {pair})) AS ngram")
         return ngrams.groupBy(_bucket(F.col("ngram"), n_buckets).alias("id")).agg(F.count("*").alias(name))
 
     buckets = raw.sparkSession.range(n_buckets)
@@ -117,10 +123,21 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, n_buckets: int, pseudo_count
     return F.from_json(F.lit(both.agg(F.to_json(in_order)).first()[0]), "array<bigint>")
 
 
-def _mean_log_ratio(hashes: Column, ratios: Column, n_buckets: int) -> Column:
-    zero = F.lit(0).cast("bigint")
-    total = F.aggregate(_ngrams(hashes), zero, lambda so_far, ngram: so_far + ratios[_bucket(ngram, n_buckets)])
-    return total * _UNIT / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+def _mean_log_ratio(hashes: Column, pairs: Column, ratios: Column, n_buckets: int) -> Column:
+    total = F.lit(0).cast("bigint")
+    for ngrams in (hashes, pairs):
+        total = F.aggregate(ngrams, total, lambda so_far, ngram: so_far + ratios[_bucket(ngram, n_buckets)])
+    return total * _UNIT / F.greatest(F.size(hashes) + F.size(pairs), F.lit(1))
+
+
+def _symbols(text: Column) -> Column:
+    """Most texts lack most symbols, and looking for one byte is far cheaper than matching a pattern."""
+
+    def count(symbol: str) -> Column:
+        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(symbol)))
+        return F.when(text.contains(symbol), removed).otherwise(0)
+
+    return sum(map(count, SYMBOLS), F.lit(0))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -128,13 +145,8 @@ def _repeated_lines(text: Column) -> Column:
     return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(hashes: Column) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """The words that repeated windows cover. Windows are compared by 64-bit hashes, and sorted only if some repeat."""
-    n_windows = F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))
-    all_windows = F.transform(
-        F.slice(hashes, 1, n_windows),
-        lambda first, at: F.xxhash64(first, *(hashes[at + step] for step in range(1, REPEAT_WINDOW))),
-    )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
@@ -147,9 +159,6 @@ def _repeated_words(hashes: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda so_far, n_words: so_far + n_words)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda own, at: F.struct(own.alias("hash"), at.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
-
-    return let(all_windows, count)
+    ordered = F.sort_array(F.transform(windows, lambda own, at: F.struct(own.alias("hash"), at.alias("start"))))
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
