@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from byline.llm.expressions import let, or_empty
-from byline.operators.joins import skew_join
+from byline.operators.joins import prefiltered, skew_join
 from byline.operators.ranking import with_position, with_position_in_group
 from byline.sources.workspace import materialize, materialize_measured
 
@@ -17,8 +18,10 @@ UNKNOWN_ROLE = "unknown"
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Kim wrote:" directly above a quotation.
-_ATTRIBUTION = r"(?md)^(?![ \t]*>).*+(?<=wrote:|writes:)\n(?=\s*+>)"
-_PASSAGE_END = r"(?<=[.!?])\s+|\n[ \t]*\n"
+_ATTRIBUTION_ENDS = ("wrote:", "writes:")
+_ATTRIBUTION = rf"(?md)^(?![ \t]*>).*+(?<={'|'.join(_ATTRIBUTION_ENDS)})\n(?=\s*+>)"
+_PASSAGE_END = r"[.!?]\s+|\n[ \t]*\n"
+_PUNCTUATION = r"[^\p{L}\p{N}]+"
 _MESSAGE = ["conversation", "message"]
 
 
@@ -26,7 +29,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """Link the messages ``(conv_id, turn, role, text)`` to those they quote, and strip the quotations.
 
     A quotation is a run of lines that begin with the same number of ``>``. Its lines and sentences are matched,
-    whatever their case, punctuation and wrapping, to the first message of the conversation that wrote them.
+    by their letters and digits alone, in any case, to the first message of the conversation that wrote them.
     A message replies to the earlier one that it quotes at the shallowest level; then to the one it quotes most,
     then to the latest. If it quotes none, it opens a thread, so a plain chat keeps its order.
 
@@ -63,14 +66,20 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    """Each line's quote ``level`` and its ``body`` after the marks."""
+    """Each line's quote ``level`` and its ``body`` after the marks. Patterns are tried only where they can match."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        def split_at(marks: Column) -> Column:
+            level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("body"))
 
-    plain = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
-    return F.transform(F.split(plain, "\n"), parse)
+        unquoted = F.struct(F.lit(0).alias("level"), line.alias("body"))
+        return F.when(line.contains(">"), let(F.regexp_extract(line, _QUOTE_MARKS, 0), split_at)).otherwise(unquoted)
+
+    plain = F.when(text.contains("\r"), F.replace(text, F.lit("\r\n"), F.lit("\n"))).otherwise(text)
+    is_attributed = reduce(or_, map(text.contains, _ATTRIBUTION_ENDS))
+    bare = F.when(is_attributed, F.regexp_replace(plain, _ATTRIBUTION, "")).otherwise(plain)
+    return F.transform(F.split(bare, "\n"), parse)
 
 
 def _own_text(lines: Column) -> Column:
@@ -81,7 +90,7 @@ def _passages(keyed: DataFrame) -> DataFrame:
     """The ``passage`` hash and ``length`` of the normalised lines and sentences at each ``level`` of each message."""
 
     def normalised(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+        return F.regexp_replace(F.replace(F.lower(passage), F.lit(" ")), _PUNCTUATION, "")
 
     def lines_and_sentences(bodies: Column) -> Column:
         both = F.array_union(bodies, F.split(F.array_join(bodies, "\n"), _PASSAGE_END))
@@ -111,7 +120,7 @@ def _walk_threads(links: DataFrame) -> DataFrame:
     The walk is a linked list that enters and leaves every reply once. Each step adds up the steps before it by
     pointer jumping, so a thread of any shape takes a logarithmic number of one-to-one joins.
     """
-    stored, n_open = [], None
+    stored, n_open, pointer = [], None, ["conversation", "before"]
     steps = _tour(links)
     while n_open != 0:
         steps, seen = materialize_measured(steps, n_open=F.count("before"))
@@ -120,7 +129,8 @@ def _walk_threads(links: DataFrame) -> DataFrame:
         targets = reduce(DataFrame.union, stored, still_open).select(
             "conversation", F.col("step").alias("before"), F.struct("before", "root", "rank", "depth").alias("earlier")
         )
-        jumped = still_open.join(targets, ["conversation", "before"]).withColumns(
+        # Short threads end early, and their steps need not be shuffled again for the sake of a long one.
+        jumped = still_open.join(prefiltered(targets, still_open, pointer, n_open), pointer).withColumns(
             {name: F.col(f"earlier.{name}") for name in ("before", "root")}
             | {name: F.col(name) + F.col(f"earlier.{name}") for name in ("rank", "depth")}
         )

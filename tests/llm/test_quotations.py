@@ -39,6 +39,12 @@ def test_replies_follow_what_they_quote_and_lose_their_quotations(spark):
     assert "Python" not in final_plan(built)
 
 
+def test_a_quotation_is_matched_across_a_hyphenated_line_break(spark):
+    texts = ["Größere Küchen brauchen Platz.", "Ann writes:\n\t> GRÖßERE Kü-\n> chen brauchen Platz\nWirklich?"]
+    built = build_conversations(frame(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], MESSAGES))
+    assert rows_of(built, "turn", "parent_turn", "text") == [(0, None, texts[0]), (1, 0, "Wirklich?")]
+
+
 def test_a_long_chain_and_a_much_quoted_message_are_walked_depth_first(spark, as_if_large):
     rng = random.Random(9)
     parents = [None, *range(150), *(rng.choice([None, 3, 3, rng.randrange(turn)]) for turn in range(151, 500))]
