@@ -57,7 +57,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """
     basis = _greedy_basis(sizes, demand, capacity)
     while True:
-        inverse = np.linalg.inv(basis.T)
+        inverse = _inverse(basis.T)
         usage, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
         offered = priced_patterns(sizes, prices, capacity).astype(float)
         # No plan beats the material itself, nor the prices scaled down until no pattern is worth over one bin.
@@ -99,6 +99,23 @@ def priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return patterns
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination with partial pivoting.
+
+    The threaded inversion in OpenBLAS can deadlock in a process that has forked, as one does to start Spark.
+    """
+    n_rows = len(matrix)
+    rows = np.hstack([matrix, np.eye(n_rows)])
+    for column in range(n_rows):
+        pivot = column + np.abs(rows[column:, column]).argmax()
+        scaled = rows[pivot] / rows[pivot, column]
+        rows[pivot] = rows[column]
+        touched = np.flatnonzero(rows[:, column])
+        rows[touched] -= np.outer(rows[touched, column], scaled)
+        rows[column] = scaled
+    return rows[:, n_rows:].copy()
+
+
 def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
     """A start that saves most pivots: the fullest pattern with the largest size left, until one of its sizes is out."""
     left, is_left, basis = demand.astype(float), np.ones(len(sizes), bool), []

@@ -1,8 +1,11 @@
 """The cutting-stock plan against exhaustive search, and packed sequences against the tokenizer."""
 
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import combinations, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +65,16 @@ def test_a_plan_holds_exactly_the_demand(demand):
     assert held == demand
 
 
+def test_a_large_plan_is_found_in_a_process_that_has_forked():
+    script = """
+import subprocess, sys
+from byline.llm.cutting_stock import cutting_plan
+subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None)
+assert sum(n_bins for _, n_bins in cutting_plan({size: 2 for size in range(1, 257)}, 257)) == 256
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
+
+
 def test_frequent_lengths_are_not_rounded():
     assert size_classes({3: 1, 5: 1000, 6: 1, 9: 2}, 2) == {3: 5, 5: 5, 6: 9, 9: 9}
 
