@@ -3,20 +3,24 @@
 Lines are parsed by a tree of fixed depth, as in Drain (He et al., ICWS 2017): words with a digit are masked,
 and the number of words and the leading words lead to a leaf. Drain then merges a leaf's lines one after the
 other. Here they vote on which fields are constant, which needs no order and spreads a hot leaf over all tasks.
+A line's most common fields make its template, however small a share of the leaf holds them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.llm.expressions import WORD, let, unused_name, words_of
-from byline.operators.joins import skew_join
-from byline.sources.workspace import materialize
+from byline.operators.joins import prefiltered, skew_join
+from byline.sources.workspace import materialize, materialize_counted
 
 WILDCARD = "<*>"
+# A leaf of up to so many lines counts its votes in one task. The votes of a larger one are shuffled.
+SMALL_LEAF = 256
 _WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
@@ -28,24 +32,20 @@ class TemplateRules:
         leading_words: The levels of the tree below the number of words.
         n_fields: The words after the leading ones are divided evenly into this many fields, or one each if
             they are fewer. A line of any length thus costs the same to shuffle.
-        constant_share: A field's value is constant if this share of its leaf's lines have it, and at least
-            ``min_documents`` lines. All other fields are variable.
-        similarity: The share of a line's fields that must be constant for the others to be generalised.
-            Any other line is its own template.
+        similarity: The share of their fields that the lines of a template have in common. The others may vary.
         min_documents: A template recurs if this many different texts hold it.
     """
 
     leading_words: int = 2
     n_fields: int = 16
-    constant_share: float = 0.1
     similarity: float = 0.5
     min_documents: int = 5
 
     def __post_init__(self) -> None:
         if self.leading_words < 0 or self.n_fields < 1 or self.min_documents < 2:
             raise ValueError("leading_words must be at least 0, n_fields 1 and min_documents 2")
-        if not (0 < self.constant_share <= 1 and 0 < self.similarity <= 1):
-            raise ValueError("constant_share and similarity must be above 0 and at most 1")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1")
 
 
 def drop_template_lines(
@@ -85,25 +85,21 @@ def drop_template_lines(
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The lines of recurring templates: ``doc_id``, ``text_hash``, ``line_no``, ``template`` and ``is_first``."""
     parsed = materialize(_parse(docs, rules), "parsed-lines")
-    busy_leaves = parsed.groupBy("leaf").count().where(F.col("count") >= rules.min_documents).select("leaf")
-    lines = materialize(skew_join(parsed, busy_leaves, "leaf", "left_semi"), "candidate-lines")
-
-    constant = F.array_intersect("fields", "constants")
-    is_similar = F.size(constant) >= F.size("fields") * rules.similarity
-    template = F.when(is_similar, F.xxhash64("leaf", constant)).otherwise(F.col("wording"))
-    templated = materialize(
-        skew_join(lines, _constants(lines, rules), "leaf", "left").select(
-            "doc_id", "text_hash", "line_no", template.alias("template")
-        )
+    leaves = parsed.groupBy("leaf", "min_texts").agg(
+        F.count("*").alias("leaf_size"), (F.min("text_hash") != F.max("text_hash")).alias("is_shared")
     )
-    recurring = (
+    busy, n_busy = materialize_counted(leaves.where("is_shared AND leaf_size >= min_texts").select("leaf", "leaf_size"))
+    lines = materialize(skew_join(prefiltered(parsed, busy, ["leaf"], n_busy), busy, "leaf"), "candidate-lines")
+
+    place = ["doc_id", "text_hash", "line_no"]
+    templated = materialize(skew_join(lines, _templates(lines, rules), "wording").select(*place, "template"))
+    firsts = (
         templated.groupBy("template", "text_hash")
-        .agg(F.min(F.struct("doc_id", "text_hash", "line_no")).alias("first"))
+        .agg(F.min(F.struct(*place)).alias("first"))
         .groupBy("template")
         .agg(F.min("first").alias("first"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= rules.min_documents)
     )
-    return skew_join(templated, recurring, "template").selectExpr(
+    return skew_join(templated, firsts, "template").selectExpr(
         *templated.columns, "text_hash = first.text_hash AND line_no = first.line_no AS is_first"
     )
 
@@ -121,6 +117,7 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         *place,
         F.xxhash64(F.size("words"), F.slice("words", 1, rules.leading_words)).alias("leaf"),
         F.xxhash64("words").alias("wording"),
+        F.lit(rules.min_documents).alias("min_texts"),
         _fields(F.col("words"), rules).alias("fields"),
     )
 
@@ -143,15 +140,74 @@ def _fields(words: Column, rules: TemplateRules) -> Column:
     return F.slice(F.array(*hashes), 1, F.least(n_words, F.lit(rules.n_fields)).cast("int"))
 
 
-def _constants(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The constant field values of each leaf, of which it has at most ``n_fields / constant_share``."""
-    wordings = lines.select("leaf", "fields", "text_hash").distinct().groupBy("leaf", "fields").count()
-    sizes = wordings.groupBy("leaf").agg(F.sum("count").alias("n_lines"))
-    votes = (
-        wordings.select("leaf", "count", F.explode_outer("fields").alias("field"))
-        .groupBy("leaf", "field")
-        .agg(F.sum("count").alias("votes"))
-        .where(F.col("votes") >= rules.min_documents)
+def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The recurring ``template`` of each ``wording`` that has one.
+
+    The values of a common template can outvote the constants of a rare one. So the wordings that found a template
+    are taken out, and the rest of their leaf votes again until no new template recurs.
+    """
+    wordings = lines.groupBy("leaf", "leaf_size", "min_texts", "wording").agg(
+        F.first("fields").alias("fields"), F.count_distinct("text_hash").alias("n_texts")
+    )
+    voters, ballots = [materialize(wordings, "wordings")], []
+    while True:
+        proposed = materialize(_vote(voters[-1], rules), "proposed-templates")
+        holders = skew_join(lines, proposed.select("wording", "template"), "wording")
+        counted = holders.groupBy("template", "min_texts").agg(F.count_distinct("text_hash").alias("n_texts"))
+        verdicts = counted.selectExpr("template", "n_texts >= min_texts AS recurs")
+        ballot = materialize(skew_join(proposed, verdicts, "template"), "ballot")
+        ballots.append(ballot)
+        changed = ballot.where("recurs").select("leaf").distinct()
+        rest = skew_join(ballot.where("NOT recurs"), changed, "leaf", "left_semi")
+        rest, n_rest = materialize_counted(rest.select("wording"))
+        if not n_rest:
+            break
+        voters.append(materialize(prefiltered(voters[-1], rest, ["wording"], n_rest).join(rest, "wording"), "wordings"))
+    found = reduce(DataFrame.union, ballots).where("recurs")
+    if len(voters) == 1:
+        return found.select("wording", "template")
+    return found.select("wording", "template").union(_fitting(voters[1].join(found, "wording", "left_anti"), found))
+
+
+def _vote(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each wording's ``template``, the ``positions`` of its constant fields, and the rarest of them as ``anchor``.
+
+    A wording with too few fields that occur often enough can be in no recurring template, and is left out.
+    """
+
+    def fields_of(rows: DataFrame) -> DataFrame:
+        n_constant = F.ceil(F.size("fields") * rules.similarity).cast("int").alias("n_constant")
+        fields = F.posexplode_outer("fields").alias("position", "value")
+        exploded = rows.select("leaf", "wording", "min_texts", "n_texts", n_constant, fields)
+        return exploded.withColumn("field", F.xxhash64("leaf", "position", "value"))
+
+    is_small = F.col("leaf_size") <= SMALL_LEAF
+    small, large = fields_of(wordings.where(is_small).repartition("leaf")), fields_of(wordings.where(~is_small))
+    small = small.withColumn("votes", F.sum("n_texts").over(Window.partitionBy("field", "leaf")))
+    large = skew_join(large, large.groupBy("field").agg(F.sum("n_texts").alias("votes")), "field")
+    by_votes = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rarity"), "position", "value", "field")))
+    ranked = [
+        voted.where("votes >= min_texts").groupBy("leaf", "wording", "n_constant").agg(by_votes.alias("ranked"))
+        for voted in (small, large)
+    ]
+    top = F.slice("ranked", 1, F.col("n_constant"))
+    constants = F.transform(top, lambda field: F.struct(field.position.alias("position"), field.value.alias("value")))
+    similar = reduce(DataFrame.union, ranked).where(F.size("ranked") >= F.col("n_constant"))
+    return similar.withColumn("constants", F.sort_array(constants)).select(
+        "leaf",
+        "wording",
+        F.xxhash64("leaf", "constants.position", "constants.value").alias("template"),
+        F.col("constants.position").alias("positions"),
+        F.get("ranked", F.col("n_constant") - 1).field.alias("anchor"),
     )
-    constant = skew_join(votes, sizes, "leaf").where(F.col("votes") >= F.col("n_lines") * rules.constant_share)
-    return constant.groupBy("leaf").agg(F.collect_list("field").alias("constants"))
+
+
+def _fitting(wordings: DataFrame, found: DataFrame) -> DataFrame:
+    """A ``template`` for each ``wording`` that voted for another, but has all the constants of a ``found`` one."""
+    fields = wordings.select("leaf", "wording", F.posexplode("fields").alias("position", "value"))
+    anchors = fields.select("wording", F.xxhash64("leaf", "position", "value").alias("anchor"))
+    shapes = skew_join(anchors, found.select("anchor", "positions").distinct(), "anchor")
+    values = F.transform("positions", lambda position: F.get("fields", position))
+    tried = shapes.join(wordings, "wording").withColumn("template", F.xxhash64("leaf", "positions", values))
+    fits = skew_join(tried.select("wording", "template"), found.select("template").distinct(), "template", "left_semi")
+    return fits.groupBy("wording").agg(F.min("template").alias("template"))

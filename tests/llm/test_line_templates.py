@@ -36,6 +36,24 @@ def test_a_rare_footer_is_found_in_a_crowded_leaf(spark):
     assert cleaned(spark, crowd + footers) == crowd + NAMES
 
 
+def spelled(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_rare_templates_are_found_beside_a_common_one_and_a_crowd(spark):
+    lines = ["alpha heartbeat came from node"] * 300
+    lines += [f"{name} opened a new session" for name in [*NAMES, "alpha"]]
+    crowd = [" ".join(spelled(number) + end for end in "vwxyz") for number in range(100)]
+    texts = [f"2024-01-01 {number}s {line}" for number, line in enumerate(lines + crowd)]
+    assert cleaned(spark, texts) == [""] * len(lines) + texts[len(lines) :]
+
+
+def test_a_template_is_found_although_its_variable_values_are_more_common_than_it(spark):
+    lines = [f"{name} {name}host sent its heartbeat" for name in NAMES] * 20
+    lines += [f"{name} {NAMES[number - 1]}host opened a session" for number, name in enumerate(NAMES)]
+    assert cleaned(spark, [f"2024-01-01 {number}s {line}" for number, line in enumerate(lines)]) == [""] * len(lines)
+
+
 def test_a_template_must_recur_in_different_texts(spark):
     log = "\n".join(f"worker {number} is up" for number in range(20))
     texts = [log, *[prose(1)] * 8, *(f"{name}\nSeen only four times" for name in NAMES[:4])]
