@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.llm.expressions import WORD, let, unused_name, words_of
-from byline.operators.joins import prefiltered, skew_join
+from byline.llm.simhash import MAX_DISTANCE, builtin_simhashes
+from byline.operators.joins import narrowed, prefiltered, skew_join
 from byline.sources.workspace import materialize, materialize_counted
 
 WILDCARD = "<*>"
@@ -34,16 +35,22 @@ class TemplateRules:
             they are fewer. A line of any length thus costs the same to shuffle.
         similarity: The share of their fields that the lines of a template have in common. The others may vary.
         min_documents: A template recurs if this many different texts hold it.
+        passage_words: A line of more words than this is a passage, which texts do not share by chance.
+        min_passage_documents: A passage also recurs if this many different texts hold its whole masked wording.
     """
 
     leading_words: int = 2
     n_fields: int = 16
     similarity: float = 0.5
     min_documents: int = 5
+    passage_words: int = 50
+    min_passage_documents: int = 2
 
     def __post_init__(self) -> None:
         if self.leading_words < 0 or self.n_fields < 1 or self.min_documents < 2:
             raise ValueError("leading_words must be at least 0, n_fields 1 and min_documents 2")
+        if self.passage_words < 0 or self.min_passage_documents < 2:
+            raise ValueError("passage_words must be at least 0 and min_passage_documents 2")
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must be above 0 and at most 1")
 
@@ -53,19 +60,30 @@ def drop_template_lines(
     rules: TemplateRules = TemplateRules(),
     keep_first: bool = False,
     numbers_column: str | None = "dropped_lines",
+    spare_near_copies: bool = False,
 ) -> DataFrame:
     """Remove from each ``text`` the lines whose template recurs, and list their numbers in ``numbers_column``, if any.
 
     Lines end at ``\\n`` and are numbered from 0. With ``keep_first``, a template's first line in the text with the
-    smallest ``doc_id`` stays, so that an article with many near copies survives once.
+    smallest ``doc_id`` stays, so that an article with many near copies survives once. With ``spare_near_copies``
+    as well, a passage of fewer than ``min_documents`` texts also stays in the SimHash near copies of that text.
+    Removing near duplicates afterwards then takes them whole, where it would not recognise their remains.
 
     Equal texts count as one document and get equal results, so copies and repeated rows never empty each
     other. Every row is returned, whatever its id and even if no line is left. Null texts stay null and blank
     lines stay. Texts and lines of any length are parsed whole, and no rows give no rows.
     All columns are kept, but one named like ``numbers_column`` is replaced.
     """
+    if spare_near_copies and not keep_first:
+        raise ValueError("spare_near_copies needs keep_first")
     lines = recurring_lines(docs, rules)
-    by_document = lines.where(~(F.col("is_first") & F.lit(keep_first))).groupBy("doc_id", "text_hash")
+    if spare_near_copies:
+        lines = _outside_near_copies(docs, materialize(lines, "recurring-lines"), rules)
+    return _without_lines(docs, lines.where(~(F.col("is_first") & F.lit(keep_first))), numbers_column)
+
+
+def _without_lines(docs: DataFrame, lines: DataFrame, numbers_column: str | None = None) -> DataFrame:
+    by_document = lines.groupBy("doc_id", "text_hash")
     drops = materialize(by_document.agg(F.sort_array(F.collect_set("line_no")).alias("lines")), "dropped-lines")
     doc_id, text_hash, dropped = (unused_name(docs, name) for name in ("own_id", "own_hash", "own_lines"))
     is_own = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
@@ -83,7 +101,10 @@ def drop_template_lines(
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """The lines of recurring templates: ``doc_id``, ``text_hash``, ``line_no``, ``template`` and ``is_first``."""
+    """The lines of recurring templates: ``doc_id``, ``text_hash``, ``line_no``, ``template`` and ``is_first``.
+
+    ``n_texts`` is the number of different texts that hold the template.
+    """
     parsed = materialize(_parse(docs, rules), "parsed-lines")
     leaves = parsed.groupBy("leaf", "min_texts").agg(
         F.count("*").alias("leaf_size"), (F.min("text_hash") != F.max("text_hash")).alias("is_shared")
@@ -100,8 +121,40 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         .agg(F.min("first").alias("first"), F.count("*").alias("n_texts"))
     )
     return skew_join(templated, firsts, "template").selectExpr(
-        *templated.columns, "text_hash = first.text_hash AND line_no = first.line_no AS is_first"
+        *templated.columns, "text_hash = first.text_hash AND line_no = first.line_no AS is_first", "n_texts"
+    )
+
+
+def _outside_near_copies(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The recurring ``lines`` without the rare passages in near copies of the text that has them first.
+
+    Texts are compared as they will be once cleaned. Losing one passage can part a text from its near copies,
+    so they are compared again until no further passage goes.
+    """
+    place = ["text_hash", "line_no"]
+    passages = lines.where(F.col("n_texts") < rules.min_documents).groupBy("template", "text_hash")
+    spared, n_spared = materialize_counted(
+        passages.agg(F.min("line_no").alias("line_no"), F.bool_or("is_first").alias("is_first"))
     )
+    texts, n_before = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), None
+
+    def linked(reached: Column, _: Column) -> Column:
+        def is_close(holder: Column) -> Column:
+            own = holder.fingerprint
+            return F.exists(reached, lambda other: F.bit_count(own.bitwiseXOR(other.fingerprint)) <= MAX_DISTANCE)
+
+        return F.filter("holders", is_close)
+
+    near_first = F.aggregate("holders", F.filter("holders", lambda holder: holder.is_first), linked)
+    while n_spared not in (0, n_before):
+        texts = materialize(narrowed(texts, spared, ["text_hash"], n_spared).dropDuplicates(["text_hash"]), "holders")
+        own = prefiltered(lines.where("NOT is_first"), spared, ["text_hash"], n_spared)
+        cleaned = _without_lines(texts, skew_join(own, spared.select(place), place, "left_anti"))
+        holders = F.collect_list(F.struct(*spared.columns, "fingerprint")).alias("holders")
+        templates = spared.join(builtin_simhashes(cleaned, "text_hash"), "text_hash").groupBy("template").agg(holders)
+        n_before = n_spared
+        spared, n_spared = materialize_counted(templates.select(F.inline(near_first)).drop("fingerprint"))
+    return skew_join(lines, spared.select(place), place, "left_anti")
 
 
 def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -113,11 +166,12 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         .where(F.col("line").rlike(WORD))
         .select(*place, words_of(_masked(F.col("line"))).alias("words"))
     )
+    is_passage = F.size("words") > rules.passage_words
     return lines.select(
         *place,
         F.xxhash64(F.size("words"), F.slice("words", 1, rules.leading_words)).alias("leaf"),
         F.xxhash64("words").alias("wording"),
-        F.lit(rules.min_documents).alias("min_texts"),
+        F.least(F.when(is_passage, rules.min_passage_documents), F.lit(rules.min_documents)).alias("min_texts"),
         _fields(F.col("words"), rules).alias("fields"),
     )
 
@@ -144,17 +198,19 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The recurring ``template`` of each ``wording`` that has one.
 
     The values of a common template can outvote the constants of a rare one. So the wordings that found a template
-    are taken out, and the rest of their leaf votes again until no new template recurs.
+    are taken out, and the rest of their leaf votes again until no new template recurs. A recurring passage that
+    is left over is its own template.
     """
     wordings = lines.groupBy("leaf", "leaf_size", "min_texts", "wording").agg(
         F.first("fields").alias("fields"), F.count_distinct("text_hash").alias("n_texts")
     )
-    voters, ballots = [materialize(wordings, "wordings")], []
+    wordings = materialize(wordings, "wordings")
+    voters, ballots = [wordings.where(F.col("leaf_size") >= rules.min_documents)], []
     while True:
         proposed = materialize(_vote(voters[-1], rules), "proposed-templates")
         holders = skew_join(lines, proposed.select("wording", "template"), "wording")
-        counted = holders.groupBy("template", "min_texts").agg(F.count_distinct("text_hash").alias("n_texts"))
-        verdicts = counted.selectExpr("template", "n_texts >= min_texts AS recurs")
+        recurs = F.count_distinct("text_hash") >= rules.min_documents
+        verdicts = holders.groupBy("template").agg(recurs.alias("recurs"))
         ballot = materialize(skew_join(proposed, verdicts, "template"), "ballot")
         ballots.append(ballot)
         changed = ballot.where("recurs").select("leaf").distinct()
@@ -164,9 +220,11 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
             break
         voters.append(materialize(prefiltered(voters[-1], rest, ["wording"], n_rest).join(rest, "wording"), "wordings"))
     found = reduce(DataFrame.union, ballots).where("recurs")
-    if len(voters) == 1:
-        return found.select("wording", "template")
-    return found.select("wording", "template").union(_fitting(voters[1].join(found, "wording", "left_anti"), found))
+    templates = found.select("wording", "template")
+    if len(voters) > 1:
+        templates = materialize(templates.union(_fitting(voters[1].join(found, "wording", "left_anti"), found)))
+    passages = wordings.where("n_texts >= min_texts").join(templates, "wording", "left_anti")
+    return templates.union(passages.selectExpr("wording", "wording AS template"))
 
 
 def _vote(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -178,7 +236,7 @@ def _vote(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
     def fields_of(rows: DataFrame) -> DataFrame:
         n_constant = F.ceil(F.size("fields") * rules.similarity).cast("int").alias("n_constant")
         fields = F.posexplode_outer("fields").alias("position", "value")
-        exploded = rows.select("leaf", "wording", "min_texts", "n_texts", n_constant, fields)
+        exploded = rows.select("leaf", "wording", "n_texts", n_constant, fields)
         return exploded.withColumn("field", F.xxhash64("leaf", "position", "value"))
 
     is_small = F.col("leaf_size") <= SMALL_LEAF
@@ -186,8 +244,9 @@ def _vote(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
     small = small.withColumn("votes", F.sum("n_texts").over(Window.partitionBy("field", "leaf")))
     large = skew_join(large, large.groupBy("field").agg(F.sum("n_texts").alias("votes")), "field")
     by_votes = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rarity"), "position", "value", "field")))
+    is_common = F.col("votes") >= rules.min_documents
     ranked = [
-        voted.where("votes >= min_texts").groupBy("leaf", "wording", "n_constant").agg(by_votes.alias("ranked"))
+        voted.where(is_common).groupBy("leaf", "wording", "n_constant").agg(by_votes.alias("ranked"))
         for voted in (small, large)
     ]
     top = F.slice("ranked", 1, F.col("n_constant"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import repeat
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from byline.llm.batches import expose_to_workers, map_texts
-from byline.llm.expressions import unused_name
+from byline.llm.expressions import let, unused_name, words_of
 from byline.llm.link_groups import link_groups
 from byline.operators.joins import skew_join
 from byline.sources.workspace import materialize, materialize_measured
@@ -79,6 +80,26 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return map_texts(text, fingerprints, "bigint")
 
 
+def builtin_simhashes(texts: DataFrame, key: str) -> DataFrame:
+    """The :func:`simhash` of each ``text`` as ``fingerprint``, by its unique ``key``, without Python workers."""
+
+    def shingle_hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        # Spark's fixed seed is SHINGLE_SEED.
+        hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice(words, start, SHINGLE_WORDS), " ")))
+        return F.when(F.size(words) > 0, hashes).otherwise(F.array(_long(0)))
+
+    words = words_of(F.translate("text", ascii_uppercase, ascii_lowercase))
+    shingles = texts.select(key, F.explode_outer(let(words, shingle_hashes)).alias("shingle"))
+    # Each sum counts two bits, one in either half.
+    half = N_BITS // 2
+    sums = F.array(*(F.expr(f"sum(shiftrightunsigned(shingle, {bit}) & {1 << half | 1})") for bit in range(half)))
+    votes = f"shiftrightunsigned(sums[bit % {half}], bit - bit % {half}) & {(1 << half) - 1}"
+    add_bit = f"(bits, bit) -> bits | shiftleft(bigint(2 * ({votes}) > n_shingles), bit)"
+    counted = shingles.groupBy(key).agg(sums.alias("sums"), F.count("*").alias("n_shingles"))
+    return counted.select(key, F.expr(f"aggregate(sequence(0, {N_BITS - 1}), 0L, {add_bit})").alias("fingerprint"))
+
+
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
     """Masks that hold the bits of ``fixed`` and more, of which one avoids any ``max_distance`` other bits.
 

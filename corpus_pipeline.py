@@ -41,8 +41,9 @@ def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the lines of recurring templates and count ``n_chars`` anew. Every document stays, null texts as null.
 
     Each template's first line stays, because near copies are still here and would otherwise erase their original.
+    They keep the passages that they share with it, so that the next stage still recognises them.
     """
-    cleaned = drop_template_lines(docs, keep_first=True, numbers_column=None)
+    cleaned = drop_template_lines(docs, keep_first=True, numbers_column=None, spare_near_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -60,6 +60,13 @@ def test_a_template_must_recur_in_different_texts(spark):
     assert cleaned(spark, texts) == texts
 
 
+def test_a_line_of_over_fifty_words_recurs_in_two_different_texts(spark):
+    passage, shorter, copied = (prose(100 + n_words, n_words).replace("\n", " ") for n_words in (51, 50, 60))
+    texts = [f"{prose(number)}\n{passage}\n{shorter}" for number in range(2)]
+    expected = [f"{prose(number)}\n{shorter}" for number in range(2)]
+    assert cleaned(spark, [*texts, copied, copied]) == [*expected, copied, copied]
+
+
 def test_the_first_line_of_a_template_can_stay(spark):
     texts = [f"Accept cookies\n{name}\nAccept cookies" for name in [*NAMES, NAMES[0]]]
     assert cleaned(spark, texts, keep_first=True) == ["Accept cookies\nann", *NAMES[1:], "Accept cookies\nann"]

@@ -8,7 +8,14 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from byline.llm.link_groups import link_groups
-from byline.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups, spanning_links
+from byline.llm.simhash import (
+    builtin_simhashes,
+    covering_masks,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    simhash,
+    spanning_links,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_DOCS, documents, prose
 from tests.samples import frame
@@ -91,3 +98,9 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
+
+
+def test_built_in_functions_give_the_same_fingerprints(spark):
+    texts = [text for _, text in ODD_DOCS] + ["One", "Two WORDS", "ÄRGER im Büro", "Just four words here"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert dict(builtin_simhashes(docs, "doc_id").collect()) == dict(docs.select("doc_id", simhash("text")).collect())
