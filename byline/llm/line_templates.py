@@ -30,9 +30,7 @@ class TemplateRules:
     """How lines are parsed, and when a template recurs.
 
     Attributes:
-        leading_words: The levels of the tree below the number of words.
-        n_fields: The words after the leading ones are divided evenly into this many fields, or one each if
-            they are fewer. A line of any length thus costs the same to shuffle.
+        leading_words: The levels of the tree below the number of words. Each word after them is a field.
         similarity: The share of their fields that the lines of a template have in common. The others may vary.
         min_documents: A template recurs if this many different texts hold it.
         passage_words: A line of more words than this is a passage, which texts do not share by chance.
@@ -40,15 +38,14 @@ class TemplateRules:
     """
 
     leading_words: int = 2
-    n_fields: int = 16
     similarity: float = 0.5
     min_documents: int = 5
     passage_words: int = 50
     min_passage_documents: int = 2
 
     def __post_init__(self) -> None:
-        if self.leading_words < 0 or self.n_fields < 1 or self.min_documents < 2:
-            raise ValueError("leading_words must be at least 0, n_fields 1 and min_documents 2")
+        if self.leading_words < 0 or self.min_documents < 2:
+            raise ValueError("leading_words must be at least 0 and min_documents 2")
         if self.passage_words < 0 or self.min_passage_documents < 2:
             raise ValueError("passage_words must be at least 0 and min_passage_documents 2")
         if not 0 < self.similarity <= 1:
@@ -166,13 +163,14 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         .where(F.col("line").rlike(WORD))
         .select(*place, words_of(_masked(F.col("line"))).alias("words"))
     )
+    later_words = F.slice("words", rules.leading_words + 1, F.size("words"))
     is_passage = F.size("words") > rules.passage_words
     return lines.select(
         *place,
         F.xxhash64(F.size("words"), F.slice("words", 1, rules.leading_words)).alias("leaf"),
         F.xxhash64("words").alias("wording"),
         F.least(F.when(is_passage, rules.min_passage_documents), F.lit(rules.min_documents)).alias("min_texts"),
-        _fields(F.col("words"), rules).alias("fields"),
+        F.transform(later_words, lambda word: F.hash(word)).alias("fields"),
     )
 
 
@@ -182,18 +180,6 @@ def _masked(line: Column) -> Column:
     return F.when(~line.rlike("[0-9]"), line).when(masked.rlike(r"\p{L}"), masked).otherwise(line)
 
 
-def _fields(words: Column, rules: TemplateRules) -> Column:
-    """A hash of each field's position and words."""
-    n_words = F.greatest(F.size(words) - rules.leading_words, F.lit(0)).cast("bigint")
-    width = F.greatest(n_words, F.lit(rules.n_fields))
-    bounds = [F.floor(width * field / rules.n_fields).cast("int") for field in range(rules.n_fields + 1)]
-    hashes = [
-        F.hash(F.lit(field), F.slice(words, rules.leading_words + 1 + bounds[field], bounds[field + 1] - bounds[field]))
-        for field in range(rules.n_fields)
-    ]
-    return F.slice(F.array(*hashes), 1, F.least(n_words, F.lit(rules.n_fields)).cast("int"))
-
-
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The recurring ``template`` of each ``wording`` that has one.
 

@@ -23,6 +23,13 @@ def test_lines_that_differ_only_in_variable_fields_are_dropped(spark, as_if_larg
     assert cleaned(spark, texts) == [f"{prose(number)}\n" for number in range(len(NAMES))]
 
 
+def test_a_long_line_is_compared_word_by_word(spark):
+    words = prose(100, 100).split()
+    notices = [" ".join(name if place % 6 == 5 else word for place, word in enumerate(words)) for name in NAMES]
+    unlike = " ".join(words[:40] + prose(101, 60).split())
+    assert cleaned(spark, [*notices, unlike]) == [""] * len(NAMES) + [unlike]
+
+
 def test_a_shared_leaf_alone_makes_no_template(spark):
     banners = [f"Welcome back dear user {name}" for name in NAMES]
     others = [f"Welcome back {name}s {name}t {name}u" for name in NAMES]
