@@ -30,8 +30,9 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     A quotation is a run of lines that begin with the same number of ``>``. Its lines and sentences are matched,
     by their letters and digits alone, in any case, to the first message of the conversation that wrote them.
-    A message replies to the earlier one that it quotes at the shallowest level; then to the one it quotes most,
-    then to the latest. If it quotes none, it opens a thread, so a plain chat keeps its order.
+    A message replies to the earlier one that it quotes at the shallowest level; then to the one that wrote that
+    whole quotation in one piece; then to the one it quotes most, first by the passages that no other message wrote
+    and then by all; then to the latest. If it quotes none, it opens a thread, so a plain chat keeps its order.
 
     There is one row per message, so a conversation may have any size: ``conv_id``, ``position``, ``turn``,
     ``parent_turn``, ``depth``, ``role``, the ``text`` without quotations, and that text ``formatted`` by
@@ -87,30 +88,41 @@ def _own_text(lines: Column) -> Column:
 
 
 def _passages(keyed: DataFrame) -> DataFrame:
-    """The ``passage`` hash and ``length`` of the normalised lines and sentences at each ``level`` of each message."""
+    """The ``passage`` hash and ``length`` of the normalised lines and sentences at each ``level`` of each message.
+
+    All the text of a level is one more passage, which ``is_whole``.
+    """
 
     def normalised(passage: Column) -> Column:
         return F.regexp_replace(F.replace(F.lower(passage), F.lit(" ")), _PUNCTUATION, "")
 
     def lines_and_sentences(bodies: Column) -> Column:
         both = F.array_union(bodies, F.split(F.array_join(bodies, "\n"), _PASSAGE_END))
-        return F.array_remove(F.array_distinct(F.transform(both, normalised)), "")
+        with_whole = F.array_union(F.array(F.array_join(bodies, "")), both)
+        return F.array_remove(F.array_distinct(F.transform(with_whole, normalised)), "")
 
     parsed = keyed.withColumns({"own": F.struct("turn", "message"), "lines": _lines(F.col("text"))})
     levels = parsed.withColumn("level", F.explode_outer(F.array_distinct("lines.level")))
     # Lines of other levels become blank, which ends a sentence.
     bodies = F.transform("lines", lambda line: F.when(line.level == F.col("level"), line.body).otherwise(""))
-    passages = levels.select("conversation", "own", "level", F.explode(let(bodies, lines_and_sentences)).alias("words"))
-    return passages.withColumns({"passage": F.xxhash64("words"), "length": F.length("words")}).drop("words")
+    numbered = F.posexplode(let(bodies, lines_and_sentences)).alias("number", "words")
+    measures = {"passage": F.xxhash64("words"), "length": F.length("words"), "is_whole": F.col("number") == 0}
+    return levels.select("conversation", "own", "level", numbered).withColumns(measures).drop("number", "words")
 
 
 def _link(passages: DataFrame) -> DataFrame:
     """The ``parent`` of each message ``own`` that has one. A passage has one source, so no join multiplies rows."""
     passage = ["conversation", "passage"]
-    sources = passages.where("level = 0").groupBy(*passage).agg(F.min("own").alias("source"))
+    written = passages.where("level = 0").groupBy(*passage)
+    sources = written.agg(F.min("own").alias("source"), (F.min("own") == F.max("own")).alias("is_unique"))
     matched = skew_join(passages.where("level > 0"), sources, passage, where="source < own")
-    quoted = matched.groupBy("conversation", "own", "level", "source").agg(F.sum("length").alias("length"))
-    closest = F.max(F.struct((-F.col("level")).alias("closeness"), "length", "source")).source
+    quoted = matched.groupBy("conversation", "own", "level", "source").agg(
+        F.bool_or("is_whole").alias("is_whole"),
+        F.expr("sum(if(is_unique, length, 0)) AS unique_length"),
+        F.sum("length").alias("length"),
+    )
+    closeness = (-F.col("level")).alias("closeness")
+    closest = F.max(F.struct(closeness, "is_whole", "unique_length", "length", "source")).source
     return quoted.groupBy("conversation", "own").agg(closest.alias("parent"))
 
 

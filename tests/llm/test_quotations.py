@@ -45,6 +45,15 @@ def test_a_quotation_is_matched_across_a_hyphenated_line_break(spark):
     assert rows_of(built, "turn", "parent_turn", "text") == [(0, None, texts[0]), (1, 0, "Wirklich?")]
 
 
+def test_a_shared_signature_does_not_draw_replies_to_its_first_writer(spark):
+    # These turns and the signature are made up for the test.
+    signature = "Sent by the release desk, which answers on working days between nine and five."
+    texts = [f"Is it ready?\n{signature}", "Agreed.", f"Yes, ship it.\nToday.\n{signature}", f"Agreed.\n{signature}"]
+    texts += [f"> {said}\n> {signature}\nFine." for said in ("Yes, ship it.\n> Today.", "Yes, ship it.", "Agreed.")]
+    built = build_conversations(frame(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], MESSAGES))
+    assert rows_of(built.where("turn > 3"), "turn", "parent_turn") == [(4, 2), (5, 2), (6, 3)]
+
+
 def test_a_long_chain_and_a_much_quoted_message_are_walked_depth_first(spark, as_if_large):
     rng = random.Random(9)
     parents = [None, *range(150), *(rng.choice([None, 3, 3, rng.randrange(turn)]) for turn in range(151, 500))]
