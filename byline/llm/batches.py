@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from byline.llm.expressions import or_empty
+from byline.session import expose_to_workers
 
 # Working arrays are some tens of times the size of their texts, so this keeps a worker near 100 MB.
 SLICE_BYTES = 2_000_000
 
 
-def expose_to_workers() -> None:
-    """Let the workers of a local session import this package from where it lies. A cluster installs it."""
-    context = SparkSession.active().sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
     """Apply ``function`` to slices of whole texts, with null read as the empty text."""
     expose_to_workers()
