@@ -3,10 +3,10 @@
 import pytest
 
 from byline import schemas
-from byline.network import paths
+from byline.network import cohesion, paths
 from byline.network.authorships import Network
 from byline.sources.tables import read_graph
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame
 from tests.test_network import EXPECTED, odd_authorships
 from tests.volume import shuffled
@@ -50,3 +50,13 @@ def test_betweenness_across_blocks_and_batches_of_sources(finely_cut, monkeypatc
     monkeypatch.setattr(paths, "SOURCES_AT_ONCE", 50)
     expected = [(*person, score) for person, score in EXPECTED.betweenness().items()]
     assert_same_rows(paths.betweenness(finely_cut).drop("share", "error"), expected)
+
+
+def test_communities_shuffle_no_authorships_in_their_passes(network, per_authorship):
+    assert per_authorship(lambda: cohesion.communities(network))["rows"] < 8
+
+
+def test_communities_are_the_same_across_blocks(network, monkeypatch):
+    expected = rows_of(cohesion.community_labels(network))
+    cut_finely(monkeypatch)
+    assert rows_of(cohesion.community_labels(network)) == expected
