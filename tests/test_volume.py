@@ -3,6 +3,7 @@
 import pytest
 
 from byline import schemas
+from byline.learning import identities
 from byline.network import cohesion, paths
 from byline.network.authorships import Network
 from byline.sources.tables import read_graph
@@ -60,3 +61,14 @@ def test_communities_are_the_same_across_blocks(network, monkeypatch):
     expected = rows_of(cohesion.community_labels(network))
     cut_finely(monkeypatch)
     assert rows_of(cohesion.community_labels(network)) == expected
+
+
+def test_disambiguation_shuffles_no_row_per_form_and_place(graph, per_authorship):
+    assert per_authorship(lambda: identities.disambiguate(graph))["rows"] < 25
+
+
+def test_crowded_names_are_resolved_like_all_others(graph, monkeypatch):
+    expected = rows_of(identities.disambiguate(graph))
+    monkeypatch.setattr(identities, "TASK_FRAGMENTS", 2)
+    monkeypatch.setattr(identities, "count_blocks", lambda *_: 3)
+    assert rows_of(identities.disambiguate(graph)) == expected
