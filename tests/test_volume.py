@@ -72,3 +72,7 @@ def test_crowded_names_are_resolved_like_all_others(graph, monkeypatch):
     monkeypatch.setattr(identities, "TASK_FRAGMENTS", 2)
     monkeypatch.setattr(identities, "count_blocks", lambda *_: 3)
     assert rows_of(identities.disambiguate(graph)) == expected
+
+
+def test_reach_shuffles_no_sketch_per_authorship(network, as_if_large, per_authorship):
+    assert per_authorship(lambda: paths.reach(network))["bytes"] < 450
