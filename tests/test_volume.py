@@ -3,7 +3,7 @@
 import pytest
 
 from byline import schemas
-from byline.learning import identities
+from byline.learning import collaborations, identities
 from byline.network import cohesion, paths
 from byline.network.authorships import Network
 from byline.sources.tables import read_graph
@@ -76,3 +76,13 @@ def test_crowded_names_are_resolved_like_all_others(graph, monkeypatch):
 
 def test_reach_shuffles_no_sketch_per_authorship(network, as_if_large, per_authorship):
     assert per_authorship(lambda: paths.reach(network))["bytes"] < 450
+
+
+def test_only_the_best_partners_of_a_circle_are_shuffled(graph, per_authorship):
+    assert per_authorship(lambda: collaborations.predict_partners(graph))["rows"] < 30
+
+
+def test_partners_are_the_same_across_blocks(graph, monkeypatch):
+    expected = rows_of(collaborations.predict_partners(graph))
+    cut_finely(monkeypatch)
+    assert_same_rows(collaborations.predict_partners(graph), expected)
