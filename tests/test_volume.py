@@ -86,3 +86,12 @@ def test_partners_are_the_same_across_blocks(graph, monkeypatch):
     expected = rows_of(collaborations.predict_partners(graph))
     cut_finely(monkeypatch)
     assert_same_rows(collaborations.predict_partners(graph), expected)
+
+
+def test_core_numbers_shuffle_no_row_per_person_and_pass(network, per_authorship):
+    assert per_authorship(lambda: cohesion.core_numbers(network))["rows"] < 10
+
+
+def test_core_numbers_across_blocks(finely_cut):
+    expected = [(*person, len(EXPECTED.weights[person]), core) for person, core in EXPECTED.core_numbers().items()]
+    assert_same_rows(cohesion.core_numbers(finely_cut), expected)
