@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from byline.graph import Person
 from byline.network.authorships import Network
-from byline.operators.joins import skew_join
+from byline.network.incidence import Incidence, offer, receive
+from byline.operators.blocks import OWN, Arrays, Parcels, kept_rows
 from byline.schemas import PERSON_KEY
-from byline.sources.workspace import materialize, materialize_counted
+from byline.sources.workspace import materialize, materialize_measured
 
 DAMPING = 0.85
 PAGERANK_STEPS = 20
@@ -25,28 +29,20 @@ def pagerank(network: Network, n_steps: int = PAGERANK_STEPS, damping: float = D
     gifts on their papers less their own, so no pair is ever formed.
     """
     n = max(network.n_persons, 1)
-    weight = F.expr("sum(team_size - 1) AS weight")
-    connected = network.links.groupBy("person").agg(weight).where("weight > 0")
-    scores, n_connected = materialize_counted(connected.withColumn("score", F.lit(1 / n)))
-    # Their own gifts come back to an author as a debt, through a private paper with a negative id.
-    teams = network.teams.union(scores.selectExpr("~person", "1L", "array(person)"))
+    incidence = Incidence(network)
+    everyone = network.persons.select("person")
+    first = incidence.at_persons(lambda persons, _: _give(1 / n, damping, persons, {}), everyone)
+    gifts, seen = materialize_measured(first, n_alone=F.sum("tally"))
 
     # Authors without co-authors all have the same score, which is also what everyone gets for free.
     base = 1 / n
     for step in range(1, n_steps + 1):
-        base = (1 - damping + damping * base * (n - n_connected)) / n
-        pools = (
-            skew_join(network.works, scores, "person")
-            .selectExpr("score / weight AS gift", "size(papers) AS n_gifts", "array_append(papers, ~person) AS papers")
-            .withColumn("paper", F.explode("papers"))
-            .groupBy("paper")
-            .agg(F.expr("sum(if(paper < 0, -n_gifts * gift, gift)) AS pool"))
-        )
-        received = skew_join(teams, pools, "paper").withColumn("person", F.explode("persons"))
-        scores = received.groupBy("person").agg(weight, (base + damping * F.sum("pool")).alias("score"))
+        base = (1 - damping + damping * base * (seen["n_alone"] or 0)) / n
+        gifts = incidence.at_persons(partial(_give, base, damping), incidence.spread(gifts))
         if step % STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return network.persons.join(scores, "person", "left").select(*PERSON_KEY, "score").fillna({"score": base})
+            gifts = materialize(gifts)
+    scores = kept_rows(gifts, "person bigint, score double")
+    return network.persons.join(scores, "person").select(*PERSON_KEY, "score")
 
 
 def related_publications(
@@ -71,3 +67,12 @@ def related_publications(
         .join(own, "paper", "left")
         .selectExpr("doi", "score", "person IS NOT NULL AS is_own")
     )
+
+
+def _give(base: float, damping: float, persons: Arrays, received: Parcels) -> Parcels:
+    """Keep each person's new ``score``, and offer it as gifts."""
+    weight = persons["weight"]
+    score = base + damping * (receive(persons, received, 1)[0] if received else np.zeros(len(weight)))
+    gifts = (score / np.maximum(weight, 1))[np.newaxis]
+    own = {"person": persons["person"], "score": score, "tally": np.sum(weight == 0)}
+    return {OWN: own, **offer(persons, gifts, np.ones(gifts.shape, bool))}

@@ -4,7 +4,7 @@ import pytest
 
 from byline import schemas
 from byline.learning import collaborations, identities
-from byline.network import cohesion, paths
+from byline.network import cohesion, paths, walks
 from byline.network.authorships import Network
 from byline.sources.tables import read_graph
 from tests.comparing import assert_same_rows, rows_of
@@ -95,3 +95,12 @@ def test_core_numbers_shuffle_no_row_per_person_and_pass(network, per_authorship
 def test_core_numbers_across_blocks(finely_cut):
     expected = [(*person, len(EXPECTED.weights[person]), core) for person, core in EXPECTED.core_numbers().items()]
     assert_same_rows(cohesion.core_numbers(finely_cut), expected)
+
+
+def test_pagerank_shuffles_no_authorships_in_its_steps(network, per_authorship):
+    assert per_authorship(lambda: walks.pagerank(network))["rows"] < 5
+
+
+def test_pagerank_across_blocks(finely_cut):
+    expected = [(*person, score) for person, score in EXPECTED.pagerank(6).items()]
+    assert_same_rows(walks.pagerank(finely_cut, n_steps=6), expected)
