@@ -2,29 +2,37 @@
 
 A title is too short to mix topics, so the model is a mixture of unigrams (Nigam et al., Machine Learning
 2000): each title has one topic, and each topic its own word frequencies. It is fitted by expectation
-maximisation. The model is a table with one row per word that is joined to the titles, so it holds any vocabulary.
+maximisation. The model is a table with one row per word, so it holds any vocabulary. It is joined to blocks of
+titles, so a word's numbers are shuffled once per block that uses it, and those of a title never.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from byline.functions.text import words
 from byline.graph import Graph
+from byline.operators.blocks import OWN, Arrays, Parcels, block_of, count_blocks, kept_rows, per_block
 from byline.operators.code_pairs import code_sets
 from byline.operators.joins import skew_join
 from byline.operators.ranking import top_per_group
-from byline.sources.workspace import Passes, materialize_counted, materialize_measured
+from byline.sources.workspace import materialize, materialize_measured
 
 N_TOPICS = 20
 N_TERMS = 8
 SMOOTHING = 0.1
 # Fitting stops once a pass raises the log-likelihood by less than this per title.
 LIKELIHOOD_TOLERANCE = 0.01
+# The titles of one block have about this many words.
+BLOCK_WORDS = 1_000_000
 
 
 def title_topics(graph: Graph, n_topics: int = N_TOPICS, tolerance: float = LIKELIHOOD_TOLERANCE) -> DataFrame:
@@ -35,22 +43,35 @@ def title_topics(graph: Graph, n_topics: int = N_TOPICS, tolerance: float = LIKE
     code or year is null, and so is the topic of a title without words.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    titles, n_titles = materialize_counted(
+    titles, sizes = materialize_measured(
         graph.publication.where("title IS NOT NULL")
         .join(code_sets(graph.is_in, ["doi"]), "doi", "left")
         .select("codes", F.year("update_date").alias("year"), F.array_except(words("title"), stop_words).alias("words"))
-        .withColumn("title_no", F.monotonically_increasing_id())
+        .withColumn("title_no", F.monotonically_increasing_id()),
+        n_titles=F.count("*"),
+        n_words=F.sum(F.size("words")),
     )
     first_topic = F.expr(f"pmod(xxhash64(coalesce(slice(codes, 1, 1), words)), {n_topics})")
-    members = titles.withColumn("shares", F.array(*((first_topic == no).cast("double") for no in range(n_topics))))
-    passes, likelihood, gain = Passes(titles.sparkSession), -math.inf, math.inf
+    n_titles, n_blocks = sizes["n_titles"], count_blocks(titles.sparkSession, sizes["n_words"] or 0, BLOCK_WORDS)
+    dealt = titles.where("size(words) > 0").select(
+        block_of("title_no", n_blocks), "title_no", "words", first_topic.alias("first_topic")
+    )
+    blocks = materialize(per_block(_number_words, n_blocks, dealt))
+    used = materialize(kept_rows(blocks, "block int, word_no bigint, word string"))
+
+    def weighed(step: Callable[[Parcels, Arrays], Parcels], model: DataFrame) -> DataFrame:
+        evidence = skew_join(used, model.select("word", "evidence"), "word").drop("word")
+        return per_block(step, n_blocks, blocks, evidence)
+
+    refitted, _ = _fit_words(per_block(partial(_count_words, n_topics), n_blocks, blocks), n_topics, n_titles)
+    likelihood, gain = -math.inf, math.inf
     while gain > tolerance * n_titles:
-        model = _fit_words(members, n_topics, n_titles)
-        members, seen = passes.store(_weigh_titles(titles, model, n_topics), F.lit(True), fit=F.sum("fit"))
-        likelihood, gain = seen["fit"] or 0.0, (seen["fit"] or 0.0) - likelihood
+        model = refitted
+        refitted, fit = _fit_words(weighed(partial(_count_words, n_topics), model), n_topics, n_titles)
+        likelihood, gain = fit, fit - likelihood
 
     share = F.col("n_publications") / F.sum("n_publications").over(Window.partitionBy("code", "year"))
-    topics = members.selectExpr("title_no", "int(array_position(shares, array_max(shares))) - 1 AS topic_no")
+    topics = kept_rows(weighed(_likeliest_topics, model), "title_no bigint, topic_no int")
     return (
         titles.join(topics, "title_no", "left")
         .withColumn("code", F.explode_outer("codes"))
@@ -65,33 +86,59 @@ def _summed(column: str, n_topics: int) -> Column:
     return F.expr(f"array({', '.join(f'coalesce(sum({column}[{no}]), 0)' for no in range(n_topics))})")
 
 
-def _fit_words(members: DataFrame, n_topics: int, n_titles: int) -> DataFrame:
-    """Per ``word`` and topic, its weighted ``counts`` and the weighted logarithm of its chance, ``evidence``."""
-    weight = F.log1p(n_titles / F.count("*")) / math.log1p(max(n_titles, 1))
+def _fit_words(parcels: DataFrame, n_topics: int, n_titles: int) -> tuple[DataFrame, float]:
+    """Per ``word`` and topic, its weighted ``counts`` and the weighted logarithm of its chance, ``evidence``.
+
+    Also returns the log-likelihood of the titles under the model from which their shares were counted.
+    """
+    weight = F.log1p(n_titles / F.sum("n_titles")) / math.log1p(max(n_titles, 1))
     counted, seen = materialize_measured(
-        members.select(F.explode("words").alias("word"), "shares")
+        kept_rows(parcels, "word string, n_titles bigint, shares array<double>, fit double")
         .groupBy("word")
-        .agg(weight.alias("weight"), _summed("shares", n_topics).alias("counts"))
+        .agg(weight.alias("weight"), _summed("shares", n_topics).alias("counts"), F.sum("fit").alias("fit"))
         .withColumn("counts", F.expr("transform(counts, count -> count * weight)")),
         totals=_summed("counts", n_topics),
         n_words=F.count("*"),
+        fit=F.sum("fit"),
     )
     totals = F.lit([total + SMOOTHING * seen["n_words"] for total in seen["totals"]])
     evidence = F.zip_with("counts", totals, lambda count, total: F.col("weight") * F.log((count + SMOOTHING) / total))
-    return counted.withColumn("evidence", evidence)
-
-
-def _weigh_titles(titles: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
-    """Each title's ``shares`` of the topics, which are equally likely beforehand, and its log-likelihood ``fit``."""
-    occurrences = titles.select("title_no", F.explode("words").alias("word"))
-    return (
-        skew_join(occurrences, model.select("word", "evidence"), "word")
-        .groupBy("title_no")
-        .agg(F.collect_list("word").alias("words"), _summed("evidence", n_topics).alias("scores"))
-        .withColumn("best", F.array_max("scores"))
-        .withColumn("fit", F.expr("best + ln(aggregate(scores, 0D, (sum, score) -> sum + exp(score - best)))"))
-        .selectExpr("title_no", "words", "fit", "transform(scores, score -> exp(score - fit)) AS shares")
-    )
+    return counted.withColumn("evidence", evidence), seen["fit"] or 0.0
+
+
+def _number_words(titles: Arrays) -> Parcels:
+    """A block's vocabulary, and its titles as their ``lengths`` and the number ``of_word`` after word."""
+    of_word, word = pd.factorize(np.concatenate(titles["words"]), sort=True)
+    uses = {"of_word": of_word, "lengths": np.array([len(own) for own in titles["words"]])}
+    vocabulary = {"block": np.full(len(word), titles["block"][0]), "word_no": np.arange(len(word)), "word": word}
+    return {OWN: {"title_no": titles["title_no"], "first_topic": titles["first_topic"], **uses, **vocabulary}}
+
+
+def _weigh_titles(titles: Arrays, model: Arrays) -> tuple[np.ndarray, float]:
+    """Each topic's shares of the titles, for which all are equally likely beforehand, and their log-likelihood."""
+    evidence = np.stack(model["evidence"][np.argsort(model["word_no"])], axis=1)
+    starts = np.cumsum(titles["lengths"]) - titles["lengths"]
+    scores = np.array([np.add.reduceat(of_topic[titles["of_word"]], starts) for of_topic in evidence])
+    best = scores.max(axis=0)
+    fit = best + np.log(np.exp(scores - best).sum(axis=0))
+    return np.exp(scores - fit), fit.sum()
+
+
+def _count_words(n_topics: int, block: Parcels, model: Arrays | None = None) -> Parcels:
+    """Per word, the ``shares`` of its titles: under the ``model``, or as they start out. The first has the ``fit``."""
+    titles = block[OWN]
+    of_word, fit = titles["of_word"], np.zeros(len(titles["word"]))
+    if model is None:
+        shares = np.equal.outer(np.arange(n_topics), titles["first_topic"]).astype(float)
+    else:
+        shares, fit[0] = _weigh_titles(titles, model)
+    sums = np.column_stack([np.bincount(of_word, np.repeat(of_topic, titles["lengths"])) for of_topic in shares])
+    return {OWN: {"word": titles["word"], "n_titles": np.bincount(of_word), "shares": sums, "fit": fit}}
+
+
+def _likeliest_topics(block: Parcels, model: Arrays) -> Parcels:
+    shares, _ = _weigh_titles(block[OWN], model)
+    return {OWN: {"title_no": block[OWN]["title_no"], "topic_no": shares.argmax(axis=0).astype(np.int32)}}
 
 
 def _leading_terms(model: DataFrame) -> DataFrame:

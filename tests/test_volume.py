@@ -1,14 +1,17 @@
 """The heavy analyses shuffle little per authorship, and give the same rows however they are cut into blocks."""
 
+import random
+
 import pytest
 
 from byline import schemas
-from byline.learning import collaborations, identities
+from byline.learning import collaborations, identities, topics
 from byline.network import cohesion, paths, walks
 from byline.network.authorships import Network
 from byline.sources.tables import read_graph
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame
+from tests.test_learning import graph_of_papers
 from tests.test_network import EXPECTED, odd_authorships
 from tests.volume import shuffled
 
@@ -104,3 +107,22 @@ def test_pagerank_shuffles_no_authorships_in_its_steps(network, per_authorship):
 def test_pagerank_across_blocks(finely_cut):
     expected = [(*person, score) for person, score in EXPECTED.pagerank(6).items()]
     assert_same_rows(walks.pagerank(finely_cut, n_steps=6), expected)
+
+
+@pytest.fixture(scope="module")
+def titled(spark):
+    """Many made-up titles from a small vocabulary."""
+    rng = random.Random(5)
+    subjects = {code: [f"{code}{number}" for number in range(20)] for code in ("sky", "sea")}
+    drawn = [(rng.sample(subjects[code], 4), code) for code in subjects for _ in range(1000)]
+    return graph_of_papers(spark, [{"year": 2020, "codes": [code], "title": " ".join(own)} for own, code in drawn])
+
+
+def test_topics_shuffle_no_scores_per_title(spark, titled, as_if_large, tmp_path):
+    assert shuffled(spark, tmp_path, lambda: topics.title_topics(titled))["rows"] < 10 * titled.publication.count()
+
+
+def test_topics_are_the_same_across_blocks(titled, monkeypatch):
+    expected = rows_of(topics.title_topics(titled).drop("terms"))
+    cut_finely(monkeypatch)
+    assert_same_rows(topics.title_topics(titled).drop("terms"), expected)
