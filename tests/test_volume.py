@@ -126,3 +126,8 @@ def test_topics_are_the_same_across_blocks(titled, monkeypatch):
     expected = rows_of(topics.title_topics(titled).drop("terms"))
     cut_finely(monkeypatch)
     assert_same_rows(topics.title_topics(titled).drop("terms"), expected)
+
+
+def test_triangles_shuffle_only_the_rest_of_each_list(network, per_authorship):
+    assert not network.degrees.isEmpty()
+    assert per_authorship(lambda: cohesion.triangles(network))["rows"] < 9
