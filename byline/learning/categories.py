@@ -16,18 +16,21 @@ from byline.analytics.authors import publications_by_code
 from byline.functions.text import category_codes, words
 from byline.graph import Graph
 from byline.learning.history import CUTOFF, past_authorships
+from byline.operators.blocks import count_blocks
 from byline.operators.code_pairs import count_pairs
-from byline.operators.joins import skew_join
+from byline.operators.joins import broadcast_if_few, skew_join
 from byline.operators.ranking import top_per_group, with_position
 from byline.operators.taxonomy import with_known_codes
 from byline.schemas import PERSON_KEY
-from byline.sources.workspace import materialize, materialize_measured
+from byline.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # Words are hashed into this many features, which bounds the model whatever the vocabulary.
 N_WORD_FEATURES = 2**15
 N_RECOMMENDATIONS = 3
 # Added to a code's number of users, so that a code with very few does not dominate.
 DOUBT_USERS = 10
+# One task sums at most about this many scores of a mix and a code.
+TASK_SCORES = 1_000_000
 N_CLUSTERS = 12
 SEED = 7
 
@@ -75,19 +78,32 @@ def recommend_codes(graph: Graph, cutoff: date = CUTOFF, limit: int = N_RECOMMEN
     the author's mix. Ties go to the more popular code. Authors with the same mix are scored once.
     """
     codes, authors = _code_mixes(past_authorships(graph, cutoff), graph.is_in)
-    mixes = materialize(authors.select("mix").distinct().withColumn("mix_no", F.monotonically_increasing_id()))
-    used = mixes.selectExpr("mix_no", "mix.axis AS own", "inline(mix)")
-    related = skew_join(used, _affinities(codes, authors), "axis", where="NOT array_contains(own, other)")
+    mixes, n_mixes = materialize_counted(
+        authors.select("mix").distinct().withColumn("mix_no", F.monotonically_increasing_id())
+    )
+    affinities, n_affinities = materialize_counted(_affinities(codes, authors))
+    # Mixes are dealt out before they are scored, so that only their best codes are shuffled.
+    dealt = mixes.repartition(count_blocks(mixes.sparkSession, n_mixes * codes.count(), TASK_SCORES), "mix_no")
+    used = dealt.selectExpr("mix_no", "mix.axis AS own", "inline(mix)")
+    related = (
+        skew_join(used, broadcast_if_few(affinities, n_affinities), "axis", where="NOT array_contains(own, other)")
+        .groupBy("mix_no", F.col("other").alias("axis"))
+        .agg(F.expr("round(sum(share * affinity), 12) AS score"))
+    )
+    order = [F.desc("score"), "axis"]
     # Where too few codes are related, the most popular unused ones follow with a score of 0.
     popular = f"explode(slice(array_except(sequence(0L, {limit} + size(mix)), mix.axis), 1, {limit}))"
     scores = (
-        related.selectExpr("mix_no", "other AS axis", "share * affinity AS score")
+        top_per_group(related, ["mix_no"], order, limit)
+        .drop("place")
         .union(mixes.selectExpr("mix_no", popular, "0D"))
+        .repartition("mix_no")
         .groupBy("mix_no", "axis")
-        .agg(F.round(F.sum("score"), 12).alias("score"))
+        .agg(F.max("score").alias("score"))
     )
-    best = skew_join(top_per_group(scores, ["mix_no"], [F.desc("score"), "axis"], limit), codes, "axis")
-    return skew_join(authors, best.join(mixes, "mix_no"), "mix").select(*PERSON_KEY, "place", "code", "score")
+    best = skew_join(top_per_group(scores, ["mix_no"], order, limit), codes, "axis")
+    lists = best.groupBy("mix_no").agg(F.expr("collect_list(struct(place, code, score)) AS best"))
+    return skew_join(authors, lists.join(mixes, "mix_no"), "mix").select(*PERSON_KEY, F.inline("best"))
 
 
 def cluster_authors(graph: Graph, n_clusters: int = N_CLUSTERS) -> DataFrame:
@@ -116,7 +132,7 @@ def _affinities(codes: DataFrame, authors: DataFrame) -> DataFrame:
     pairs = count_pairs(authors.selectExpr("mix.axis AS codes"), "n_shared")
     both_ways = pairs.selectExpr("stack(2, code1, code2, code2, code1) AS (axis, other)", "n_shared")
     affinity = f"n_shared / (n_users + {DOUBT_USERS}) AS affinity"
-    return materialize(skew_join(both_ways, codes, "axis").selectExpr("axis", "other", affinity))
+    return skew_join(both_ways, codes, "axis").selectExpr("axis", "other", affinity)
 
 
 def _code_mixes(is_author: DataFrame, is_in: DataFrame) -> tuple[DataFrame, DataFrame]:

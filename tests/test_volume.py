@@ -5,7 +5,7 @@ import random
 import pytest
 
 from byline import schemas
-from byline.learning import collaborations, identities, topics
+from byline.learning import categories, collaborations, identities, topics
 from byline.network import cohesion, paths, walks
 from byline.network.authorships import Network
 from byline.sources.tables import read_graph
@@ -131,3 +131,7 @@ def test_topics_are_the_same_across_blocks(titled, monkeypatch):
 def test_triangles_shuffle_only_the_rest_of_each_list(network, per_authorship):
     assert not network.degrees.isEmpty()
     assert per_authorship(lambda: cohesion.triangles(network))["rows"] < 9
+
+
+def test_only_the_best_codes_of_a_mix_are_shuffled(graph, as_if_large, per_authorship):
+    assert per_authorship(lambda: categories.recommend_codes(graph))["rows"] < 15
