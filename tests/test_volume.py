@@ -3,11 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from byline import schemas
 from byline.learning import categories, collaborations, identities, topics
 from byline.network import cohesion, paths, walks
 from byline.network.authorships import Network
+from byline.network.incidence import Incidence
 from byline.sources.tables import read_graph
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame
@@ -66,6 +68,16 @@ def test_communities_are_the_same_across_blocks(network, monkeypatch):
     assert rows_of(cohesion.community_labels(network)) == expected
 
 
+def test_a_pass_measures_the_true_modularity_of_its_labels(finely_cut):
+    labels = finely_cut.links.groupBy("person").agg(
+        F.expr("max(paper) AS community"), F.expr("sum(team_size - 1) AS weight")
+    )
+    rows = labels.join(finely_cut.persons, "person").collect()
+    total = sum(row.weight for row in rows)
+    fit = sum(row.fit for row in cohesion._move(Incidence(finely_cut), labels, total, 0).collect())
+    assert fit / total == pytest.approx(EXPECTED.modularity({(row.name, row.last_name): row.community for row in rows}))
+
+
 def test_disambiguation_shuffles_no_row_per_form_and_place(graph, per_authorship):
     assert per_authorship(lambda: identities.disambiguate(graph))["rows"] < 25
 
