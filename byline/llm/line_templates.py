@@ -22,6 +22,8 @@ from byline.sources.workspace import materialize, materialize_counted
 WILDCARD = "<*>"
 # A leaf of up to so many lines counts its votes in one task. The votes of a larger one are shuffled.
 SMALL_LEAF = 256
+# Only in a leaf of more lines than this can a single field have too many votes for one task.
+HOT_LEAF = 100_000
 _WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
@@ -225,10 +227,12 @@ def _vote(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
         exploded = rows.select("leaf", "wording", "n_texts", n_constant, fields)
         return exploded.withColumn("field", F.xxhash64("leaf", "position", "value"))
 
-    is_small = F.col("leaf_size") <= SMALL_LEAF
-    small, large = fields_of(wordings.where(is_small).repartition("leaf")), fields_of(wordings.where(~is_small))
-    small = small.withColumn("votes", F.sum("n_texts").over(Window.partitionBy("field", "leaf")))
-    large = skew_join(large, large.groupBy("field").agg(F.sum("n_texts").alias("votes")), "field")
+    is_small, is_hot = F.col("leaf_size") <= SMALL_LEAF, F.col("leaf_size") > HOT_LEAF
+    votes = F.sum("n_texts").over(Window.partitionBy("field", "leaf"))
+    small = fields_of(wordings.where(is_small).repartition("leaf")).withColumn("votes", votes)
+    hot = fields_of(wordings.where(is_hot))
+    hot = skew_join(hot, hot.groupBy("field").agg(F.sum("n_texts").alias("votes")), "field")
+    large = fields_of(wordings.where(~is_small & ~is_hot)).withColumn("votes", votes).unionByName(hot)
     by_votes = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rarity"), "position", "value", "field")))
     is_common = F.col("votes") >= rules.min_documents
     ranked = [

@@ -2,9 +2,11 @@
 
 import pytest
 
+from byline.llm import line_templates
 from byline.llm.line_templates import TemplateRules, drop_template_lines
 from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.llm.corpus import ODD_DOCS, documents, prose
+from tests.volume import shuffled
 
 NAMES = ["ann", "bob", "cyd", "dee", "eli", "fay"]
 
@@ -61,6 +63,20 @@ def test_a_template_is_found_although_its_variable_values_are_more_common_than_i
     assert cleaned(spark, [f"2024-01-01 {number}s {line}" for number, line in enumerate(lines)]) == [""] * len(lines)
 
 
+def test_the_words_of_a_large_leaf_are_shuffled_once_to_be_counted(spark, as_if_large, tmp_path):
+    n_lines, n_words = 300, 100
+    words = [[spelled(line * n_words + place) for place in range(n_words)] for line in range(n_lines)]
+    docs = documents(spark, [(line, "All the " + " ".join(own)) for line, own in enumerate(words)])
+    assert shuffled(spark, tmp_path, lambda: drop_template_lines(docs))["rows"] < 1.5 * n_lines * n_words
+
+
+def test_a_hot_leaf_votes_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "HOT_LEAF", line_templates.SMALL_LEAF)
+    banners = [f"Welcome back dear user {spelled(number)}" for number in range(300)]
+    others = [f"Welcome back {name}s {name}t {name}u" for name in NAMES]
+    assert cleaned(spark, banners + others) == [""] * len(banners) + others
+
+
 def test_a_template_must_recur_in_different_texts(spark):
     log = "\n".join(f"worker {number} is up" for number in range(20))
     texts = [log, *[prose(1)] * 8, *(f"{name}\nSeen only four times" for name in NAMES[:4])]
