graph_load_redelivery: compare only the folders that differ

Symptom: Listing what a second delivery added read and shuffled the whole graph twice, however little had changed.
Evidence: On the large input that last step read 6.5 million rows and wrote 212 of the query's 378 MB of shuffle, to return 2,182 rows.
Fix: Folders that both stored versions list are left out of the comparison. Rewritten publications are still looked up in the whole earlier table, and rows with null keys are reported as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1425 -> 1012 s, shuffle 4.84 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.37 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 235 MB; at 6 GB of input CPU 5560 -> 3858 s, shuffle 38.87 -> 22.94 GB, spill 0.00 -> 0.00 GB, read 27.42 -> 19.39 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1400 -> 989 s, shuffle 4.82 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 419 -> 235 MB.

@@ -99,9 +99,10 @@ def graph_load_redelivery(spark: SparkSession, folder: str) -> DataFrame:
     """The persons and edges that a second delivery of the same hand-off adds."""
     store = working_graph(spark, folder)
     loading.load_handoff(store, *_deliver_handoff(spark, folder))
-    first = store.graph()
+    loaded_once = store.head()
     loading.load_handoff(store, *_deliver_handoff(spark, folder))
-    return store.graph().without(first).elements().select("kind", *PERSON_KEY, "doi")
+    second, first = store.diverging(loaded_once)
+    return second.without(first).elements().select("kind", *PERSON_KEY, "doi")
 
 
 def graph_build_from_dump(spark: SparkSession, folder: str) -> DataFrame:

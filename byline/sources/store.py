@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from byline import schemas
-from byline.graph import Graph
+from byline.graph import EDGE_KEYS, NODE_KEYS, Graph
 from byline.operators.joins import prefiltered
 from byline.sources.files import FileSystem
 from byline.sources.workspace import in_parallel
@@ -52,6 +52,14 @@ class Commit:
     progress: Mapping[str, Any] = field(default_factory=dict)
     appends: Mapping[str, int] = field(default_factory=dict)
 
+    def apart_from(self, other: Commit) -> Commit:
+        """The part of this version that lies in folders which ``other`` does not list."""
+        own = {
+            name: [path for path in paths if path not in other.folders.get(name, [])]
+            for name, paths in self.folders.items()
+        }
+        return Commit(self.version, own)
+
 
 class Changes(NamedTuple):
     """The ``rows`` to add or replace by table, how far they consume which inputs, and which tables are ``whole``."""
@@ -234,6 +242,27 @@ class GraphStore(TableStore):
         commit = commit or self.head()
         return Graph(**own, **{name: self.read(name, commit) for name in GRAPH_TABLES if name not in own})
 
+    def diverging(self, earlier: Commit) -> tuple[Graph, Graph]:
+        """The newest graph and the one at ``earlier``, less rows that have no bearing on :meth:`Graph.without`.
+
+        Persons and edges are never stored twice, so the folders that both versions list cancel out. A category or
+        publication that was written since may replace an older one, and is looked for in all folders.
+        """
+        head = self.head()
+        recent = head.apart_from(earlier)
+        shared, written = head.apart_from(recent), self.graph(recent)
+        before = self.graph(
+            earlier.apart_from(head),
+            category=self.read("category", earlier),
+            publication=self.look_up("publication", earlier, written.publication, written.publication.count()),
+        )
+        after = written.tables()
+        for kind, key in (NODE_KEYS | EDGE_KEYS).items():
+            # A key with a null does not even match itself. Parquet's statistics skip the files that have none.
+            for part in self._scan(kind, shared.folders.get(kind, [])):
+                after[kind] = after[kind].unionByName(part.where(" OR ".join(f"{column} IS NULL" for column in key)))
+        return Graph(**after), before
+
     def reset(self) -> None:
         """Empty all tables, keeping their schemas, and forget which inputs were loaded."""
         self.replace(Commit(self.head().version), self.graph(Commit()).tables())

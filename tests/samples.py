@@ -129,6 +129,17 @@ def graph_of(spark: SparkSession, **rows) -> Graph:
     return Graph(**{kind: frame(spark, rows.get(kind, []), table.schema) for kind, table in GRAPH_TABLES.items()})
 
 
+def numbered_graph(spark: SparkSession, n_papers: int) -> Graph:
+    """Made-up papers in one category, each written and submitted by a person of its own."""
+    papers = spark.range(n_papers, numPartitions=1).selectExpr(
+        "concat('10.9/', id) AS doi", "'stat.CO' AS code", "'' AS name", "string(id) AS last_name"
+    )
+    blank = graph_of(spark, category=CATEGORIES)
+    papers = papers.unionByName(blank.publication, allowMissingColumns=True)
+    tables = {kind: papers.select(table.columns) for kind, table in blank.tables().items()}
+    return Graph(**tables | {"category": blank.category})
+
+
 def overlapping_teams(spark: SparkSession, size: int, n_papers: int) -> DataFrame:
     """The authorships of two teams that share half of their members and write ``n_papers`` each."""
     written = spark.range(size * 3 // 2).selectExpr("id", f"explode(sequence(0, {2 * n_papers - 1})) AS paper")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from byline.sources import workspace
 from byline.sources.store import Changes, GraphStore, Table, TableStore
 from tests.comparing import assert_same_graph, assert_same_rows, rows_of
-from tests.samples import GRAPH, frame, graph_of
+from tests.samples import GRAPH, frame, graph_of, numbered_graph
+from tests.volume import scanned
 
 ROW = "key string, value int"
 
@@ -85,6 +86,38 @@ def test_a_reset_keeps_the_schemas(spark, tmp_path):
         assert all(store.read(kind).dtypes == table.dtypes for kind, table in graph.tables().items())
 
 
+def added_since(store, earlier):
+    after, before = store.diverging(earlier)
+    return after.without(before).elements()
+
+
+def test_versions_are_compared_without_reading_the_persons_and_edges_they_share(spark, tmp_path):
+    store, n_papers = GraphStore(spark, str(tmp_path / "graph")), 2000
+    store.replace(store.head(), numbered_graph(spark, n_papers).tables())
+    earlier = store.head()
+    store.append(earlier, Changes(graph_of(spark, **GRAPH).tables()))
+    assert scanned(spark, tmp_path, lambda: added_since(store, earlier)) < 1.1 * n_papers
+
+
+def test_diverging_parts_differ_as_the_whole_versions_do(spark, tmp_path, monkeypatch):
+    def paper(doi, title, *surnames):
+        edges = [("A.", surname, doi) for surname in surnames]
+        rows = {"person": [edge[:2] for edge in edges], "is_author": edges, "submitted": edges}
+        return graph_of(spark, category=[("a", title)], publication=[{"doi": doi, "title": title}], **rows).tables()
+
+    monkeypatch.setattr("byline.sources.store.FAN_IN", 2)
+    # Made-up damage: repeated rows and null keys.
+    store, sound, damaged = GraphStore(spark, str(tmp_path)), paper("x", "Old", "Ni"), paper(None, "Lost", None, "Li")
+    store.replace(store.head(), {kind: rows.union(rows).union(damaged[kind]) for kind, rows in sound.items()})
+    # The first append replaces a publication, and the second rewrites the folders of the first.
+    for rows in (paper("x", "New", "Moor"), paper("y", "Other", "Wang")):
+        earlier = store.head()
+        store.append(earlier, Changes(rows))
+        assert rows_of(added_since(store, earlier)) == rows_of(store.graph().without(store.graph(earlier)).elements())
+    store.reset()
+    assert added_since(store, earlier).isEmpty()
+
+
 def test_a_temporary_workspace_removes_only_its_own_tables(spark):
     outer = workspace.materialize(spark.range(3))
     with workspace.temporary_workspace(spark):

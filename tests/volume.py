@@ -1,4 +1,4 @@
-"""How much the Spark jobs of a test shuffle, read from an event log in a scratch folder."""
+"""How much the Spark jobs of a test scan and shuffle, read from an event log in a scratch folder."""
 
 import json
 from collections import Counter
@@ -6,6 +6,22 @@ from collections import Counter
 
 def shuffled(spark, folder, job):
     """The ``rows`` and ``bytes`` that are shuffled to build and collect the DataFrame of ``job``."""
+    totals = Counter()
+    for task in _task_metrics(spark, folder, job):
+        if written := task.get("Shuffle Write Metrics"):
+            totals.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
+    assert totals["rows"]
+    return totals
+
+
+def scanned(spark, folder, job):
+    """The number of rows that are read from files to build and collect the DataFrame of ``job``."""
+    n_rows = sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, job) if task)
+    assert n_rows
+    return n_rows
+
+
+def _task_metrics(spark, folder, job):
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -20,10 +36,6 @@ def shuffled(spark, folder, job):
         context.removeSparkListener(log)
         log.stop()
 
-    totals = Counter()
     with (folder / "events").open() as events:
-        for event in (json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')):
-            if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
-                totals.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
-    assert totals["rows"]
-    return totals
+        ends = (json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"'))
+        return [event.get("Task Metrics", {}) for event in ends]
