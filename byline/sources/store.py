stream_ingest_resume: count on from the ledger's last row

Symptom: After every chunk the ledger counted the whole graph again and shuffled all stored DOIs to do so.
Evidence: On the large input each ledger row read 2.9 to 3.3 million rows and shuffled 5 to 12 MB, more with every chunk, for chunks of 37,500 records.
Fix: A row adds what the load appended to the sizes of the row before, and shuffles only the DOIs that were written. Tables are still counted whole for the first row, after their folders were merged, and after another job changed the graph.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1407 -> 1141 s, shuffle 2.26 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 5.73 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 8322 -> 5997 s, shuffle 60.36 -> 49.65 GB, spill 0.00 -> 0.00 GB, read 36.84 -> 32.66 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1225 -> 1112 s, shuffle 2.19 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 5.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -263,6 +263,30 @@ class GraphStore(TableStore):
                 after[kind] = after[kind].unionByName(part.where(" OR ".join(f"{column} IS NULL" for column in key)))
         return Graph(**after), before
 
+    def growth(self, earlier: Commit, later: Commit, at_most: int) -> DataFrame:
+        """The ``n_rows`` that each ``kind`` gained when a load of ``at_most`` records was appended to ``earlier``.
+
+        A table for which ``earlier`` lists no folders is counted whole. Of the others only the appended folders are
+        read, and the stored DOIs, since a publication may have replaced an older one.
+        """
+        written = self.graph(later.apart_from(earlier))
+        sizes, dois = written.sizes(), written.publication.select("doi")
+        if not earlier.folders.get("publication"):
+            return sizes
+        parts = enumerate(self._scan("publication", earlier.folders["publication"]))
+        stored = reduce(DataFrame.union, (part.selectExpr("doi", f"{part_no} AS part_no") for part_no, part in parts))
+        # A DOI that the oldest folder repeats counts as often, until one newer row replaces them all.
+        n_before = "if(max(part_no) > 0, 1, count(part_no))"
+        gained = (
+            prefiltered(stored, dois, ["doi"], at_most)
+            .unionByName(dois, allowMissingColumns=True)
+            .groupBy("doi")
+            .agg(F.expr("bool_or(part_no IS NULL) AS is_written"), F.expr(f"1 - {n_before} AS gain"))
+            .where("is_written")
+            .selectExpr("'publication'", "coalesce(sum(gain), 0)")
+        )
+        return sizes.where("kind != 'publication'").union(gained)
+
     def reset(self) -> None:
         """Empty all tables, keeping their schemas, and forget which inputs were loaded."""
         self.replace(Commit(self.head().version), self.graph(Commit()).tables())

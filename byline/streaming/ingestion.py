@@ -52,17 +52,33 @@ def start_ingestion(
         records = arrival.records.where(has_doi())
         return graph_changes(merge_into(store, head, records, arrival.n_rows, entries), progress)
 
-    def note(arrival: Arrival, _: Commit) -> Changes:
-        loaded = store.head()
-        sizes = store.graph(loaded).sizes().union(arrival.records.selectExpr("'record'", "count(*)"))
-        counted = {"n_records": "record", **_LEDGER_COUNTS}
-        row = sizes.selectExpr(
+    def note(arrival: Arrival, noted: Commit) -> Changes:
+        loaded, counted = store.head(), {"n_records": "record", **_LEDGER_COUNTS}
+        earlier, sizes = _last_count(noted, loaded)
+        gains = store.growth(earlier, loaded, arrival.n_rows).union(arrival.records.selectExpr("'record'", "count(*)"))
+        for kind, gain in gains.where(F.col("kind").isin(*counted.values())).collect():
+            sizes[kind] = sizes.get(kind, 0) + gain
+        row = store.spark.range(1, numPartitions=1).selectExpr(
             f"{loaded.version}L AS graph_version",
             f"{arrival.chunk_no}L AS chunk_no",
-            *(f"sum(n_rows) FILTER (WHERE kind = '{kind}') AS {column}" for column, kind in counted.items()),
+            *(f"{sizes[kind]}L AS {column}" for column, kind in counted.items()),
         )
-        return Changes({"loads": row})
+        count = {"version": loaded.version, "folders": loaded.folders, "sizes": sizes}
+        return Changes({"loads": row}, {"last count": count})
 
     sinks = [Sink(store, merge), *([Sink(ledger, note)] if ledger else [])]
     # One merge can take any number of chunks; only the ledger needs to see the graph between them.
     return follow(feed, lambda raw: clean_fields(raw, keep=["chunk_no", "turn"]), sinks, by_chunk=ledger is not None)
+
+
+def _last_count(noted: Commit, loaded: Commit) -> tuple[Commit, dict[str, int]]:
+    """The folders and sizes behind the ledger's last row, for the tables that the newest load only appended to.
+
+    If another job has changed the graph since that row, nothing is taken as known.
+    """
+    count = noted.progress.get("last count")
+    if not count or count["version"] != loaded.version - 1:
+        return Commit(), {}
+    gone = Commit(folders=count["folders"]).apart_from(loaded).folders
+    kept = {kind: paths for kind, paths in count["folders"].items() if not gone[kind]}
+    return Commit(count["version"], kept), {kind: size for kind, size in count["sizes"].items() if kind in kept}
