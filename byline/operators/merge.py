@@ -31,6 +31,8 @@ from byline.sources.workspace import materialize, materialize_measured
 _PROPERTIES = f"struct({', '.join(PUBLICATION_PROPERTIES)})"
 _HAS_FULL_NAME = "name IS NOT NULL AND last_name IS NOT NULL"
 _EXISTS_BY_THEN = "is_stored OR first_turn <= turn"
+_OFFERED_AND_STORED = "max_by(offered, turn) AS offered", "any_value(stored, true) AS stored"
+_DIFFERS = "offered IS NOT NULL AND offered IS DISTINCT FROM stored"
 
 
 class Merge:
@@ -39,16 +41,25 @@ class Merge:
     ``records`` are cleaned records with a unique ``turn`` of any sortable type. If they also have a
     ``chunk_no``, they only see the entries of pages up to that chunk. They are read several times, so
     materialize them if they are costly to compute. ``n_records`` is their number, or more, if it is known.
+
+    Say if ``all_tables`` will be asked for. The results are the same, but one pass over the stored publications
+    then finds both those that change and those that records attach to.
     """
 
     def __init__(
-        self, graph: Graph, records: DataFrame, entries: DataFrame | None = None, n_records: int | None = None
+        self,
+        graph: Graph,
+        records: DataFrame,
+        entries: DataFrame | None = None,
+        n_records: int | None = None,
+        all_tables: bool = False,
     ) -> None:
         self.graph = graph
         # Spark folds lambdas over in-memory rows while planning, which is not safe from several threads at once.
         self.records = records if records.inputFiles() else materialize(records, "records")
         self.entries = entries
         self.n_records = self.records.count() if n_records is None else n_records
+        self.all_tables = all_tables
 
     def changes(self) -> dict[str, DataFrame]:
         """The rows to insert or replace, by table. If there are entries, the categories are given in full."""
@@ -67,8 +78,10 @@ class Merge:
 
     def changed_publications(self) -> DataFrame:
         """The last admitted record of each DOI where it differs from what is stored, with its ``action``."""
+        if self.all_tables:
+            return _differences(self._dois, "doi")
         offers = self._admitted.selectExpr("doi", "turn", f"{_PROPERTIES} AS offered")
-        return _differences(offers, self._stored_publications, "doi")
+        return _differences(_side_by_side(offers, self._stored_publications, "doi"), "doi")
 
     def new_dois(self) -> DataFrame:
         """The DOIs that get their first publication."""
@@ -76,7 +89,7 @@ class Merge:
 
     def new_authorships(self) -> DataFrame:
         """The author edges that the graph lacks."""
-        return new_rows(self.authorships(), self.graph.is_author, self._credits[1]["n_rows"])
+        return new_rows(self.authorships(), self.graph.is_author, self._credits[1]["n_people"])
 
     def listings(self) -> DataFrame:
         """The ``doi`` and each known ``code`` of every record."""
@@ -84,23 +97,24 @@ class Merge:
 
     def authorships(self) -> DataFrame:
         """The ``doi``, ``turn`` and each author of every attached record."""
-        return self._credits[0].where("NOT is_submitter").select(*PERSON_KEY, "doi", "turn")
+        return self._credits[0].selectExpr("inline(authors)", "doi", "turn").where(_HAS_FULL_NAME)
 
     def submissions(self) -> DataFrame:
         """The submitters of attached records who wrote the record, are stored, or wrote an earlier attached one."""
         credits, counts = self._credits
-        upheld = credits.where("is_submitter AND is_author")
+        submitters = credits.select("submitter.*", "doi", "turn", "is_own").where(_HAS_FULL_NAME)
+        upheld = submitters.where("is_own")
         # The cleaning picks submitters among the authors, so most loads need not look anyone up.
         if n_outsiders := counts["n_outsiders"]:
-            outsiders, persons = credits.where("NOT is_author"), self.graph.person
-            upheld = upheld.union(_finding_their_node(outsiders, self.authorships(), persons, PERSON_KEY, n_outsiders))
+            outsiders = submitters.where("NOT is_own")
+            mentions = _mentions(outsiders, self.authorships(), self.graph.person, PERSON_KEY, n_outsiders)
+            upheld = upheld.union(_finding_their_node(outsiders, _first_turns(mentions, PERSON_KEY), PERSON_KEY))
         return upheld
 
     def outcomes(self) -> DataFrame:
         """Per record, whether it is admitted, only attached, too early for its DOI, or rejected."""
-        openings = _first_turns(self._unadmitted, self._admitted, self.graph.publication, ["doi"], self.n_records)
         outcome = f"CASE WHEN {_EXISTS_BY_THEN} THEN 'attached' WHEN first_turn > turn THEN 'too_early' END"
-        others = skew_join(self._unadmitted, openings, "doi", "left")
+        others = skew_join(self._unadmitted, self._openings, "doi", "left")
         return self._admitted.selectExpr("turn", "doi", "size(codes) AS n_known_codes", "'admitted' AS outcome").union(
             others.selectExpr("turn", "doi", "0", f"coalesce({outcome}, 'rejected')")
         )
@@ -133,7 +147,7 @@ class Merge:
         )
 
     def _additions(self) -> dict[str, DataFrame]:
-        n_credits = self._credits[1]["n_rows"]
+        n_credits = self._credits[1]["n_people"]
         listed = prefiltered(self.graph.is_in, self.records, ["doi"], self.n_records)
         return {
             "person": new_rows(self.authorships(), self.graph.person, n_credits),
@@ -156,19 +170,35 @@ class Merge:
 
     @cached_property
     def _credits(self) -> tuple[DataFrame, dict[str, int]]:
-        """A row for each author and one for the submitter of every attached record, and counts of those rows."""
+        """The authors and submitter of every attached record, in one row per record, and counts of those people."""
         columns = ["doi", "turn", "authors", "submitter"]
-        unadmitted, stored = self._unadmitted.select(columns), self.graph.publication
-        others = _finding_their_node(unadmitted, self._admitted, stored, ["doi"], self.n_records)
-        people = "posexplode(array_prepend(coalesce(authors, array()), submitter)) AS (place, person)"
+        others = _finding_their_node(self._unadmitted.select(columns), self._openings, ["doi"])
         attached = self._admitted.select(columns).union(others)
-        credits = attached.withColumn("is_own", F.array_contains("authors", F.col("submitter"))).selectExpr("*", people)
-        roles = "place = 0 AS is_submitter", "place > 0 OR is_own IS TRUE AS is_author"
+        is_outsider = "NOT is_own AND submitter.name IS NOT NULL AND submitter.last_name IS NOT NULL"
         return materialize_measured(
-            credits.selectExpr("person.*", "doi", "turn", *roles).where(_HAS_FULL_NAME),
-            n_rows=F.count("*"),
-            n_outsiders=F.expr("count_if(NOT is_author)"),
+            attached.selectExpr("*", "array_contains(authors, submitter) IS TRUE AS is_own"),
+            n_people=F.expr("coalesce(sum(array_size(authors)), 0) + count(submitter)"),
+            n_outsiders=F.expr(f"count_if({is_outsider})"),
+        )
+
+    @cached_property
+    def _openings(self) -> DataFrame:
+        """For the DOIs that unadmitted records claim, whether each ``is_stored`` and its ``first_turn``."""
+        if self.all_tables:
+            return self._dois.where("is_claimed").select("doi", "is_stored", "first_turn")
+        mentions = _mentions(self._unadmitted, self._admitted, self.graph.publication, ["doi"], self.n_records)
+        return _first_turns(mentions, ["doi"])
+
+    @cached_property
+    def _dois(self) -> DataFrame:
+        """One row per publication that the batch changes, or that ``is_claimed`` by an unadmitted record."""
+        offers = self._judged.withColumn("is_claim", F.size("codes") == 0).selectExpr(
+            "doi", "is_claim", "if(is_claim, NULL, turn) AS turn", f"if(is_claim, NULL, {_PROPERTIES}) AS offered"
         )
+        mentions = offers.unionByName(self._stored_publications, allowMissingColumns=True)
+        mentions = mentions.withColumn("is_stored", F.isnotnull("stored"))
+        dois = _first_turns(mentions, ["doi"], "bool_or(is_claim) AS is_claimed", *_OFFERED_AND_STORED)
+        return materialize(dois.where(f"({_DIFFERS}) OR (is_claimed AND (is_stored OR offered IS NOT NULL))"), "dois")
 
     @cached_property
     def _stored_publications(self) -> DataFrame:
@@ -180,7 +210,7 @@ class Merge:
 def changed_categories(categories: DataFrame, entries: DataFrame) -> DataFrame:
     """The last entry of each code where it differs from what is stored, with its ``action``."""
     offers = taxonomy.latest_names(entries).selectExpr("code", "0 AS turn", "struct(name) AS offered")
-    return _differences(offers, categories.selectExpr("code", "struct(name) AS stored"), "code")
+    return _differences(_side_by_side(offers, categories.selectExpr("code", "struct(name) AS stored"), "code"), "code")
 
 
 def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -189,29 +219,27 @@ def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return changes.unionByName(stored.join(changes, key, "left_anti").withColumn("action", F.lit("unchanged")))
 
 
-def _differences(offers: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    return (
-        offers.unionByName(stored, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.expr("max_by(offered, turn) AS offered"), F.expr("any_value(stored, true) AS stored"))
-        .where("offered IS NOT NULL AND offered IS DISTINCT FROM stored")
-        .selectExpr(key, "offered.*", "if(stored IS NULL, 'inserted', 'updated') AS action")
-    )
+def _side_by_side(offers: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Per key, what is ``offered`` last and what is ``stored``."""
+    return offers.unionByName(stored, allowMissingColumns=True).groupBy(key).agg(*map(F.expr, _OFFERED_AND_STORED))
+
+
+def _differences(nodes: DataFrame, key: str) -> DataFrame:
+    return nodes.where(_DIFFERS).selectExpr(key, "offered.*", "if(stored IS NULL, 'inserted', 'updated') AS action")
 
 
-def _finding_their_node(
-    claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str], n_claims: int
-) -> DataFrame:
-    """The ``claims`` whose node is stored, or is made by one of the ``creators`` no later than their turn."""
-    first_turns = _first_turns(claims, creators, stored, key, n_claims)
+def _finding_their_node(claims: DataFrame, first_turns: DataFrame, key: list[str]) -> DataFrame:
+    """The ``claims`` whose node is stored, or is made no later than their turn."""
     return skew_join(claims, first_turns, key, "left_semi", where=_EXISTS_BY_THEN)
 
 
-def _first_turns(claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str], n_claims: int) -> DataFrame:
-    """Per claimed node, whether it ``is_stored`` and the ``first_turn`` at which the batch would create it."""
+def _mentions(claims: DataFrame, creators: DataFrame, stored: DataFrame, key: list[str], n_claims: int) -> DataFrame:
+    """For the claimed nodes, a row for each ``turn`` that would create one and for each that ``is_stored``."""
     mentions = creators.select(*key, "turn").unionByName(stored.select(key), allowMissingColumns=True)
-    return (
-        prefiltered(mentions, claims, key, n_claims)
-        .groupBy(key)
-        .agg(F.expr("bool_or(turn IS NULL) AS is_stored"), F.expr("min(turn) AS first_turn"))
-    )
+    return prefiltered(mentions, claims, key, n_claims).withColumn("is_stored", F.isnull("turn"))
+
+
+def _first_turns(mentions: DataFrame, key: list[str], *aggregates: str) -> DataFrame:
+    """Per node, whether it ``is_stored``, the ``first_turn`` that would create it, and any further ``aggregates``."""
+    own = "bool_or(is_stored) AS is_stored", "min(turn) AS first_turn"
+    return mentions.groupBy(key).agg(*map(F.expr, own + aggregates))

@@ -106,7 +106,7 @@ def load_waiting(store: GraphStore, pages_path: str, handoffs: str, archive: str
 def merge_into(store: GraphStore, head: Commit, records: DataFrame, n_records: int, entries: DataFrame | None) -> Merge:
     """The merge of at most ``n_records`` stored records into the graph as it stands at ``head``."""
     graph = store.graph(head, publication=store.look_up("publication", head, records, n_records))
-    return Merge(graph, records, entries, n_records)
+    return Merge(graph, records, entries, n_records, all_tables=True)
 
 
 def graph_changes(merge: Merge, progress: Progress) -> Changes:

@@ -7,9 +7,12 @@ import pytest
 
 from byline import schemas
 from byline.operators.merge import Merge
+from byline.plans.loading import graph_changes, merge_into
 from byline.sources.store import Changes, GraphStore
+from byline.sources.workspace import materialize
 from tests.comparing import assert_same_graph, assert_same_rows
-from tests.samples import frame, graph_of
+from tests.samples import frame, graph_of, numbered_graph
+from tests.volume import scanned
 
 RECORD = (
     "turn bigint, doi string, report_number string, title string, update_date date, n_pages int, n_figures int, "
@@ -95,6 +98,35 @@ def test_the_graph_is_the_same_without_broadcasts(spark, tmp_path, as_if_large):
     assert_same_graph(load_in_batches(spark, tmp_path, [records]), load_one_by_one(records)[0])
 
 
+def load_all_tables(store, batch):
+    records, head = materialize(frame(store.spark, reversed(batch), RECORD)), store.head()
+    merge = merge_into(store, head, records, len(batch), frame(store.spark, ENTRIES, schemas.TAXONOMY_ENTRY))
+    store.append(head, graph_changes(merge, {}))
+    return store.graph()
+
+
+@pytest.mark.parametrize("seed, broadcast_keys", [(7, 1000), (8, 0)])
+def test_the_graph_is_the_same_when_all_tables_share_one_pass(spark, tmp_path, monkeypatch, seed, broadcast_keys):
+    monkeypatch.setattr("byline.operators.joins.BROADCAST_KEYS", broadcast_keys)
+    store, records = GraphStore(spark, str(tmp_path)), random_records(seed)
+    store.replace(store.head(), graph_of(spark, **STORED).tables())
+    for batch in (records[:40], [], records[40:]):
+        load_all_tables(store, batch)
+    assert_same_graph(store.graph(), load_one_by_one(records)[0])
+
+
+def test_a_load_reads_each_stored_table_once_and_no_row_per_author(spark, tmp_path):
+    store, n_papers = GraphStore(spark, str(tmp_path / "graph")), 2000
+    store.replace(store.head(), numbered_graph(spark, n_papers).tables())
+    team = [("A", str(number)) for number in range(500)]
+    batch = [
+        {"turn": turn, "doi": f"10.9/{turn}", "categories": [code], "authors": team, "submitter": team[0]}
+        for turn, code in enumerate(["new", "unknown"])
+    ]
+    # Five tables have a row per paper.
+    assert scanned(spark, tmp_path, lambda: load_all_tables(store, batch).category) < 5.1 * n_papers
+
+
 def test_each_record_has_the_outcome_of_its_own_turn(spark):
     records = random_records(5)
     expected = load_one_by_one(records)[1]
